@@ -18,19 +18,13 @@ def parse_object(text: Column, fields: str) -> Column:
     pass as one. The text is therefore parsed as the head of a list that ends in a seal derived
     from the text: the parser reaches the seal only if nothing else stands in between.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}")
-    )
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     schema = f"items array<struct<{fields}, seal: string>>, corrupt string"
 
     def unseal(parsed: Column) -> Column:
         items = parsed["items"]
-        intact = (
-            parsed["corrupt"].isNull()
-            & (F.size(items) == 2)
-            & (F.get(items, 1)["seal"] == seal.cast("string"))
-        )
+        intact = parsed["corrupt"].isNull() & (F.get(items, 1)["seal"] == seal)
         return F.when(intact, F.get(items, 0))
 
     # Passing the parsed value through a lambda names it, so that it is parsed once.

@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_LINK = 32
 _TOLERANCE = 1e-13
 _MAX_STEPS = 1_000_000
+_STEPS_PER_PASS = 6
 _LEVELS_PER_MERGE = 16
 
 
@@ -114,19 +115,22 @@ def propagate(
 
 
 def _propagate_by_joins(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    state = materialize(seeds.withColumn("moving", F.col("value")))
-    for _ in range(_MAX_STEPS):
-        if state.where(F.col("moving") > F.col("value") * _TOLERANCE).isEmpty():
-            return state.drop("moving")
-        moving = state.where(F.col("moving") > 0).withColumnRenamed("node", "source")
-        arriving = F.col("weight") * F.col("moving")
-        arrivals = lookup(links, moving, ["source"]).select("problem", "target", arriving, arriving)
-        state = materialize(
-            state.withColumn("moving", F.lit(0.0))
-            .union(arrivals)
-            .groupBy("problem", "node")
-            .agg(F.sum("value").alias("value"), F.sum("moving").alias("moving"))
-        )
+    """A pass takes several steps in one query, in which they share a single shuffle of the links."""
+    seeds = settled = materialize(seeds)
+    for _ in range(0, _MAX_STEPS, _STEPS_PER_PASS):
+        values = settled
+        for _ in range(_STEPS_PER_PASS):
+            sent = lookup(links, values.withColumnRenamed("node", "source"), ["source"])
+            values = (
+                seeds.union(sent.select("problem", "target", F.col("weight") * F.col("value")))
+                .groupBy("problem", "node")
+                .agg(F.sum("value").alias("value"))
+            )
+        before, settled = settled.withColumnRenamed("value", "before"), materialize(values)
+        gain = F.col("value") - F.zeroifnull("before")
+        compared = settled.join(before, ["problem", "node"], "left")
+        if compared.where(gain > F.col("value") * _TOLERANCE * _STEPS_PER_PASS).isEmpty():
+            return settled
     raise ArithmeticError(f"The values did not settle in {_MAX_STEPS} steps.")
 
 

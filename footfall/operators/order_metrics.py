@@ -72,6 +72,17 @@ def visits_before_order(sessions: DataFrame) -> DataFrame:
     )
 
 
+def median_visits_before_order(sessions: DataFrame) -> DataFrame:
+    """The first order metric by itself: one value per customer enters the median."""
+    return summarize(visits_before_order(sessions), (), {MEDIAN_VISITS: median("session_count")})
+
+
+def median_duration_before_order(sessions: DataFrame) -> DataFrame:
+    """The second order metric by itself: one value per qualifying session enters the median."""
+    typical = summarize(sessions_before_first_order(sessions), (), {"us": median("duration_us")})
+    return typical.select(as_minutes("us").alias(MEDIAN_MINUTES))
+
+
 def order_samples(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the values that the two medians are taken over, null where a session gives none.
 

@@ -35,8 +35,12 @@ def file_accounting(lines: DataFrame) -> DataFrame:
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """Which keys of ``event`` each event type carries, with what kind of value and how often."""
-    parsed = parse_object(mark_strings(F.col("line")), "type: string, event: map<string, string>")
-    events = lines.select("file_name", F.inline(F.array(parsed))).where(F.col("event").isNotNull())
+    parsed = parse_object(F.col("marked"), "type: string, event: map<string, string>")
+    events = (
+        lines.withColumn("marked", mark_strings(F.col("line")))
+        .select("file_name", F.inline(F.array(parsed)))
+        .where(F.col("event").isNotNull())
+    )
 
     # A parsed map keeps both entries of a key that is written twice. The last one counts.
     keys, values = F.reverse(F.map_keys("event")), F.reverse(F.map_values("event"))

@@ -45,6 +45,16 @@ ORDER_METRICS_REPORT_SQL = f"""
 """
 
 
+def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of identified customers. The type must match exactly, in case and spacing."""
+    return metrics.order_events(history(spark, data_dir)).select("id", "customer_id", "timestamp")
+
+
+ORDER_EVENTS_SQL = f"""
+    SELECT id, customer_id, timestamp FROM ({sql.HISTORY}) WHERE event_type = 'placed_order'
+"""
+
+
 def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each buyer's first order."""
     return metrics.first_orders(history(spark, data_dir))
@@ -52,7 +62,7 @@ def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_ORDERS_SQL = f"""
     SELECT customer_id, min(timestamp) AS first_order_time
-    FROM ({sql.HISTORY}) WHERE event_type = 'placed_order' GROUP BY customer_id
+    FROM ({ORDER_EVENTS_SQL}) GROUP BY customer_id
 """
 
 
@@ -81,6 +91,27 @@ VISITS_BEFORE_ORDER_SQL = f"""
 """
 
 
+def median_visits_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median number of sessions that buyers begin before their first order."""
+    return metrics.median_visits_before_order(_sessions(spark, data_dir))
+
+
+MEDIAN_VISITS_BEFORE_ORDER_SQL = f"""
+    SELECT median(session_count) AS median_visits_before_order FROM ({VISITS_BEFORE_ORDER_SQL})
+"""
+
+
+def median_duration_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median length in minutes of the sessions that begin before a first order."""
+    return metrics.median_duration_before_order(_sessions(spark, data_dir))
+
+
+MEDIAN_DURATION_BEFORE_ORDER_SQL = f"""
+    SELECT median(duration_minutes) AS median_session_duration_minutes_before_order
+    FROM ({SESSIONS_BEFORE_FIRST_ORDER_SQL})
+"""
+
+
 def order_metrics_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order metrics and their counts straight from the history, storing nothing."""
     return metrics.order_metrics(_sessions(spark, data_dir)).select(

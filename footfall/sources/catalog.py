@@ -1,16 +1,26 @@
 """The stored events as a managed table of Spark's catalog, for querying by name."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.schema import EVENTS_TABLE, STORED_EVENTS
-
-
-def create_database(spark: SparkSession, name: str, location: str) -> None:
-    """Make a database whose managed tables live under ``location``, unless it exists."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION '{escaped}'", [name])
+from footfall.sources.scratch import temporary_folder
+
+
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in a new folder; it is dropped when the block ends."""
+    name = f"footfall_{uuid4().hex}"
+    location = temporary_folder(spark).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Small files on any file system that Spark can reach, through Hadoop's client."""
 
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -11,16 +12,26 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(location) or ()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    file_system, location = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The qualified paths in ``folder`` whose names match a glob pattern, sorted."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of ``matches``, without fetching the others from the JVM."""
+    found = _glob(spark, folder, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -45,7 +45,7 @@ class LogFolder:
         return text.select("file_name", F.col("value").alias("line"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, columns: str) -> DataFrame:
-        if files.last_match(self.spark, f"{self.path}/file_name=*"):
+        if files.last_match(self.spark, self.path, "file_name=*"):
             parts = reader.schema(f"{columns}, file_name string").load(self.path)
             return parts.fillna("", "file_name")
         logs = reader.schema(columns).load(self.path)

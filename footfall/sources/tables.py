@@ -64,12 +64,12 @@ class FolderTable:
         file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
-        self.path = path
+        self.path = files.qualified(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._format = file_format
 
-        latest = files.last_match(spark, f"{path}/_manifests/*.json")
+        latest = files.last_match(spark, f"{self.path}/_manifests", "*.json")
         manifest = json.loads(files.read_text(spark, latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.position: Position = tuple(manifest.get("position", ()))
@@ -110,6 +110,15 @@ class FolderTable:
         partitions = rows.select(self._partition_by.cast("string")).distinct()
         return [partition for (partition,) in partitions.collect()]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded or unfinished writes, for housekeeping to remove."""
+        used = set(self.folders() if self.exists() else ())
+        unused = []
+        for written in files.matches(self.spark, self.path, "v[0-9]*"):
+            parts = files.matches(self.spark, written, f"{_PART}=*")
+            unused += [folder for folder in parts or [written] if folder not in used]
+        return unused
+
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         self.replace(rows, partitions=(), position=position)
 
@@ -127,10 +136,15 @@ class FolderTable:
             for partition, names in (self._folders or {}).items()
             if partitions is not None and partition not in partitions
         }
-        for partition, name in self._write(rows.select(self.schema.names)).items():
+        for partition, name in self._write(rows).items():
             folders.setdefault(partition, []).append(name)
         self._publish(folders, position or self.position)
 
+    def put(self, partition: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of a named partition, in a table without ``partition_by``."""
+        written = list(self._write(rows).values())
+        self._publish({**(self._folders or {}), partition: written}, self.position)
+
     def update(
         self,
         outdated: DataFrame,
@@ -147,6 +161,7 @@ class FolderTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a folder that no reader knows yet; return where each partition went."""
+        rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"Rows of {rows.schema.simpleString()} don't fit {self.path}.")
         name = f"v{self.version + 1:06d}-{uuid4().hex[:12]}"
@@ -158,11 +173,9 @@ class FolderTable:
         # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
         balanced = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
         balanced.write.save(**target, partitionBy=_PART, **self._format.write_options)
-        return {
-            child.removeprefix(f"{_PART}="): f"{name}/{child}"
-            for child in files.list_names(self.spark, target["path"])
-            if child.startswith(f"{_PART}=")
-        }
+        folders = files.matches(self.spark, target["path"], f"{_PART}=*")
+        partitions = [folder.rpartition("=")[2] for folder in folders]
+        return {partition: f"{name}/{_PART}={partition}" for partition in partitions}
 
     def _publish(self, folders: dict[str, list[str]] | None, position: Position) -> None:
         version = self.version + 1

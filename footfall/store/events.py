@@ -42,7 +42,7 @@ def each_batch(deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 
 
 def first_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:
-    """The earliest delivery of each id that is not among the ``known`` events."""
+    """The earliest delivery of each id that is not in ``known``, which holds each id once."""
     keyed = deliveries.where(F.col("id").isNotNull())
     firsts = first_per_key(keyed, "id", F.struct("batch_no", "delivery_id"))
     return firsts.join(stored_since(known, keyed).select("id"), "id", "left_anti")

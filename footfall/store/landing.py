@@ -24,12 +24,11 @@ class Landing:
     """
 
     def __init__(self, logs: LogFolder, folder: str):
-        self.logs = logs
+        self.spark = logs.spark
+        # Listed in this order, a log that arrives in between can't be named without its lines.
+        self._names, self._lines = logs.file_names(), logs.read()
         self.events = FolderTable(
-            logs.spark,
-            f"{folder}/landed_events",
-            f"file_name string, {CLEAN_EVENTS.toDDL()}, load_no int",
-            partition_by=F.col("load_no"),
+            logs.spark, f"{folder}/landed_events", f"file_name string, {CLEAN_EVENTS.toDDL()}"
         )
         self.finished = FolderTable(
             logs.spark, f"{folder}/finished_files", "file_name string, lines bigint"
@@ -48,17 +47,15 @@ class Landing:
 
     def pending(self, n: int) -> list[str]:
         """The first ``n`` logs that aren't finished."""
-        waiting = self.logs.file_names().join(self.finished.read(), "file_name", "left_anti")
+        waiting = self._names.join(self.finished.read(), "file_name", "left_anti")
         return [name for (name,) in waiting.orderBy("file_name").take(n)]
 
     def write(self, names: Sequence[str]) -> DataFrame:
         """Write the events of these logs, reading no others. Returns what to record of them."""
-        load_no = self.finished.version
-        lines = materialize(triage_lines(self.logs.read().where(F.col("file_name").isin(*names))))
-        events = clean_events(lines, "file_name").withColumn("load_no", F.lit(load_no))
-        self.events.replace(events, partitions=[str(load_no)])
+        lines = materialize(triage_lines(self._lines.where(F.col("file_name").isin(*names))))
+        self.events.put(f"load-{self.finished.version}", clean_events(lines, "file_name"))
         counts = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
-        listed = literal_column(self.logs.spark, names, "file_name string")
+        listed = literal_column(self.spark, names, "file_name string")
         return listed.join(counts, "file_name", "left").fillna(0, "lines")
 
     def report(self) -> DataFrame:

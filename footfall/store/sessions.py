@@ -73,7 +73,11 @@ def plan_update(
     cells = time_cells(events, timeout_minutes, **measures).withColumn("is_new", F.lit(True))
     # This bound lets the scan skip the files of sessions that ended well before the new events.
     reach = events.select(F.min("timestamp") - minutes_interval(timeout_minutes)).scalar()
-    nearby = stored.where(F.col("session_end") >= reach).withColumn("is_new", F.lit(False))
+    nearby = (
+        stored.where(F.col("session_end") >= reach)
+        .join(events.select("customer_id").distinct(), "customer_id", "left_semi")
+        .withColumn("is_new", F.lit(False))
+    )
     spans = number_spans(nearby.unionByName(cells.select(nearby.columns)), timeout_minutes)
     is_touched = F.bool_or("is_new").over(Window.partitionBy(*SESSION))
     touched = materialize(spans.withColumn("is_touched", is_touched).where("is_touched"))
@@ -106,7 +110,7 @@ class SessionTable:
         usable = identified(deliveries).select(
             "id", "batch_no", "delivery_id", "customer_id", "timestamp"
         )
-        events = first_deliveries(usable, identified(history))
+        events = first_deliveries(usable, identified(history).select("id").distinct())
         if self.sessions.position:
             events = events.where(F.col("batch_no") > self.sessions.position[0])
 
