@@ -12,9 +12,11 @@ from footfall import plans
 from footfall.operators.quality import misnumbered_sessions
 from footfall.runtime import spark_session
 from footfall.sources import files
+from footfall.sources.database import configured_table
+from footfall.sources.exports import csv_export
 from footfall.sources.log_files import LogFolder
 from footfall.sources.tables import FolderTable
-from footfall.store.events import renumber_sessions
+from footfall.store.events import append_checked, renumber_sessions
 from footfall.store.studies import publish_timeout_study
 from footfall.store.warehouse import Warehouse
 from footfall.vocabulary import CANDIDATE_TIMEOUTS, ORDER, TIMEOUT_MINUTES
@@ -62,6 +64,18 @@ def renumber(spark: SparkSession, target: str, timeout: float) -> None:
     renumber_sessions(Warehouse(spark, target).events, timeout)
 
 
+def export_csv(spark: SparkSession, target: str) -> None:
+    """Export the stored events as CSV for a bulk loader, and print where the files are."""
+    export = csv_export(spark, f"{target}/events_csv")
+    export.replace(Warehouse(spark, target).events.read())
+    print(*export.folders())
+
+
+def export_database(spark: SparkSession, target: str) -> None:
+    """Copy the stored events, all or none, to the database in spark.footfall.jdbc.url."""
+    append_checked(configured_table(spark), Warehouse(spark, target).events.read())
+
+
 def study(
     spark: SparkSession, source: str, target: str, min_timeout: int, max_timeout: int
 ) -> None:
@@ -79,7 +93,19 @@ def job(spark: SparkSession, name: str, data: str, target: str) -> None:
     print(*result.folders())
 
 
-COMMANDS = (run, create, load, report, drop, audit, renumber, study, job)
+COMMANDS = (
+    run,
+    create,
+    load,
+    report,
+    drop,
+    audit,
+    renumber,
+    export_csv,
+    export_database,
+    study,
+    job,
+)
 
 # A command gets one option for each of its parameters.
 OPTIONS = {
@@ -99,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         options = commands.add_parser(
-            command.__name__, help=command.__doc__, description=command.__doc__
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
         )
         options.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:

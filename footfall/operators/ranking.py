@@ -32,8 +32,9 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort by the ``order`` columns and count from 1: ``row_no`` over all rows, and ``key_row_no``
     over those that agree in the first column. The result's partitions are in that order.
 
-    Rows are cut into ranges of about equal size, also through a hot key or a run of equal rows.
-    Each range is numbered by itself and shifted by the size of those before it.
+    Rows are cut into ranges of about equal size, also through a hot key; equal rows are told apart
+    by the partition they come from. Each range is numbered by itself and shifted by the size of
+    those before it.
     """
     key = order[0]
     ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)

@@ -51,21 +51,21 @@ class FolderTable:
     """The table at ``path`` as it stood when opened, plus the changes made through this object.
 
     If another writer publishes in between, the next change raises ``FileExistsError`` rather than
-    build on a stale state. ``partition_by`` is a non-null date or integer expression with few
-    values; a change rewrites only the partitions that it removes rows from.
+    build on a stale state. An existing table needs no ``schema``. ``partition_by`` is a non-null
+    date or integer expression with few values; a change rewrites only the partitions that it
+    removes rows from.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None = None,
         partition_by: Column | None = None,
         file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._format = file_format
 
@@ -75,6 +75,11 @@ class FolderTable:
         self.position: Position = tuple(manifest.get("position", ()))
         self._folders: dict[str, list[str]] | None = manifest.get("folders")
 
+        schema = schema or manifest.get("schema")
+        if schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
     def exists(self) -> bool:
         return self._folders is not None
 
@@ -179,8 +184,14 @@ class FolderTable:
 
     def _publish(self, folders: dict[str, list[str]] | None, position: Position) -> None:
         version = self.version + 1
-        manifest = json.dumps({"version": version, "position": position, "folders": folders})
-        files.write_text(self.spark, f"{self.path}/_manifests/{version:012d}.json", manifest)
+        manifest = {
+            "version": version,
+            "schema": self.schema.toDDL(),
+            "position": position,
+            "folders": folders,
+        }
+        path = f"{self.path}/_manifests/{version:012d}.json"
+        files.write_text(self.spark, path, json.dumps(manifest))
         self.version, self.position, self._folders = version, position, folders
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from footfall import spark_session
 from tests.odd_data import odd_tables
+from tests.stops import Stops
 from tests.support import write_dataset
 
 
@@ -52,3 +53,8 @@ def no_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["shop_data", "odd_data", "no_data"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stops(monkeypatch: pytest.MonkeyPatch) -> Stops:
+    return Stops(monkeypatch)
