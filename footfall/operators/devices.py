@@ -17,7 +17,7 @@ from footfall.functions.time import (
 )
 from footfall.operators.graphs import connected_components
 from footfall.operators.joins import lookup
-from footfall.operators.measures import first_seen, holds_order, last_seen, total
+from footfall.operators.measures import first_seen, holds_order, last_seen
 from footfall.operators.order_metrics import first_orders, order_medians, qualifies
 from footfall.operators.percentiles import median, summarize
 from footfall.operators.sessions import (
@@ -25,11 +25,12 @@ from footfall.operators.sessions import (
     idle_micros,
     label_events,
     merge_spans,
+    number_spans,
     session_number,
     session_table,
-    sessionize,
     span_order,
     time_cells,
+    with_cell,
 )
 from footfall.operators.timeline import look_around
 from footfall.sources.literals import literal_column
@@ -74,7 +75,7 @@ def sessionize_device_switch(
 ) -> DataFrame:
     """``sessionize``, also splitting where the device changes after ``switch_minutes`` or more."""
     cells = _switch_cells(events, timeout_minutes, switch_minutes)
-    labels = cells.select("customer_id", CELL, "session_id")
+    labels = cells.select("customer_id", CELL, "events", "session_id")
     return label_events(events.drop("session_id"), labels, min(timeout_minutes, switch_minutes))
 
 
@@ -168,11 +169,24 @@ def automated_visits(
     """Visits of a device with at least ``min_events`` distinct events that come faster, on
     average, than a person clicks.
     """
-    visits = sessionize(events.where(_has_device()), timeout_minutes, DEVICE, rows=total(F.lit(1)))
-    duration = micros_between("visit_start", "visit_end")
-    gaps = F.col("events") - 1
+
+    def is_automated(count: Column, start: Column, end: Column) -> Column:
+        allowed = (count - 1) * (max_mean_gap_seconds * MICROS_PER_SECOND)
+        return (count >= min_events) & (micros_between(start, end) < allowed)
+
+    # Copies can only make a visit look faster, so only these suspects need their events counted.
+    events = events.where(_has_device())
+    visit = Window.partitionBy(*DEVICE, "session_id")
+    extent = (F.sum("events"), F.min("session_start"), F.max("session_end"))
+    suspects = materialize(
+        number_spans(time_cells(events, timeout_minutes, DEVICE), timeout_minutes, DEVICE)
+        .withColumn("is_suspect", is_automated(*(column.over(visit) for column in extent)))
+        .where("is_suspect")
+        .select(*DEVICE, CELL, "session_id")
+    )
+    mean_gap = as_seconds(micros_between("visit_start", "visit_end")) / (F.col("events") - 1)
     return (
-        visits.where(F.col("rows") >= min_events)
+        lookup(with_cell(events, timeout_minutes), suspects, [*DEVICE, CELL])
         .select(*DEVICE, "session_id", "id", "timestamp", "customer_id")
         .distinct()
         .groupBy(*DEVICE, "session_id")
@@ -182,14 +196,13 @@ def automated_visits(
             F.count("*").alias("events"),
             F.count_distinct("customer_id").alias("customers"),
         )
-        .where(F.col("events") >= min_events)
-        .where(duration < gaps * (max_mean_gap_seconds * MICROS_PER_SECOND))
+        .where(is_automated(F.col("events"), F.col("visit_start"), F.col("visit_end")))
         .select(
             *DEVICE,
             "visit_start",
             "visit_end",
             "events",
-            (as_seconds(duration) / gaps).alias("mean_gap_seconds"),
+            mean_gap.alias("mean_gap_seconds"),
             "customers",
             (device_class(F.col("user_agent")) == "bot").alias("declared_bot"),
         )

@@ -11,16 +11,18 @@ from footfall.functions.time import as_minutes, micros_between
 from footfall.operators.measures import last_seen
 from footfall.operators.percentiles import median, summarize
 from footfall.operators.sessions import CELL, SESSION
-from footfall.operators.timeline import look_around
+from footfall.operators.timeline import SLICE, look_around
 from footfall.sources.scratch import materialize
 from footfall.vocabulary import NONE_LABEL, ORDER, TIMEOUT_MINUTES
 
 SEPARATOR = ">"
 # Longer paths are only measured, unless one of them could be among the most common.
 USUAL_PATH_CHARACTERS = 10_000
+# No list of events grows beyond this before it is shortened.
 EVENTS_PER_PIECE = 10_000
 
 _SHORT_WORD = 32
+_SESSION_SLICE = (*SESSION, CELL, SLICE)
 
 
 def _in_order(value: Column, *order: str) -> Column:
@@ -43,7 +45,7 @@ def _session_paths(events: DataFrame, timeout_minutes: float, max_characters: in
             "duration_us": micros_between("session_start", "session_end"),
         }
     )
-    for group, order in (([*SESSION, CELL], ["timestamp", "id"]), (SESSION, [CELL])):
+    for group, order in ((_SESSION_SLICE, ["timestamp", "id"]), (SESSION, [CELL, SLICE])):
         fits = F.sum("characters").over(Window.partitionBy(*group)) <= max_characters
         pieces = (
             pieces.withColumn("path", F.when(fits, F.col("path")))
@@ -117,14 +119,18 @@ def _shorten(word: Column, letters: int, max_length: int) -> Column:
 def _session_words(steps: DataFrame, alphabet: Sequence[str], max_length: int) -> DataFrame:
     """Each session's types as a ``word`` of places in ``alphabet``, shortened piece by piece."""
     letter = F.array_position(F.lit(list(alphabet)), F.col("event_type")).cast("int") - 1
-    place = F.row_number().over(Window.partitionBy(*SESSION, CELL).orderBy("timestamp", "id"))
+    place = F.row_number().over(Window.partitionBy(*_SESSION_SLICE).orderBy("timestamp", "id"))
     words = steps.where(letter >= 0).withColumns(
         {"word": F.array(letter), "place": place, "piece": F.floor(place / EVENTS_PER_PIECE)}
     )
-    for within, order in (([CELL, "piece"], "place"), ([CELL], "piece"), ([], CELL)):
+    for group, order in (
+        ([*_SESSION_SLICE, "piece"], ["place"]),
+        (_SESSION_SLICE, ["piece"]),
+        (SESSION, [CELL, SLICE]),
+    ):
         words = (
-            words.groupBy(*SESSION, *within)
-            .agg(F.flatten(_in_order(F.col("word"), order)).alias("word"))
+            words.groupBy(*group)
+            .agg(F.flatten(_in_order(F.col("word"), *order)).alias("word"))
             .withColumn("word", _shorten(F.col("word"), len(alphabet), max_length))
         )
     return words
@@ -143,7 +149,7 @@ def frequent_sequences(
         events.select("customer_id", "timestamp", "id", "event_type"),
         timeout_minutes=timeout_minutes,
     )
-    steps = materialize(steps.select(*SESSION, CELL, "timestamp", "id", "event_type"))
+    steps = materialize(steps.select(*_SESSION_SLICE, "timestamp", "id", "event_type"))
     session_count = steps.select(*SESSION).distinct().count()
     min_sessions = ceil(Fraction(str(min_support)) * session_count)
 

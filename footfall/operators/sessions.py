@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.time import as_minutes, micros_between, minutes_to_micros
+from footfall.functions.time import as_minutes, from_epoch_micros, micros_between, minutes_to_micros
 from footfall.operators.joins import lookup
 from footfall.operators.measures import Measure
 from footfall.vocabulary import TIMEOUT_MINUTES
@@ -23,6 +23,10 @@ CUSTOMER = ("customer_id",)
 SESSION = ("customer_id", "session_id")
 CELL = "time_cell"
 
+# A cell with more events than this is crowded, and is spread over several tasks.
+CROWDED_CELL = 50_000
+MAX_BROADCAST_CELLS = 50_000
+
 
 def with_cell(events: DataFrame, minutes: float, ts: str = "timestamp") -> DataFrame:
     """Add the start of the cell, ``minutes`` wide, that each event falls in."""
@@ -39,13 +43,14 @@ def time_cells(
     ts: str = "timestamp",
     **measures: Measure,
 ) -> DataFrame:
-    """One span per key and occupied cell. Its measures are partial results, to be merged."""
-    return _spans(with_cell(events, minutes, ts), [*keys, CELL], ts, measures)
+    """One span per key and occupied cell."""
+    return spans_of(with_cell(events, minutes, ts), [*keys, CELL], ts, **measures)
 
 
-def _spans(
-    events: DataFrame, keys: Sequence[str], ts: str, measures: Mapping[str, Measure]
+def spans_of(
+    events: DataFrame, keys: Sequence[str], ts: str = "timestamp", **measures: Measure
 ) -> DataFrame:
+    """One span per group of events. Its measures are partial results, to be merged."""
     return events.groupBy(*keys).agg(
         F.min(ts).alias("session_start"),
         F.max(ts).alias("session_end"),
@@ -161,6 +166,7 @@ def sessionize(
     labels = number_spans(cells, timeout_minutes, keys).select(
         *keys,
         CELL,
+        "events",
         "session_id",
         *(
             measure.finish(measure.fold(F.col(name)).over(session)).alias(name)
@@ -172,14 +178,31 @@ def sessionize(
 
 def label_events(
     events: DataFrame,
-    labels: DataFrame,
+    cells: DataFrame,
     minutes: float,
     keys: Sequence[str] = CUSTOMER,
     ts: str = "timestamp",
-    how: str = "inner",
 ) -> DataFrame:
-    """Copy the columns of ``labels``, one row per key and cell, onto the cell's events."""
-    return lookup(with_cell(events, minutes, ts), labels, [*keys, CELL], how).drop(CELL)
+    """Copy labels from ``cells`` onto their events; events of other cells get nulls.
+
+    ``cells`` has the keys, the cell, its number of ``events``, and the labels. Those of the most
+    crowded cells are broadcast. Their events then need no partner in the shuffled join and get a
+    salted key, so even a huge group of copies stays as spread out as it was read.
+    """
+    cell = [*keys, CELL]
+    names = [name for name in cells.columns if name not in (*cell, "events")]
+    size = F.col("events")
+    crowded = cells.where(size > CROWDED_CELL).orderBy(size.desc()).limit(MAX_BROADCAST_CELLS)
+    direct = {name: f"_direct_{name}" for name in (*names, "events")}
+    is_direct = F.col(direct["events"]).isNotNull()
+    salted = F.when(is_direct, from_epoch_micros(F.spark_partition_id())).otherwise(F.col(CELL))
+
+    rows = with_cell(events, minutes, ts)
+    rows = lookup(rows, F.broadcast(crowded.withColumnsRenamed(direct)), cell, "left")
+    # Reading the size here as well makes both uses of the cells share their scan and shuffles.
+    rows = lookup(rows.withColumn(CELL, salted), cells.where(size > 0).drop("events"), cell, "left")
+    labels = {name: F.when(is_direct, F.col(direct[name])).otherwise(F.col(name)) for name in names}
+    return rows.withColumns(labels).drop(CELL, *direct.values())
 
 
 def session_bounds(
@@ -189,4 +212,4 @@ def session_bounds(
     **measures: Measure,
 ) -> DataFrame:
     """``session_table`` for events that already carry a ``session_id``, as stored ones do."""
-    return _finish(_spans(sessionized, [*keys, "session_id"], ts, measures), measures)
+    return _finish(spans_of(sessionized, [*keys, "session_id"], ts, **measures), measures)

@@ -5,12 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.functions.events import event_order
 from footfall.functions.time import as_minutes, micros_between
 from footfall.operators.measures import Measure, highest
-from footfall.operators.sessions import CELL, CUSTOMER, number_spans, time_cells, with_cell
+from footfall.operators.sessions import CELL, CUSTOMER, number_spans, spans_of, with_cell
 from footfall.vocabulary import TIMEOUT_MINUTES
 
-COPIES_PER_PARCEL = 100_000
+SLICE = "cell_slice"
+
+EVENTS_PER_SLICE = 50_000
+COPIES_PER_PARCEL = 50_000
+
+_MAX_CUTS = 200_000
+_MAX_CUTS_PER_CELL = 1_000
 
 
 def look_around(
@@ -25,11 +32,11 @@ def look_around(
     """Add measures of the events strictly ``earlier`` and ``later`` in each event's session.
 
     This stands in for ``lag``, ``lead`` and running aggregates. Events follow ``timestamp``, then
-    ``id``. They are sorted only within a time cell; what lies beyond it is carried in from the
-    summaries of the other cells.
+    ``id``. They are sorted only within a *slice*, which is a time cell or part of a crowded one;
+    what lies beyond it is carried in from the summaries of the other slices.
 
-    The result has each distinct row once, with its number of ``copies``, its cell, and its
-    session's ``session_id``, ``session_start`` and ``session_end``. Rows are compared on all
+    The result has each distinct row once, with its number of ``copies``, its cell and slice, and
+    its session's ``session_id``, ``session_start`` and ``session_end``. Rows are compared on all
     columns, so pass only those needed. Rows that fail ``only`` keep a session alive but are
     neither measured nor returned. Keys must not be null.
     """
@@ -37,34 +44,56 @@ def look_around(
     looks = [(name, measure, F.asc) for name, measure in (earlier or {}).items()]
     looks += [(name, measure, F.desc) for name, measure in (later or {}).items()]
 
-    cells = time_cells(
-        events.withColumn("copies", F.lit(1)),
-        timeout_minutes,
-        keys,
+    group = [*keys, CELL, SLICE]
+    sliced = _with_slice(with_cell(events, timeout_minutes), keys)
+    summaries = spans_of(
+        sliced.withColumn("copies", F.lit(1)),
+        group,
         **{name: measure.where(only) for name, measure, _ in looks},
     )
     session = Window.partitionBy(*keys, "session_id")
     scope = Window.partitionBy(*keys) if across_sessions else session
-    carried = number_spans(cells, timeout_minutes, keys).select(
-        *keys,
-        CELL,
+    carried, answers = {}, {}
+    for name, measure, direction in looks:
+        other_slices = _preceding(scope, direction(CELL), direction(SLICE))
+        carried[name] = measure.fold(F.col(name)).over(other_slices)
+        own_slice = _preceding(Window.partitionBy(*group), direction("timestamp"), direction("id"))
+        nearby = measure.fold(measure.value).over(own_slice)
+        answers[name] = measure.finish(measure.merge(F.col(name), nearby))
+
+    context = number_spans(summaries, timeout_minutes, keys).select(
+        *group,
         "session_id",
         F.min("session_start").over(session).alias("session_start"),
         F.max("session_end").over(session).alias("session_end"),
-        *(
-            measure.fold(F.col(name)).over(_preceding(scope, direction(CELL))).alias(name)
-            for name, measure, direction in looks
-        ),
+        *(carry.alias(name) for name, carry in carried.items()),
     )
+    rows = sliced.where(only).groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
+    return rows.join(context, group).withColumns(answers)
 
-    rows = events.where(only).groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    cell = Window.partitionBy(*keys, CELL)
-    answers = {}
-    for name, measure, direction in looks:
-        nearby = _preceding(cell, direction("timestamp"), direction("id"))
-        in_cell = measure.fold(measure.value).over(nearby)
-        answers[name] = measure.finish(measure.merge(F.col(name), in_cell))
-    return with_cell(rows, timeout_minutes).join(carried, [*keys, CELL]).withColumns(answers)
+
+def _with_slice(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the stretches of a cell between *cuts*: events picked, rarely, by a hash.
+
+    An ordinary cell holds no cut and stays whole. A flood, or a clock that stands still, is split
+    evenly however its times and ids are distributed.
+    """
+    cell, draw = F.xxhash64(*keys, CELL), F.xxhash64("timestamp", "id")
+    drawn = events.where(draw % EVENTS_PER_SLICE == 0).select(
+        draw.alias("draw"), cell.alias("_cell"), event_order().alias("cut")
+    )
+    first_drawn = F.slice(F.sort_array(F.collect_list(F.struct("draw", "cut"))), 1, _MAX_CUTS_PER_CELL)
+    cuts = (
+        drawn.distinct()
+        .orderBy(drawn.columns)
+        .limit(_MAX_CUTS)
+        .groupBy("_cell")
+        .agg(F.sort_array(first_drawn["cut"]).alias("_cuts"))
+    )
+    place = F.array_position(F.sort_array(F.array_append("_cuts", event_order())), event_order())
+    return events.join(F.broadcast(cuts), cell == F.col("_cell"), "left").select(
+        *events.columns, F.zeroifnull(place).alias(SLICE)
+    )
 
 
 def _preceding(group: WindowSpec, *order: Column) -> WindowSpec:

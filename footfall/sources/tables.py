@@ -12,6 +12,7 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources import files
@@ -21,6 +22,8 @@ Position = tuple[int, ...]
 
 _PART = "part"
 _UNPARTITIONED = "all"
+# Copies compress so well that a partition full of them looks small; this many tasks share it anyway.
+_MIN_WRITERS = 8
 
 
 class Table(Protocol):
@@ -176,7 +179,9 @@ class FolderTable:
             return {_UNPARTITIONED: name}
 
         # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
-        balanced = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
+        salt = F.spark_partition_id() % _MIN_WRITERS
+        placed = rows.withColumns({_PART: self._partition_by, "_salt": salt})
+        balanced = placed.hint("rebalance", _PART, "_salt").drop("_salt")
         balanced.write.save(**target, partitionBy=_PART, **self._format.write_options)
         folders = files.matches(self.spark, target["path"], f"{_PART}=*")
         partitions = [folder.rpartition("=")[2] for folder in folders]

@@ -100,8 +100,8 @@ def _renumber(table: FolderTable, unnumbered: DataFrame, timeout_minutes: float)
 
     dates = F.explode(F.sequence(date_of("session_start"), date_of("session_end")))
     weeks = table.partitions_of(changed.where(is_stale).select(dates.alias("timestamp")))
-    labels = changed.select("customer_id", CELL, F.col("session_id").alias("new_id"))
-    rows = label_events(table.read(weeks).union(unnumbered), labels, timeout_minutes, how="left")
+    labels = changed.select("customer_id", CELL, "events", F.col("session_id").alias("new_id"))
+    rows = label_events(table.read(weeks).union(unnumbered), labels, timeout_minutes)
     table.replace(rows.withColumn("session_id", F.coalesce("new_id", "session_id")), weeks)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footfall.functions.events import is_type
 from footfall.functions.time import minutes_interval, time_literal, week_of
 from footfall.operators.cleaning import identified
-from footfall.operators.sessions import CELL, label_events, with_cell
+from footfall.operators.joins import lookup
+from footfall.operators.sessions import CELL, with_cell
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Position
 from footfall.streaming.job import StreamJob
@@ -35,7 +36,8 @@ def mark_answered(adds: DataFrame, orders: DataFrame, wait_minutes: float) -> Da
     )
     added_at = F.col("added_at")
     answered = (F.col("last_in_cell") >= added_at) | (F.col("first_in_next") <= added_at + wait)
-    return label_events(adds, deciding, wait_minutes, ts="added_at", how="left").select(
+    placed = with_cell(adds, wait_minutes, "added_at")
+    return lookup(placed, deciding, ["customer_id", CELL], "left").select(
         *adds.columns, F.coalesce(answered, F.lit(False)).alias("answered")
     )
 

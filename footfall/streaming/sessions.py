@@ -141,7 +141,8 @@ class SessionNumbering(DeliveryJob):
             time_cells(rows, self.timeout_minutes)
             .join(known, "customer_id", "left")
             .withColumn("idle_us", idle)
-            .select("customer_id", CELL, "session_end", "last_time", session_id.alias("session_id"))
+            .withColumn("session_id", session_id)
+            .select("customer_id", CELL, "events", "session_end", "last_time", "session_id")
         )
 
         is_late = F.coalesce(F.col("timestamp") < F.col("last_time"), F.lit(False))

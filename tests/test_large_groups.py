@@ -1,4 +1,4 @@
-"""Very long sessions and very large baskets take other routes than usual ones.
+"""Crowded cells, long sessions and large baskets take other routes than ordinary ones.
 
 The limits that choose the route are lowered here, and the results must not change.
 """
@@ -6,25 +6,42 @@ The limits that choose the route are lowered here, and the results must not chan
 import pytest
 
 from footfall import plans
-from footfall.operators import baskets, paths, timeline
 from tests.support import assert_rows, run_sql
 
-CASES = [
-    ("top_session_paths", paths, {"USUAL_PATH_CHARACTERS": 30}),
-    ("frequent_event_sequences", paths, {"EVENTS_PER_PIECE": 7, "_SHORT_WORD": 0}),
-    ("export_session_documents", timeline, {"COPIES_PER_PARCEL": 7}),
-    (
-        "products_seen_together",
-        baskets,
-        {"SMALL_BASKET": 2, "PRODUCTS_PER_TILE": 2, "BASKETS_PER_TILE": 10},
-    ),
+LOWER_LIMITS = {
+    "sessions.CROWDED_CELL": 2,
+    "sessions.MAX_BROADCAST_CELLS": 20,
+    "timeline.EVENTS_PER_SLICE": 3,
+    "timeline.COPIES_PER_PARCEL": 7,
+    "timeline._MAX_CUTS": 150,
+    "timeline._MAX_CUTS_PER_CELL": 10,
+    "paths.USUAL_PATH_CHARACTERS": 30,
+    "paths.EVENTS_PER_PIECE": 2,
+    "paths._SHORT_WORD": 0,
+    "baskets.SMALL_BASKET": 2,
+    "baskets.PRODUCTS_PER_TILE": 2,
+    "baskets.BASKETS_PER_TILE": 10,
+}
+JOBS = [
+    "sessionize_events",
+    "device_switch_sessions",
+    "search_conversion",
+    "event_gaps",
+    "stitch_anonymous_events",
+    "page_engagement",
+    "cart_outcomes",
+    "export_session_documents",
+    "top_session_paths",
+    "frequent_event_sequences",
+    "products_seen_together",
+    "stream_session_ids",
 ]
 
 
-@pytest.mark.parametrize(("name", "module", "limits"), CASES, ids=[case[0] for case in CASES])
-def test_lower_limits_give_the_same_result(spark, odd_data, monkeypatch, name, module, limits):
-    for limit, value in limits.items():
-        monkeypatch.setattr(module, limit, value)
+@pytest.mark.parametrize("name", JOBS)
+def test_lower_limits_give_the_same_result(spark, odd_data, monkeypatch, name):
+    for limit, value in LOWER_LIMITS.items():
+        monkeypatch.setattr(f"footfall.operators.{limit}", value)
     job = plans.all_jobs()[name]
     _, expected = run_sql(odd_data, plans.specification(job))
     assert expected

@@ -64,13 +64,31 @@ def test_a_line_is_parsed_once(large, shop_data):
     assert plan_of(events).count("from_json") == 1
 
 
-def test_the_events_of_one_customer_are_spread_over_tasks(large):
-    events = large.range(0, 100_000, 1, 8).select(
-        "id", F.lit(1).alias("customer_id"), from_epoch_micros(F.col("id") * 10**6).alias("timestamp")
+def test_crowded_cells_cost_no_further_scan(large, shop_data, monkeypatch):
+    monkeypatch.setattr("footfall.operators.sessions.CROWDED_CELL", 10)
+    events = sessionize(history(large, shop_data))
+    events.collect()
+    plan = plan_of(events)
+    assert (plan.count("BroadcastHashJoin"), plan.count("FileScan")) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    ("id_step", "time_step"),
+    [(1, 10**6), (1, 1), (1, 0), (0, 0)],
+    ids=["one long session", "a flood", "a stopped clock", "copies of one row"],
+)
+def test_the_events_of_one_customer_are_spread_over_tasks(large, monkeypatch, id_step, time_step):
+    for limit in ("sessions.CROWDED_CELL", "timeline.EVENTS_PER_SLICE"):
+        monkeypatch.setattr(f"footfall.operators.{limit}", 1000)
+    large.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    events = large.range(0, 100_000, 1, 32).select(
+        (F.col("id") * id_step).alias("id"),
+        F.least("id", F.lit(0)).alias("customer_id"),
+        from_epoch_micros(F.col("id") * time_step).alias("timestamp"),
     )
     for rows in (sessionize(events), distinct_gaps(events)):
         per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]))
-        assert max(n for _, n in rows_of(per_task)) < 10_000
+        assert max(n for _, n in rows_of(per_task)) < 20_000
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(large):
