@@ -23,6 +23,8 @@ from footfall.vocabulary import CANDIDATE_TIMEOUTS, ORDER, TIMEOUT_MINUTES
 
 logger = logging.getLogger(__name__)
 
+JOBS = plans.all_jobs()
+
 
 def create(spark: SparkSession, target: str) -> None:
     """Create the stored events table unless it exists."""
@@ -85,7 +87,7 @@ def study(
 
 def job(spark: SparkSession, name: str, data: str, target: str) -> None:
     """Run a ready-made job over a dataset folder, and print where its result was written."""
-    plan = plans.all_jobs()[name]
+    plan = JOBS[name]
     writes = "output_dir" in inspect.signature(plan).parameters
     rows = plan(spark, data, output_dir=target) if writes else plan(spark, data)
     result = FolderTable(spark, f"{target}/results/{name}", rows.schema)
@@ -115,7 +117,7 @@ OPTIONS = {
     "order_type": {"default": ORDER, "help": "the event type of an order"},
     "min_timeout": {"type": int, "default": min(CANDIDATE_TIMEOUTS), "help": "in minutes"},
     "max_timeout": {"type": int, "default": max(CANDIDATE_TIMEOUTS), "help": "in minutes"},
-    "name": {"required": True, "choices": plans.all_jobs(), "metavar": "JOB", "help": "%(choices)s"},
+    "name": {"required": True, "choices": JOBS, "metavar": "JOB", "help": "one of %(choices)s"},
     "data": {"required": True, "help": "the dataset folder"},
 }
 

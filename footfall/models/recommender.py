@@ -27,7 +27,7 @@ class Recommender:
         self.popularity = materialize(ranked.select("product", F.col("row_no").alias("rank")))
 
     def recommend(self, n: int = 10) -> DataFrame:
-        """``n`` unseen products for each customer, or all there are, by ``pick_no`` and ``score``."""
+        """``n`` unseen products per customer, or all there are, with ``pick_no`` and ``score``."""
         return self._best_unseen(self._votes().unionByName(self._popular(n)), n)
 
     def recommend_popular(self, n: int = 10) -> DataFrame:
@@ -57,7 +57,8 @@ class Recommender:
         score = F.coalesce(F.sum(F.when(F.col("score") > 0, F.col("score"))), F.max("score"))
         scores = candidates.groupBy(_PICK).agg(score.alias("score"))
         unseen = scores.join(self.seen, _PICK, "left_anti")
-        picks = top_per_key(unseen, "customer_id", [F.desc("score"), F.asc("product")], n, "pick_no")
+        best_first = [F.desc("score"), F.asc("product")]
+        picks = top_per_key(unseen, "customer_id", best_first, n, "pick_no")
         return picks.select("customer_id", "pick_no", "product", "score")
 
 

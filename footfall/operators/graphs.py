@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``. The least ones get no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). In practice the passes grow with the logarithm of a chain's length.
+    MapReduce and Beyond" (2014), which about halve the length of a chain in every pass.
     """
     pairs = links.select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
@@ -62,7 +62,7 @@ def _are_stars(pairs: DataFrame) -> bool:
 
 
 def breadth_first(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each ``node`` that ``roots`` can reach, with its ``depth`` and its least parent as ``via``."""
+    """Each ``node`` that ``roots`` reach, with its ``depth`` and its least parent as ``via``."""
     no_parent = F.lit(None).cast(links.schema["source"].dataType)
     frontier = materialize(roots.select("node", F.lit(0).alias("depth"), no_parent.alias("via")))
     reached, depth = frontier, 0
@@ -115,7 +115,7 @@ def propagate(
 
 
 def _propagate_by_joins(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """A pass takes several steps in one query, in which they share a single shuffle of the links."""
+    """A pass takes several steps in one query, where they share a single shuffle of the links."""
     seeds = settled = materialize(seeds)
     for _ in range(0, _MAX_STEPS, _STEPS_PER_PASS):
         values = settled

@@ -171,7 +171,7 @@ def prior_session_metrics(sessions: DataFrame) -> DataFrame:
 
 
 def visits_between_orders(sessions: DataFrame) -> DataFrame:
-    """Each purchase session with its ``purchase_no`` and the ``visits_before`` it since the last."""
+    """Each purchase session's ``purchase_no``, and the ``visits_before`` it since the last."""
     purchases = Window.partitionBy("customer_id").orderBy("session_id")
     previous = F.lag("session_id", default=0).over(purchases)
     return sessions.where(F.col("order_time").isNotNull()).select(

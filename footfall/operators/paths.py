@@ -32,7 +32,7 @@ def _in_order(value: Column, *order: str) -> Column:
 
 
 def _session_paths(events: DataFrame, timeout_minutes: float, max_characters: int) -> DataFrame:
-    """Each session's path length in ``characters``, and its ``path`` if that is within the limit."""
+    """Each session's path length in ``characters``, and its ``path`` if within the limit."""
     step = F.coalesce("event_type", F.lit(NONE_LABEL))
     steps = look_around(
         events.select("customer_id", "timestamp", "id", step.alias("path")),

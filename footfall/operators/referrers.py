@@ -37,7 +37,7 @@ def durations_by_referrer(
 
 
 def referred_sessions(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
-    """Sessions with their referring ``host`` and ``has_order``, as the functions below take them."""
+    """Sessions with their referring ``host`` and ``has_order``, for the functions below."""
     return session_table(events, timeout_minutes, host=referring_host(), has_order=holds_order())
 
 

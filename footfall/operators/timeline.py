@@ -76,19 +76,20 @@ def _with_slice(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number the stretches of a cell between *cuts*: events picked, rarely, by a hash.
 
     An ordinary cell holds no cut and stays whole. A flood, or a clock that stands still, is split
-    evenly however its times and ids are distributed.
+    evenly however its times and ids are distributed. The limits on cuts bound the broadcast; they
+    make slices longer, but never change a result.
     """
     cell, draw = F.xxhash64(*keys, CELL), F.xxhash64("timestamp", "id")
     drawn = events.where(draw % EVENTS_PER_SLICE == 0).select(
         draw.alias("draw"), cell.alias("_cell"), event_order().alias("cut")
     )
-    first_drawn = F.slice(F.sort_array(F.collect_list(F.struct("draw", "cut"))), 1, _MAX_CUTS_PER_CELL)
+    as_drawn = F.sort_array(F.collect_list(F.struct("draw", "cut")))["cut"]
     cuts = (
         drawn.distinct()
         .orderBy(drawn.columns)
         .limit(_MAX_CUTS)
         .groupBy("_cell")
-        .agg(F.sort_array(first_drawn["cut"]).alias("_cuts"))
+        .agg(F.sort_array(F.slice(as_drawn, 1, _MAX_CUTS_PER_CELL)).alias("_cuts"))
     )
     place = F.array_position(F.sort_array(F.array_append("_cuts", event_order())), event_order())
     return events.join(F.broadcast(cuts), cell == F.col("_cell"), "left").select(

@@ -20,12 +20,13 @@ def sessions_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSIONS_PER_DEVICE_SQL = f"""
-    SELECT id, customer_id, user_agent, timestamp, session_id FROM ({sql.numbered(keys=_PER_DEVICE)})
+    SELECT id, customer_id, user_agent, timestamp, session_id
+    FROM ({sql.numbered(keys=_PER_DEVICE)})
 """
 
 
 def device_switch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events numbered so that a quick change of device continues a session and a slow one doesn't."""
+    """Events numbered into sessions that survive a quick change of device, but not a slow one."""
     return devices.sessionize_device_switch(history(spark, data_dir).select(*_DEVICE_EVENT))
 
 

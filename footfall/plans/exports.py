@@ -16,7 +16,7 @@ from footfall.vocabulary import NONE_LABEL
 def export_sessionized_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the sessionized history as CSV that a database can bulk-load without losing a value."""
+    """Export the sessionized history as CSV that a database can bulk-load without loss."""
     export = csv_export(spark, f"{output_folder(spark, output_dir)}/events_csv")
     export.replace(stored_history(spark, data_dir))
     return export.read()

@@ -140,7 +140,7 @@ def _metrics_by_timeout(events: str, timeouts: str) -> str:
 
 
 def order_metrics_by_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order metrics at the candidate and customary timeouts: how much does the choice matter?"""
+    """The order metrics at the candidate and customary timeouts, to see if the choice matters."""
     timeouts = CANDIDATE_TIMEOUTS + CUSTOMARY_TIMEOUTS
     return metrics.order_metrics_by_timeout(history(spark, data_dir), timeouts).select(
         "timeout_minutes", "customers", "qualifying_sessions", MEDIAN_VISITS, MEDIAN_MINUTES

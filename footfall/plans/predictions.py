@@ -33,7 +33,8 @@ def predict_session_order(
     orders.fit_order_model(examples, cutoff).save(model_path)
 
     later = examples.where(F.col("session_start") >= time_literal(cutoff))
-    scored = with_score(PipelineModel.load(model_path), later).select(*SESSION, "has_order", "score")
+    model = PipelineModel.load(model_path)
+    scored = with_score(model, later).select(*SESSION, "has_order", "score")
     publish(evaluate(scored, "has_order"), f"{folder}/order_model_quality")
     return scored
 
@@ -117,8 +118,8 @@ SCORE_UNUSUAL_SESSIONS_SQL = f"""
     SELECT customer_id, session_id, count(*) - 1 AS events, avg(-ln(chance)) AS surprise
     FROM (
         SELECT *, (count(*) FILTER (trains) OVER (PARTITION BY origin, destination) + 1)
-            / (count(*) FILTER (trains) OVER (PARTITION BY origin) + (SELECT count(*) FROM known) + 2)
-            AS chance
+            / (count(*) FILTER (trains) OVER (PARTITION BY origin)
+                + (SELECT count(*) + 2 FROM known)) AS chance
         FROM steps
     )
     WHERE NOT trains GROUP BY customer_id, session_id

@@ -74,7 +74,9 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONSTRAINT_VIOLATIONS_SQL = f"""
-    WITH incoming AS (SELECT *, count(id) OVER (PARTITION BY id) AS uses FROM ({_IDENTIFIED_RECORDS}))
+    WITH incoming AS (
+        SELECT *, count(id) OVER (PARTITION BY id) AS uses FROM ({_IDENTIFIED_RECORDS})
+    )
     SELECT id, rule, count(*) AS n_rows
     FROM (
         SELECT id, 'null_id' AS rule FROM incoming WHERE id IS NULL
@@ -126,7 +128,8 @@ JSON_KEY_PROFILE_SQL = f"""
         )
     ),
     entries AS (
-        SELECT *, unnest(json_keys(event)) AS json_key, unnest(json_type(event, '$.*')) AS json_kind,
+        SELECT *, unnest(json_keys(event)) AS json_key,
+            unnest(json_type(event, '$.*')) AS json_kind,
             generate_subscripts(json_keys(event), 1) AS place
         FROM used
     )

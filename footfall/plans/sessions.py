@@ -86,8 +86,9 @@ CROSS_DAY_SESSION_MINUTES_SQL = f"""
         sum(epoch_us(least(session_end, midnight + INTERVAL 1 DAY))
             - epoch_us(greatest(session_start, midnight))) / 6e7 AS minutes
     FROM (
-        SELECT *, unnest(generate_series(session_start::DATE::TIMESTAMP, session_end, INTERVAL 1 DAY))
-            AS midnight
+        SELECT *,
+            unnest(generate_series(session_start::DATE::TIMESTAMP, session_end, INTERVAL 1 DAY))
+                AS midnight
         FROM ({sql.SESSIONS})
     )
     GROUP BY midnight
@@ -124,7 +125,9 @@ CONCURRENT_SESSIONS_SQL = f"""
     levels AS (
         SELECT hour_start, instant, count(*) AS open_sessions,
             count(*) FILTER (instant BETWEEN session_start AND session_end) AS level
-        FROM (SELECT DISTINCT hour_start, greatest(session_start, hour_start) AS instant FROM in_hour)
+        FROM (
+            SELECT DISTINCT hour_start, greatest(session_start, hour_start) AS instant FROM in_hour
+        )
         JOIN in_hour USING (hour_start)
         GROUP BY ALL
     )

@@ -53,8 +53,9 @@ CART_OUTCOMES_SQL = f"""
         SELECT added.customer_id, added.product, added.timestamp AS opened,
             closing.id AS closing_id, closing.event_type AS ending, closing.timestamp AS closed
         FROM (FROM used WHERE event_type = 'add_product_to_cart' AND product IS NOT NULL) added
-        LEFT JOIN (FROM used WHERE event_type IN ('placed_order', 'remove_product_from_cart')) closing
-            ON closing.customer_id = added.customer_id
+        LEFT JOIN (
+            FROM used WHERE event_type IN ('placed_order', 'remove_product_from_cart')
+        ) closing ON closing.customer_id = added.customer_id
             AND (closing.timestamp, closing.id) > (added.timestamp, added.id)
             AND (closing.event_type = 'placed_order' OR closing.product = added.product)
         QUALIFY row_number() OVER (PARTITION BY added.id ORDER BY closing.timestamp, closing.id) = 1
@@ -136,7 +137,7 @@ RECOMMENDATION_PERFORMANCE_SQL = f"""
 
 
 def products_seen_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the ten most often met in the same visits, to fill related-product lists."""
+    """For each product, the ten most often met in the same visits, for related-product lists."""
     return related_products(history(spark, data_dir))
 
 

@@ -76,7 +76,7 @@ STREAM_SESSION_SUMMARIES_SQL = f"""
 
 
 def stream_live_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's sessions, marking those still open, and so provisional, as of its last delivery."""
+    """The feed's sessions, marking those still open, and so provisional, at its last delivery."""
     job = _replay_deliveries(spark, data_dir, LiveBoard)
     board = job.open_sessions.read().select(*SPAN_KEY, F.lit(True).alias("is_open"))
     as_of = job.last_heard.read().select(F.max("feed_time")).scalar()

@@ -4,13 +4,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
-from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from footfall.schema import EVENTS_TABLE, STORED_EVENTS, TEXT_LIMITS
+from footfall.sources import files
 
 SETTING_PREFIX = "spark.footfall.jdbc"
 
@@ -22,8 +22,8 @@ _WIDE_VARCHAR = "VARCHAR(32672)"
 def configured_table(spark: SparkSession, local_folder: str | None = None) -> "DatabaseTable":
     """The table in the database named by the settings ``spark.footfall.jdbc.{url,user,password}``.
 
-    Without a URL, a session that runs in one process falls back on an embedded Derby database in
-    ``local_folder``. No other process can reach that one.
+    Without a URL, a session that runs in one process falls back on an embedded Derby database: in
+    ``local_folder``, or in memory if that is not on a local disk. No other process can reach it.
     """
     settings = {
         name: value
@@ -34,11 +34,13 @@ def configured_table(spark: SparkSession, local_folder: str | None = None) -> "D
         return DatabaseTable(spark, settings.pop("url"), properties=settings)
     if local_folder is None or spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING_PREFIX}.url to a database that all executors can reach.")
-    folder = urlparse(local_folder).path
+    scheme, _, folder = files.qualified(spark, local_folder).partition(":")
+    storage = "directory" if scheme == "file" else "memory"
+    # Otherwise Derby leaves a log file in the working directory.
     spark._jvm.java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    return DatabaseTable(spark, f"jdbc:derby:{folder}/database;create=true")
+    return DatabaseTable(spark, f"jdbc:derby:{storage}:{folder}/database;create=true")
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ Position = tuple[int, ...]
 
 _PART = "part"
 _UNPARTITIONED = "all"
-# Copies compress so well that a partition full of them looks small; this many tasks share it anyway.
+# Copies compress so well that a partition of them looks small; this many tasks share it anyway.
 _MIN_WRITERS = 8
 
 

@@ -57,32 +57,34 @@ def append_checked(table: Table, rows: DataFrame) -> None:
     table.append(rows)
 
 
-@scratch_scope()
 def merge_events(
     table: FolderTable, events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
 ) -> None:
     """Add identified events whose ids aren't stored yet, and renumber the sessions they affect.
 
-    The table ends up as if all its events had been sessionized at once.
+    The table ends up as if all its events had been sessionized at once. ``events`` is read more
+    than once, so materialize it if it is costly.
     """
-    unnumbered = materialize(to_stored_schema(events.withColumn("session_id", F.lit(None))))
-    if not unnumbered.isEmpty():
+    if not events.isEmpty():
+        unnumbered = to_stored_schema(events.withColumn("session_id", F.lit(None)))
         _renumber(table, unnumbered, timeout_minutes)
 
 
+@scratch_scope()
 def merge_delivery(
     table: FolderTable, delivery: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
 ) -> None:
     """Merge the identified events of a delivery, ignoring those whose id has been seen before."""
-    merge_events(table, first_deliveries(identified(delivery), table.read()), timeout_minutes)
+    unseen = materialize(first_deliveries(identified(delivery), table.read()))
+    merge_events(table, unseen, timeout_minutes)
 
 
-@scratch_scope()
 def renumber_sessions(table: FolderTable, timeout_minutes: float) -> None:
     """Make the stored session ids follow ``timeout_minutes``: to change it, or to repair them."""
     _renumber(table, table.read(partitions=()), timeout_minutes)
 
 
+@scratch_scope()
 def _renumber(table: FolderTable, unnumbered: DataFrame, timeout_minutes: float) -> None:
     """Number time cells from three narrow columns; rewrite only the weeks where an id changes."""
     stored_id = F.col("session_id")

@@ -43,7 +43,7 @@ def replay_table(
 def replay_logs(
     lines: DataFrame, inbox: LogFolder, open_job: Callable[[], Job], n: int = INCREMENTS
 ) -> Job:
-    """Stream ``(file_name, line)`` rows as log files, and return the job as the last run left it."""
+    """Stream archived ``lines`` as log files, and return the job as the last run left it."""
     for increment in _increments(lines, F.hash("file_name"), n):
         inbox.append(increment)
         job = open_job()

@@ -52,9 +52,8 @@ class SessionSummaries(StreamJob):
         return stream.select("customer_id", "ip", "timestamp", "event_type")
 
     def process(self, rows: DataFrame, position: Position) -> None:
-        update = plan_update(
-            self.sessions.read(), identified(rows), self.timeout_minutes, has_order=holds_order()
-        )
+        stored, events = self.sessions.read(), identified(rows)
+        update = plan_update(stored, events, self.timeout_minutes, has_order=holds_order())
         update.apply(self.sessions, position)
 
 
@@ -233,9 +232,8 @@ class LiveOrderMetrics(DeliveryJob):
     def process_delivery(self, rows: DataFrame, batch_no: int, position: Position) -> None:
         if self.log.has_reached(position):
             return
-        update = plan_update(
-            self.sessions.read(), identified(rows), self.timeout_minutes, order_time=earliest_order()
-        )
+        stored, events = self.sessions.read(), identified(rows)
+        update = plan_update(stored, events, self.timeout_minutes, order_time=earliest_order())
         update.apply(self.sessions, position)
         sessions = with_duration(number_spans(self.sessions.read(), self.timeout_minutes))
         metrics = publish_metrics(order_metrics(sessions), self.metrics_path)

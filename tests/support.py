@@ -51,7 +51,7 @@ def event(id: int | None, customer: int | None, time: str, kind="page_view", **m
 def delivered(*batches: Sequence[Record]) -> list[Record]:
     """The events of each argument as one delivery, numbered from 1 and received on time."""
     rows = [{"batch_no": no, **row} for no, batch in enumerate(batches, 1) for row in batch]
-    return [{"delivery_id": n, "received_at": row["timestamp"], **row} for n, row in enumerate(rows)]
+    return [dict(row, delivery_id=n, received_at=row["timestamp"]) for n, row in enumerate(rows)]
 
 
 def nested(row: Record) -> Record:

@@ -3,7 +3,6 @@
 import json
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.time import parse_event_time

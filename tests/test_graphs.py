@@ -40,7 +40,8 @@ def test_page_importance_is_the_stationary_share(spark, data_dir):
     follows = 0.85 * step_chances(links, pages)[:, :-1]
     moves = follows + (1 - follows.sum(axis=1, keepdims=True)) / len(pages)
     shares = np.linalg.solve(np.eye(len(pages)) - moves.T + 1, np.ones(len(pages)))
-    assert_rows(navigation.page_importance(spark, data_dir), zip(pages, shares.tolist(), strict=True))
+    expected = zip(pages, shares.tolist(), strict=True)
+    assert_rows(navigation.page_importance(spark, data_dir), expected)
 
 
 def test_order_probabilities_solve_their_equations(spark, data_dir):
@@ -59,7 +60,8 @@ def test_removal_effects_equal_solving_without_each_host(spark, data_dir):
     for sessions in brute_force.sessions_by_customer(data_dir).values():
         bought = [any(map(brute_force.is_order, session)) for session in sessions]
         path = sessions[: bought.index(True) + 1] if any(bought) else sessions
-        steps += pairwise([START, *map(brute_force.host, path), SUCCESS if any(bought) else FAILURE])
+        ending = SUCCESS if any(bought) else FAILURE
+        steps += pairwise([START, *map(brute_force.host, path), ending])
     touches = Counter(host for host, _ in steps if host is not START)
 
     def conversion(without=None):
@@ -102,17 +104,14 @@ def test_components_span_long_chains_and_hubs(spark):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6], ids=["by joins", "in tasks"])
 def test_both_ways_of_propagating_solve_the_same_equations(spark, max_broadcast_bytes):
-    links = [("a", "b", 0.25), ("b", "a", 0.125), ("b", "c", 0.5), ("c", "c", 0.999), ("z", "a", 1.0)]
+    links = [("a", "b", 0.25), ("b", "a", 0.125), ("b", "c", 0.5)]
+    links += [("c", "c", 0.999), ("unreached", "a", 1.0)]
     seeds = [("p", "a", 1.0), ("p", "c", 2.0), ("p", "alone", 3.0), ("q", "b", 1.0)]
     values = propagate(
         literal_rows(spark, links, "source string, target string, weight double"),
         literal_rows(spark, seeds, "problem string, node string, value double"),
         max_broadcast_bytes,
     )
-    assert_rows(
-        values,
-        [
-            *[("p", "a", 32 / 31), ("p", "b", 8 / 31), ("p", "c", 66_000 / 31), ("p", "alone", 3.0)],
-            *[("q", "a", 4 / 31), ("q", "b", 32 / 31), ("q", "c", 16_000 / 31)],
-        ],
-    )
+    expected = [("p", "a", 32 / 31), ("p", "b", 8 / 31), ("p", "c", 66_000 / 31)]
+    expected += [("q", "a", 4 / 31), ("q", "b", 32 / 31), ("q", "c", 16_000 / 31)]
+    assert_rows(values, [*expected, ("p", "alone", 3.0)])

@@ -90,8 +90,8 @@ def test_a_missing_source_or_table_is_a_failure(spark, tmp_path, target):
     assert command("run", "--source", tmp_path / "absent", "--target", target) == 1
     assert command("report", "--target", target) == 1
     assert not target.exists()
-    statuses = [command(step, "--target", target) for step in ("create", "report", "drop", "report")]
-    assert statuses == [0, 0, 0, 1]
+    steps = ("create", "report", "drop", "report")
+    assert [command(step, "--target", target) for step in steps] == [0, 0, 0, 1]
 
 
 def test_stored_events_are_exported_for_sql_databases(spark, source, target, tmp_path, capsys):

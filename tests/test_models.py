@@ -85,16 +85,16 @@ def test_order_scores_cover_the_later_sessions(spark, data_dir, shop_data, tmp_p
         assert reported.area_under_roc == pytest.approx(area, abs=0.01)
 
 
-def test_an_order_score_ignores_all_that_follows_the_sessions_first_event(spark, odd_data, tmp_path):
-    past = [row for row in read_table(odd_data, "shop_events") if row["timestamp"]]
-    past = [row for row in past if row["timestamp"] < CUTOFF]
+def test_an_order_score_ignores_all_that_follows_the_first_event(spark, odd_data, tmp_path):
+    events = read_table(odd_data, "shop_events")
+    past = [row for row in events if row["timestamp"] and row["timestamp"] < CUTOFF]
     opening = event(10**6, 999, "2025-03-20T10:00")
-    future = [*read_table(odd_data, "shop_events"), event(10**7, 999, "2025-03-20T10:01", "placed_order")]
+    order = event(10**7, 999, "2025-03-20T10:01", "placed_order")
     scores = [
         predictions.predict_session_order(spark, write_dataset(tmp_path / name, shop_events=rows))
         .where("customer_id = 999")
         .select("score")
-        for name, rows in (("past", [*past, opening]), ("all", [*future, opening]))
+        for name, rows in (("past", [*past, opening]), ("all", [*events, opening, order]))
     ]
     assert_rows(scores[0], rows_of(scores[1]), tolerance=1e-6)
 

@@ -1,5 +1,7 @@
 """Every job that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall import plans
@@ -9,9 +11,15 @@ SPECIFIED = {name: job for name, job in plans.all_jobs().items() if plans.specif
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, shop_data, odd_data, no_data, name):
     job = SPECIFIED[name]
-    columns, expected = run_sql(data_dir, plans.specification(job))
-    result = job(spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, expected)
+
+    def compare(data_dir):
+        columns, expected = run_sql(data_dir, plans.specification(job))
+        result = job(spark, data_dir)
+        assert result.columns == columns
+        assert_rows(result, expected)
+
+    # On data this small a job mostly waits for planning, so the datasets run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, (no_data, odd_data, shop_data)))

@@ -80,8 +80,8 @@ def test_values_out_of_range_still_count_towards_shares(spark):
 
 def test_rows_are_numbered_through_hot_keys_and_equal_rows(spark):
     random = Random(4)
-    rows = [(random.choice([5, 5, 5, random.randrange(40)]), random.randrange(500)) for _ in range(900)]
-    rows += [(5, 250)] * 700
+    keys = [5] * 650 + [random.randrange(40) for _ in range(250)]
+    rows = [(key, random.randrange(500)) for key in keys] + [(5, 250)] * 700
     random.shuffle(rows)
     in_several_files = materialize(literal_rows(spark, rows, "key int, value int").repartition(8))
     numbered = number_rows(in_several_files, ["key", "value"])

@@ -122,8 +122,8 @@ def test_metrics_are_logged_once_per_delivery_and_republished(spark, feed, tmp_p
 
 
 def test_a_late_order_withdraws_an_abandoned_addition(feed):
-    feed.deliver(event(1, 7, "10:10", ADD), event(2, 7, "10:09:59", ADD), event(3, 8, "10:20", ORDER))
-    job = feed.into(CartAbandonment)
+    feed.deliver(event(1, 7, "10:10", ADD), event(2, 7, "10:09:59", ADD))
+    job = feed.deliver(event(3, 8, "10:20", ORDER)).into(CartAbandonment)
     assert rows_of(job.abandoned(now=at("10:40")), "delivery_id") == [(101,)]
     assert rows_of(job.abandoned(now=at("10:41")), "delivery_id") == [(100,), (101,)]
 

@@ -135,7 +135,7 @@ def test_the_database_comes_from_the_settings(spark):
 class TestFolderTable:
     @pytest.fixture
     def numbers(self, spark, tmp_path):
-        table = FolderTable(spark, str(tmp_path), "id bigint", partition_by=F.floor(F.col("id") / 3))
+        table = FolderTable(spark, str(tmp_path), "id bigint", partition_by=F.expr("id div 3"))
         table.append(spark.range(6))
         return table
 
