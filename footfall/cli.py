@@ -142,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="footfall: %(message)s")
     try:
         command(spark_session(), **arguments)
-    except (PySparkException, OSError, ValueError) as error:
+    except (PySparkException, OSError, RuntimeError, ValueError) as error:
         logger.error("%s failed: %s", command.__name__, error)
         return 1
     return 0

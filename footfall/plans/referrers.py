@@ -11,7 +11,7 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrers.referred_sessions(history(spark, data_dir))
 
 
-REFERRED_SESSIONS = f"""
+_REFERRED_SESSIONS = f"""
     FROM ({sql.SESSIONS})
     JOIN (
         SELECT customer_id, session_id,
@@ -30,7 +30,7 @@ def duration_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
 DURATION_BY_REFERRER_SQL = f"""
     SELECT first_referrer AS referrer, count(*) AS sessions,
         median(duration_minutes) AS median_minutes, avg(duration_minutes) AS mean_minutes
-    FROM ({REFERRED_SESSIONS}) GROUP BY first_referrer
+    FROM ({_REFERRED_SESSIONS}) GROUP BY first_referrer
 """
 
 
@@ -44,7 +44,7 @@ REFERRER_DURATION_TEST_SQL = f"""
         SELECT host, count(*) OVER () AS n,
             rank() OVER (ORDER BY duration_us) + (count(*) OVER (PARTITION BY duration_us) - 1) / 2
                 AS place
-        FROM ({REFERRED_SESSIONS})
+        FROM ({_REFERRED_SESSIONS})
     )
     SELECT host, sessions, mean_rank, count(*) OVER () - 1 AS degrees_of_freedom,
         (n - 1) * sum(sessions * (mean_rank - (n + 1) / 2) ^ 2) OVER ()
@@ -66,7 +66,7 @@ REFERRER_ATTRIBUTION_SQL = f"""
     WITH journeys AS (
         SELECT *, min(session_id) FILTER (has_order)
             OVER (PARTITION BY customer_id ORDER BY session_id DESC) AS closed_by
-        FROM ({REFERRED_SESSIONS}) QUALIFY closed_by IS NOT NULL
+        FROM ({_REFERRED_SESSIONS}) QUALIFY closed_by IS NOT NULL
     )
     SELECT host, count(*) FILTER (session_id = closed_by - size + 1) AS first_touch,
         count(*) FILTER (session_id = closed_by) AS last_touch, sum(1 / size) AS linear_credit

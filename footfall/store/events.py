@@ -24,6 +24,9 @@ from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import FolderTable, Table
 from footfall.vocabulary import TIMEOUT_MINUTES
 
+# At eight bytes each, this many customers are safe to broadcast.
+MAX_BROADCAST_CUSTOMERS = 2_000_000
+
 
 def events_table(spark: SparkSession, path: str) -> FolderTable:
     """The stored events at ``path``, partitioned by week."""
@@ -65,9 +68,20 @@ def merge_events(
     The table ends up as if all its events had been sessionized at once. ``events`` is read more
     than once, so materialize it if it is costly.
     """
-    if not events.isEmpty():
-        unnumbered = to_stored_schema(events.withColumn("session_id", F.lit(None)))
-        _renumber(table, unnumbered, timeout_minutes)
+    unnumbered = to_stored_schema(events.withColumn("session_id", F.lit(None)))
+    customer_hash = F.xxhash64("customer_id")
+    customers = unnumbered.select(customer_hash.alias("customer_hash")).distinct()
+    count = customers.count()
+    if count == 0:
+        return
+
+    # A small load looks only at its own customers. For a large one, picking them out would cost
+    # a shuffle of the whole table, which is more than numbering everyone's time cells does.
+    affected = table.read()
+    if count <= MAX_BROADCAST_CUSTOMERS:
+        is_listed = customer_hash == F.col("customer_hash")
+        affected = affected.join(F.broadcast(customers), is_listed, "left_semi")
+    _renumber(table, affected, unnumbered, timeout_minutes)
 
 
 @scratch_scope()
@@ -81,15 +95,20 @@ def merge_delivery(
 
 def renumber_sessions(table: FolderTable, timeout_minutes: float) -> None:
     """Make the stored session ids follow ``timeout_minutes``: to change it, or to repair them."""
-    _renumber(table, table.read(partitions=()), timeout_minutes)
+    _renumber(table, table.read(), table.read(partitions=()), timeout_minutes)
 
 
 @scratch_scope()
-def _renumber(table: FolderTable, unnumbered: DataFrame, timeout_minutes: float) -> None:
-    """Number time cells from three narrow columns; rewrite only the weeks where an id changes."""
+def _renumber(
+    table: FolderTable, affected: DataFrame, unnumbered: DataFrame, timeout_minutes: float
+) -> None:
+    """Number the ``affected`` customers' stored events together with the ``unnumbered`` new ones.
+
+    That reads three narrow columns. Only the weeks in which a stored id changes are rewritten.
+    """
     stored_id = F.col("session_id")
     cells = time_cells(
-        table.read().union(unnumbered),
+        affected.union(unnumbered),
         timeout_minutes,
         lowest_id=lowest(stored_id),
         highest_id=highest(stored_id),

@@ -11,7 +11,7 @@ from footfall.operators.graphs import breadth_first, connected_components, propa
 from footfall.plans import navigation, referrers
 from footfall.sources.literals import literal_column, literal_rows
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, event, rows_of, write_dataset
 
 START, SUCCESS, FAILURE = object(), object(), object()
 
@@ -71,6 +71,24 @@ def test_removal_effects_equal_solving_without_each_host(spark, data_dir):
     assert_rows(referrers.referrer_removal_effect(spark, data_dir), expected, tolerance=1e-8)
 
 
+def test_a_host_that_leads_to_no_order_has_no_removal_effect(spark, tmp_path):
+    looks = event(1, 1, "10:00", referrer="https://idle.example")
+    buys = event(2, 2, "10:00", "placed_order")
+    without_buyer = write_dataset(tmp_path / "without", shop_events=[looks])
+    with_buyer = write_dataset(tmp_path / "with", shop_events=[looks, buys])
+    effects = referrers.referrer_removal_effect
+    assert_rows(effects(spark, without_buyer), [("idle.example", 1, None)])
+    assert_rows(effects(spark, with_buyer), [("idle.example", 1, 0.0), ("(none)", 1, 1.0)])
+
+
+def test_a_walk_that_circles_for_long_still_reaches_its_order(spark, tmp_path):
+    circling = [event(n, 1, "10:00", page="ab"[n % 2]) for n in range(4000)]
+    events = [*circling, event(4000, 1, "10:01", "placed_order"), event(-1, 2, "10:00", page="c")]
+    data_dir = write_dataset(tmp_path, shop_events=events)
+    result = navigation.order_probability_by_page(spark, data_dir)
+    assert_rows(result, [("a", 2000, 1.0), ("b", 2000, 1.0), ("c", 1, 0.0)])
+
+
 def test_page_depths_are_shortest_paths(spark, data_dir):
     visits = list(filter(None, map(brute_force.viewed_pages, brute_force.all_sessions(data_dir))))
     links = {link for visit in visits for link in pairwise(visit)}

@@ -53,7 +53,7 @@ def test_the_timeout_fit_equals_one_over_the_single_gaps(spark, request, dataset
 
     ((gaps, *fitted, timeout),) = rows_of(learn_session_timeout(spark, data_dir))
     assert gaps == len(x)
-    assert fitted == pytest.approx([*components[0], *components[1][1:]], rel=1e-8)
+    assert fitted == pytest.approx([*components[0], *components[1][1:]], rel=1e-9)
 
     grid = np.linspace(components[0][1], components[1][1], 10**6)
     short, long = weighted_densities(grid, components)
