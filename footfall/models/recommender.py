@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.baskets import basket_contents, shared_baskets, with_cosine
+from footfall.operators.baskets import basket_contents, top_partners
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import number_rows, top_per_key
 from footfall.operators.sessions import CUSTOMER
@@ -15,8 +15,8 @@ _PICK = ["customer_id", "product"]
 class Recommender:
     """Learns from which customers touched which products, in events of any type.
 
-    Every product a customer has touched votes for its nearest ``neighbours``. Where that yields
-    too few unseen products, the most popular ones fill the list.
+    Every product a customer has touched votes for its ``neighbours``: the products that it
+    shares most customers with. Where that yields too few unseen ones, the most popular fill up.
     """
 
     def __init__(self, events: DataFrame, neighbours: int = 50):
@@ -37,9 +37,7 @@ class Recommender:
     def _votes(self) -> DataFrame:
         # The cosine of two rare products is high by chance; the logarithm asks for evidence too.
         similarity = F.col("cosine") * F.log1p("shared")
-        pairs = with_cosine(shared_baskets(self.seen, CUSTOMER), self.seen)
-        closest = [similarity.desc(), F.asc("other_product")]
-        nearest = top_per_key(pairs, "product", closest, self.neighbours, "place")
+        nearest = top_partners(self.seen, CUSTOMER, self.neighbours)
         return lookup(self.seen, nearest, ["product"]).select(
             "customer_id", F.col("other_product").alias("product"), similarity.alias("score")
         )

@@ -1,27 +1,31 @@
 """Which products occur together in a *basket*: a session, or all that one customer has touched.
 
 Listing every pair in a basket is quadratic, and the basket of a shared terminal holds most of the
-catalogue. Only small baskets are counted pair by pair. Large ones become rows of a 0/1 matrix that
-is multiplied with itself tile by tile, so a pair leaves a task once for thousands of baskets.
+catalogue. So only baskets of a few products are counted pair by pair. Larger ones become rows of a
+0/1 matrix that is multiplied with itself in tiles, each a block of products against another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_key
 from footfall.operators.sessions import SESSION, sessionize
+from footfall.runtime import shuffle_partitions
 from footfall.sources.scratch import materialize
 from footfall.vocabulary import TIMEOUT_MINUTES
 
-SMALL_BASKET = 32
+SMALL_BASKET = 64
 PRODUCTS_PER_TILE = 1024
-BASKETS_PER_TILE = 8192
+BASKETS_PER_TILE = 16_384
+
+_PAIR = ("product", "other_product")
+_TILE = ("block", "other_block", "shard")
 
 
 def basket_contents(events: DataFrame, basket: Sequence[str]) -> DataFrame:
@@ -31,68 +35,103 @@ def basket_contents(events: DataFrame, basket: Sequence[str]) -> DataFrame:
     return materialize(lookup(contents, sizes, basket))
 
 
-def shared_baskets(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The exact number of baskets ``shared`` by ``product`` and ``other_product``, both ways."""
+def top_partners(contents: DataFrame, basket: Sequence[str], n: int) -> DataFrame:
+    """For each ``product``, exactly the ``n`` others with which it has ``shared`` most baskets.
+
+    ``pair_rank`` counts them from 1, ties going to the lesser ``other_product``. ``cosine`` is the
+    shared baskets over the geometric mean of the two products' baskets.
+    """
     is_small = F.col("basket_size") <= SMALL_BASKET
-    counts = _count_small(contents.where(is_small & (F.col("basket_size") > 1)), basket)
-    large = contents.where(~is_small)
-    baskets, products = large.select(F.count_distinct(*basket), F.count_distinct("product")).first()
-    if baskets:
-        blocks, shards = ceil(products / PRODUCTS_PER_TILE), ceil(baskets / BASKETS_PER_TILE)
-        counts = counts.union(_count_large(large, basket, blocks, shards))
+    in_small = _count_small(contents.where(is_small & (F.col("basket_size") > 1)), basket)
+    pairs = _add_large(in_small, contents.where(~is_small), basket, n)
+    top = top_per_key(pairs, "product", [F.desc("shared"), F.asc("other_product")], n, "pair_rank")
 
-    both_ways = [
-        F.struct(F.col(one).alias("product"), F.col(other).alias("other_product"))
-        for one, other in (("low", "high"), ("high", "low"))
-    ]
-    totals = counts.groupBy("low", "high").agg(F.sum("shared").alias("shared"))
-    return totals.select(F.inline(F.array(*both_ways)), "shared")
+    counts = contents.groupBy("product").agg(F.count("*").cast("double").alias("baskets"))
+    top = lookup(top, counts, ["product"])
+    top = lookup(top, counts.toDF("other_product", "other_baskets"), ["other_product"])
+    cosine = F.col("shared") / F.sqrt(F.col("baskets") * F.col("other_baskets"))
+    return top.select("product", "pair_rank", "other_product", "shared", cosine.alias("cosine"))
 
 
 def _count_small(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     later = F.slice("products", F.col("place") + 2, SMALL_BASKET)
+    both_ways = [
+        F.struct(F.col(one).alias("product"), F.col(other).alias("other_product"))
+        for one, other in (("low", "high"), ("high", "low"))
+    ]
     return (
         contents.groupBy(*basket)
         .agg(F.sort_array(F.collect_list("product")).alias("products"))
         .select("products", F.posexplode("products").alias("place", "low"))
-        .select("low", F.explode(later).alias("high"), F.lit(1).alias("shared"))
+        .select("low", F.explode(later).alias("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("shared"))
+        .select(F.inline(F.array(*both_ways)), "shared")
     )
 
 
-def _count_large(contents: DataFrame, basket: Sequence[str], blocks: int, shards: int) -> DataFrame:
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        def as_matrix(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-            products, columns = np.unique(np.concatenate(lists.to_list()), return_inverse=True)
-            matrix = np.zeros((len(lists), len(products)), dtype=np.float32)
-            matrix[np.repeat(np.arange(len(lists)), lists.map(len)), columns] = 1
-            return products, matrix
+def _add_large(in_small: DataFrame, large: DataFrame, basket: Sequence[str], n: int) -> DataFrame:
+    """Add the large baskets to the counts, for at least every pair that can make a top ``n``."""
+    baskets, products = large.select(F.count_distinct(*basket), F.count_distinct("product")).first()
+    if baskets == 0:
+        return in_small
+    blocks, shards = ceil(products / PRODUCTS_PER_TILE), ceil(baskets / BASKETS_PER_TILE)
 
-        (products, left), (others, right) = as_matrix(tile["products"]), as_matrix(tile["others"])
-        shared = (left.T @ right).astype(np.int64)
-        if tile["block"].iloc[0] == tile["other_block"].iloc[0]:
-            shared = np.triu(shared, 1)
-        row, column = shared.nonzero()
-        low, high = np.sort([products[row], others[column]], axis=0)
-        return pd.DataFrame({"low": low, "high": high, "shared": shared[row, column]})
-
-    block = F.pmod(F.xxhash64("product"), F.lit(blocks)).alias("block")
-    pieces = contents.groupBy(*basket, block).agg(F.collect_list("product").alias("products"))
-    return (
-        pieces.join(pieces.toDF(*basket, "other_block", "others"), list(basket))
-        .where(F.col("block") <= F.col("other_block"))
-        .withColumn("shard", F.pmod(F.xxhash64(*basket), F.lit(shards)))
-        .groupBy("block", "other_block", "shard")
-        .applyInPandas(multiply, "low bigint, high bigint, shared bigint")
+    def block_of(column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(blocks))
+
+    pieces = large.groupBy(*basket, block_of("product").alias("block")).agg(
+        F.collect_list("product").alias("products")
+    )
+    tiles = lookup(pieces, pieces.toDF(*basket, "other_block", "others"), basket).withColumn(
+        "shard", F.pmod(F.hash(*basket), F.lit(shards))
     )
 
+    # Partial counts of several shards have to be added up before any pair can be ruled out.
+    can_prune = shards == 1
+    wanted = in_small.where(F.lit(can_prune))
+    for side in _PAIR:
+        known = large.select(F.col("product").alias(side)).distinct()
+        wanted = lookup(wanted, known, [side], "left_semi")
+    wanted = wanted.select(*_PAIR, *map(block_of, _PAIR), F.lit(0)).toDF(*_PAIR, *_TILE)
+
+    # Tiles are small to ship but slow to multiply, so they mustn't be merged into tasks by size.
+    tasks = min(blocks * blocks * shards, shuffle_partitions(large.sparkSession))
+    tiles, wanted = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (tiles, wanted))
+    in_large = tiles.cogroup(wanted).applyInPandas(
+        _tile_counter(n if can_prune else None), in_small.schema
+    )
+    return in_small.union(in_large).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
-def with_cosine(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Add ``cosine``: shared baskets over the geometric mean of the two products' baskets."""
-    counts = contents.groupBy("product").agg(F.count("*").cast("double").alias("baskets"))
-    pairs = lookup(pairs, counts, ["product"])
-    pairs = lookup(pairs, counts.toDF("other_product", "other_baskets"), ["other_product"])
-    cosine = F.col("shared") / F.sqrt(F.col("baskets") * F.col("other_baskets"))
-    return pairs.withColumn("cosine", cosine)
+
+def _tile_counter(n: int | None) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Count a tile's pairs. Given ``n``, return only each product's best ``n`` and the ``wanted``
+    pairs, those that small baskets add to: any other pair already ranks behind ``n`` others.
+    """
+
+    def as_matrix(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        products, columns = np.unique(np.concatenate(lists.to_list()), return_inverse=True)
+        matrix = np.zeros((len(lists), len(products)), dtype=np.float32)
+        matrix[np.repeat(np.arange(len(lists)), lists.map(len)), columns] = 1
+        return products, matrix
+
+    def count(tile: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if tile.empty:
+            return pd.DataFrame()
+        (products, left), (others, right) = as_matrix(tile["products"]), as_matrix(tile["others"])
+        shared = (left.T @ right).astype(np.int64) * (products[:, None] != others)
+        if n is not None:
+            keep = np.zeros(shared.shape, dtype=bool)
+            np.put_along_axis(keep, np.argsort(-shared, kind="stable")[:, :n], True, axis=1)
+            rows = pd.Index(products).get_indexer(wanted["product"])
+            columns = pd.Index(others).get_indexer(wanted["other_product"])
+            in_tile = (rows >= 0) & (columns >= 0)
+            keep[rows[in_tile], columns[in_tile]] = True
+            shared *= keep
+        rows, columns = shared.nonzero()
+        return pd.DataFrame(np.c_[products[rows], others[columns], shared[rows, columns]])
+
+    return count
 
 
 def related_products(
@@ -100,8 +139,4 @@ def related_products(
 ) -> DataFrame:
     """For each product, the ``n`` that share the most sessions with it. Every session counts."""
     contents = basket_contents(sessionize(events, timeout_minutes), SESSION)
-    most_shared = [F.desc("shared"), F.asc("other_product")]
-    top = top_per_key(shared_baskets(contents, SESSION), "product", most_shared, n, "pair_rank")
-    return with_cosine(top, contents).select(
-        "product", "pair_rank", "other_product", F.col("shared").alias("shared_sessions"), "cosine"
-    )
+    return top_partners(contents, SESSION, n).withColumnRenamed("shared", "shared_sessions")

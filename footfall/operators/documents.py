@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.measures import total
 from footfall.operators.sessions import SESSION
-from footfall.operators.timeline import look_around, repeat_rows
+from footfall.operators.timeline import look_around, unpack_copies
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 
@@ -33,7 +33,7 @@ def session_documents(
     )
     in_order = F.sort_array(F.collect_list(F.struct(place, event.alias("event"))))["event"]
     return (
-        repeat_rows(placed, F.col("copies"), "copy_no")
+        unpack_copies(placed)
         .groupBy(*SESSION, chunk_no.alias("chunk_no"), "session_start", "session_end")
         .agg(in_order.alias("events"))
     )

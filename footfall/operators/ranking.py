@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
+from footfall.runtime import shuffle_partitions
 from footfall.sources.scratch import materialize
 
 # Spark numbers output files with five digits; beyond that, name order is no longer task order.
@@ -37,7 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     those before it.
     """
     key = order[0]
-    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    ranges = min(shuffle_partitions(rows.sparkSession), _MAX_RANGES)
     # The cuts come from a sample, so they are fixed on storage before anything relies on them.
     cut = materialize(
         rows.withColumn("_origin", F.spark_partition_id())

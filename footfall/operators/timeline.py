@@ -9,6 +9,7 @@ from footfall.functions.events import event_order
 from footfall.functions.time import as_minutes, micros_between
 from footfall.operators.measures import Measure, highest
 from footfall.operators.sessions import CELL, CUSTOMER, number_spans, spans_of, with_cell
+from footfall.runtime import shuffle_partitions
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 SLICE = "cell_slice"
@@ -101,19 +102,17 @@ def _preceding(group: WindowSpec, *order: Column) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
-    """Return each row ``times`` times (at least once), numbered from 0 in column ``name``.
+def unpack_copies(events: DataFrame) -> DataFrame:
+    """Return each row of ``look_around`` as often as it occurred, with ``copy_no`` from 0.
 
-    The repeats are shuffled as parcels of limited size before they are unpacked, so that a row
-    with very many is unpacked by many tasks.
+    Copies are shuffled as parcels of limited size first, so that many tasks unpack a large group.
     """
-    size = F.lit(COPIES_PER_PARCEL)
-    parcels = rows.withColumn("_parcel", F.explode(F.sequence(F.lit(0), times - 1, size)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = F.least(F.col("_parcel") + size, times) - 1
+    size, copies = F.lit(COPIES_PER_PARCEL), F.col("copies")
+    last = F.least(F.col("_parcel") + size, copies) - 1
     return (
-        parcels.repartition(tasks, "id", "timestamp", "_parcel")
-        .withColumn(name, F.explode(F.sequence("_parcel", last)))
+        events.withColumn("_parcel", F.explode(F.sequence(F.lit(0), copies - 1, size)))
+        .repartition(shuffle_partitions(events.sparkSession), "id", "timestamp", "_parcel")
+        .withColumn("copy_no", F.explode(F.sequence("_parcel", last)))
         .drop("_parcel")
     )
 
@@ -135,9 +134,8 @@ def event_gaps(events: DataFrame, drop_first: bool = False) -> DataFrame:
     Gaps run across sessions. A further copy of an event has gap 0. A customer's first event has
     none, and is left out if ``drop_first`` is set.
     """
-    rows = repeat_rows(distinct_gaps(events), F.col("copies"), "copy_no")
     gap = F.when(F.col("copy_no") == 0, F.col("gap_us")).otherwise(0)
-    gaps = rows.select(
+    gaps = unpack_copies(distinct_gaps(events)).select(
         "id", "customer_id", "timestamp", gap.alias("gap_us"), as_minutes(gap).alias("gap_minutes")
     )
     return gaps.where(F.col("gap_us").isNotNull()) if drop_first else gaps

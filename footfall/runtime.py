@@ -23,3 +23,8 @@ def spark_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

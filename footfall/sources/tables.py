@@ -54,9 +54,9 @@ class FolderTable:
     """The table at ``path`` as it stood when opened, plus the changes made through this object.
 
     If another writer publishes in between, the next change raises ``FileExistsError`` rather than
-    build on a stale state. An existing table needs no ``schema``. ``partition_by`` is a non-null
-    date or integer expression with few values; a change rewrites only the partitions that it
-    removes rows from.
+    build on a stale state. ``partition_by`` is a non-null date or integer expression with few
+    values; a change rewrites only the partitions that it removes rows from. By ``path`` alone, an
+    existing table is opened for reading only.
     """
 
     def __init__(
@@ -71,6 +71,7 @@ class FolderTable:
         self.path = files.qualified(spark, path)
         self._partition_by = partition_by
         self._format = file_format
+        self._read_only = schema is None
 
         latest = files.last_match(spark, f"{self.path}/_manifests", "*.json")
         manifest = json.loads(files.read_text(spark, latest)) if latest else {}
@@ -188,6 +189,8 @@ class FolderTable:
         return {partition: f"{name}/{_PART}={partition}" for partition in partitions}
 
     def _publish(self, folders: dict[str, list[str]] | None, position: Position) -> None:
+        if self._read_only:
+            raise PermissionError(f"To change {self.path}, give its schema and partitioning.")
         version = self.version + 1
         manifest = {
             "version": version,

@@ -3,9 +3,15 @@
 The limits that choose the route are lowered here, and the results must not change.
 """
 
+from collections import Counter, defaultdict
+from itertools import permutations
+from random import Random
+
 import pytest
 
 from footfall import plans
+from footfall.operators import baskets
+from footfall.sources.literals import literal_rows
 from tests.support import assert_rows, run_sql
 
 LOWER_LIMITS = {
@@ -46,3 +52,23 @@ def test_lower_limits_give_the_same_result(spark, odd_data, monkeypatch, name):
     _, expected = run_sql(odd_data, plans.specification(job))
     assert expected
     assert_rows(job(spark, odd_data), expected)
+
+
+@pytest.mark.parametrize("baskets_per_tile", [7, 1000], ids=["in shards", "pruned in the tile"])
+def test_top_partners_are_exact(spark, monkeypatch, baskets_per_tile):
+    monkeypatch.setattr(baskets, "SMALL_BASKET", 4)
+    monkeypatch.setattr(baskets, "PRODUCTS_PER_TILE", 20)
+    monkeypatch.setattr(baskets, "BASKETS_PER_TILE", baskets_per_tile)
+    random = Random(7)
+    contents = [random.sample(range(-30, 30), random.randint(5, 60)) for _ in range(15)]
+    contents += [random.sample(range(40), random.randint(1, 4)) for _ in range(300)]
+
+    shared = Counter(pair for products in contents for pair in permutations(products, 2))
+    partners = defaultdict(list)
+    for (product, other), n in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
+        partners[product].append((product, len(partners[product]) + 1, other, n))
+
+    rows = [(basket, product) for basket, products in enumerate(contents) for product in products]
+    touches = literal_rows(spark, rows, "basket int, product bigint")
+    top = baskets.top_partners(baskets.basket_contents(touches, ["basket"]), ["basket"], 3)
+    assert_rows(top.drop("cosine"), [row for own in partners.values() for row in own[:3]])

@@ -132,15 +132,22 @@ def test_the_database_comes_from_the_settings(spark):
     assert "made-up" not in repr(table)
 
 
+def numbers_at(spark, path):
+    return FolderTable(spark, path, "id bigint", partition_by=F.expr("id div 3"))
+
+
 class TestFolderTable:
     @pytest.fixture
     def numbers(self, spark, tmp_path):
-        table = FolderTable(spark, str(tmp_path), "id bigint", partition_by=F.expr("id div 3"))
+        table = numbers_at(spark, str(tmp_path))
         table.append(spark.range(6))
         return table
 
-    def test_it_can_be_opened_by_path_alone(self, spark, numbers):
-        assert rows_of(FolderTable(spark, numbers.path).read()) == rows_of(spark.range(6))
+    def test_by_path_alone_it_can_be_read_but_not_changed(self, spark, numbers):
+        table = FolderTable(spark, numbers.path)
+        assert rows_of(table.read()) == rows_of(spark.range(6))
+        with pytest.raises(PermissionError):
+            table.replace(table.read())
 
     def test_a_query_keeps_reading_the_state_it_began_with(self, spark, numbers):
         before = numbers.read()
@@ -156,11 +163,11 @@ class TestFolderTable:
 
     def test_a_position_is_applied_once(self, spark, numbers):
         for position in [(0, 2), (0, 2), (0, 1), (1, 1)]:
-            FolderTable(spark, numbers.path).append(spark.range(1), position)
+            numbers_at(spark, numbers.path).append(spark.range(1), position)
         assert FolderTable(spark, numbers.path).read().count() == 8
 
     def test_a_writer_with_a_stale_view_is_stopped(self, spark, numbers):
-        FolderTable(spark, numbers.path).append(spark.range(1))
+        numbers_at(spark, numbers.path).append(spark.range(1))
         with pytest.raises(FileExistsError):
             numbers.replace(spark.range(0))
         assert FolderTable(spark, numbers.path).read().count() == 7
