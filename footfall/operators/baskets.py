@@ -59,8 +59,10 @@ def _count_small(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
         F.struct(F.col(one).alias("product"), F.col(other).alias("other_product"))
         for one, other in (("low", "high"), ("high", "low"))
     ]
+    # The number of tasks is fixed because the size of this shuffle understates the work after it.
     return (
-        contents.groupBy(*basket)
+        contents.repartition(shuffle_partitions(contents.sparkSession), *basket)
+        .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("product")).alias("products"))
         .select("products", F.posexplode("products").alias("place", "low"))
         .select("low", F.explode(later).alias("high"))

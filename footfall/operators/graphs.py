@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
+from footfall.runtime import shuffle_partitions
 from footfall.sources.scratch import materialize
 
 # A graph is broadcast only if its links take up no more than this.
@@ -155,7 +156,11 @@ def _propagate_in_tasks(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     # Seeds on nodes without links are their own answer, so a task gets no more than the graph has.
     linked = F.broadcast(links.select(F.explode(F.array("source", "target")).alias("node")))
-    solved = seeds.join(linked, "node", "left_semi").groupBy("problem").applyInPandas(
-        solve, seeds.schema
+    # Seeds are tiny, so left to adaptive execution all problems would end up in one task.
+    solved = (
+        seeds.join(linked, "node", "left_semi")
+        .repartition(shuffle_partitions(links.sparkSession), "problem")
+        .groupBy("problem")
+        .applyInPandas(solve, seeds.schema)
     )
     return solved.unionByName(seeds.join(linked, "node", "left_anti"))

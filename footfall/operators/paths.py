@@ -76,6 +76,7 @@ def top_paths(
         top = materialize(counts.orderBy(*most_common).limit(n))
         (max_characters,) = top.where(F.col("path").isNull()).select(F.max("characters")).first()
 
+    # The list has ``n`` rows at most, so it can be ranked in one task and broadcast.
     ranked = top.withColumn("path_rank", F.row_number().over(Window.orderBy(*most_common)))
     durations = summarize(
         sessions.join(F.broadcast(ranked.select("path", "path_rank")), "path"),

@@ -128,6 +128,7 @@ def mean_ranks(rows: DataFrame, column: str, weight: str) -> DataFrame:
         .agg(F.sum(weight).alias("_n"))
         .withColumn("_bucket", F.shiftright(column, _BUCKET_BITS))
     )
+    # The one global window is over buckets, whose number depends on the values' range alone.
     buckets = (
         counts.groupBy("_bucket")
         .agg(F.sum("_n").alias("_n"))

@@ -46,7 +46,8 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
     )
 
-    # One row per range. Only the last key of a range can continue into the next.
+    # One row per range, so few enough to window globally and broadcast. Only the last key of a
+    # range can continue into the next.
     summary = (
         cut.groupBy("_range", key)
         .agg(F.count("*").alias("rows"))
