@@ -189,7 +189,7 @@ def label_events(
     crowded cells are broadcast. Their events then need no partner in the shuffled join and get a
     salted key, so even a huge group of copies stays as spread out as it was read.
     """
-    cell = [*keys, CELL]
+    cell = [CELL, *keys]
     names = [name for name in cells.columns if name not in (*cell, "events")]
     size = F.col("events")
     crowded = cells.where(size > CROWDED_CELL).orderBy(size.desc()).limit(MAX_BROADCAST_CELLS)

@@ -45,7 +45,8 @@ def look_around(
     looks = [(name, measure, F.asc) for name, measure in (earlier or {}).items()]
     looks += [(name, measure, F.desc) for name, measure in (later or {}).items()]
 
-    group = [*keys, CELL, SLICE]
+    # The cell leads because sorts are fast on their first column, where a hot key would only tie.
+    group = [CELL, *keys, SLICE]
     sliced = _with_slice(with_cell(events, timeout_minutes), keys)
     summaries = spans_of(
         sliced.withColumn("copies", F.lit(1)),
@@ -54,13 +55,13 @@ def look_around(
     )
     session = Window.partitionBy(*keys, "session_id")
     scope = Window.partitionBy(*keys) if across_sessions else session
-    carried, answers = {}, {}
+    carried, nearby, answers = {}, {}, {}
     for name, measure, direction in looks:
         other_slices = _preceding(scope, direction(CELL), direction(SLICE))
-        carried[name] = measure.fold(F.col(name)).over(other_slices)
         own_slice = _preceding(Window.partitionBy(*group), direction("timestamp"), direction("id"))
-        nearby = measure.fold(measure.value).over(own_slice)
-        answers[name] = measure.finish(measure.merge(F.col(name), nearby))
+        carried[name] = measure.fold(F.col(name)).over(other_slices)
+        nearby[f"_{name}"] = measure.fold(measure.value).over(own_slice)
+        answers[name] = measure.finish(measure.merge(F.col(name), F.col(f"_{name}")))
 
     context = number_spans(summaries, timeout_minutes, keys).select(
         *group,
@@ -70,7 +71,8 @@ def look_around(
         *(carry.alias(name) for name, carry in carried.items()),
     )
     rows = sliced.where(only).groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
-    return rows.join(context, group).withColumns(answers)
+    # With the windows first, the join needs no shuffle or sort of its own on this side.
+    return rows.withColumns(nearby).join(context, group).withColumns(answers).drop(*nearby)
 
 
 def _with_slice(events: DataFrame, keys: Sequence[str]) -> DataFrame:

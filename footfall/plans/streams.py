@@ -23,6 +23,8 @@ from footfall.streaming.sessions import (
     SessionSummaries,
 )
 
+_WINDOW_STATE_STORES = 8
+
 
 def _replay(rows: DataFrame, order: str, job: Callable[[SparkSession, str], Job]) -> Job:
     spark = rows.sparkSession
@@ -153,7 +155,11 @@ STREAM_ORDER_METRICS_SQL = f"""
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count traffic, identified events, searches and orders over a sliding hour."""
-    return _replay_deliveries(spark, data_dir, TrafficMonitor).windows.read()
+    small = spark.newSession()
+    small.conf.set("spark.sql.shuffle.partitions", _WINDOW_STATE_STORES)
+    open_job = partial(TrafficMonitor, spark, output_folder(spark))
+    deliveries = read_deliveries(small, data_dir)
+    return replay_table(deliveries, "batch_no", temporary_folder(spark), open_job).windows.read()
 
 
 STREAM_TRAFFIC_WINDOWS_SQL = """

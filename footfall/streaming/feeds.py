@@ -48,7 +48,8 @@ class Deduplication(StreamJob):
 class TrafficMonitor(StreamJob):
     """Keeps counts of events per sliding window of event time in ``windows``.
 
-    There is no watermark, so any late event counts. The state is one small row per window.
+    There is no watermark, so any late event counts. The state is one small row per window, and
+    Spark keeps a state store per shuffle partition, so read the stream in a session with few.
     """
 
     output_mode = "update"
