@@ -17,6 +17,10 @@ def is_identified() -> Column:
     return F.col("customer_id").isNotNull() & F.col("ip").isNotNull()
 
 
+def has_device() -> Column:
+    return F.col("ip").isNotNull() & F.col("user_agent").isNotNull()
+
+
 def event_order() -> Column:
     """A value that sorts events as they happened: by time, then by id."""
     return F.struct("timestamp", "id")

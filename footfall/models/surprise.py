@@ -1,12 +1,11 @@
 """How unusual the course of a session is, under a Markov chain over event types."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.operators.measures import any_event, last_seen
 from footfall.operators.sessions import SESSION
-from footfall.operators.timeline import look_around
+from footfall.operators.timeline import transitions
 from footfall.sources.literals import literal_rows
 from footfall.vocabulary import TIMEOUT_MINUTES
 
@@ -18,21 +17,10 @@ _TYPE_PREFIX = "type:"
 def session_steps(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
     """Count each session's ``steps`` from ``symbol`` to ``next_symbol``, from start mark to end."""
     symbol = F.coalesce(F.concat(F.lit(_TYPE_PREFIX), "event_type"), F.lit(UNKNOWN))
-    timeline = look_around(
-        events.select("customer_id", "timestamp", "id", symbol.alias("own")),
-        earlier={"previous": last_seen(F.col("own"))},
-        later={"goes_on": any_event(F.lit(True))},
-        timeout_minutes=timeout_minutes,
-    )
-
-    def step(origin: Column, destination: Column) -> Column:
-        return F.struct(origin.alias("symbol"), destination.alias("next_symbol"))
-
-    arriving = step(F.coalesce("previous", F.lit(START)), F.col("own"))
-    leaving = step(F.col("own"), F.lit(END))
-    steps = F.when(F.col("goes_on"), F.array(arriving)).otherwise(F.array(arriving, leaving))
     return (
-        timeline.select(*SESSION, "session_start", F.inline(steps))
+        transitions(events, symbol, timeout_minutes)
+        .fillna({"source": START, "target": END})
+        .withColumnsRenamed({"source": "symbol", "target": "next_symbol"})
         .groupBy(*SESSION, "session_start", "symbol", "next_symbol")
         .agg(F.count("*").alias("steps"))
     )

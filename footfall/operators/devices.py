@@ -1,21 +1,10 @@
-"""Devices: how they bear on a customer's sessions, and visits of a device whoever uses it.
+"""How a customer's devices, told apart by user agent, bear on their sessions."""
 
-Within one customer a device is a user agent. Across customers it is an address and user agent.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.text import device_class
-from footfall.functions.time import (
-    MICROS_PER_SECOND,
-    as_minutes,
-    as_seconds,
-    date_of,
-    micros_between,
-    minutes_to_micros,
-)
-from footfall.operators.graphs import connected_components
+from footfall.functions.time import as_minutes, date_of, minutes_to_micros
 from footfall.operators.joins import lookup
 from footfall.operators.measures import first_seen, holds_order, last_seen
 from footfall.operators.order_metrics import first_orders, order_medians, qualifies
@@ -25,31 +14,17 @@ from footfall.operators.sessions import (
     idle_micros,
     label_events,
     merge_spans,
-    number_spans,
     session_number,
     session_table,
     span_order,
     time_cells,
-    with_cell,
 )
-from footfall.operators.timeline import look_around
 from footfall.sources.literals import literal_column
-from footfall.sources.scratch import materialize
 from footfall.vocabulary import DEVICE_SWITCH_MINUTES, TIMEOUT_MINUTES
 
-DEVICE = ("ip", "user_agent")
 CUSTOMER_DEVICE = ("customer_id", "user_agent")
 
 
-def _has_device() -> Column:
-    return F.col("ip").isNotNull() & F.col("user_agent").isNotNull()
-
-
-def _names_device() -> Column:
-    """Empty text would make strangers look like one device, so it links nobody."""
-    return (F.col("ip") != "") & (F.col("user_agent") != "")
-
-
 def _switch_cells(events: DataFrame, timeout_minutes: float, switch_minutes: float) -> DataFrame:
     """Numbered cells, narrow enough that neither rule can end a session inside one."""
     device = F.struct("user_agent")
@@ -134,102 +109,3 @@ def device_class_totals(events: DataFrame, timeout_minutes: float = TIMEOUT_MINU
     }
     totals = summarize(sessions, group, {"median_us": median("duration_us")}, counts)
     return totals.select(*group, *counts, as_minutes("median_us").alias("median_minutes"))
-
-
-def anonymous_sessions(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
-    """The sessions of each device's anonymous events. Logged-in events bridge no gap."""
-    anonymous = events.where(F.col("customer_id").isNull() & _has_device())
-    return session_table(anonymous, timeout_minutes, DEVICE, has_order=holds_order())
-
-
-def stitch_to_logins(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
-    """Pair each anonymous event with the next logged-in event of the same visit of its device."""
-    login = F.when(F.col("customer_id").isNotNull(), F.struct("customer_id", "id", "timestamp"))
-    visits = look_around(
-        events.where(_names_device()).select(*DEVICE, "timestamp", "id", "customer_id"),
-        later={"login": first_seen(login)},
-        timeout_minutes=timeout_minutes,
-        keys=DEVICE,
-    )
-    return visits.where(F.col("customer_id").isNull() & F.col("login").isNotNull()).select(
-        "id",
-        "timestamp",
-        "login.customer_id",
-        F.col("login.id").alias("login_id"),
-        micros_between("timestamp", "login.timestamp").alias("lead_us"),
-    )
-
-
-def automated_visits(
-    events: DataFrame,
-    min_events: int = 30,
-    max_mean_gap_seconds: float = 3,
-    timeout_minutes: float = TIMEOUT_MINUTES,
-) -> DataFrame:
-    """Visits of a device with at least ``min_events`` distinct events that come faster, on
-    average, than a person clicks.
-    """
-
-    def is_automated(count: Column, start: Column, end: Column) -> Column:
-        allowed = (count - 1) * (max_mean_gap_seconds * MICROS_PER_SECOND)
-        return (count >= min_events) & (micros_between(start, end) < allowed)
-
-    # Copies can only make a visit look faster, so only these suspects need their events counted.
-    events = events.where(_has_device())
-    visit = Window.partitionBy(*DEVICE, "session_id")
-    extent = (F.sum("events"), F.min("session_start"), F.max("session_end"))
-    suspects = materialize(
-        number_spans(time_cells(events, timeout_minutes, DEVICE), timeout_minutes, DEVICE)
-        .withColumn("is_suspect", is_automated(*(column.over(visit) for column in extent)))
-        .where("is_suspect")
-        .select(*DEVICE, CELL, "session_id")
-    )
-    mean_gap = as_seconds(micros_between("visit_start", "visit_end")) / (F.col("events") - 1)
-    return (
-        lookup(with_cell(events, timeout_minutes), suspects, [*DEVICE, CELL])
-        .select(*DEVICE, "session_id", "id", "timestamp", "customer_id")
-        .distinct()
-        .groupBy(*DEVICE, "session_id")
-        .agg(
-            F.min("timestamp").alias("visit_start"),
-            F.max("timestamp").alias("visit_end"),
-            F.count("*").alias("events"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .where(is_automated(F.col("events"), F.col("visit_start"), F.col("visit_end")))
-        .select(
-            *DEVICE,
-            "visit_start",
-            "visit_end",
-            "events",
-            mean_gap.alias("mean_gap_seconds"),
-            "customers",
-            (device_class(F.col("user_agent")) == "bot").alias("declared_bot"),
-        )
-    )
-
-
-def linked_customers(events: DataFrame) -> DataFrame:
-    """Group customers who are joined by a chain of shared devices, however long.
-
-    A group is named after its least customer id.
-    """
-    uses = materialize(
-        events.where(F.col("customer_id").isNotNull() & _names_device())
-        .select(*DEVICE, "customer_id")
-        .distinct()
-    )
-    # Linking a device's users to one of them connects them all, without listing their pairs.
-    devices = uses.groupBy(*DEVICE).agg(F.min("customer_id").alias("target"))
-    links = lookup(uses, devices, DEVICE).select(F.col("customer_id").alias("source"), "target")
-    components = connected_components(links).withColumnRenamed("node", "customer_id")
-    members = (
-        links.groupBy(F.col("source").alias("customer_id"))
-        .agg(F.count_if(F.col("source") == F.col("target")).alias("devices_led"))
-        .join(components, "customer_id", "left")
-        .withColumn("group_id", F.coalesce("component", "customer_id"))
-    )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_customers"), F.sum("devices_led").alias("group_devices")
-    )
-    return lookup(members.select("customer_id", "group_id"), groups, ["group_id"])

@@ -7,10 +7,10 @@ from footfall.functions.events import is_type, viewed_page
 from footfall.functions.time import as_seconds, micros_between
 from footfall.operators.graphs import breadth_first, propagate
 from footfall.operators.joins import with_share
-from footfall.operators.measures import any_event, first_seen, last_seen, lowest
+from footfall.operators.measures import any_event, first_seen, lowest
 from footfall.operators.percentiles import median, summarize
 from footfall.operators.sessions import SESSION
-from footfall.operators.timeline import look_around
+from footfall.operators.timeline import look_around, transitions
 from footfall.sources.scratch import materialize
 from footfall.vocabulary import ORDER, TIMEOUT_MINUTES
 
@@ -63,20 +63,9 @@ def page_steps(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> D
 
     ``from_page`` is null for a session's first view, and ``to_page`` after its last.
     """
-    is_view = F.col("page").isNotNull()
-    views = look_around(
-        _page_events(events),
-        earlier={"previous": last_seen(F.col("page"))},
-        later={"has_later": any_event(is_view)},
-        only=is_view,
-        timeout_minutes=timeout_minutes,
-    )
-    arriving = F.struct(F.col("previous").alias("from_page"), F.col("page").alias("to_page"))
-    leaving = F.struct(F.col("page").alias("from_page"), F.lit(None).alias("to_page"))
-    steps = F.when(F.col("has_later"), F.array(arriving)).otherwise(F.array(arriving, leaving))
     return (
-        views.select(F.inline(steps))
-        .groupBy("from_page", "to_page")
+        transitions(events, viewed_page(), timeout_minutes)
+        .groupBy(F.col("source").alias("from_page"), F.col("target").alias("to_page"))
         .agg(F.count("*").alias("transitions"))
     )
 

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.events import has_device
 from footfall.functions.time import as_minutes, as_seconds, date_of, week_of
 from footfall.operators.order_metrics import order_samples
 from footfall.operators.timeline import event_gaps
@@ -53,8 +54,7 @@ def weekly_gap_quantiles(
 
 def daily_visitor_sketches(events: DataFrame) -> DataFrame:
     """One row per ``day``: its events, and HyperLogLog sketches of its devices and customers."""
-    has_device = F.col("ip").isNotNull() & F.col("user_agent").isNotNull()
-    device = F.when(has_device, F.xxhash64("ip", "user_agent"))
+    device = F.when(has_device(), F.xxhash64("ip", "user_agent"))
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     return (
         events.where(F.col("timestamp").isNotNull())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import event_order
 from footfall.functions.time import as_minutes, micros_between
-from footfall.operators.measures import Measure, highest
-from footfall.operators.sessions import CELL, CUSTOMER, number_spans, spans_of, with_cell
+from footfall.operators.measures import Measure, any_event, highest, last_seen
+from footfall.operators.sessions import CELL, CUSTOMER, SESSION, number_spans, spans_of, with_cell
 from footfall.runtime import shuffle_partitions
 from footfall.vocabulary import TIMEOUT_MINUTES
 
@@ -104,6 +104,28 @@ def _preceding(group: WindowSpec, *order: Column) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def transitions(
+    events: DataFrame, state: Column, timeout_minutes: float = TIMEOUT_MINUTES
+) -> DataFrame:
+    """One row for each step of a session from the ``source`` state to the ``target`` state.
+
+    Every distinct event with a non-null ``state`` is a step. A session's first step has no
+    source, and a final step has no target.
+    """
+    has_state = F.col("target").isNotNull()
+    arrivals = look_around(
+        events.select("customer_id", "timestamp", "id", state.alias("target")),
+        earlier={"source": last_seen(F.col("target"))},
+        later={"goes_on": any_event(has_state)},
+        only=has_state,
+        timeout_minutes=timeout_minutes,
+    )
+    arriving = F.struct("source", "target")
+    leaving = F.struct(F.col("target").alias("source"), F.lit(None).alias("target"))
+    steps = F.when(F.col("goes_on"), F.array(arriving)).otherwise(F.array(arriving, leaving))
+    return arrivals.select(*SESSION, "session_start", F.inline(steps))
+
+
 def unpack_copies(events: DataFrame) -> DataFrame:
     """Return each row of ``look_around`` as often as it occurred, with ``copy_no`` from 0.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import devices
+from footfall.operators import devices, visitors
 from footfall.operators.sessions import sessionize
 from footfall.plans import sql
 from footfall.plans.inputs import history
@@ -89,8 +89,8 @@ DEVICE_CLASS_ROLLUP_SQL = f"""
 
 def anonymous_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the traffic that isn't logged in, by address and browser."""
-    return devices.anonymous_sessions(read_shop_events(spark, data_dir)).select(
-        *devices.DEVICE,
+    return visitors.anonymous_sessions(read_shop_events(spark, data_dir)).select(
+        *visitors.DEVICE,
         "session_id",
         "session_start",
         "session_end",
@@ -111,7 +111,7 @@ ANONYMOUS_VISITOR_SESSIONS_SQL = f"""
 
 def stitch_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymous events attached to the customer who next logs in during that device's visit."""
-    return devices.stitch_to_logins(read_shop_events(spark, data_dir))
+    return visitors.stitch_to_logins(read_shop_events(spark, data_dir))
 
 
 STITCH_ANONYMOUS_EVENTS_SQL = f"""
@@ -127,7 +127,7 @@ STITCH_ANONYMOUS_EVENTS_SQL = f"""
 
 def automated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long, fast visits by crawlers and scripts, which distort gap and duration statistics."""
-    return devices.automated_visits(read_shop_events(spark, data_dir))
+    return visitors.automated_visits(read_shop_events(spark, data_dir))
 
 
 AUTOMATED_TRAFFIC_SQL = f"""
@@ -142,7 +142,7 @@ AUTOMATED_TRAFFIC_SQL = f"""
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer accounts grouped by the devices they share, to find households and terminals."""
-    return devices.linked_customers(read_shop_events(spark, data_dir))
+    return visitors.linked_customers(read_shop_events(spark, data_dir))
 
 
 LINKED_CUSTOMER_GROUPS_SQL = """

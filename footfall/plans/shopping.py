@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import shopping
+from footfall.operators import searches, shopping
 from footfall.operators.baskets import related_products
 from footfall.plans import sql
 from footfall.plans.inputs import history
@@ -75,7 +75,7 @@ CART_OUTCOMES_SQL = f"""
 
 def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which search terms lead on to a cart or an order, and which end the visit."""
-    return shopping.search_outcomes(history(spark, data_dir))
+    return searches.search_outcomes(history(spark, data_dir))
 
 
 SEARCH_CONVERSION_SQL = f"""
@@ -96,7 +96,7 @@ SEARCH_CONVERSION_SQL = f"""
 
 def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How searches are reworded within a visit, as a source of synonyms and corrections."""
-    return shopping.rewordings(history(spark, data_dir))
+    return searches.rewordings(history(spark, data_dir))
 
 
 SEARCH_REFINEMENTS_SQL = f"""

@@ -14,11 +14,11 @@ from footfall.sources.scratch import output_folder, temporary_folder
 from footfall.store.sessions import SPAN_KEY
 from footfall.streaming.carts import CartAbandonment
 from footfall.streaming.feeds import Deduplication, LogIngest, TrafficMonitor
+from footfall.streaming.metrics import LiveOrderMetrics
 from footfall.streaming.replay import Job, replay_logs, replay_table
 from footfall.streaming.sessions import (
     ClosedSessions,
     LiveBoard,
-    LiveOrderMetrics,
     SessionNumbering,
     SessionSummaries,
 )

@@ -3,7 +3,16 @@
 from datetime import date
 
 from footfall import session_table
-from footfall.operators import customers, devices, paths, quality, referrers, shopping, traffic
+from footfall.operators import (
+    customers,
+    paths,
+    quality,
+    referrers,
+    searches,
+    shopping,
+    traffic,
+    visitors,
+)
 from footfall.sources.literals import literal_rows
 from tests.support import assert_rows, at, event, frame, rows_of
 
@@ -47,7 +56,7 @@ def test_other_events_keep_a_session_alive_between_two_searches(spark):
         event(4, 1, "10:21", "search", query="oak lamp"),
         event(5, 1, "10:30", "search", query="kettle"),
     ]
-    assert rows_of(shopping.rewordings(frame(spark, events))) == [("oak lmap", "oak lamp", 1, 1, 1)]
+    assert rows_of(searches.rewordings(frame(spark, events))) == [("oak lmap", "oak lamp", 1, 1, 1)]
 
 
 def test_a_pattern_counts_once_per_session_and_needs_separate_events(spark):
@@ -99,14 +108,14 @@ def test_each_purchase_closes_one_journey(spark):
 def test_anonymous_events_join_the_next_login_of_their_visit(spark):
     visit = {"09:00": None, "10:00": None, "10:08": None, "10:16": 7, "10:17": 8, "10:18": None}
     events = [event(id, customer, time) for id, (time, customer) in enumerate(visit.items())]
-    stitched = devices.stitch_to_logins(frame(spark, events))
+    stitched = visitors.stitch_to_logins(frame(spark, events))
     assert rows_of(stitched, "id", "customer_id", "login_id") == [(1, 7, 3), (2, 7, 3)]
 
 
 def test_copies_do_not_make_a_visit_look_automated(spark):
     script = [event(id, None, f"10:00:{id:02}", user_agent="RoBOT") for id in range(30)]
     person = [event(id, 1, "10:00") for id in range(100, 129)] * 5
-    found = devices.automated_visits(frame(spark, script + person))
+    found = visitors.automated_visits(frame(spark, script + person))
     assert rows_of(found, "events", "mean_gap_seconds", "declared_bot") == [(30, 1.0, True)]
 
 

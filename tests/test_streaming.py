@@ -10,10 +10,10 @@ from footfall import LogFolder
 from footfall.schema import DELIVERIES
 from footfall.streaming.carts import CartAbandonment
 from footfall.streaming.feeds import Deduplication, LogIngest, TrafficMonitor
+from footfall.streaming.metrics import LiveOrderMetrics
 from footfall.streaming.sessions import (
     ClosedSessions,
     LiveBoard,
-    LiveOrderMetrics,
     SessionNumbering,
     SessionSummaries,
 )
