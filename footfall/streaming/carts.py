@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type
-from footfall.functions.time import minutes_interval, time_literal, week_of
+from footfall.functions.time import date_of, minutes_interval, time_literal
 from footfall.operators.cleaning import identified
 from footfall.operators.joins import lookup
 from footfall.operators.sessions import CELL, with_cell
@@ -52,7 +52,7 @@ class CartAbandonment(StreamJob):
         self.unanswered = self.open_table(
             "unanswered_additions",
             "delivery_id bigint, customer_id bigint, product bigint, added_at timestamp_ntz",
-            partition_by=week_of("added_at"),
+            partition_by=date_of("added_at"),
         )
 
     def abandoned(self, now: datetime | None = None) -> DataFrame:

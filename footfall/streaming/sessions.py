@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.time import (
+    date_of,
     micros_between,
     minutes_interval,
     minutes_to_micros,
     time_literal,
-    week_of,
 )
 from footfall.operators.cleaning import identified
 from footfall.operators.measures import holds_order
@@ -35,6 +35,8 @@ from footfall.store.sessions import SPAN_COLUMNS, plan_update
 from footfall.streaming.job import DeliveryJob, StreamJob
 from footfall.vocabulary import TIMEOUT_MINUTES
 
+APPENDS_PER_FOLD = 30
+
 
 class SessionSummaries(StreamJob):
     """Keeps ``sessions`` equal to the batch result: late events extend and join stored ones."""
@@ -43,7 +45,7 @@ class SessionSummaries(StreamJob):
         super().__init__(spark, folder)
         self.timeout_minutes = timeout_minutes
         self.sessions = self.open_table(
-            "sessions", f"{SPAN_COLUMNS}, has_order boolean", week_of("session_start")
+            "sessions", f"{SPAN_COLUMNS}, has_order boolean", date_of("session_start")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -111,6 +113,9 @@ class SessionNumbering(DeliveryJob):
 
     An event from before its customer's latest one in earlier deliveries could change ids already
     written, so it is marked ``is_late`` and gets none.
+
+    The state is each customer's last time and session. Both only rise, so a delivery just appends
+    rows for its own ``customers``, and now and then the table is folded to one row for each.
     """
 
     def __init__(self, spark: SparkSession, folder: str, timeout_minutes: float = TIMEOUT_MINUTES):
@@ -129,7 +134,8 @@ class SessionNumbering(DeliveryJob):
         return identified(stream).select("batch_no", "delivery_id", "customer_id", "timestamp")
 
     def process_delivery(self, rows: DataFrame, batch_no: int, position: Position) -> None:
-        known = self.customers.read()
+        present = rows.select("customer_id").distinct()
+        known = _latest(self.customers.read().join(present, "customer_id", "left_semi"))
         # Late events lie before ``last_time``, so they neither start a session nor bridge a gap.
         idle = F.least(idle_micros(), micros_between("last_time", "session_start"))
         starts = F.coalesce(F.col("idle_us") > minutes_to_micros(self.timeout_minutes), F.lit(True))
@@ -147,12 +153,16 @@ class SessionNumbering(DeliveryJob):
             {"is_late": is_late, "session_id": F.when(~is_late, F.col("session_id"))}
         )
         self.events.append(numbered, position)
-        latest = (
-            known.union(cells.select("customer_id", "session_end", "session_id"))
-            .groupBy("customer_id")
-            .agg(F.max("last_time").alias("last_time"), F.max("last_session").alias("last_session"))
-        )
-        self.customers.replace(latest, position=position)
+        reached = cells.select("customer_id", "session_end", "session_id").toDF(*known.columns)
+        self.customers.append(_latest(reached), position)
+        if len(self.customers.folders()) > APPENDS_PER_FOLD:
+            self.customers.replace(_latest(self.customers.read()))
+
+
+def _latest(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("customer_id").agg(
+        F.max("last_time").alias("last_time"), F.max("last_session").alias("last_session")
+    )
 
 
 class ClosedSessions(DeliveryJob):

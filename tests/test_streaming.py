@@ -91,12 +91,14 @@ def test_a_late_event_joins_two_stored_sessions(feed):
     assert rows_of(job.sessions.read()) == [(7, at("10:00"), at("10:16"), 3, True)]
 
 
-def test_session_ids_continue_and_late_events_get_none(feed):
+def test_session_ids_continue_and_late_events_get_none(feed, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.sessions.APPENDS_PER_FOLD", 1)
     feed.deliver(event(1, 7, "09:00"), event(2, 7, "10:01")).into(SessionNumbering)
     feed.deliver(event(3, 7, "10:00"), event(4, 7, "10:01"), event(5, 7, "10:09"))
     job = feed.deliver(event(6, 7, "10:08"), event(7, 7, "2026-01-01T00:00")).into(SessionNumbering)
     numbers = [number for _, number in rows_of(job.events.read(), "delivery_id", "session_id")]
     assert numbers == [1, 2, None, 2, 2, None, 3]
+    assert rows_of(job.customers.read()) == [(7, at("2026-01-01T00:00"), 3)]
 
 
 def test_sessions_close_once_and_leave_the_state(feed):
