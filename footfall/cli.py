@@ -78,6 +78,11 @@ def export_database(spark: SparkSession, target: str) -> None:
     append_checked(configured_table(spark), Warehouse(spark, target).events.read())
 
 
+def drop_from_database(spark: SparkSession) -> None:
+    """Drop the events table of the database in spark.footfall.jdbc.url, to export afresh."""
+    configured_table(spark).drop()
+
+
 def study(
     spark: SparkSession, source: str, target: str, min_timeout: int, max_timeout: int
 ) -> None:
@@ -105,6 +110,7 @@ COMMANDS = (
     renumber,
     export_csv,
     export_database,
+    drop_from_database,
     study,
     job,
 )

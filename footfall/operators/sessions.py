@@ -30,9 +30,9 @@ MAX_BROADCAST_CELLS = 50_000
 
 def with_cell(events: DataFrame, minutes: float, ts: str = "timestamp") -> DataFrame:
     """Add the start of the cell, ``minutes`` wide, that each event falls in."""
-    if minutes <= 0:
-        raise ValueError(f"The timeout must be positive, not {minutes} minutes.")
-    width = f"{minutes_to_micros(minutes)} microseconds"
+    if minutes < 0:
+        raise ValueError(f"A timeout of {minutes} minutes is negative.")
+    width = f"{max(minutes_to_micros(minutes), 1)} microseconds"
     return events.withColumn(CELL, F.window(ts, width)["start"])
 
 

@@ -1,7 +1,8 @@
 """Ready-made jobs over a dataset folder, each a function of ``(spark, data_dir)``.
 
-A job that writes also takes ``output_dir``; without it, it writes to a new folder inside the
-session's checkpoint folder. Most jobs have their specification beside them; see ``plans.sql``.
+A job whose tables are worth keeping also takes ``output_dir``. Everything else is written to a new
+folder inside the session's checkpoint folder. Most jobs have their specification beside them; see
+``plans.sql``.
 """
 
 import inspect

@@ -103,6 +103,7 @@ def test_stored_events_are_exported_for_sql_databases(spark, source, target, tmp
     spark.conf.set("spark.footfall.jdbc.url", database.url)
     try:
         assert [command("export-database", "--target", target) for _ in range(2)] == [0, 1]
+        assert command("drop-from-database") == command("export-database", "--target", target) == 0
     finally:
         spark.conf.unset("spark.footfall.jdbc.url")
     assert rows_of(database.read(), "id", "session_id") == SESSION_IDS

@@ -53,9 +53,11 @@ def test_sessionizing_again_replaces_the_ids(events):
     assert rows_of(sessionize(sessionize(events, 1))) == rows_of(sessionize(events))
 
 
-def test_the_timeout_must_be_positive(events):
-    with pytest.raises(ValueError, match="positive"):
-        sessionize(events, 0)
+def test_the_timeout_may_be_zero_but_not_negative(events):
+    instants = events.select("customer_id", "timestamp").distinct()
+    assert rows_of(session_table(events, 0), "customer_id", "session_end") == rows_of(instants)
+    with pytest.raises(ValueError, match="negative"):
+        sessionize(events, -1)
 
 
 @pytest.mark.parametrize("across_sessions", [False, True])

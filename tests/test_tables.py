@@ -11,12 +11,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.operators.constraints import ConstraintError
+from footfall.operators.order_metrics import order_metrics, stored_order_sessions
 from footfall.schema import STORED_EVENTS
 from footfall.sources.catalog import CatalogTable, temporary_database
 from footfall.sources.database import DatabaseTable, configured_table
 from footfall.sources.scratch import materialize, scratch_scope, shared_folder
 from footfall.sources.tables import FolderTable
 from footfall.store.events import append_checked, events_table, stored_form
+from footfall.vocabulary import MEDIAN_MINUTES, MEDIAN_VISITS
 from tests.support import at, event, frame, rows_of
 
 ROWS = [
@@ -54,6 +56,13 @@ def test_create_keeps_rows_and_drop_needs_no_table(spark, table):
     assert table.read().count() == 0
 
 
+def test_the_order_metrics_can_be_taken_from_any_target(spark, table):
+    visit = [event(1, 7, "10:00"), event(2, 7, "10:01:30", "placed_order")]
+    append_checked(table, stored(spark, visit))
+    metrics = order_metrics(stored_order_sessions(table.read()))
+    assert rows_of(metrics, MEDIAN_VISITS, MEDIAN_MINUTES) == [(1.0, 1.5)]
+
+
 def test_a_refused_load_adds_nothing_and_says_why(spark, table):
     append_checked(table, stored(spark, ROWS))
     offered = [event(id, 1, "11:00") for id in (1, 3, 4, 4, None)]
