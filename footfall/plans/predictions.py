@@ -17,6 +17,7 @@ from footfall.sources.literals import literal_rows
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import publish
 
+# Holds out the last two weeks of the history.
 CUTOFF = datetime(2025, 3, 17)
 
 

@@ -7,6 +7,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from footfall.schema import EVENTS_TABLE, STORED_EVENTS, TEXT_LIMITS
@@ -17,6 +18,12 @@ SETTING_PREFIX = "spark.footfall.jdbc"
 _STAGING_ATTEMPTS = 3
 # The longest VARCHAR that Derby has. Casting to it cuts nothing that a limit would let through.
 _WIDE_VARCHAR = "VARCHAR(32672)"
+_TIME_AS_TEXT = 'CAST("timestamp" AS VARCHAR(30))'
+# Derby formats a time through the JVM's zone, but gives its single fields as they are stored.
+_DERBY_TIME_AS_TEXT = f"""
+    SUBSTR({_TIME_AS_TEXT}, 1, 11) || RTRIM(CHAR(HOUR("timestamp"))) || ':'
+    || RTRIM(CHAR(MINUTE("timestamp"))) || SUBSTR({_TIME_AS_TEXT}, 17)
+"""
 
 
 def configured_table(spark: SparkSession, local_folder: str | None = None) -> "DatabaseTable":
@@ -45,7 +52,10 @@ def configured_table(spark: SparkSession, local_folder: str | None = None) -> "D
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """The SQL used here is common to PostgreSQL and Derby. ``name`` is a plain identifier."""
+    """A table in PostgreSQL or Derby. ``name`` is a plain identifier.
+
+    Times travel as text, because JDBC would shift them by the JVM's time zone.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -77,15 +87,18 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The table's rows, fetched over several connections by ranges of id."""
         lowest, highest = self._select_numbers('MIN("id")', 'MAX("id")')
-        return self.spark.read.jdbc(
+        time = _DERBY_TIME_AS_TEXT if self._is_derby() else _TIME_AS_TEXT
+        others = ", ".join(f'"{name}"' for name in STORED_EVENTS.names if name != "timestamp")
+        rows = self.spark.read.jdbc(
             self.url,
-            self.name,
+            f'(SELECT {others}, {time} AS "timestamp" FROM {self.name}) AS events',
             column="id",
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=self.connections,
             properties={**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"},
-        ).to(STORED_EVENTS)
+        )
+        return rows.select([F.col(column.name).cast(column.dataType) for column in STORED_EVENTS])
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows or none.
@@ -94,14 +107,12 @@ class DatabaseTable:
         its rows over. A task that is retried after its commit stages rows twice; the count shows
         that, and staging starts over.
         """
-        rows = rows.select(STORED_EVENTS.names)
+        time_as_text = F.col("timestamp").cast("string")
+        rows = rows.withColumn("timestamp", time_as_text).select(STORED_EVENTS.names)
         expected = rows.count()
         staging = replace(self, name=f"{self.name}_{uuid4().hex[:12]}")
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
-        columns = ", ".join(
-            f'CAST("{name}" AS {_WIDE_VARCHAR})' if name in TEXT_LIMITS else f'"{name}"'
-            for name in rows.columns
-        )
+        columns = ", ".join(map(self._from_staging, rows.columns))
         for _ in range(_STAGING_ATTEMPTS):
             try:
                 rows.write.jdbc(self.url, staging.name, properties=options)
@@ -112,13 +123,23 @@ class DatabaseTable:
                 staging.drop()
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self.name}.")
 
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _sql_type(self, column: StructField) -> str:
         if column.name in TEXT_LIMITS:
             return f"VARCHAR({TEXT_LIMITS[column.name]})"
         if column.dataType == StringType():
-            return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+            return "CLOB" if self._is_derby() else "TEXT"
         return "TIMESTAMP" if column.dataType == TimestampNTZType() else "BIGINT"
 
+    def _from_staging(self, name: str) -> str:
+        """A staged column, where all text is of unlimited length, as the table takes it."""
+        varchar = f'CAST("{name}" AS {_WIDE_VARCHAR})'
+        if name == "timestamp":
+            return f"TIMESTAMP({varchar})" if self._is_derby() else f"CAST({varchar} AS TIMESTAMP)"
+        return varchar if name in TEXT_LIMITS else f'"{name}"'
+
     def _execute(self, sql: str) -> None:
         with self._transaction() as statement:
             statement.execute(sql)

@@ -1,6 +1,7 @@
 """The three kinds of target for stored events, and the folders that jobs work in."""
 
 from contextlib import ExitStack
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -114,6 +115,19 @@ def test_the_database_enforces_key_and_limits_itself(spark, tmp_path):
     assert table.read().count() == 0
 
 
+@pytest.mark.parametrize("zone", ["Europe/Amsterdam", "Australia/Lord_Howe", "America/Havana"])
+def test_the_jvms_time_zone_moves_no_time_in_the_database(spark, tmp_path, request, zone):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone(zone))
+    skipped = ["2025-03-30T02:30:00.000001", "2025-10-05T02:05:09", "2025-03-09T00:00"]
+    times = [*skipped, "2025-10-26T00:30", "2025-10-26T02:30", "1969-12-31T23:59:59.5"]
+    rows = stored(spark, [event(id, 1, time) for id, time in enumerate(times)])
+    table = configured_table(spark, local_folder=str(tmp_path))
+    append_checked(table, rows)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_rows_staged_twice_by_a_retried_task_are_stored_once(spark, tmp_path, monkeypatch):
     write = DataFrameWriter.jdbc
 
