@@ -96,7 +96,7 @@ class DatabaseTable:
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=self.connections,
-            properties={**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"},
+            properties={**self.properties, "fetchsize": "10000"},
         )
         return rows.select([F.col(column.name).cast(column.dataType) for column in STORED_EVENTS])
 

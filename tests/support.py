@@ -103,6 +103,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after the query has run, the one that adaptive execution settled on."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order."""
     return _in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))

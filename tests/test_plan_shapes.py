@@ -14,12 +14,7 @@ from footfall.operators.sessions import sessions_by_timeout
 from footfall.operators.timeline import distinct_gaps
 from footfall.plans.inputs import history
 from footfall.sources.dataset import read_log_lines
-from tests.support import rows_of
-
-
-def plan_of(rows):
-    """The physical plan; after the query has run, the one that adaptive execution settled on."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture

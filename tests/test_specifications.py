@@ -1,11 +1,12 @@
 """Every job that has SQL beside it returns what that SQL returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from footfall import plans
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, plan_of, run_sql
 
 SPECIFIED = {name: job for name, job in plans.all_jobs().items() if plans.specification(job)}
 
@@ -18,6 +19,7 @@ def test_job_matches_its_sql(spark, shop_data, odd_data, no_data, name):
         columns, expected = run_sql(data_dir, plans.specification(job))
         result = job(spark, data_dir)
         assert result.columns == columns
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         assert_rows(result, expected)
 
     # On data this small a job mostly waits for planning, so the datasets run side by side.
