@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: int) -> DataFrame:
+    """Broadcast a table of counted rows of bounded width if they fit; else leave it to shuffle."""
+    return F.broadcast(table) if n_rows * row_bytes <= MAX_BROADCAST_BYTES else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.

@@ -39,14 +39,14 @@ def temporary_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a ``temporary_folder`` of Parquet files and continue from those.
 
     This cuts the lineage, survives the loss of executors, and gives later plans true sizes and
     column pruning.
     """
     folder = temporary_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
