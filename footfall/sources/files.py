@@ -34,6 +34,11 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,22 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives later plans true sizes and
     column pruning.
     """
-    folder = temporary_folder(rows.sparkSession)
+    return _store(rows, temporary_folder(rows.sparkSession), compression)
+
+
+def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize an operator's result, and then discard the temporary folders that led to it."""
+
+    @wraps(compute)
+    def compute_and_store(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = temporary_folder(rows.sparkSession)
+        with scratch_scope():
+            return _store(compute(rows, *arguments, **options), folder)
+
+    return compute_and_store
+
+
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
