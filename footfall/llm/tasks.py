@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.runtime import shuffle_partitions
+
 SLICE_BYTES = 4 * 2**20
 # Each row counts as this much on top of its text, which bounds the rows of a slice too.
 _ROW_BYTES = 1024
@@ -55,13 +57,27 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], columns:
     return rows.mapInArrow(compute, columns)
 
 
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """``applyInArrow`` for groups of bounded size that are small to ship but slow to compute."""
+
+    def by_group(group: pa.Table) -> pa.Table:
+        return compute(group)
+
+    _expose_package(rows.sparkSession)
+    groups = rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
+    return groups.applyInArrow(by_group, columns)
+
+
 def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def lists(sizes: Iterable[int] | np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+def lists(sizes: Sequence[int] | np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """Lists of the given sizes, filled with ``values`` in order."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def _expose_package(spark: SparkSession) -> None:

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -90,17 +90,21 @@ class Words:
         """For each word, the words left in its text, itself included."""
         return np.repeat(self.firsts[1:], self.counts) - np.arange(len(self.starts))
 
+    @property
+    def eights(self) -> np.ndarray:
+        """For each byte of ``data``, the eight from it on as one little-endian integer."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        lengths = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        eights, lengths = self.eights, self.ends - self.starts
+        hashes = mix(eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
 
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-        mask = _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        mask = LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         more = mix(eights[self.starts[word] + skipped] & mask)
         np.add.at(hashes, word, mix(more + skipped.view(np.uint64) * _GOLDEN))
         return mix(hashes + lengths.view(np.uint64) * _GOLDEN)
