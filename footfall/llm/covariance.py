@@ -26,7 +26,7 @@ _MEDIAN_STEPS_PER_NOISE = 4
 def robust_estimates(
     points: DataFrame, noise: Sequence[float], support: float = 0.6, min_points: int = 1
 ) -> DataFrame:
-    """The ``estimate`` of each 64-bit ``cohort`` with ``min_points`` or more of the array ``point``.
+    """The ``estimate`` of the array ``point`` in each 64-bit ``cohort`` of ``min_points`` or more.
 
     An estimate holds the ``centre`` and the ``precision``, the inverse covariance row by row, of
     the ``support`` share of the points. It is scaled to be unbiased for normal data. ``noise`` is
@@ -82,8 +82,9 @@ def _concentrate(points: DataFrame, noise: Sequence[float], support: float) -> D
     shuffle, and the shell that holds the last needed point counts in part.
     """
     axes, point = range(len(noise)), F.col("point")
+    pairs = combinations_with_replacement(axes, 2)
     moments = {f"m_{i}": point[i] for i in axes}
-    moments |= {f"m_{i}_{j}": point[i] * point[j] for i, j in combinations_with_replacement(axes, 2)}
+    moments |= {f"m_{i}_{j}": point[i] * point[j] for i, j in pairs}
     distance = squared_distance(point, F.col("estimate"), len(noise))
     shells = points.groupBy(
         "cohort",

@@ -120,7 +120,7 @@ class _BloomFilter:
 
 @dataclass(frozen=True)
 class _Scanner:
-    """Finds shingles in documents. Items shorter than ``width`` add smaller ``widths`` to look for."""
+    """Finds shingles in documents. Items shorter than ``width`` add smaller ``widths``."""
 
     window: int
     width: int
@@ -190,9 +190,11 @@ def _windows(items: DataFrame, window: int, width: int) -> DataFrame:
     )
 
 
-def _prefixes(windows: DataFrame, docs: DataFrame, scanner: _Scanner, min_percent: int) -> DataFrame:
+def _prefixes(
+    windows: DataFrame, docs: DataFrame, scanner: _Scanner, min_percent: int
+) -> DataFrame:
     """Each window's rarest shingles in all of ``docs``: one more than a passage may lack."""
-    members = windows.select("words", "item_ids", F.posexplode("shingles").alias("place", "shingle"))
+    members = windows.select("*", F.posexplode("shingles").alias("place", "shingle"))
     find = partial(scanner.occurrences, _BloomFilter.of(members.select("shingle").distinct()))
     occurrences = text_function(docs.sparkSession, find, "array<bigint>")("text")
     frequencies = docs.select(F.explode(occurrences).alias("shingle")).groupBy("shingle").count()

@@ -190,6 +190,5 @@ class _Page:
         sibling = self._last_child.get(parent, -1)
         self._last_child[parent] = len(self.blocks)
         self._last_depth = self._shared_depth = depth
-        self.blocks.append(
-            Block(" ".join(words), len(words), name in _PROSE, name == "h1", *shares, steps, sibling)
-        )
+        kind = (name in _PROSE, name == "h1")
+        self.blocks.append(Block(" ".join(words), len(words), *kind, *shares, steps, sibling))

@@ -79,7 +79,8 @@ def with_labelled_blocks(
     )
     # Generating the row anew keeps the two page features from being recomputed for every block.
     parsed = parsed.select(F.inline(F.array(F.struct("*"))))
-    cut = parsed.withColumn("nodes", F.transform("parsed", node)).withColumn("labels", label("nodes"))
+    graphs = parsed.withColumn("nodes", F.transform("parsed", node))
+    cut = graphs.withColumn("labels", label("nodes"))
     return unpack_row(cut.withColumn("blocks", F.transform("parsed", labelled)), "blocks")
 
 

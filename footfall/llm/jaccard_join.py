@@ -122,8 +122,8 @@ def _with_sets(docs: DataFrame, width: int, share: float) -> DataFrame:
             shingles=lists([len(own) for own in lowest], np.concatenate(lowest)),
         )
 
-    described = text_function(docs.sparkSession, describe, _SET)("text").alias("described")
-    return docs.select("doc_id", text_hash(), described).select("doc_id", "text_hash", "described.*")
+    described = text_function(docs.sparkSession, describe, _SET)("text").alias("set")
+    return docs.select("doc_id", text_hash(), described).select("doc_id", "text_hash", "set.*")
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -133,7 +133,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 @materialized
 def _classify(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Each row with the ``copies`` and the ``first`` of its class, and whether that ``may_link``."""
+    """Each row with the ``copies`` and the ``first`` of its class, and if that ``may_link``."""
     share = max((100 - min_percent) / 100 * _PROOF_MARGIN, _LEAST_PROOF_SHARE)
     members = materialize(_with_sets(docs, width, share))
     alone = (
@@ -156,7 +156,9 @@ def _classify(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
 
 
 @materialized
-def _shared_shingles(docs: DataFrame, classes: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _shared_shingles(
+    docs: DataFrame, classes: DataFrame, width: int, min_percent: int
+) -> DataFrame:
     """The classes with enough ``shingles`` that others have too.
 
     The ``prefix`` holds the rarest, so many that similar sets have one in common. The ``home`` is
@@ -190,7 +192,8 @@ def _place_in_cells(sets: DataFrame, shingles_per_cell: int) -> DataFrame:
     """Split each home into cells of bounded size. Those of larger homes sort last."""
     homes = sets.groupBy("home").agg(F.sum("n_shingles").alias("home_shingles"))
     part = F.pmod("set_id", F.ceil(F.col("home_shingles") / shingles_per_cell)).alias("part")
-    placed = lookup(sets, homes, ["home"]).withColumn("cell", F.struct("home_shingles", "home", part))
+    cell = F.struct("home_shingles", "home", part)
+    placed = lookup(sets, homes, ["home"]).withColumn("cell", cell)
     return materialize(placed.drop("home", "home_shingles"))
 
 

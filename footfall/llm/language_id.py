@@ -80,10 +80,11 @@ def with_languages(
     with score 0 and no languages. Only the text is read, row by row, so repeated rows repeat.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_function(
-        docs.sparkSession, lambda texts: _predict(shared.value, texts, max_set, penalty), _PREDICTION
-    )
-    return add_fields(docs, predict("text"))
+
+    def predict(texts: pa.Array) -> pa.Array:
+        return _predict(shared.value, texts, max_set, penalty)
+
+    return add_fields(docs, text_function(docs.sparkSession, predict, _PREDICTION)("text"))
 
 
 class _Ngrams:
@@ -129,7 +130,8 @@ def _predict(model: LanguageModel, texts: pa.Array, max_set: int, penalty: float
     if model.languages and has_letter.any():
         likelihoods, sizes = _segment_likelihoods(model, texts.filter(has_letter))
         shares[has_letter, :-1] = _select_mixture(likelihoods, sizes, max_set, penalty).T
-        confidence[has_letter, :-1] = (_sums(likelihoods / likelihoods.sum(axis=0), sizes) / sizes).T
+        chances = likelihoods / likelihoods.sum(axis=0)
+        confidence[has_letter, :-1] = (_sums(chances, sizes) / sizes).T
 
     ranked = np.argsort(-shares, axis=1, kind="stable")
     ranked_shares = np.take_along_axis(shares, ranked, axis=1)

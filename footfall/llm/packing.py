@@ -60,7 +60,7 @@ class RoundRobin:
         return in_queue, in_queue + between[interrupted]
 
     def _round_of(self, queue: int, grains: np.ndarray) -> np.ndarray:
-        """The first round by which a queue has earned each grain, rounded exactly as in ``sent``."""
+        """The first round by which a queue has earned each grain, rounded as in ``sent``."""
         quantum, earned = self.quanta[queue], grains + 1
         rounds = np.ceil(earned / quantum)
         return rounds + (rounds * quantum < earned) - ((rounds - 1) * quantum >= earned)
@@ -159,7 +159,8 @@ def _shares(mixture: Mapping[str, float], sources: list[str], sizes: np.ndarray)
 
 def _with_queue_starts(queued: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``queue_start``, the tokens ahead of each document, as a running sum cell by cell."""
-    before_cell = F.sum("tokens").over(Window.partitionBy("queue").orderBy("cell")) - F.col("tokens")
+    in_queue = Window.partitionBy("queue").orderBy("cell")
+    before_cell = F.sum("tokens").over(in_queue) - F.col("tokens")
     in_cell = (
         Window.partitionBy("queue", "cell")
         .orderBy("draw", "doc_id")

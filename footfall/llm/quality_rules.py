@@ -44,11 +44,11 @@ def judge_documents(
     ``text_hash``; other input columns are ignored, and an empty table gives no rows.
     """
     keys = ["doc_id", "text_hash", "lang", "source"]
-    measured = docs.select("doc_id", text_hash(), "lang", "source", text_statistics("text").alias("n"))
+    counts = text_statistics("text").alias("counts")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     rows = (
-        materialize(measured)
-        .select(*keys, "n.*")
+        materialize(docs.select("doc_id", text_hash(), "lang", "source", counts))
+        .select(*keys, "counts.*")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
         .withColumn("point", F.when(~F.col("base_failed"), _point()))
     )

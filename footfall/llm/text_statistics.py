@@ -66,7 +66,7 @@ def _window_hashes(words: Column) -> Column:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Each covers the words up to the next repeated one."""
+    """Sorting puts equal windows side by side. Each adds its words up to the next repeat."""
 
     def repeated(ordered: Column) -> Column:
         def has_twin(window: Column, n: Column) -> Column:

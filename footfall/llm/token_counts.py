@@ -95,7 +95,8 @@ class _PrefixCounter:
 
     def _steps(self, word: str) -> bytes:
         """How each character changes the count, as 16-bit integers."""
-        counts = self._piece_counts(word) if self.tokenizer.spell_plain(word) else self._counts(word)
+        is_plain = self.tokenizer.spell_plain(word)
+        counts = self._piece_counts(word) if is_plain else self._counts(word)
         return array("h", map(sub, counts, [0, *counts])).tobytes()
 
     def _piece_counts(self, piece: str) -> list[int]:

@@ -77,5 +77,5 @@ def test_clean_rows_stay_as_they_are(spark):
 
 def test_without_items_or_documents_nothing_is_hit(spark, tmp_path, no_corpus):
     data_dir = write_corpus(tmp_path, documents=[(1, "two words")])
-    assert rows_of(benchmark_overlap(spark, data_dir)) == [(1, 2, 0, 0, sha256().hexdigest(), False)]
+    assert_rows(benchmark_overlap(spark, data_dir), [(1, 2, 0, 0, sha256().hexdigest(), False)])
     assert benchmark_overlap(spark, no_corpus).collect() == []

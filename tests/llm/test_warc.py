@@ -48,7 +48,8 @@ def test_revisits_get_their_payload_back_and_small_copies_are_responses(spark, t
     folder = f"{tmp_path}/seekable archives"
     warc.normalise(warc.write_monolithic(records, f"{tmp_path}/100% whole"), folder)
     found = record_pages(warc.read_records(warc.read_index(spark, folder), folder))
-    assert rows_of(resolve_revisits(found, "payload"), "page_id", "url", "payload", "refers_to") == [
+    resolved = resolve_revisits(found, "payload")
+    assert rows_of(resolved, "page_id", "url", "payload", "refers_to") == [
         (1, "u:1", b"large", None),
         (2, "about:blank", b"large", 1),
         (3, "u:%203", b"tiny", None),
