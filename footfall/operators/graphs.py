@@ -4,22 +4,12 @@ Every pass of an iteration is materialized, which keeps plans short and lets a p
 after an executor is lost. A node with very many links is handled by partial aggregation.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.runtime import shuffle_partitions
 from footfall.sources.scratch import materialize
 
-# A graph is broadcast only if its links take up no more than this.
-MAX_BROADCAST_BYTES = 64 * 2**20
-
-_BYTES_PER_LINK = 32
-_TOLERANCE = 1e-13
-_MAX_STEPS = 1_000_000
-_STEPS_PER_PASS = 6
 _LEVELS_PER_MERGE = 16
 
 
@@ -79,88 +69,3 @@ def breadth_first(links: DataFrame, roots: DataFrame) -> DataFrame:
         if depth % _LEVELS_PER_MERGE == 0:
             reached = materialize(reached)
     return reached
-
-
-def propagate(
-    links: DataFrame, seeds: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Solve ``value(target) = seed(target) + sum of weight * value(source)`` over the links.
-
-    ``seeds`` and the result have the columns ``problem``, ``node`` and ``value``. Problems share
-    the links and are otherwise independent; a node that no seed reaches may get no row. Seeds
-    and weights are not negative, a pair of nodes has one link at most, and value must leak out of
-    every cycle, as it does in a damped or absorbing random walk.
-
-    The solution is the sum of what the seeds become after 0, 1, 2, ... steps. A graph measured to
-    be small is broadcast, and each problem takes its steps inside a task. A larger one takes each
-    step as a join.
-    """
-    # A link from a node to itself only multiplies what arrives there, so it needs no steps.
-    is_loop = F.col("source") == F.col("target")
-    gains = links.where(is_loop).select("target", (1 / (1 - F.col("weight"))).alias("gain"))
-    gain = F.coalesce("gain", F.lit(1.0))
-    seeds = lookup(seeds, gains.withColumnRenamed("target", "node"), ["node"], "left").select(
-        "problem", "node", (F.col("value") * gain).alias("value")
-    )
-    links = materialize(
-        lookup(links.where(~is_loop), gains, ["target"], "left").select(
-            "source", "target", (F.col("weight") * gain).alias("weight")
-        )
-    )
-
-    link_bytes = F.octet_length("source") + F.octet_length("target") + _BYTES_PER_LINK
-    (size,) = links.select(F.zeroifnull(F.sum(link_bytes))).first()
-    if size <= max_broadcast_bytes:
-        return _propagate_in_tasks(links, seeds)
-    return _propagate_by_joins(links, seeds)
-
-
-def _propagate_by_joins(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """A pass takes several steps in one query, where they share a single shuffle of the links."""
-    seeds = settled = materialize(seeds)
-    for _ in range(0, _MAX_STEPS, _STEPS_PER_PASS):
-        values = settled
-        for _ in range(_STEPS_PER_PASS):
-            sent = lookup(links, values.withColumnRenamed("node", "source"), ["source"])
-            values = (
-                seeds.union(sent.select("problem", "target", F.col("weight") * F.col("value")))
-                .groupBy("problem", "node")
-                .agg(F.sum("value").alias("value"))
-            )
-        before, settled = settled.withColumnRenamed("value", "before"), materialize(values)
-        gain = F.col("value") - F.zeroifnull("before")
-        compared = settled.join(before, ["problem", "node"], "left")
-        if compared.where(gain > F.col("value") * _TOLERANCE * _STEPS_PER_PASS).isEmpty():
-            return settled
-    raise ArithmeticError(f"The values did not settle in {_MAX_STEPS} steps.")
-
-
-def _propagate_in_tasks(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    table = links.toArrow().to_pandas()
-    ends, nodes = pd.factorize(pd.concat([table["source"], table["target"]]))
-    graph = links.sparkSession.sparkContext.broadcast(
-        (nodes, *np.split(ends, 2), table["weight"].to_numpy())
-    )
-
-    def solve(problem: pd.DataFrame) -> pd.DataFrame:
-        nodes, source, target, weight = graph.value
-        moving = np.bincount(nodes.get_indexer(problem["node"]), problem["value"], len(nodes))
-        value = moving.copy()
-        for _ in range(_MAX_STEPS):
-            if (moving <= value * _TOLERANCE).all():
-                name = problem["problem"].iloc[0]
-                return pd.DataFrame({"problem": name, "node": nodes, "value": value})[value > 0]
-            moving = np.bincount(target, weight * moving[source], len(nodes))
-            value += moving
-        raise ArithmeticError(f"The values did not settle in {_MAX_STEPS} steps.")
-
-    # Seeds on nodes without links are their own answer, so a task gets no more than the graph has.
-    linked = F.broadcast(links.select(F.explode(F.array("source", "target")).alias("node")))
-    # Seeds are tiny, so left to adaptive execution all problems would end up in one task.
-    solved = (
-        seeds.join(linked, "node", "left_semi")
-        .repartition(shuffle_partitions(links.sparkSession), "problem")
-        .groupBy("problem")
-        .applyInPandas(solve, seeds.schema)
-    )
-    return solved.unionByName(seeds.join(linked, "node", "left_anti"))

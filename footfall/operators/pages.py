@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type, viewed_page
 from footfall.functions.time import as_seconds, micros_between
-from footfall.operators.graphs import breadth_first, propagate
+from footfall.operators.graphs import breadth_first
 from footfall.operators.joins import with_share
 from footfall.operators.measures import any_event, first_seen, lowest
 from footfall.operators.percentiles import median, summarize
+from footfall.operators.propagation import propagate
 from footfall.operators.sessions import SESSION
 from footfall.operators.timeline import look_around, transitions
 from footfall.sources.scratch import materialize
@@ -94,7 +95,7 @@ def page_rank(steps: DataFrame, damping: float = 0.85) -> DataFrame:
     steps = materialize(steps)
     links = with_share(_links(steps), "transitions", ["source"], "weight")
     seeds = _viewed_pages(steps).withColumns({"problem": F.lit("rank"), "value": F.lit(1.0)})
-    flow = materialize(propagate(links.withColumn("weight", F.col("weight") * damping), seeds))
+    flow = propagate(links.withColumn("weight", F.col("weight") * damping), seeds)
     score = F.col("value") / flow.select(F.sum("value")).scalar()
     return flow.select(F.col("node").alias("page"), score.alias("score"))
 

@@ -1,18 +1,23 @@
 """Where visits come from: how long they last by source, and which sources lead to orders."""
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import as_minutes
-from footfall.operators.graphs import propagate
 from footfall.operators.joins import lookup, with_share
 from footfall.operators.measures import first_seen, holds_order, referring_host
 from footfall.operators.percentiles import mean_ranks, median, summarize
+from footfall.operators.propagation import propagate
 from footfall.operators.sessions import session_table
 from footfall.sources.literals import literal_rows
 from footfall.sources.scratch import materialize
 from footfall.vocabulary import TIMEOUT_MINUTES
 
+HOSTS_PER_SOLVE = 512
+
 # The ends of a customer's path. No host can be mistaken for them, as none holds a slash.
 _START, _SUCCESS, _FAILURE = "/start", "/success", "/failure"
 _NEGLIGIBLE_EFFECT = 1e-9
@@ -123,7 +128,8 @@ def removal_effects(sessions: DataFrame) -> DataFrame:
 
     Paths are modelled as a random walk with the pooled step frequencies. The walks lost are those
     that reach the host and then succeed. The chance of reaching it is its expected number of
-    visits from the start, divided by that from the host itself.
+    visits from the start, divided by that from the host itself. Hosts are solved for in batches of
+    bounded size, and only those two values and the chance of success are kept for each.
     """
     steps = materialize(_path_steps(sessions))
     hosts = (
@@ -140,12 +146,14 @@ def removal_effects(sessions: DataFrame) -> DataFrame:
         "problem string, node string, value double",
     )
     # The value of a node is the expected number of visits to the problem's node from there.
-    visits = materialize(
-        propagate(backwards, success.union(hosts.select("host", "host", F.lit(1.0))))
-    )
-
     problem, node, value = F.col("problem"), F.col("node"), F.col("value")
     to_success, from_start = problem == _SUCCESS, node == _START
+    seeds = success.union(hosts.select("host", "host", F.lit(1.0)))
+    n_batches = ceil(seeds.count() / HOSTS_PER_SOLVE)
+    batches = (seeds.where(F.pmod(F.hash(problem), n_batches) == n) for n in range(n_batches))
+    wanted = to_success | from_start | (node == problem)
+    visits = reduce(DataFrame.union, (propagate(backwards, batch, wanted) for batch in batches))
+
     lost = visits.groupBy(F.when(to_success, node).otherwise(problem).alias("host")).agg(
         (
             F.max(F.when(from_start, value))
@@ -154,7 +162,7 @@ def removal_effects(sessions: DataFrame) -> DataFrame:
         ).alias("lost")
     )
     overall = visits.where(to_success & from_start).select(F.max(value)).scalar()
-    effect = F.try_divide("lost", overall)
+    effect = F.try_divide(F.zeroifnull("lost"), overall)
     return lookup(hosts, lost, ["host"], "left").select(
         "host",
         "touches",

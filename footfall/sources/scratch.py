@@ -33,11 +33,15 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing ``scratch_scope`` or application ends."""
+    return _scoped_folder(spark).path
+
+
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     scope = _scope.get()
     if scope is not None:
         scope.callback(folder.discard)
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -61,6 +65,21 @@ def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return compute_and_store
 
 
+class Relay:
+    """Materializes the states of an iteration, discarding each once the next one is stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _scoped_folder(self._spark)
+        stored = _store(rows, self._folder.path)
+        if previous is not None:
+            previous.discard()
+        return stored
+
+
 def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

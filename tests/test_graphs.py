@@ -6,8 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.operators.graphs import breadth_first, connected_components, propagate
+from footfall.operators.graphs import breadth_first, connected_components
+from footfall.operators.propagation import propagate
 from footfall.plans import navigation, referrers
 from footfall.sources.literals import literal_column, literal_rows
 from tests import brute_force
@@ -71,22 +73,23 @@ def test_removal_effects_equal_solving_without_each_host(spark, data_dir):
     assert_rows(referrers.referrer_removal_effect(spark, data_dir), expected, tolerance=1e-8)
 
 
-def test_a_host_that_leads_to_no_order_has_no_removal_effect(spark, tmp_path):
+def test_a_host_that_leads_to_no_order_has_no_removal_effect(spark, tmp_path, monkeypatch):
     looks = event(1, 1, "10:00", referrer="https://idle.example")
     buys = event(2, 2, "10:00", "placed_order")
     without_buyer = write_dataset(tmp_path / "without", shop_events=[looks])
     with_buyer = write_dataset(tmp_path / "with", shop_events=[looks, buys])
     effects = referrers.referrer_removal_effect
     assert_rows(effects(spark, without_buyer), [("idle.example", 1, None)])
+    monkeypatch.setattr("footfall.operators.referrers.HOSTS_PER_SOLVE", 2)
     assert_rows(effects(spark, with_buyer), [("idle.example", 1, 0.0), ("(none)", 1, 1.0)])
 
 
 def test_a_walk_that_circles_for_long_still_reaches_its_order(spark, tmp_path):
-    circling = [event(n, 1, "10:00", page="ab"[n % 2]) for n in range(4000)]
-    events = [*circling, event(4000, 1, "10:01", "placed_order"), event(-1, 2, "10:00", page="c")]
+    circling = [event(n, 1, "10:00", page="ab"[n % 2]) for n in range(60_000)]
+    events = [*circling, event(60_000, 1, "10:01", "placed_order"), event(-1, 2, "10:00", page="c")]
     data_dir = write_dataset(tmp_path, shop_events=events)
     result = navigation.order_probability_by_page(spark, data_dir)
-    assert_rows(result, [("a", 2000, 1.0), ("b", 2000, 1.0), ("c", 1, 0.0)])
+    assert_rows(result, [("a", 30_000, 1.0), ("b", 30_000, 1.0), ("c", 1, 0.0)])
 
 
 def test_page_depths_are_shortest_paths(spark, data_dir):
@@ -120,16 +123,27 @@ def test_components_span_long_chains_and_hubs(spark):
     assert dict(rows_of(components)) == expected
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6], ids=["by joins", "in tasks"])
-def test_both_ways_of_propagating_solve_the_same_equations(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("links_per_lane", [1, 100], ids=["hubs in lanes", "no hubs"])
+def test_propagating_solves_each_problems_equations(spark, monkeypatch, links_per_lane):
+    monkeypatch.setattr("footfall.operators.propagation.LINKS_PER_LANE", links_per_lane)
     links = [("a", "b", 0.25), ("b", "a", 0.125), ("b", "c", 0.5)]
     links += [("c", "c", 0.999), ("unreached", "a", 1.0)]
     seeds = [("p", "a", 1.0), ("p", "c", 2.0), ("p", "alone", 3.0), ("q", "b", 1.0)]
     values = propagate(
         literal_rows(spark, links, "source string, target string, weight double"),
         literal_rows(spark, seeds, "problem string, node string, value double"),
-        max_broadcast_bytes,
     )
     expected = [("p", "a", 32 / 31), ("p", "b", 8 / 31), ("p", "c", 66_000 / 31)]
     expected += [("q", "a", 4 / 31), ("q", "b", 32 / 31), ("q", "c", 16_000 / 31)]
     assert_rows(values, [*expected, ("p", "alone", 3.0)])
+
+
+def test_a_ring_that_hardly_leaks_is_solved_in_one_turn(spark):
+    leak = 2**-20
+    links = [*((n, n + 1, 1.0) for n in range(6)), (6, 0, 1 - leak)]
+    values = propagate(
+        literal_rows(spark, links, "source int, target int, weight double"),
+        literal_rows(spark, [("ring", 0, 1.0)], "problem string, node int, value double"),
+        wanted=F.col("node") > 4,
+    )
+    assert_rows(values, [("ring", 5, 1 / leak), ("ring", 6, 1 / leak)])
