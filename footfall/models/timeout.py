@@ -9,20 +9,19 @@ from math import exp, log
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import as_seconds
 from footfall.operators.timeline import distinct_gaps
 from footfall.sources.literals import literal_rows
+from footfall.sources.scratch import materialize, scratch_scope
 
 ITERATIONS = 30
 STARTING_MEANS = (log(60), log(86_400))
 MIN_DEVIATION = 0.01
 
-# From a microsecond to ten millennia there are fewer than 83,000 bins of this width.
-_BINS_PER_UNIT = 2**11
-
+_NEXT_TO_NOTHING = 1e-250
 _COLUMNS = """
     gaps bigint, short_weight double, short_mean double, short_sd double,
     long_mean double, long_sd double, timeout_minutes double
@@ -36,63 +35,63 @@ class Mixture(NamedTuple):
     means: np.ndarray
     deviations: np.ndarray
 
-    def log_densities(self, x: np.ndarray) -> np.ndarray:
-        """The log of each weighted density, up to a constant, with one row per value of ``x``."""
-        z = (x[:, None] - self.means) / self.deviations
-        return np.log(self.weights / self.deviations) - z**2 / 2
+    def log_densities(self, x: Column) -> list[Column]:
+        """The log of each weighted density at ``x``, up to a constant."""
+        return [
+            log(weight / deviation) - F.pow((x - mean) / deviation, 2) / 2
+            for weight, mean, deviation in np.transpose(self).tolist()
+        ]
 
     def crossing(self) -> float | None:
         """Where between the means the weighted densities are equal, if at exactly one point."""
-        (at_zero,) = self.log_densities(np.zeros(1))
         precisions = self.deviations**-2
+        at_zero = np.log(self.weights / self.deviations) - self.means**2 * precisions / 2
         difference = np.diff([-precisions / 2, self.means * precisions, at_zero]).ravel()
         roots = [root.real for root in np.roots(difference) if root.imag == 0]
         between = {root for root in roots if self.means.min() <= root <= self.means.max()}
         return float(between.pop()) if len(between) == 1 else None
 
 
-def fit_mixture(x: np.ndarray, counts: np.ndarray) -> Mixture:
-    """Expectation-maximization over the values ``x``, each occurring ``counts`` times."""
+def fit_mixture(values: DataFrame) -> Mixture:
+    """Expectation-maximization over rows of a value ``x`` that occurs ``count`` times."""
     mixture = Mixture(np.full(2, 0.5), np.array(STARTING_MEANS), np.ones(2))
     for _ in range(ITERATIONS):
-        densities = mixture.log_densities(x)
-        shares = np.exp(densities - np.logaddexp.reduce(densities, axis=1, keepdims=True))
-        members = shares * counts[:, None]
-        sizes = members.sum(axis=0)
-        means = x @ members / sizes
-        deviations = np.sqrt((members * (x[:, None] - means) ** 2).sum(axis=0) / sizes)
-        mixture = Mixture(sizes / sizes.sum(), means, np.maximum(deviations, MIN_DEVIATION))
+        mixture = _refit(values, mixture)
     return mixture
 
 
+def _refit(values: DataFrame, mixture: Mixture) -> Mixture:
+    """One iteration as one aggregation. Moments are taken about the old means, for precision."""
+    x = F.col("x")
+    short, long = mixture.log_densities(x)
+    moments = [
+        F.sum(F.col("count") / (1 + F.exp(against)) * F.pow(x - mean, power))
+        for against, mean in zip((long - short, short - long), mixture.means.tolist(), strict=True)
+        for power in range(3)
+    ]
+    sizes, first, second = np.reshape(values.select(F.array(*moments)).first()[0], (2, 3)).T
+    # A component that no value belongs to stays where it is.
+    sizes = sizes.clip(min=_NEXT_TO_NOTHING)
+    shifts = first / sizes
+    variances = (second / sizes - shifts**2).clip(min=MIN_DEVIATION**2)
+    return Mixture(sizes / sizes.sum(), mixture.means + shifts, np.sqrt(variances))
+
+
+@scratch_scope()
 def learn_timeout(events: DataFrame) -> DataFrame:
     """One row with the fitted parameters, on the scale of log seconds, and ``timeout_minutes``.
 
-    Spark reduces the gaps to a fine histogram of bounded size, so they are read once rather than
-    in every iteration. A bin enters the fit as two points with its mean and variance, which
-    agrees with fitting the single gaps to about nine digits. With fewer than two distinct
-    positive gaps there is nothing to fit.
+    The events are read once, into a count of every distinct positive gap. With fewer than two of
+    those there is nothing to fit.
     """
-    log_gap = F.log(as_seconds("gap_us"))
-    bins = (
-        distinct_gaps(events)
-        .where(F.col("gap_us") > 0)
-        .groupBy(F.floor(log_gap * _BINS_PER_UNIT))
-        .agg(
-            F.count("*").alias("gaps"),
-            F.avg(log_gap).alias("centre"),
-            F.stddev_pop(log_gap).alias("spread"),
-            (F.min("gap_us") < F.max("gap_us")).alias("varied"),
-        )
-        .toArrow()
-        .to_pandas()
-    )
+    gaps = distinct_gaps(events).where(F.col("gap_us") > 0).groupBy("gap_us").count()
+    values = materialize(gaps.select(F.log(as_seconds("gap_us")).alias("x"), "count"))
+    n_distinct, n_gaps = values.select(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     fitted = [None] * 6
-    if len(bins) > 1 or bins["varied"].any():
-        counts, centres, spreads = bins[["gaps", "centre", "spread"]].to_numpy().T
-        mixture = fit_mixture(np.r_[centres - spreads, centres + spreads], np.tile(counts / 2, 2))
+    if n_distinct > 1:
+        mixture = fit_mixture(values)
         (weight, short_mean, short_sd), (_, long_mean, long_sd) = np.transpose(mixture).tolist()
         crossing = mixture.crossing()
         timeout = None if crossing is None else exp(crossing) / 60
         fitted = [weight, short_mean, short_sd, long_mean, long_sd, timeout]
-    return literal_rows(events.sparkSession, [(int(bins["gaps"].sum()), *fitted)], _COLUMNS)
+    return literal_rows(events.sparkSession, [(n_gaps, *fitted)], _COLUMNS)

@@ -3,14 +3,15 @@
 Listing every pair in a basket is quadratic, and the basket of a shared terminal holds most of the
 catalogue. So only baskets of a few products are counted pair by pair. Larger ones become rows of a
 0/1 matrix that is multiplied with itself in tiles, each a block of products against another.
+A tile is multiplied shard by shard of baskets; the dense results are added up, then pruned once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
@@ -23,9 +24,14 @@ from footfall.vocabulary import TIMEOUT_MINUTES
 SMALL_BASKET = 64
 PRODUCTS_PER_TILE = 1024
 BASKETS_PER_TILE = 16_384
+SHARDS_PER_SUM = 16
 
 _PAIR = ("product", "other_product")
-_TILE = ("block", "other_block", "shard")
+_TILE = ("block", "other_block")
+_SHARD = (*_TILE, "shard")
+
+# The products of the rows and of the columns, and the matrix of their shared baskets.
+_Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def basket_contents(events: DataFrame, basket: Sequence[str]) -> DataFrame:
@@ -43,7 +49,10 @@ def top_partners(contents: DataFrame, basket: Sequence[str], n: int) -> DataFram
     """
     is_small = F.col("basket_size") <= SMALL_BASKET
     in_small = _count_small(contents.where(is_small & (F.col("basket_size") > 1)), basket)
-    pairs = _add_large(in_small, contents.where(~is_small), basket, n)
+    in_large = _count_large(contents.where(~is_small), basket, n, wanted=in_small)
+    pairs = in_small
+    if in_large is not None:
+        pairs = in_small.union(in_large).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     top = top_per_key(pairs, "product", [F.desc("shared"), F.asc("other_product")], n, "pair_rank")
 
     counts = contents.groupBy("product").agg(F.count("*").cast("double").alias("baskets"))
@@ -72,68 +81,93 @@ def _count_small(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
-def _add_large(in_small: DataFrame, large: DataFrame, basket: Sequence[str], n: int) -> DataFrame:
-    """Add the large baskets to the counts, for at least every pair that can make a top ``n``."""
+def _count_large(
+    large: DataFrame, basket: Sequence[str], n: int, wanted: DataFrame
+) -> DataFrame | None:
+    """Count each product's best ``n`` pairs in each tile, and the ``wanted`` pairs, those that
+    small baskets add to. Any other pair already ranks behind ``n`` others. None without baskets.
+    """
     baskets, products = large.select(F.count_distinct(*basket), F.count_distinct("product")).first()
     if baskets == 0:
-        return in_small
+        return None
     blocks, shards = ceil(products / PRODUCTS_PER_TILE), ceil(baskets / BASKETS_PER_TILE)
 
     def block_of(column: str) -> Column:
         return F.pmod(F.hash(column), F.lit(blocks))
 
+    def grouped(rows: DataFrame, keys: Sequence[str], per_tile: int) -> GroupedData:
+        # Tiles are small to ship but slow to multiply, so they mustn't be merged by size.
+        tasks = min(blocks * blocks * per_tile, shuffle_partitions(large.sparkSession))
+        return rows.repartition(tasks, *keys).groupBy(*keys)
+
     pieces = large.groupBy(*basket, block_of("product").alias("block")).agg(
         F.collect_list("product").alias("products")
     )
-    tiles = lookup(pieces, pieces.toDF(*basket, "other_block", "others"), basket).withColumn(
-        "shard", F.pmod(F.hash(*basket), F.lit(shards))
+    tiles = lookup(pieces, pieces.toDF(*basket, "other_block", "others"), basket).select(
+        *_TILE, F.pmod(F.hash(*basket), F.lit(shards)).alias("shard"), "products", "others"
     )
+    partial = tiles.withColumn("shared", F.lit(b"")).schema
+    sums = grouped(tiles, _SHARD, shards).applyInPandas(_multiply, partial)
+    while shards > SHARDS_PER_SUM:
+        shards = ceil(shards / SHARDS_PER_SUM)
+        fewer = grouped(sums.withColumn("shard", F.col("shard") % shards), _SHARD, shards)
+        sums = fewer.applyInPandas(_merge, partial)
+
+    def prune(shards: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if shards.empty else _best_pairs(_add_up(shards), pairs, n)
 
-    # Partial counts of several shards have to be added up before any pair can be ruled out.
-    can_prune = shards == 1
-    wanted = in_small.where(F.lit(can_prune))
+    pairs = wanted
     for side in _PAIR:
         known = large.select(F.col("product").alias(side)).distinct()
-        wanted = lookup(wanted, known, [side], "left_semi")
-    wanted = wanted.select(*_PAIR, *map(block_of, _PAIR), F.lit(0)).toDF(*_PAIR, *_TILE)
-
-    # Tiles are small to ship but slow to multiply, so they mustn't be merged into tasks by size.
-    tasks = min(blocks * blocks * shards, shuffle_partitions(large.sparkSession))
-    tiles, wanted = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (tiles, wanted))
-    in_large = tiles.cogroup(wanted).applyInPandas(
-        _tile_counter(n if can_prune else None), in_small.schema
-    )
-    return in_small.union(in_large).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-
+        pairs = lookup(pairs, known, [side], "left_semi")
+    pairs = pairs.select(*_PAIR, *map(block_of, _PAIR)).toDF(*_PAIR, *_TILE)
+    by_tile = grouped(sums, _TILE, 1).cogroup(grouped(pairs, _TILE, 1))
+    return by_tile.applyInPandas(prune, wanted.schema)
 
-def _tile_counter(n: int | None) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Count a tile's pairs. Given ``n``, return only each product's best ``n`` and the ``wanted``
-    pairs, those that small baskets add to: any other pair already ranks behind ``n`` others.
-    """
 
+def _multiply(shard: pd.DataFrame) -> pd.DataFrame:
     def as_matrix(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         products, columns = np.unique(np.concatenate(lists.to_list()), return_inverse=True)
         matrix = np.zeros((len(lists), len(products)), dtype=np.float32)
         matrix[np.repeat(np.arange(len(lists)), lists.map(len)), columns] = 1
         return products, matrix
 
-    def count(tile: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        if tile.empty:
-            return pd.DataFrame()
-        (products, left), (others, right) = as_matrix(tile["products"]), as_matrix(tile["others"])
-        shared = (left.T @ right).astype(np.int64) * (products[:, None] != others)
-        if n is not None:
-            keep = np.zeros(shared.shape, dtype=bool)
-            np.put_along_axis(keep, np.argsort(-shared, kind="stable")[:, :n], True, axis=1)
-            rows = pd.Index(products).get_indexer(wanted["product"])
-            columns = pd.Index(others).get_indexer(wanted["other_product"])
-            in_tile = (rows >= 0) & (columns >= 0)
-            keep[rows[in_tile], columns[in_tile]] = True
-            shared *= keep
-        rows, columns = shared.nonzero()
-        return pd.DataFrame(np.c_[products[rows], others[columns], shared[rows, columns]])
-
-    return count
+    (products, left), (others, right) = as_matrix(shard["products"]), as_matrix(shard["others"])
+    return _as_row(shard, (products, others, left.T @ right))
+
+
+def _merge(shards: pd.DataFrame) -> pd.DataFrame:
+    return _as_row(shards, _add_up(shards))
+
+
+def _as_row(group: pd.DataFrame, counts: _Counts) -> pd.DataFrame:
+    products, others, shared = counts
+    dense = shared.astype(np.int64).tobytes()
+    return group[list(_SHARD)].head(1).assign(products=[products], others=[others], shared=[dense])
+
+
+def _add_up(shards: pd.DataFrame) -> _Counts:
+    products, others = (
+        np.unique(np.concatenate(shards[side].to_list())) for side in ("products", "others")
+    )
+    shared = np.zeros((len(products), len(others)), np.int64)
+    for shard in shards.itertuples():
+        places = np.ix_(products.searchsorted(shard.products), others.searchsorted(shard.others))
+        shared[places] += np.frombuffer(shard.shared, np.int64).reshape(len(shard.products), -1)
+    return products, others, shared
+
+
+def _best_pairs(counts: _Counts, wanted: pd.DataFrame, n: int) -> pd.DataFrame:
+    products, others, shared = counts
+    shared = shared * (products[:, None] != others)
+    keep = np.zeros(shared.shape, dtype=bool)
+    np.put_along_axis(keep, np.argsort(-shared, kind="stable")[:, :n], True, axis=1)
+    rows = pd.Index(products).get_indexer(wanted["product"])
+    columns = pd.Index(others).get_indexer(wanted["other_product"])
+    in_tile = (rows >= 0) & (columns >= 0)
+    keep[rows[in_tile], columns[in_tile]] = True
+    rows, columns = (shared * keep).nonzero()
+    return pd.DataFrame(np.c_[products[rows], others[columns], shared[rows, columns]])
 
 
 def related_products(

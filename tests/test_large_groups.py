@@ -54,11 +54,12 @@ def test_lower_limits_give_the_same_result(spark, odd_data, monkeypatch, name):
     assert_rows(job(spark, odd_data), expected)
 
 
-@pytest.mark.parametrize("baskets_per_tile", [7, 1000], ids=["in shards", "pruned in the tile"])
+@pytest.mark.parametrize("baskets_per_tile", [2, 7, 1000], ids=["sums of sums", "shards", "whole"])
 def test_top_partners_are_exact(spark, monkeypatch, baskets_per_tile):
     monkeypatch.setattr(baskets, "SMALL_BASKET", 4)
     monkeypatch.setattr(baskets, "PRODUCTS_PER_TILE", 20)
     monkeypatch.setattr(baskets, "BASKETS_PER_TILE", baskets_per_tile)
+    monkeypatch.setattr(baskets, "SHARDS_PER_SUM", 3)
     random = Random(7)
     contents = [random.sample(range(-30, 30), random.randint(5, 60)) for _ in range(15)]
     contents += [random.sample(range(40), random.randint(1, 4)) for _ in range(300)]
@@ -72,3 +73,11 @@ def test_top_partners_are_exact(spark, monkeypatch, baskets_per_tile):
     touches = literal_rows(spark, rows, "basket int, product bigint")
     top = baskets.top_partners(baskets.basket_contents(touches, ["basket"]), ["basket"], 3)
     assert_rows(top.drop("cosine"), [row for own in partners.values() for row in own[:3]])
+
+
+def test_a_tile_of_many_shards_gives_only_its_best_pairs(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BASKETS_PER_TILE", 5)
+    large = spark.range(20 * 100).selectExpr("id div 100 AS basket", "id % 100 AS product")
+    wanted = literal_rows(spark, [(7, 99, 1)], "product long, other_product long, shared long")
+    pairs = baskets._count_large(large, ["basket"], 3, wanted)
+    assert_rows(pairs.groupBy("shared").count(), [(20, 100 * 3 + 1)])
