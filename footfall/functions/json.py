@@ -1,5 +1,7 @@
 """Strict JSON decoding with ``from_json``."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,30 +12,57 @@ _STRICT_OPTIONS = {
 }
 _STRING_MARK = " "
 
+# Random, so that no line holds it by chance or by design.
+_NUMBER_MARK = f"m{uuid4().hex}"
+# A quote after a letter or digit can only close a string, and before a colon that is a key.
+_AFTER_KEY = r'"(?<=\w")\s*+:\s*+'
+_NON_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+_LIKE_AN_INTEGER = r"(?:[-\d]|\\u00[23]\p{XDigit}){1,32}+"
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Decode text that is exactly one JSON object fitting ``fields``; anything else is null.
 
     ``from_json`` ignores whatever follows the first value, so two records run together would
-    pass as one. The text is therefore parsed as the head of a list that ends in a seal derived
-    from the text: the parser reaches the seal only if nothing else stands in between.
+    pass as one. The text is therefore parsed in a list between two seals derived from it: the
+    parser finds both in their places only if one value and nothing else stands between them.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    item = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), item, F.lit(","), text, F.lit(","), item, F.lit("]}"))
     schema = f"items array<struct<{fields}, seal: string>>, corrupt string"
 
     def unseal(parsed: Column) -> Column:
         items = parsed["items"]
-        intact = parsed["corrupt"].isNull() & (F.get(items, 1)["seal"] == seal)
-        return F.when(intact, F.get(items, 0))
+        before, after = (F.get(items, place)["seal"] for place in (0, 2))
+        intact = parsed["corrupt"].isNull() & (before == after) & (after == seal)
+        return F.when(intact, F.get(items, 1))
 
     # Passing the parsed value through a lambda names it, so that it is parsed once.
     return F.get(F.transform(F.array(F.from_json(sealed, schema, _STRICT_OPTIONS)), unseal), 0)
 
 
-def variant_integer(value: Column) -> Column:
-    """The value of a variant that is a 64-bit JSON integer; null for every other kind."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def mark_numbers(text: Column) -> Column:
+    """Prepare JSON text so that decoding it into string fields loses nothing about numbers.
+
+    A number with a fraction or an exponent becomes a marked string, or it would come back rounded
+    to a double. A string of digits is marked too, or it would pass for an integer. The text stays
+    as valid or invalid as it was.
+    """
+    value = f'({_AFTER_KEY})(?:({_NON_INTEGER})|"({_LIKE_AN_INTEGER})")'
+    return F.regexp_replace(text, value, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}$3"')
+
+
+def text_value(value: Column) -> Column:
+    """A field decoded after ``mark_numbers``: a string as it is, other values as JSON text."""
+    marks = rf'"{_NUMBER_MARK}(-?\d[^"]*?){_NUMBER_MARK}"|{_NUMBER_MARK}'
+    unmarked = F.regexp_replace(value, marks, "$1")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
+
+
+def integer_value(value: Column) -> Column:
+    """A field decoded after ``mark_numbers`` if it is a 64-bit JSON integer, and else null."""
+    return F.when(value.rlike(r"\A-?\d{1,19}\z"), value.try_cast("bigint"))
 
 
 def mark_strings(text: Column) -> Column:

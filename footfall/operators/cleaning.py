@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_identified
-from footfall.functions.json import parse_object, variant_integer
+from footfall.functions.json import integer_value, mark_numbers, parse_object, text_value
 from footfall.functions.text import is_blank
 from footfall.functions.time import parse_event_time
 from footfall.schema import CLEAN_EVENTS, STORED_EVENTS
@@ -14,14 +14,13 @@ OUTCOMES = ("blank", "malformed", "anonymous", "no_ip", "bad_time", "kept")
 # The outcomes worth repairing and replaying.
 REJECTED = ("malformed", "bad_time")
 
-# String fields take any other JSON value as its text. The two variants accept any kind of value,
-# so that an odd product doesn't cost the whole line.
+# String fields take any other JSON value as its text, so an odd product doesn't cost the line.
 _LINE_FIELDS = """
     id: bigint,
     type: string,
     event: struct<
         `user-agent`: string, ip: string, `customer-id`: string, timestamp: string,
-        query: string, page: string, referrer: string, product: variant, position: variant
+        query: string, page: string, referrer: string, product: string, position: string
     >
 """
 
@@ -31,21 +30,21 @@ def identified(events: DataFrame) -> DataFrame:
     return events.where(is_identified() & F.col("timestamp").isNotNull())
 
 
-def _flat_columns(record: Column) -> list[Column]:
+def _text_fields(record: Column) -> dict[str, Column]:
     event = record["event"]
-    return [
-        record["id"].alias("id"),
-        record["type"].alias("event_type"),
-        event["timestamp"].alias("timestamp_text"),
-        event["customer-id"].alias("customer_id"),
-        event["user-agent"].alias("user_agent"),
-        *(event[name].alias(name) for name in ("ip", "query", "page", "referrer")),
-    ]
+    return {
+        "event_type": record["type"],
+        "timestamp_text": event["timestamp"],
+        "customer_id": event["customer-id"],
+        "user_agent": event["user-agent"],
+        **{name: event[name] for name in ("ip", "query", "page", "referrer")},
+    }
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """Lift the nested fields of decoded records into columns. The time stays text."""
-    return records.select(_flat_columns(F.struct("id", "type", "event")))
+    fields = _text_fields(F.struct("type", "event"))
+    return records.select("id", *(value.alias(name) for name, value in fields.items()))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -54,14 +53,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     A well-formed line is exactly one JSON object whose ``id`` is a 64-bit integer or null and
     whose ``event`` is an object or null. Absent keys are null and unknown ones are ignored.
     """
+    marked = lines.withColumn("_marked", mark_numbers(F.col("line")))
     # Filters can't be pushed below a generator, where each would parse the line again.
-    parsed = F.explode(F.array(parse_object(F.col("line"), _LINE_FIELDS)))
+    parsed = F.explode(F.array(parse_object(F.col("_marked"), _LINE_FIELDS)))
     record = F.col("_record")
-    return lines.withColumn("_record", parsed).select(
+    return marked.withColumn("_record", parsed).select(
         *lines.columns,
         record.isNotNull().alias("well_formed"),
-        *_flat_columns(record),
-        *(variant_integer(record["event"][name]).alias(name) for name in ("product", "position")),
+        record["id"].alias("id"),
+        *(text_value(value).alias(name) for name, value in _text_fields(record).items()),
+        *(integer_value(record["event"][name]).alias(name) for name in ("product", "position")),
     )
 
 

@@ -30,6 +30,8 @@ def test_every_line_gets_the_first_outcome_that_fits(spark):
             *[GOOD + GOOD, f"{GOOD},{GOOD}", f"{GOOD} x", f"{GOOD}]}}", f"{GOOD},"],
             *['{"id": "1"}', '{"id": 1.0}', '{"id": true}', '{"id": 01}', '{"id": 1,}'],
             *['{"event": []}', '{"event": ""}', '{"x": NaN}', '{"x": "\t"}', '{"x": "\\q"}'],
+            *['],"items":[{"id":11}', f'{GOOD}],"items":[{GOOD}', '{}],"items":[{},{"id":11}'],
+            *['{"x": 1.5.2}', '{"x": 01.5}', '{"x": 1.}', '{"x": 1e}', '{"x": "12"3}'],
         ],
         "anonymous": ["{}", '{"event": null}', log_line({**untimed, "customer_id": None})],
         "no_ip": [log_line({**untimed, "ip": None})],
@@ -77,6 +79,22 @@ def test_text_fields_take_any_value_and_numbers_only_integers(spark):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_own_text(spark):
+    numbers = ["12345678901234567890.123", "1e999", "-0.50", "1E+2", "7", "1" * 30]
+    expected = {value: value for value in [*numbers, '{"page":1.50,"n":"12"}']}
+    expected |= {'"12"': "12", '"a\\": 1.50"': 'a": 1.50'}
+    lines = {f'{{"event": {{"query" : {value}}}}}': text for value, text in expected.items()}
+    assert dict(rows_of(decode_lines(lines_of(spark, lines)), "line", "query")) == lines
+
+
+def test_an_odd_product_is_null_and_does_not_cost_the_line(spark):
+    odd = ['{"a":1,"a":2}', "[1]", "true", "1.0", "1e2", '"12"', '"\\u0031"', '" 1"', str(2**63)]
+    expected = dict.fromkeys(odd) | {"-5": -5, str(2**63 - 1): 2**63 - 1}
+    lines = {f'{{"event": {{"produc\\u0074": {value}}}}}': n for value, n in expected.items()}
+    decoded = decode_lines(lines_of(spark, lines)).where("well_formed")
+    assert dict(rows_of(decoded, "line", "product")) == lines
+
+
 def test_only_valid_iso_times_are_parsed(spark):
     valid = ["2024-02-29T23:59:59", "2025-03-30T02:30:00.1", "1969-12-31T00:00:00.123456"]
     invalid = ["2025-02-29T10:00:00", "2025-01-06T24:00:00", "0000-01-01T00:00:00", "2025-01-06"]
