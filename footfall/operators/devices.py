@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions.text import device_class
 from footfall.functions.time import as_minutes, date_of, minutes_to_micros
 from footfall.operators.joins import lookup
-from footfall.operators.measures import first_seen, holds_order, last_seen
-from footfall.operators.order_metrics import first_orders, order_medians, qualifies
+from footfall.operators.measures import Measure, earliest_order, first_seen, holds_order, last_seen
+from footfall.operators.order_metrics import order_medians, qualifies
 from footfall.operators.percentiles import median, summarize
 from footfall.operators.sessions import (
     CELL,
@@ -20,12 +20,16 @@ from footfall.operators.sessions import (
     time_cells,
 )
 from footfall.sources.literals import literal_column
+from footfall.sources.scratch import materialize
 from footfall.vocabulary import DEVICE_SWITCH_MINUTES, TIMEOUT_MINUTES
 
 CUSTOMER_DEVICE = ("customer_id", "user_agent")
+POLICIES = ("merged", "separate", "switch")
 
 
-def _switch_cells(events: DataFrame, timeout_minutes: float, switch_minutes: float) -> DataFrame:
+def _switch_cells(
+    events: DataFrame, timeout_minutes: float, switch_minutes: float, **measures: Measure
+) -> DataFrame:
     """Numbered cells, narrow enough that neither rule can end a session inside one."""
     device = F.struct("user_agent")
     cells = time_cells(
@@ -33,6 +37,7 @@ def _switch_cells(events: DataFrame, timeout_minutes: float, switch_minutes: flo
         min(timeout_minutes, switch_minutes),
         first_device=first_seen(device),
         last_device=last_seen(device),
+        **measures,
     )
     switched = F.col("first_device.value") != F.lag("last_device.value").over(span_order())
     idle = F.col("idle_us")
@@ -54,6 +59,26 @@ def sessionize_device_switch(
     return label_events(events.drop("session_id"), labels, min(timeout_minutes, switch_minutes))
 
 
+def sessions_by_policy(
+    events: DataFrame,
+    timeout_minutes: float = TIMEOUT_MINUTES,
+    switch_minutes: float = DEVICE_SWITCH_MINUTES,
+) -> DataFrame:
+    """The sessions under each ``policy``, with their ``order_time``, from two scans."""
+    order_time = earliest_order()
+    cells = _switch_cells(events, timeout_minutes, switch_minutes, order_time=order_time)
+    merged_id = session_number(F.col("idle_us") > minutes_to_micros(timeout_minutes))
+    ids = F.create_map(F.lit("merged"), merged_id, F.lit("switch"), F.col("session_id"))
+    numbered = (
+        cells.withColumn("ids", ids)
+        .drop("session_id")
+        .select("*", F.explode("ids").alias("policy", "session_id"))
+    )
+    together = merge_spans(numbered, ["customer_id", "policy"], order_time=order_time)
+    separate = session_table(events, timeout_minutes, CUSTOMER_DEVICE, order_time=order_time)
+    return together.union(separate.withColumn("policy", F.lit("separate")).select(together.columns))
+
+
 def compare_device_policies(
     events: DataFrame,
     timeout_minutes: float = TIMEOUT_MINUTES,
@@ -62,26 +87,24 @@ def compare_device_policies(
     """Session counts and order metrics with devices ``merged``, ``separate`` or split on a
     slow ``switch``. Under every policy the first order is the customer's, on any device.
     """
-    policies = {
-        "merged": session_table(events, timeout_minutes),
-        "separate": session_table(events, timeout_minutes, CUSTOMER_DEVICE),
-        "switch": merge_spans(_switch_cells(events, timeout_minutes, switch_minutes)),
-    }
-    merged, separate, switch = (
-        sessions.select(F.lit(name).alias("policy"), "customer_id", "session_start", "duration_us")
-        for name, sessions in policies.items()
+    sessions = materialize(
+        sessions_by_policy(events, timeout_minutes, switch_minutes).select(
+            "policy", "customer_id", "session_start", "duration_us", "order_time"
+        )
     )
+    purchases = sessions.where(F.col("order_time").isNotNull())
+    buyers = purchases.groupBy("customer_id").agg(F.min("order_time").alias("first_order_time"))
     # A customer may have any number of devices, so their sessions are joined, not windowed.
-    sessions = lookup(
-        merged.union(separate).union(switch), first_orders(events), ["customer_id"], "left"
-    ).withColumn("qualifying_us", F.when(qualifies(), F.col("duration_us")))
+    sessions = lookup(sessions, buyers, ["customer_id"], "left").withColumn(
+        "qualifying_us", F.when(qualifies(), F.col("duration_us"))
+    )
     visits = sessions.groupBy("policy", "customer_id").agg(
         F.nullif(F.count("qualifying_us"), F.lit(0)).alias("visits")
     )
     return order_medians(
         sessions.unionByName(visits, allowMissingColumns=True),
         by=["policy"],
-        groups=literal_column(events.sparkSession, policies, "policy string"),
+        groups=literal_column(events.sparkSession, POLICIES, "policy string"),
         sessions=F.col("session_start").isNotNull().cast("int"),
     )
 

@@ -176,18 +176,28 @@ def sessionize(
     return label_events(events.drop("session_id"), labels, timeout_minutes, keys, ts)
 
 
+def sessionize_distinct(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
+    """``sessionize`` each distinct row once, in a single shuffle. Customers must not be null."""
+    cells = number_spans(time_cells(events, timeout_minutes), timeout_minutes)
+    labels = cells.select(*CUSTOMER, CELL, "events", "session_id")
+    return label_events(events.drop("session_id"), labels, timeout_minutes, distinct=True)
+
+
 def label_events(
     events: DataFrame,
     cells: DataFrame,
     minutes: float,
     keys: Sequence[str] = CUSTOMER,
     ts: str = "timestamp",
+    distinct: bool = False,
 ) -> DataFrame:
     """Copy labels from ``cells`` onto their events; events of other cells get nulls.
 
     ``cells`` has the keys, the cell, its number of ``events``, and the labels. Those of the most
     crowded cells are broadcast. Their events then need no partner in the shuffled join and get a
     salted key, so even a huge group of copies stays as spread out as it was read.
+
+    ``distinct`` drops copies on both sides of that same shuffle; keys must then not be null.
     """
     cell = [CELL, *keys]
     names = [name for name in cells.columns if name not in (*cell, "events")]
@@ -195,12 +205,20 @@ def label_events(
     crowded = cells.where(size > CROWDED_CELL).orderBy(size.desc()).limit(MAX_BROADCAST_CELLS)
     direct = {name: f"_direct_{name}" for name in (*names, "events")}
     is_direct = F.col(direct["events"]).isNotNull()
-    salted = F.when(is_direct, from_epoch_micros(F.spark_partition_id())).otherwise(F.col(CELL))
+    salt = F.hash(*events.columns) if distinct else F.spark_partition_id()
+    salted = F.when(is_direct, from_epoch_micros(salt)).otherwise(F.col(CELL))
 
     rows = with_cell(events, minutes, ts)
     rows = lookup(rows, F.broadcast(crowded.withColumnsRenamed(direct)), cell, "left")
+    rows = rows.withColumn(CELL, salted)
     # Reading the size here as well makes both uses of the cells share their scan and shuffles.
-    rows = lookup(rows.withColumn(CELL, salted), cells.where(size > 0).drop("events"), cell, "left")
+    cells = cells.where(size > 0).drop("events")
+    if distinct:
+        details = F.struct(*(name for name in rows.columns if name not in cell))
+        bundles = rows.groupBy(*cell).agg(F.collect_set(details).alias("_rows"))
+        rows = bundles.join(cells, cell, "left").select(*cell, *names, F.inline("_rows"))
+    else:
+        rows = lookup(rows, cells, cell, "left")
     labels = {name: F.when(is_direct, F.col(direct[name])).otherwise(F.col(name)) for name in names}
     return rows.withColumns(labels).drop(CELL, *direct.values())
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_order
-from footfall.functions.time import as_minutes, micros_between
+from footfall.functions.time import as_minutes, from_epoch_micros, micros_between
 from footfall.operators.measures import Measure, any_event, highest, last_seen
 from footfall.operators.sessions import CELL, CUSTOMER, SESSION, number_spans, spans_of, with_cell
 from footfall.runtime import shuffle_partitions
@@ -40,6 +40,8 @@ def look_around(
     its session's ``session_id``, ``session_start`` and ``session_end``. Rows are compared on all
     columns, so pass only those needed. Rows that fail ``only`` keep a session alive but are
     neither measured nor returned. Keys must not be null.
+
+    The events are read three times. Those from ``count_copies`` come out of its shuffle each time.
     """
     only = F.lit(True) if only is None else only
     looks = [(name, measure, F.asc) for name, measure in (earlier or {}).items()]
@@ -47,9 +49,13 @@ def look_around(
 
     # The cell leads because sorts are fast on their first column, where a hot key would only tie.
     group = [CELL, *keys, SLICE]
-    sliced = _with_slice(with_cell(events, timeout_minutes), keys)
+    is_counted = "copies" in events.columns
+    # A cell that can't be null gives the join no filter to push into only one use of the events.
+    cell = F.coalesce(CELL, from_epoch_micros(F.lit(0)))
+    placed = with_cell(events, timeout_minutes).withColumn(CELL, cell)
+    sliced = _with_slice(placed, keys, is_counted)
     summaries = spans_of(
-        sliced.withColumn("copies", F.lit(1)),
+        sliced if is_counted else sliced.withColumn("copies", F.lit(1)),
         group,
         **{name: measure.where(only) for name, measure, _ in looks},
     )
@@ -70,19 +76,28 @@ def look_around(
         F.max("session_end").over(session).alias("session_end"),
         *(carry.alias(name) for name, carry in carried.items()),
     )
-    rows = sliced.where(only).groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
+    rows = sliced.where(only) if is_counted else count_copies(sliced.where(only))
     # With the windows first, the join needs no shuffle or sort of its own on this side.
     return rows.withColumns(nearby).join(context, group).withColumns(answers).drop(*nearby)
 
 
-def _with_slice(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_copies(events: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``."""
+    counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    # The filter keeps the count from being pruned, so that all uses share one scan and shuffle.
+    return counted.where(F.col("copies") > 0)
+
+
+def _with_slice(events: DataFrame, keys: Sequence[str], is_counted: bool) -> DataFrame:
     """Number the stretches of a cell between *cuts*: events picked, rarely, by a hash.
 
     An ordinary cell holds no cut and stays whole. A flood, or a clock that stands still, is split
     evenly however its times and ids are distributed. The limits on cuts bound the broadcast; they
     make slices longer, but never change a result.
     """
-    cell, draw = F.xxhash64(*keys, CELL), F.xxhash64("timestamp", "id")
+    cell = F.xxhash64(*keys, CELL)
+    # A draw that depends on the count is not pushed down into a scan of its own.
+    draw = F.xxhash64("timestamp", "id", "copies" if is_counted else F.lit(1))
     drawn = events.where(draw % EVENTS_PER_SLICE == 0).select(
         draw.alias("draw"), cell.alias("_cell"), event_order().alias("cut")
     )
@@ -94,12 +109,22 @@ def _with_slice(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy("_cell")
         .agg(F.sort_array(F.slice(as_drawn, 1, _MAX_CUTS_PER_CELL)).alias("_cuts"))
     )
-    place = F.array_position(F.sort_array(F.array_append("_cuts", event_order())), event_order())
+    place = F.when(F.col("_cuts").isNotNull(), _cuts_before(event_order()))
     return events.join(F.broadcast(cuts), cell == F.col("_cell"), "left").select(
         *events.columns, F.zeroifnull(place).alias(SLICE)
     )
 
 
+def _cuts_before(value: Column) -> Column:
+    """How many of the sorted cuts are less than a value, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get("_cuts", passed + stride - 1) < value, stride).otherwise(0)
+
+    strides = [2**bit for bit in reversed(range(_MAX_CUTS_PER_CELL.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def _preceding(group: WindowSpec, *order: Column) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -127,7 +152,7 @@ def transitions(
 
 
 def unpack_copies(events: DataFrame) -> DataFrame:
-    """Return each row of ``look_around`` as often as it occurred, with ``copy_no`` from 0.
+    """Return each counted row as often as it occurred, with ``copy_no`` from 0.
 
     Copies are shuffled as parcels of limited size first, so that many tasks unpack a large group.
     """
@@ -141,10 +166,15 @@ def unpack_copies(events: DataFrame) -> DataFrame:
     )
 
 
+def _counted_times(events: DataFrame) -> DataFrame:
+    timed = events.select("id", "customer_id", "timestamp")
+    return count_copies(timed.where("customer_id IS NOT NULL AND timestamp IS NOT NULL"))
+
+
 def distinct_gaps(events: DataFrame) -> DataFrame:
     """Each distinct event with its ``copies`` and ``gap_us``, null on a customer's first."""
     timeline = look_around(
-        events.select("id", "customer_id", "timestamp"),
+        _counted_times(events),
         earlier={"previous_time": highest(F.col("timestamp"))},
         across_sessions=True,
     )
@@ -158,8 +188,8 @@ def event_gaps(events: DataFrame, drop_first: bool = False) -> DataFrame:
     Gaps run across sessions. A further copy of an event has gap 0. A customer's first event has
     none, and is left out if ``drop_first`` is set.
     """
-    gap = F.when(F.col("copy_no") == 0, F.col("gap_us")).otherwise(0)
-    gaps = unpack_copies(distinct_gaps(events)).select(
-        "id", "customer_id", "timestamp", gap.alias("gap_us"), as_minutes(gap).alias("gap_minutes")
-    )
+    further = _counted_times(events).withColumn("copies", F.col("copies") - 1).where("copies > 0")
+    firsts = distinct_gaps(events).drop("copies")
+    repeats = unpack_copies(further).withColumn("gap_us", F.lit(0)).select(firsts.columns)
+    gaps = firsts.union(repeats).withColumn("gap_minutes", as_minutes("gap_us"))
     return gaps.where(F.col("gap_us").isNotNull()) if drop_first else gaps

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from footfall.functions.time import as_minutes, minutes_to_micros
 from footfall.operators.histograms import histogram
 from footfall.operators.percentiles import Percentile, median, summarize
-from footfall.operators.sessions import sessions_by_timeout
-from footfall.operators.timeline import distinct_gaps
+from footfall.operators.sessions import idle_micros, sessions_by_timeout, time_cells
 from footfall.sources.literals import literal_column
-from footfall.vocabulary import CANDIDATE_TIMEOUTS
+from footfall.vocabulary import CANDIDATE_TIMEOUTS, HISTOGRAM_BINS, HISTOGRAM_MINUTES
 
 
 def gap_histogram(events: DataFrame) -> DataFrame:
-    """The histogram of the time between a customer's consecutive events, zeros included."""
-    own_gap = F.struct(F.col("gap_us"), F.lit(1).cast("bigint").alias("gaps"))
-    gaps_of_copies = F.struct(
-        F.lit(0).cast("bigint").alias("gap_us"), (F.col("copies") - 1).alias("gaps")
-    )
-    gaps = distinct_gaps(events).select(F.inline(F.array(own_gap, gaps_of_copies)))
+    """The histogram of the time between a customer's consecutive events, zeros included.
+
+    All gaps inside a time cell as wide as a bin belong to the first bin, so no event is sorted.
+    """
+    cells = time_cells(events, HISTOGRAM_MINUTES / HISTOGRAM_BINS)
+    before = F.struct(F.col("idle_us").alias("gap_us"), F.lit(1).alias("gaps"))
+    inside = F.struct(F.lit(0).alias("gap_us"), (F.col("events") - 1).alias("gaps"))
+    gaps = cells.withColumn("idle_us", idle_micros()).select(F.inline(F.array(before, inside)))
     return histogram(gaps, "gap_us", weight=F.col("gaps")).drop("share")
 
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.cleaning import identified
+from footfall.operators.cleaning import identified, to_stored_schema
+from footfall.operators.sessions import sessionize_distinct
+from footfall.schema import CLEAN_EVENTS
 from footfall.sources.dataset import read_log_lines, read_shop_events
 from footfall.sources.log_files import LogFolder
 from footfall.sources.scratch import temporary_folder
-from footfall.store.events import stored_form
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,8 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it is stored: each event once, sessionized, in the ten stored columns."""
-    return stored_form(read_shop_events(spark, data_dir)).distinct()
+    events = history(spark, data_dir).select(CLEAN_EVENTS.names)
+    return to_stored_schema(sessionize_distinct(events))
 
 
 def restored_logs(spark: SparkSession, data_dir: str) -> LogFolder:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from footfall import order_metrics, order_sessions, session_table, sessionize
 from footfall.functions.time import from_epoch_micros
 from footfall.operators.cleaning import classify_lines, clean_events
+from footfall.operators.devices import sessions_by_policy
 from footfall.operators.joins import lookup
 from footfall.operators.order_metrics import visits_before_order
-from footfall.operators.sessions import sessions_by_timeout
-from footfall.operators.timeline import distinct_gaps
-from footfall.plans.inputs import history
+from footfall.operators.sessions import sessionize_distinct, sessions_by_timeout
+from footfall.operators.timeline import distinct_gaps, event_gaps
+from footfall.operators.timeouts import gap_histogram
+from footfall.plans.inputs import history, stored_history
 from footfall.sources.dataset import read_log_lines
 from tests.support import plan_of, rows_of
 
@@ -54,6 +56,22 @@ def test_both_medians_come_from_one_scan(large, shop_data):
     assert not re.search("Python|percentile|NestedLoop|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    ("operator", "scans"), [(gap_histogram, 1), (event_gaps, 1), (sessions_by_policy, 2)]
+)
+def test_gaps_and_device_policies_need_few_scans(large, shop_data, monkeypatch, operator, scans):
+    monkeypatch.setattr("footfall.operators.timeline.EVENTS_PER_SLICE", 100)
+    rows = operator(history(large, shop_data))
+    rows.collect()
+    assert plan_of(rows).count("FileScan") == scans
+
+
+def test_storing_the_history_shuffles_its_texts_once(large, shop_data):
+    rows = stored_history(large, shop_data)
+    plan = large._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*(?:user_agent|buf)#", plan)) == 1
+
+
 def test_a_line_is_parsed_once(large, shop_data):
     events = clean_events(classify_lines(read_log_lines(large, shop_data)))
     assert plan_of(events).count("from_json") == 1
@@ -81,7 +99,7 @@ def test_the_events_of_one_customer_are_spread_over_tasks(large, monkeypatch, id
         F.least("id", F.lit(0)).alias("customer_id"),
         from_epoch_micros(F.col("id") * time_step).alias("timestamp"),
     )
-    for rows in (sessionize(events), distinct_gaps(events)):
+    for rows in (sessionize(events), sessionize_distinct(events), distinct_gaps(events)):
         per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]))
         assert max(n for _, n in rows_of(per_task)) < 20_000
 
