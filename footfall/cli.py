@@ -4,21 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from footfall import plans
 from footfall.operators.quality import misnumbered_sessions
+from footfall.plans.maintenance import FILE_BYTES
 from footfall.runtime import spark_session
+from footfall.schema import EVENTS_TABLE
 from footfall.sources import files
-from footfall.sources.database import configured_table
+from footfall.sources.database import KEY_TYPES, configured_table
 from footfall.sources.exports import csv_export
 from footfall.sources.log_files import LogFolder
 from footfall.sources.tables import FolderTable
 from footfall.store.events import append_checked, renumber_sessions
+from footfall.store.retention import expire_sessions
 from footfall.store.studies import publish_timeout_study
-from footfall.store.warehouse import Warehouse
+from footfall.store.warehouse import Warehouse, database_metrics_path, report_from_database
 from footfall.vocabulary import CANDIDATE_TIMEOUTS, ORDER, TIMEOUT_MINUTES
 
 logger = logging.getLogger(__name__)
@@ -33,7 +38,35 @@ def create(spark: SparkSession, target: str) -> None:
 
 def drop(spark: SparkSession, target: str) -> None:
     """Drop the stored events table, so that it can be loaded afresh."""
-    Warehouse(spark, target).drop()
+    _print_leftovers(Warehouse(spark, target).drop())
+
+
+def compact(spark: SparkSession, target: str, file_bytes: int) -> None:
+    """Write corrected session ids into the stored events, and merge their small files."""
+    events = Warehouse(spark, target).events
+    events.compact(file_bytes)
+    _print_leftovers(events.vacuum())
+
+
+def vacuum(spark: SparkSession, target: str) -> None:
+    """Print the superseded folders of the stored events, which are safe to delete."""
+    _print_leftovers(Warehouse(spark, target).events.vacuum())
+
+
+def erase(spark: SparkSession, target: str, requests: str) -> None:
+    """Remove the listed customers from the stored events and sessions."""
+    Warehouse(spark, target).erase(spark.read.parquet(requests))
+
+
+def expire(spark: SparkSession, target: str, cutoff: datetime) -> None:
+    """Keep only a summary of each stored session that ended before the cutoff."""
+    expire_sessions(Warehouse(spark, target).events, cutoff)
+
+
+def _print_leftovers(folders: Sequence[str]) -> None:
+    if folders:
+        logger.warning("Earlier runs wrote these unused folders; they are yours to delete.")
+        print(*folders, sep="\n")
 
 
 def load(spark: SparkSession, source: str, target: str, timeout: float) -> None:
@@ -68,19 +101,27 @@ def renumber(spark: SparkSession, target: str, timeout: float) -> None:
 
 def export_csv(spark: SparkSession, target: str) -> None:
     """Export the stored events as CSV for a bulk loader, and print where the files are."""
-    export = csv_export(spark, f"{target}/events_csv")
+    export = csv_export(spark, target)
     export.replace(Warehouse(spark, target).events.read())
-    print(*export.folders())
+    print(export.path)
 
 
-def export_database(spark: SparkSession, target: str) -> None:
+def export_database(spark: SparkSession, target: str, table: str, key_bits: int) -> None:
     """Copy the stored events, all or none, to the database in spark.footfall.jdbc.url."""
-    append_checked(configured_table(spark), Warehouse(spark, target).events.read())
+    database_table = configured_table(spark, table)
+    database_table.create(key_bits)
+    append_checked(database_table, Warehouse(spark, target).events.read())
+
+
+def report_database(spark: SparkSession, target: str, table: str, order_type: str) -> None:
+    """Publish the order metrics of a table in spark.footfall.jdbc.url, and print them."""
+    report_from_database(configured_table(spark, table), target, order_type)
+    print(files.read_text(spark, database_metrics_path(target, table)), end="")
 
 
-def drop_from_database(spark: SparkSession) -> None:
+def drop_from_database(spark: SparkSession, table: str) -> None:
     """Drop the events table of the database in spark.footfall.jdbc.url, to export afresh."""
-    configured_table(spark).drop()
+    configured_table(spark, table).drop()
 
 
 def study(
@@ -108,8 +149,13 @@ COMMANDS = (
     drop,
     audit,
     renumber,
+    compact,
+    vacuum,
+    erase,
+    expire,
     export_csv,
     export_database,
+    report_database,
     drop_from_database,
     study,
     job,
@@ -123,6 +169,11 @@ OPTIONS = {
     "order_type": {"default": ORDER, "help": "the event type of an order"},
     "min_timeout": {"type": int, "default": min(CANDIDATE_TIMEOUTS), "help": "in minutes"},
     "max_timeout": {"type": int, "default": max(CANDIDATE_TIMEOUTS), "help": "in minutes"},
+    "file_bytes": {"type": int, "default": FILE_BYTES, "help": "the size of file to aim for"},
+    "requests": {"required": True, "help": "a Parquet table with a column customer_id"},
+    "cutoff": {"required": True, "type": datetime.fromisoformat, "help": "an ISO date or time"},
+    "table": {"default": EVENTS_TABLE, "help": "the table's name in the database"},
+    "key_bits": {"type": int, "default": 64, "choices": KEY_TYPES, "help": "if the table is new"},
     "name": {"required": True, "choices": JOBS, "metavar": "JOB", "help": "one of %(choices)s"},
     "data": {"required": True, "help": "the dataset folder"},
 }
@@ -148,7 +199,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="footfall: %(message)s")
     try:
         command(spark_session(), **arguments)
-    except (PySparkException, OSError, RuntimeError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, OSError, RuntimeError, ValueError) as error:
         logger.error("%s failed: %s", command.__name__, error)
         return 1
     return 0

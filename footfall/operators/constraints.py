@@ -1,6 +1,10 @@
 """The stored table's key and length rules, checked before anything is written."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +12,10 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import lookup
 from footfall.schema import TEXT_LIMITS
 
+# That makes fewer than 90,000 buckets over all 64-bit ids.
+_BUCKETS_PER_LOG_UNIT = 1024
+_MAX_ID_GAPS = 15
+
 
 class ConstraintError(ValueError):
     """A load was refused. ``violations`` gives the number of rows that break each rule."""
@@ -17,12 +25,22 @@ class ConstraintError(ValueError):
         super().__init__(", ".join(f"{rule}: {n} rows" for rule, n in self.violations.items()))
 
 
-def stored_since(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def stored_near(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows that could share an id with ``incoming``.
 
-    Ids mostly rise with arrival, so this bound lets the scan skip the older files.
+    Ids mostly rise with arrival, so a few ranges around the incoming ones let the scan skip most
+    files. A resent old id adds a narrow range of its own.
     """
-    return stored.where(F.col("id") >= incoming.select(F.min("id")).scalar())
+    size = F.col("id").cast("double")
+    bucket = F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BUCKETS_PER_LOG_UNIT)
+    buckets = incoming.dropna(subset="id").groupBy(bucket).agg(F.min("id"), F.max("id"))
+    spans = sorted((low, high) for _, low, high in buckets.collect())
+    if not spans:
+        return stored.limit(0)
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(spans)]
+    widest = sorted(nlargest(_MAX_ID_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *(edge for gap in widest for edge in gap), spans[-1][1]]
+    return stored.where(reduce(or_, map(F.col("id").between, edges[::2], edges[1::2])))
 
 
 def constraint_violations(
@@ -38,7 +56,7 @@ def constraint_violations(
     """
     ids = incoming.select("id", F.lit(True).alias("is_incoming"))
     if stored is not None:
-        ids = ids.union(stored_since(stored, incoming).select("id", F.lit(False)))
+        ids = ids.union(stored_near(stored, incoming).select("id", F.lit(False)))
     clashes = (
         ids.where(F.col("id").isNotNull())
         .groupBy("id")
@@ -67,8 +85,10 @@ def constraint_violations(
     )
 
 
-def enforce_constraints(incoming: DataFrame, stored: DataFrame | None = None) -> None:
+def enforce_constraints(
+    incoming: DataFrame, stored: DataFrame | None = None, id_bits: int = 64
+) -> None:
     """Raise ``ConstraintError`` if any incoming row breaks a rule."""
-    rows_per_rule = dict(constraint_violations(incoming, stored, by=()).collect())
+    rows_per_rule = dict(constraint_violations(incoming, stored, (), id_bits).collect())
     if rows_per_rule:
         raise ConstraintError(rows_per_rule)

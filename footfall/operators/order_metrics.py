@@ -83,28 +83,34 @@ def median_duration_before_order(sessions: DataFrame) -> DataFrame:
     return typical.select(as_minutes("us").alias(MEDIAN_MINUTES))
 
 
-def order_samples(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def order_samples(
+    sessions: DataFrame, by: Sequence[str] = (), order: str = "session_id"
+) -> DataFrame:
     """Add the values that the two medians are taken over, null where a session gives none.
 
     ``qualifying_us`` is the duration of a qualifying session. ``visits`` is the customer's number
-    of them, and stands only on the customer's first session, the one marked ``is_first``.
+    of them, and stands only on the customer's first session by ``order``, marked ``is_first``.
     """
     customer = Window.partitionBy("customer_id", *by)
     visits = F.nullif(F.count("qualifying_us").over(customer), F.lit(0))
     return (
         _with_first_order(sessions, by)
-        .withColumn("is_first", F.col("session_id") == F.min("session_id").over(customer))
+        .withColumn("is_first", F.col(order) == F.min(order).over(customer))
         .withColumn("qualifying_us", F.when(qualifies(), F.col("duration_us")))
         .withColumn("visits", F.when(F.col("is_first"), visits))
     )
 
 
 def order_medians(
-    samples: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None, **totals: Column
+    samples: DataFrame,
+    by: Sequence[str] = (),
+    groups: DataFrame | None = None,
+    weight: str | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """The exact medians of ``visits`` and ``qualifying_us`` under their published names."""
     medians = {MEDIAN_VISITS: median("visits"), MEDIAN_MINUTES: median("qualifying_us")}
-    summary = summarize(samples, by, medians, totals, groups)
+    summary = summarize(samples, by, medians, totals, groups, weight)
     return summary.withColumn(MEDIAN_MINUTES, as_minutes(MEDIAN_MINUTES))
 
 

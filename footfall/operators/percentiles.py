@@ -36,24 +36,28 @@ def summarize(
     percentiles: Mapping[str, Percentile],
     totals: Mapping[str, Column] | None = None,
     groups: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with exact ``percentiles``, and ``totals`` taken in the same pass.
 
     Percentiles ignore nulls and are null without values. A total sums a numeric expression and is
     0 without values. ``groups`` lists values of ``by`` that get a row even if they have no data.
+    In percentiles a row counts ``weight`` times; a negative one takes back other rows of its value.
     """
     totals = totals or {}
     columns = list(dict.fromkeys(percentile.column for percentile in percentiles.values()))
     rows = rows.select(
         *by,
         F.array(*(F.col(column).cast("bigint") for column in columns)).alias("_values"),
+        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
         *(amount.alias(name) for name, amount in totals.items()),
     )
-    stacked = rows.select(*by, *totals, F.posexplode("_values").alias("_series", "_value"))
+    values = F.posexplode("_values").alias("_series", "_value")
+    stacked = rows.select(*by, *totals, "_weight", values)
     if groups is not None:
         stacked = stacked.unionByName(groups, allowMissingColumns=True)
     counts = stacked.groupBy(*by, "_series", "_value").agg(
-        F.count("_value").alias("_n"),
+        F.sum(F.nvl2("_value", "_weight", F.lit(0))).alias("_n"),
         *(F.sum(F.when(F.col("_series") == 0, F.col(name))).alias(name) for name in totals),
     )
 

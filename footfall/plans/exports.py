@@ -7,9 +7,8 @@ from footfall.operators.documents import session_documents
 from footfall.operators.ranking import number_rows
 from footfall.plans import sql
 from footfall.plans.inputs import history, stored_history
-from footfall.sources.exports import csv_export, document_export
+from footfall.sources.exports import Export, csv_export, document_export
 from footfall.sources.scratch import output_folder, scratch_scope
-from footfall.sources.tables import publish
 from footfall.vocabulary import NONE_LABEL
 
 
@@ -17,7 +16,7 @@ def export_sessionized_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the sessionized history as CSV that a database can bulk-load without loss."""
-    export = csv_export(spark, f"{output_folder(spark, output_dir)}/events_csv")
+    export = csv_export(spark, output_folder(spark, output_dir))
     export.replace(stored_history(spark, data_dir))
     return export.read()
 
@@ -31,7 +30,7 @@ def export_session_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export sessions as nested JSON of up to 100 events each, and outline every document."""
-    export = document_export(spark, f"{output_folder(spark, output_dir)}/session_documents")
+    export = document_export(spark, output_folder(spark, output_dir))
     export.replace(session_documents(history(spark, data_dir)))
     types = F.transform("events", lambda event: F.coalesce(event["type"], F.lit(NONE_LABEL)))
     return export.read().withColumns(
@@ -56,10 +55,12 @@ def customer_timeline_export(
     Reading the files in the order of their names gives that order.
     """
     order = ["customer_id", "timestamp", "id"]
-    path = f"{output_folder(spark, output_dir)}/timeline"
     with scratch_scope():
         timeline = number_rows(history(spark, data_dir).select(*order, "event_type"), order)
-        return publish(timeline.withColumnRenamed("key_row_no", "event_no"), path)
+        timeline = timeline.withColumnRenamed("key_row_no", "event_no")
+        export = Export(spark, output_folder(spark, output_dir), "timeline", timeline.schema)
+        export.replace(timeline)
+    return export.read()
 
 
 CUSTOMER_TIMELINE_EXPORT_SQL = f"""

@@ -1,8 +1,13 @@
 """Keeping stored tables right while events arrive late, twice or corrected."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.time import date_of
+from footfall.operators.order_metrics import stored_order_sessions
+from footfall.operators.sessions import SESSION
 from footfall.plans import sql
 from footfall.plans.inputs import stored_history
 from footfall.schema import EVENTS_TABLE
@@ -10,27 +15,35 @@ from footfall.sources.dataset import read_deliveries, read_shop_events
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import publish
 from footfall.store.current import CurrentEvents
+from footfall.store.event_table import EventTable
 from footfall.store.events import (
     each_batch,
-    events_table,
     merge_delivery,
     renumber_sessions,
     session_id_map,
     stored_form,
 )
+from footfall.store.retention import expire_sessions
 from footfall.store.sessions import SessionTable
 
+FILE_BYTES = 256 * 2**20
+RETENTION_CUTOFF = datetime(2025, 3, 3)
+
+
+def _merged_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> EventTable:
+    table = EventTable(spark, f"{output_folder(spark, output_dir)}/{EVENTS_TABLE}")
+    if not table.exists():
+        table.store(stored_history(spark, data_dir))
+    for _, delivery in each_batch(read_deliveries(spark, data_dir)):
+        merge_delivery(table, delivery)
+    return table
+
 
 def incremental_session_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the deliveries into the stored history one by one, renumbering sessions as needed."""
-    table = events_table(spark, f"{output_folder(spark, output_dir)}/{EVENTS_TABLE}")
-    if not table.exists():
-        table.replace(stored_history(spark, data_dir))
-    for _, delivery in each_batch(read_deliveries(spark, data_dir)):
-        merge_delivery(table, delivery)
-    return table.read()
+    return _merged_table(spark, data_dir, output_dir).read()
 
 
 INCREMENTAL_SESSION_MERGE_SQL = f"""
@@ -38,6 +51,57 @@ INCREMENTAL_SESSION_MERGE_SQL = f"""
 """
 
 
+def compact_events_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Merge the deliveries, then merge the table's small files and remove its superseded ones.
+
+    Returns daily totals of the compacted table, which show that no row has changed.
+    """
+    table = _merged_table(spark, data_dir, output_dir)
+    files_before = table.count_files()
+    table.compact(file_bytes)
+    table.vacuum()
+    sessions = table.read().groupBy(date_of("timestamp").alias("event_date"), *SESSION).count()
+    return sessions.groupBy("event_date").agg(
+        F.sum("count").alias("events"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count("*").alias("sessions"),
+        F.sum(F.col("session_id") * F.col("count")).alias("session_id_sum"),
+        F.lit(files_before).cast("bigint").alias("files_before"),
+        F.lit(table.count_files()).cast("bigint").alias("files_after"),
+    )
+
+
+def expire_old_events(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = RETENTION_CUTOFF,
+) -> DataFrame:
+    """Store the history, reduce the sessions that ended before a cutoff to summaries, list all."""
+    table = EventTable(spark, f"{output_folder(spark, output_dir)}/{EVENTS_TABLE}")
+    if not table.exists():
+        table.store(stored_history(spark, data_dir))
+    expire_sessions(table, cutoff)
+    summaries = table.expired.read().withColumn("expired", F.lit(True))
+    whole = stored_order_sessions(table.read()).withColumn("expired", F.lit(False))
+    stored_events = F.when(F.col("expired"), 0).otherwise(F.col("events")).alias("stored_events")
+    sessions = summaries.union(whole.select(summaries.columns))
+    return sessions.withColumn("customer_id", F.col("customer_id").cast("bigint")).select(
+        *SESSION, "expired", stored_events, "session_start", "session_end", "events", "order_time"
+    )
+
+
+EXPIRE_OLD_EVENTS_SQL = f"""
+    SELECT customer_id, session_id,
+        session_end < TIMESTAMP '2025-03-03' AS expired,
+        CASE WHEN expired THEN 0 ELSE events END AS stored_events,
+        session_start, session_end, events, order_time
+    FROM ({sql.sessions_of(sql.numbered(sql.DISTINCT_HISTORY))})
+"""
+
+
 def upsert_resent_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,8 +153,8 @@ def change_timeout_backfill(
 ) -> DataFrame:
     """Move the stored history to a longer timeout, and map the old session ids to the new."""
     folder = output_folder(spark, output_dir)
-    table = events_table(spark, f"{folder}/{EVENTS_TABLE}")
-    table.replace(stored_form(read_shop_events(spark, data_dir)))
+    table = EventTable(spark, f"{folder}/{EVENTS_TABLE}")
+    table.store(stored_form(read_shop_events(spark, data_dir)))
     id_map = publish(session_id_map(table.read(), timeout_minutes), f"{folder}/session_id_map")
     renumber_sessions(table, timeout_minutes)
     return id_map.withColumn("customer_id", F.col("customer_id").cast("bigint"))

@@ -35,7 +35,7 @@ def order_metrics_report(
 ) -> DataFrame:
     """Store the sessionized history, then publish the two order metrics from the stored table."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    warehouse.events.replace(stored_form(read_shop_events(spark, data_dir)))
+    warehouse.events.store(stored_form(read_shop_events(spark, data_dir)))
     return warehouse.report().select(MEDIAN_VISITS, MEDIAN_MINUTES)
 
 

@@ -41,6 +41,10 @@ DELIVERIES = StructType(
     + SHOP_EVENTS.fields
 )
 
+STORED_SESSIONS = """
+    customer_id string, session_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
+    events bigint, order_time timestamp_ntz
+"""
 LOG_LINES = "line_id bigint, file_name string, line string"
 REJECTED_LINES = "file_name string, line string, reason string"
 EVENT_RECORDS = """
@@ -53,5 +57,6 @@ EVENT_RECORDS = """
 """
 
 EVENTS_TABLE = "webshop_events"
+SESSIONS_TABLE = "webshop_sessions"
 # The stored table's limits on text, in characters.
 TEXT_LIMITS = {"event_type": 50, "customer_id": 255, "ip": 50}

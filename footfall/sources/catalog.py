@@ -46,6 +46,9 @@ class CatalogTable:
         """Have the catalog remove the table and its data, if it exists."""
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.name])
 
+    def key_bits(self) -> int:
+        return 64
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

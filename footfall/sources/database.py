@@ -12,10 +12,13 @@ from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from footfall.schema import EVENTS_TABLE, STORED_EVENTS, TEXT_LIMITS
 from footfall.sources import files
+from footfall.sources.scratch import materialize
 
 SETTING_PREFIX = "spark.footfall.jdbc"
+# The signed key types by their bits: the name in SQL, and the code in java.sql.Types.
+KEY_TYPES = {16: ("SMALLINT", 5), 32: ("INTEGER", 4), 64: ("BIGINT", -5)}
 
-_STAGING_ATTEMPTS = 3
+_ATTEMPTS = 3
 # The longest VARCHAR that Derby has. Casting to it cuts nothing that a limit would let through.
 _WIDE_VARCHAR = "VARCHAR(32672)"
 _TIME_AS_TEXT = 'CAST("timestamp" AS VARCHAR(30))'
@@ -26,19 +29,21 @@ _DERBY_TIME_AS_TEXT = f"""
 """
 
 
-def configured_table(spark: SparkSession, local_folder: str | None = None) -> "DatabaseTable":
-    """The table in the database named by the settings ``spark.footfall.jdbc.{url,user,password}``.
+def configured_table(
+    spark: SparkSession, name: str = EVENTS_TABLE, local_folder: str | None = None
+) -> "DatabaseTable":
+    """A table in the database named by the settings ``spark.footfall.jdbc.{url,user,password}``.
 
     Without a URL, a session that runs in one process falls back on an embedded Derby database: in
     ``local_folder``, or in memory if that is not on a local disk. No other process can reach it.
     """
     settings = {
-        name: value
-        for name in ("url", "user", "password")
-        if (value := spark.conf.get(f"{SETTING_PREFIX}.{name}", None))
+        key: value
+        for key in ("url", "user", "password")
+        if (value := spark.conf.get(f"{SETTING_PREFIX}.{key}", None))
     }
     if "url" in settings:
-        return DatabaseTable(spark, settings.pop("url"), properties=settings)
+        return DatabaseTable(spark, settings.pop("url"), name, settings)
     if local_folder is None or spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING_PREFIX}.url to a database that all executors can reach.")
     scheme, _, folder = files.qualified(spark, local_folder).partition(":")
@@ -47,7 +52,7 @@ def configured_table(spark: SparkSession, local_folder: str | None = None) -> "D
     spark._jvm.java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    return DatabaseTable(spark, f"jdbc:derby:{storage}:{folder}/database;create=true")
+    return DatabaseTable(spark, f"jdbc:derby:{storage}:{folder}/database;create=true", name)
 
 
 @dataclass(frozen=True)
@@ -74,12 +79,21 @@ class DatabaseTable:
             name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name.lower()
             return catalog.getTables(None, connection.getSchema(), name, None).next()
 
-    def create(self) -> None:
+    def create(self, key_bits: int = 64) -> None:
         """Make the table with its primary key and length limits, unless it exists."""
         if not self.exists():
-            columns = ", ".join(f'"{f.name}" {self._sql_type(f)}' for f in STORED_EVENTS)
+            types = {column.name: self._sql_type(column) for column in STORED_EVENTS}
+            types["id"], _ = KEY_TYPES[key_bits]
+            columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in types.items())
             self._execute(f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("id"))')
 
+    def key_bits(self) -> int:
+        """The width of the key that the existing table has."""
+        with self._transaction() as statement:
+            no_rows = statement.executeQuery(f'SELECT "id" FROM {self.name} WHERE 1 = 0')
+            found = no_rows.getMetaData().getColumnType(1)
+        return next((bits for bits, (_, code) in KEY_TYPES.items() if code == found), 64)
+
     def drop(self) -> None:
         if self.exists():
             self._execute(f"DROP TABLE {self.name}")
@@ -100,6 +114,19 @@ class DatabaseTable:
         )
         return rows.select([F.col(column.name).cast(column.dataType) for column in STORED_EVENTS])
 
+    def snapshot(self, *columns: str) -> DataFrame:
+        """A copy of some columns as they stood at one moment.
+
+        The connections of a read share no transaction. Loads only add rows, so an unchanged count
+        shows that none came between them.
+        """
+        for _ in range(_ATTEMPTS):
+            before = self._select_numbers("COUNT(*)")
+            rows = materialize(self.read().select(*columns))
+            if self._select_numbers("COUNT(*)") == before:
+                return rows
+        raise RuntimeError(f"{self.name} kept changing while it was read.")
+
     def append(self, rows: DataFrame) -> None:
         """Add all rows or none.
 
@@ -113,7 +140,7 @@ class DatabaseTable:
         staging = replace(self, name=f"{self.name}_{uuid4().hex[:12]}")
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
         columns = ", ".join(map(self._from_staging, rows.columns))
-        for _ in range(_STAGING_ATTEMPTS):
+        for _ in range(_ATTEMPTS):
             try:
                 rows.write.jdbc(self.url, staging.name, properties=options)
                 if staging._select_numbers("COUNT(*)") == [expected]:
@@ -128,7 +155,8 @@ class DatabaseTable:
 
     def _sql_type(self, column: StructField) -> str:
         if column.name in TEXT_LIMITS:
-            return f"VARCHAR({TEXT_LIMITS[column.name]})"
+            # Derby counts UTF-16 units, of which one character can take two.
+            return f"VARCHAR({TEXT_LIMITS[column.name] * (2 if self._is_derby() else 1)})"
         if column.dataType == StringType():
             return "CLOB" if self._is_derby() else "TEXT"
         return "TIMESTAMP" if column.dataType == TimestampNTZType() else "BIGINT"

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,6 +41,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_folder(parent: str, prefix: str) -> str:
+    """A random path inside ``parent`` for this application to write, and later ``remove_own``."""
+    path = f"{parent}/{prefix}-{uuid4().hex[:12]}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a ``new_folder`` or one directly inside it. Any other path is left, giving false."""
+    if _own_folders.isdisjoint([path, path.rpartition("/")[0]]):
+        return False
+    file_system, location = _locate(spark, path)
+    return file_system.delete(location, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    """The bytes of each file in ``folder`` that matches a glob pattern."""
+    return [status.getLen() for status in _glob(spark, folder, pattern)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

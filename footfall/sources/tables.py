@@ -2,16 +2,15 @@
 
 Spark writes each change to a new folder. Only then is a numbered manifest added that lists the
 folders now making up the table. A job that stops earlier leaves the table as it was, and a query
-keeps reading the folders it started with. Nothing is ever overwritten or deleted.
+keeps reading the folders it started with. Nothing is overwritten, and only ``vacuum`` and ``drop``
+delete: superseded folders that the running application wrote itself.
 """
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Protocol
-from uuid import uuid4
+from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +21,8 @@ Position = tuple[int, ...]
 
 _PART = "part"
 _UNPARTITIONED = "all"
+_DATA_FILES = "part-*"
+_VERSIONS = f"v{'[0-9]' * 6}*-{'[0-9a-f]' * 12}"
 # Copies compress so well that a partition of them looks small; this many tasks share it anyway.
 _MIN_WRITERS = 8
 
@@ -35,28 +36,21 @@ class Table(Protocol):
 
     def drop(self) -> None: ...
 
+    def key_bits(self) -> int: ...
+
     def read(self) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 class FolderTable:
     """The table at ``path`` as it stood when opened, plus the changes made through this object.
 
     If another writer publishes in between, the next change raises ``FileExistsError`` rather than
     build on a stale state. ``partition_by`` is a non-null date or integer expression with few
     values; a change rewrites only the partitions that it removes rows from. By ``path`` alone, an
-    existing table is opened for reading only.
+    existing table is opened for reading only. ``properties`` are a few facts about the rows that
+    are committed together with them, and forgotten when all rows are replaced.
     """
 
     def __init__(
@@ -65,18 +59,17 @@ class FolderTable:
         path: str,
         schema: StructType | str | None = None,
         partition_by: Column | None = None,
-        file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self._partition_by = partition_by
-        self._format = file_format
         self._read_only = schema is None
 
         latest = files.last_match(spark, f"{self.path}/_manifests", "*.json")
         manifest = json.loads(files.read_text(spark, latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.position: Position = tuple(manifest.get("position", ()))
+        self.properties: dict[str, Any] = manifest.get("properties", {})
         self._folders: dict[str, list[str]] | None = manifest.get("folders")
 
         schema = schema or manifest.get("schema")
@@ -90,12 +83,13 @@ class FolderTable:
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
         if not self.exists():
-            self._publish({}, ())
+            self._publish({}, (), {})
 
     def drop(self) -> None:
-        """Withdraw the table and all its rows, if it exists."""
+        """Withdraw the table and all its rows, if it exists, and ``vacuum``."""
         if self.exists():
-            self._publish(None, ())
+            self._publish(None, (), {})
+        self.vacuum()
 
     def has_reached(self, position: Position | None) -> bool:
         """Whether the change at ``position`` is in the table. Offering it again does nothing."""
@@ -109,8 +103,7 @@ class FolderTable:
         return [f"{self.path}/{name}" for part in chosen for name in self._folders.get(part, ())]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(**self._format.read_options)
-        return reader.format(self._format.name).load(self.folders(partitions))
+        return self.spark.read.schema(self.schema).parquet(*self.folders(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
@@ -119,15 +112,45 @@ class FolderTable:
         partitions = rows.select(self._partition_by.cast("string")).distinct()
         return [partition for (partition,) in partitions.collect()]
 
+    def count_files(self) -> int:
+        """The data files on disk, superseded ones included."""
+        patterns = (f"{_VERSIONS}/{_DATA_FILES}", f"{_VERSIONS}/{_PART}=*/{_DATA_FILES}")
+        return sum(len(files.sizes(self.spark, self.path, pattern)) for pattern in patterns)
+
     def unused_folders(self) -> list[str]:
-        """The folders of superseded or unfinished writes, for housekeeping to remove."""
-        used = set(self.folders() if self.exists() else ())
+        """The folders of superseded or unfinished writes."""
+        used = {*(self.folders() if self.exists() else ()), *self._side_folders()}
         unused = []
-        for written in files.matches(self.spark, self.path, "v[0-9]*"):
+        for written in files.matches(self.spark, self.path, _VERSIONS):
             parts = files.matches(self.spark, written, f"{_PART}=*")
-            unused += [folder for folder in parts or [written] if folder not in used]
+            folders = [written] if used.isdisjoint(parts) else parts
+            unused += [folder for folder in folders if folder not in used]
         return unused
 
+    def vacuum(self) -> list[str]:
+        """Delete the unused folders that this application wrote; return those of earlier runs.
+
+        Queries that began before the last change can't be run afterwards.
+        """
+        if files.exists(self.spark, self._next_manifest()):
+            raise FileExistsError(f"Another writer has changed {self.path}; open it again.")
+        return [path for path in self.unused_folders() if not files.remove_own(self.spark, path)]
+
+    def compact(self, file_bytes: int) -> None:
+        """Merge files until no partition has two of less than half this size. No row changes."""
+        for partition in list(self._folders or ()):
+            n_files = None
+            while sizes := self._with_small_files(partition, file_bytes // 2):
+                # Merged rows compress better, so the files can come out small once more.
+                wanted = sum(sizes.values()) // file_bytes
+                n_files = max(wanted if n_files is None else min(wanted, n_files - 1), 1)
+                paths = (f"{self.path}/{name}" for name in sizes)
+                rows = self.spark.read.schema(self.schema).parquet(*paths).repartition(n_files)
+                kept = [name for name in self._folders[partition] if name not in sizes]
+                merged = self._write_folder(rows.sortWithinPartitions(rows.columns[0]).write)
+                folders = {**self._folders, partition: [*kept, merged]}
+                self._publish(folders, self.position, self.properties)
+
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         self.replace(rows, partitions=(), position=position)
 
@@ -136,6 +159,7 @@ class FolderTable:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         position: Position | None = None,
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Add ``rows`` and withdraw ``partitions``, by default all, in one step."""
         if self.has_reached(position):
@@ -147,12 +171,13 @@ class FolderTable:
         }
         for partition, name in self._write(rows).items():
             folders.setdefault(partition, []).append(name)
-        self._publish(folders, position or self.position)
+        lasting = {} if partitions is None else self.properties
+        self._publish(folders, position or self.position, {**lasting, **(properties or {})})
 
     def put(self, partition: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of a named partition, in a table without ``partition_by``."""
         written = list(self._write(rows).values())
-        self._publish({**(self._folders or {}), partition: written}, self.position)
+        self._publish({**(self._folders or {}), partition: written}, self.position, self.properties)
 
     def update(
         self,
@@ -160,35 +185,51 @@ class FolderTable:
         fresh: DataFrame,
         key: Sequence[str],
         position: Position | None = None,
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Remove the stored rows that share a key with ``outdated`` and add ``fresh``."""
         if self.has_reached(position):
             return
         partitions = self.partitions_of(outdated)
         kept = self.read(partitions).join(outdated.select(*key), list(key), "left_anti")
-        self.replace(kept.unionByName(fresh.select(kept.columns)), partitions, position)
+        self.replace(kept.unionByName(fresh.select(kept.columns)), partitions, position, properties)
+
+    def _side_folders(self) -> list[str]:
+        """Folders in use that hold something other than the rows."""
+        return []
+
+    def _with_small_files(self, partition: str, least_bytes: int) -> dict[str, int]:
+        """The bytes of each folder that has a small file, if the partition has several of those."""
+        sizes = {
+            name: files.sizes(self.spark, f"{self.path}/{name}", _DATA_FILES)
+            for name in self._folders[partition]
+        }
+        small = [name for name, own in sizes.items() for size in own if size < least_bytes]
+        return {name: sum(sizes[name]) for name in small} if len(small) > 1 else {}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a folder that no reader knows yet; return where each partition went."""
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"Rows of {rows.schema.simpleString()} don't fit {self.path}.")
-        name = f"v{self.version + 1:06d}-{uuid4().hex[:12]}"
-        target = {"path": f"{self.path}/{name}", "format": self._format.name}
+        name = self._write_folder(partitioned_writer(rows, self._partition_by))
         if self._partition_by is None:
-            rows.write.save(**target, **self._format.write_options)
             return {_UNPARTITIONED: name}
-
-        # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
-        salt = F.spark_partition_id() % _MIN_WRITERS
-        placed = rows.withColumns({_PART: self._partition_by, "_salt": salt})
-        balanced = placed.hint("rebalance", _PART, "_salt").drop("_salt")
-        balanced.write.save(**target, partitionBy=_PART, **self._format.write_options)
-        folders = files.matches(self.spark, target["path"], f"{_PART}=*")
+        folders = files.matches(self.spark, f"{self.path}/{name}", f"{_PART}=*")
         partitions = [folder.rpartition("=")[2] for folder in folders]
         return {partition: f"{name}/{_PART}={partition}" for partition in partitions}
 
-    def _publish(self, folders: dict[str, list[str]] | None, position: Position) -> None:
+    def _write_folder(self, writer: DataFrameWriter) -> str:
+        folder = files.new_folder(self.path, f"v{self.version + 1:06d}")
+        writer.parquet(folder)
+        return folder.rpartition("/")[2]
+
+    def _next_manifest(self) -> str:
+        return f"{self.path}/_manifests/{self.version + 1:012d}.json"
+
+    def _publish(
+        self, folders: dict[str, list[str]] | None, position: Position, properties: dict[str, Any]
+    ) -> None:
         if self._read_only:
             raise PermissionError(f"To change {self.path}, give its schema and partitioning.")
         version = self.version + 1
@@ -196,11 +237,21 @@ class FolderTable:
             "version": version,
             "schema": self.schema.toDDL(),
             "position": position,
+            "properties": properties,
             "folders": folders,
         }
-        path = f"{self.path}/_manifests/{version:012d}.json"
-        files.write_text(self.spark, path, json.dumps(manifest))
-        self.version, self.position, self._folders = version, position, folders
+        files.write_text(self.spark, self._next_manifest(), json.dumps(manifest))
+        self.version, self.position = version, position
+        self.properties, self._folders = properties, folders
+
+
+def partitioned_writer(rows: DataFrame, partition_by: Column | None) -> DataFrameWriter:
+    """A writer that gives each value of ``partition_by`` a folder ``part=VALUE``."""
+    if partition_by is None:
+        return rows.write
+    # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
+    placed = rows.withColumns({_PART: partition_by, "_salt": F.spark_partition_id() % _MIN_WRITERS})
+    return placed.hint("rebalance", _PART, "_salt").drop("_salt").write.partitionBy(_PART)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import week_of
 from footfall.operators.cleaning import identified
-from footfall.operators.constraints import stored_since
+from footfall.operators.constraints import stored_near
 from footfall.operators.ranking import first_per_key
 from footfall.schema import CURRENT_EVENTS, DELIVERIES
 from footfall.sources.scratch import materialize, scratch_scope
@@ -39,6 +39,6 @@ class CurrentEvents:
 
         last_first = F.bitwise_not("delivery_id")
         versions = materialize(first_per_key(delivery.where(has_id), "id", last_first))
-        outdated = stored_since(self.events.read(), versions).join(versions, "id", "left_semi")
+        outdated = stored_near(self.events.read(), versions).join(versions, "id", "left_semi")
         fresh = identified(versions).withColumnRenamed("batch_no", "last_batch_no")
         self.events.update(materialize(outdated.select("id", "timestamp")), fresh, ["id"], position)

@@ -2,35 +2,31 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import date_of, week_of
+from footfall.functions.time import time_literal
 from footfall.operators.cleaning import identified, to_stored_schema
-from footfall.operators.constraints import enforce_constraints, stored_since
+from footfall.operators.constraints import enforce_constraints, stored_near
 from footfall.operators.measures import highest, lowest
 from footfall.operators.ranking import first_per_key
 from footfall.operators.sessions import (
     CELL,
     SESSION,
-    label_events,
     number_spans,
     session_bounds,
     sessionize,
     time_cells,
 )
-from footfall.schema import STORED_EVENTS
 from footfall.sources.scratch import materialize, scratch_scope
-from footfall.sources.tables import FolderTable, Table
+from footfall.sources.tables import Table
+from footfall.store.event_table import EventTable, with_new_ids
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 # At eight bytes each, this many customers are safe to broadcast.
 MAX_BROADCAST_CUSTOMERS = 2_000_000
 
-
-def events_table(spark: SparkSession, path: str) -> FolderTable:
-    """The stored events at ``path``, partitioned by week."""
-    return FolderTable(spark, path, STORED_EVENTS, partition_by=week_of("timestamp"))
+_CORRECTION = ("customer_id", CELL, "events", "new_id")
 
 
 def stored_form(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
@@ -48,7 +44,7 @@ def first_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     """The earliest delivery of each id that is not in ``known``, which holds each id once."""
     keyed = deliveries.where(F.col("id").isNotNull())
     firsts = first_per_key(keyed, "id", F.struct("batch_no", "delivery_id"))
-    return firsts.join(stored_since(known, keyed).select("id"), "id", "left_anti")
+    return firsts.join(stored_near(known, keyed).select("id"), "id", "left_anti")
 
 
 @scratch_scope()
@@ -56,18 +52,28 @@ def append_checked(table: Table, rows: DataFrame) -> None:
     """Append all of ``rows``, or raise ``ConstraintError`` and append none."""
     rows = materialize(to_stored_schema(rows))
     table.create()
-    enforce_constraints(rows, table.read())
+    enforce_constraints(rows, table.read(), table.key_bits())
     table.append(rows)
 
 
+@scratch_scope()
 def merge_events(
-    table: FolderTable, events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
+    table: EventTable, events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
 ) -> None:
     """Add identified events whose ids aren't stored yet, and renumber the sessions they affect.
 
-    The table ends up as if all its events had been sessionized at once. ``events`` is read more
-    than once, so materialize it if it is costly.
+    The table then reads as if all its events had been sessionized at once with this timeout. Only
+    the new events and narrow corrections are written, unless the table had another timeout.
+    ``events`` is read more than once, so materialize it if it is costly.
     """
+    if table.retained_since is not None:
+        events = events.where(F.col("timestamp") >= time_literal(table.retained_since))
+    elif not table.folders():
+        table.store(stored_form(events, timeout_minutes), timeout_minutes)
+        return
+    if table.timeout_minutes != timeout_minutes:
+        renumber_sessions(table, timeout_minutes)
+
     unnumbered = to_stored_schema(events.withColumn("session_id", F.lit(None)))
     customer_hash = F.xxhash64("customer_id")
     customers = unnumbered.select(customer_hash.alias("customer_hash")).distinct()
@@ -77,53 +83,62 @@ def merge_events(
 
     # A small load looks only at its own customers. For a large one, picking them out would cost
     # a shuffle of the whole table, which is more than numbering everyone's time cells does.
-    affected = table.read()
+    affected, standing = table.read_as_written(), table.corrections().limit(0)
     if count <= MAX_BROADCAST_CUSTOMERS:
-        is_listed = customer_hash == F.col("customer_hash")
-        affected = affected.join(F.broadcast(customers), is_listed, "left_semi")
-    _renumber(table, affected, unnumbered, timeout_minutes)
+        listed = F.broadcast(customers), customer_hash == F.col("customer_hash")
+        affected = affected.join(*listed, "left_semi")
+        standing = table.corrections().join(*listed, "left_anti")
+    changed = _changed_cells(table, affected.union(unnumbered), timeout_minutes)
+    table.append_with_corrections(
+        with_new_ids(unnumbered, changed.where("has_new").select(*_CORRECTION), timeout_minutes),
+        standing.union(changed.where("is_stale").select(*_CORRECTION)),
+    )
 
 
 @scratch_scope()
 def merge_delivery(
-    table: FolderTable, delivery: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
+    table: EventTable, delivery: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
 ) -> None:
     """Merge the identified events of a delivery, ignoring those whose id has been seen before."""
-    unseen = materialize(first_deliveries(identified(delivery), table.read()))
+    unseen = materialize(first_deliveries(identified(delivery), table.read_as_written()))
     merge_events(table, unseen, timeout_minutes)
 
 
-def renumber_sessions(table: FolderTable, timeout_minutes: float) -> None:
-    """Make the stored session ids follow ``timeout_minutes``: to change it, or to repair them."""
-    _renumber(table, table.read(), table.read(partitions=()), timeout_minutes)
+@scratch_scope()
+def renumber_sessions(table: EventTable, timeout_minutes: float) -> None:
+    """Make the stored session ids follow ``timeout_minutes``: to change it, or to repair them.
 
+    Only the weeks in which a written id changes are rewritten.
+    """
+    if table.retained_since is not None and table.timeout_minutes not in (None, timeout_minutes):
+        raise ValueError("Sessions whose events have expired can't be moved to another timeout.")
+    stale = _changed_cells(table, table.read_as_written(), timeout_minutes).select(*_CORRECTION)
+    weeks = table.weeks_of(stale, timeout_minutes)
+    rows = with_new_ids(table.read_as_written(weeks), stale, timeout_minutes)
+    table.replace(rows, weeks, properties={"timeout_minutes": timeout_minutes, "corrections": None})
 
-@scratch_scope()
-def _renumber(
-    table: FolderTable, affected: DataFrame, unnumbered: DataFrame, timeout_minutes: float
-) -> None:
-    """Number the ``affected`` customers' stored events together with the ``unnumbered`` new ones.
 
-    That reads three narrow columns. Only the weeks in which a stored id changes are rewritten.
+def _changed_cells(table: EventTable, events: DataFrame, timeout_minutes: float) -> DataFrame:
+    """The time cells of whole customers in which an event's id ``is_stale`` or that ``has_new``
+    events without one, with their ``new_id``. That reads three narrow columns.
     """
-    stored_id = F.col("session_id")
-    cells = time_cells(
-        affected.union(unnumbered),
+    written_id, new_id = F.col("session_id"), F.col("new_id")
+    spans = time_cells(
+        events,
         timeout_minutes,
-        lowest_id=lowest(stored_id),
-        highest_id=highest(stored_id),
-        has_new=highest(stored_id.isNull()),
+        lowest_id=lowest(written_id),
+        highest_id=highest(written_id),
+        has_new=highest(written_id.isNull()),
     )
-    is_stale = (F.col("lowest_id") != F.col("session_id")) | (
-        F.col("highest_id") != F.col("session_id")
+    if table.retained_since is not None:
+        spans = spans.unionByName(table.expired.read(), allowMissingColumns=True)
+    return materialize(
+        number_spans(spans, timeout_minutes)
+        .withColumnRenamed("session_id", "new_id")
+        .withColumn("is_stale", (F.col("lowest_id") != new_id) | (F.col("highest_id") != new_id))
+        .where(F.col("is_stale") | F.col("has_new"))
+        .select(*_CORRECTION, "is_stale", "has_new")
     )
-    changed = materialize(number_spans(cells, timeout_minutes).where(is_stale | F.col("has_new")))
-
-    dates = F.explode(F.sequence(date_of("session_start"), date_of("session_end")))
-    weeks = table.partitions_of(changed.where(is_stale).select(dates.alias("timestamp")))
-    labels = changed.select("customer_id", CELL, "events", F.col("session_id").alias("new_id"))
-    rows = label_events(table.read(weeks).union(unnumbered), labels, timeout_minutes)
-    table.replace(rows.withColumn("session_id", F.coalesce("new_id", "session_id")), weeks)
 
 
 def session_id_map(stored: DataFrame, longer_timeout_minutes: float) -> DataFrame:

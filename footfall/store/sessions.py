@@ -14,6 +14,7 @@ from footfall.operators.sessions import (
     number_spans,
     session_table,
     time_cells,
+    with_duration,
 )
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import FolderTable, Position
@@ -37,9 +38,11 @@ class SessionUpdate:
 
     outdated: DataFrame
     fresh: DataFrame
+    longest_minutes: float
 
     def apply(self, table: FolderTable, position: Position) -> None:
-        table.update(self.outdated, self.fresh, SPAN_KEY, position)
+        properties = {"longest_minutes": self.longest_minutes}
+        table.update(self.outdated, self.fresh, SPAN_KEY, position, properties)
 
     def changes(self) -> DataFrame:
         """One insert, update or delete per key. A start that moves gives a delete and an insert."""
@@ -59,29 +62,47 @@ class SessionUpdate:
         return old.join(new, list(SPAN_KEY), "full").withColumn("change", change)
 
 
+def read_around(
+    table: FolderTable, time: str, events: DataFrame, before_minutes: float, after_minutes: float
+) -> DataFrame:
+    """Those partitions of a table, by its column ``time``, that come so near to any event."""
+    first = date_of(F.col("timestamp") - minutes_interval(before_minutes)).alias("first")
+    last = date_of(F.col("timestamp") + minutes_interval(after_minutes)).alias("last")
+    dates = F.explode(F.sequence("first", "last")).alias(time)
+    return table.read(table.partitions_of(events.select(first, last).distinct().select(dates)))
+
+
 def plan_update(
-    stored: DataFrame,
+    table: FolderTable,
     events: DataFrame,
     timeout_minutes: float = TIMEOUT_MINUTES,
     **measures: Measure,
 ) -> SessionUpdate:
-    """Work out which ``stored`` sessions the new ``events`` extend or join, and which they open.
+    """Work out which stored sessions the new ``events`` extend or join, and which they open.
 
     A stored session merges like any other span, so each measure's answer must also be usable as
     a partial result, as those of ``lowest``, ``highest``, ``total`` and ``any_event`` are.
+
+    The table remembers its longest session, which bounds how far back an event can reach.
     """
     cells = time_cells(events, timeout_minutes, **measures).withColumn("is_new", F.lit(True))
-    # This bound lets the scan skip the files of sessions that ended well before the new events.
-    reach = events.select(F.min("timestamp") - minutes_interval(timeout_minutes)).scalar()
+    longest = table.properties.get("longest_minutes")
+    if longest is None:
+        longest = _longest_minutes(with_duration(table.read()))
     nearby = (
-        stored.where(F.col("session_end") >= reach)
+        read_around(table, "session_start", events, longest + timeout_minutes, timeout_minutes)
         .join(events.select("customer_id").distinct(), "customer_id", "left_semi")
         .withColumn("is_new", F.lit(False))
     )
     spans = number_spans(nearby.unionByName(cells.select(nearby.columns)), timeout_minutes)
     is_touched = F.bool_or("is_new").over(Window.partitionBy(*SESSION))
     touched = materialize(spans.withColumn("is_touched", is_touched).where("is_touched"))
-    return SessionUpdate(touched.where(~F.col("is_new")), merge_spans(touched, **measures))
+    outdated, fresh = touched.where(~F.col("is_new")), merge_spans(touched, **measures)
+    return SessionUpdate(outdated, fresh, max(longest, _longest_minutes(fresh)))
+
+
+def _longest_minutes(sessions: DataFrame) -> float:
+    return sessions.select(F.max("duration_minutes")).first()[0] or 0.0
 
 
 class SessionTable:
@@ -114,6 +135,6 @@ class SessionTable:
         if self.sessions.position:
             events = events.where(F.col("batch_no") > self.sessions.position[0])
 
-        update = plan_update(self.sessions.read(), materialize(events), self.timeout_minutes)
+        update = plan_update(self.sessions, materialize(events), self.timeout_minutes)
         self.changes.append(update.changes(), (last_batch,))
         update.apply(self.sessions, (last_batch,))

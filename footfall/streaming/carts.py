@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type
-from footfall.functions.time import date_of, minutes_interval, time_literal
+from footfall.functions.time import date_of, minutes_interval, time_literal, week_of
 from footfall.operators.cleaning import identified
 from footfall.operators.joins import lookup
 from footfall.operators.sessions import CELL, with_cell
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Position
+from footfall.store.sessions import read_around
 from footfall.streaming.job import StreamJob
 from footfall.vocabulary import CART_ADD, ORDER
 
@@ -48,7 +49,9 @@ class CartAbandonment(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait_minutes: float = 30):
         super().__init__(spark, folder)
         self.wait_minutes = wait_minutes
-        self.orders = self.open_table("orders", "customer_id bigint, timestamp timestamp_ntz")
+        self.orders = self.open_table(
+            "orders", "customer_id bigint, timestamp timestamp_ntz", week_of("timestamp")
+        )
         self.unanswered = self.open_table(
             "unanswered_additions",
             "delivery_id bigint, customer_id bigint, product bigint, added_at timestamp_ntz",
@@ -68,16 +71,17 @@ class CartAbandonment(StreamJob):
         return relevant.select("delivery_id", "customer_id", "product", "timestamp", "event_type")
 
     def process(self, rows: DataFrame, position: Position) -> None:
-        self.orders.append(rows.where(is_type(ORDER)), position)
+        new_orders, new_adds = rows.where(is_type(ORDER)), rows.where(is_type(CART_ADD))
+        self.orders.append(new_orders, position)
 
-        # Anything older than this is out of the new rows' reach, and its files are skipped.
-        reach = rows.select(F.min("timestamp") - minutes_interval(self.wait_minutes)).scalar()
-        stored = self.unanswered.read().where(F.col("added_at") >= reach)
-        arrived = rows.where(is_type(CART_ADD)).withColumnRenamed("timestamp", "added_at")
+        # Only a new order can answer a stored addition; a new addition looks at stored orders too.
+        stored = read_around(self.unanswered, "added_at", new_orders, self.wait_minutes, 0)
+        arrived = new_adds.withColumnRenamed("timestamp", "added_at")
         adds = stored.withColumn("is_new", F.lit(False)).union(
             arrived.select(*stored.columns, F.lit(True))
         )
-        orders = self.orders.read().where(F.col("timestamp") >= reach)
+        orders = read_around(self.orders, "timestamp", new_adds, 0, self.wait_minutes)
+        orders = orders.union(new_orders.select(orders.columns))
         marked = mark_answered(adds, orders, self.wait_minutes)
         changes = materialize(marked.where(F.col("is_new") != F.col("answered")))
         self.unanswered.update(

@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from footfall.functions.time import week_of
 from footfall.operators.cleaning import identified
 from footfall.operators.measures import earliest_order
-from footfall.operators.order_metrics import order_metrics, order_sessions
-from footfall.operators.sessions import number_spans, with_duration
+from footfall.operators.order_metrics import order_medians, order_samples, order_sessions
+from footfall.operators.sessions import with_duration
 from footfall.sources.exports import publish_metrics
 from footfall.sources.tables import Position
-from footfall.store.sessions import SPAN_COLUMNS, plan_update
-from footfall.streaming.job import DeliveryJob
+from footfall.store.sessions import SPAN_COLUMNS, SPAN_KEY, SessionUpdate, plan_update
+from footfall.streaming.job import APPENDS_PER_FOLD, DeliveryJob
 from footfall.vocabulary import MEDIAN_MINUTES, MEDIAN_VISITS, TIMEOUT_MINUTES
 
 
 class LiveOrderMetrics(DeliveryJob):
     """Publishes the order metrics anew after every delivery, and keeps a ``log`` of them.
 
-    They are taken from a table of sessions, so the events of the history are read only once.
+    The medians are taken from ``value_counts``. A delivery appends how those change for the
+    customers it touches, which it works out from a table of ``sessions``.
     """
 
     def __init__(
@@ -39,10 +40,15 @@ class LiveOrderMetrics(DeliveryJob):
         self.sessions = self.open_table(
             "sessions", f"{SPAN_COLUMNS}, order_time timestamp_ntz", week_of("session_start")
         )
+        self.value_counts = self.open_table(
+            "value_counts", "visits bigint, qualifying_us bigint, n bigint"
+        )
         if history is not None:
             before_first_batch = (-1,)
             sessions = order_sessions(identified(history), timeout_minutes)
             self.sessions.append(sessions, before_first_batch)
+            stored = self.sessions.read().withColumn("n", F.lit(1))
+            self.value_counts.append(_count_values(stored), before_first_batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("batch_no", "customer_id", "ip", "timestamp", "event_type")
@@ -50,9 +56,31 @@ class LiveOrderMetrics(DeliveryJob):
     def process_delivery(self, rows: DataFrame, batch_no: int, position: Position) -> None:
         if self.log.has_reached(position):
             return
-        stored, events = self.sessions.read(), identified(rows)
-        update = plan_update(stored, events, self.timeout_minutes, order_time=earliest_order())
+        events, order_time = identified(rows), earliest_order()
+        update = plan_update(self.sessions, events, self.timeout_minutes, order_time=order_time)
+        self.value_counts.append(_count_values(self._before_and_after(update)), position)
         update.apply(self.sessions, position)
-        sessions = with_duration(number_spans(self.sessions.read(), self.timeout_minutes))
-        metrics = publish_metrics(order_metrics(sessions), self.metrics_path)
-        self.log.append(metrics.withColumn("batch_no", F.lit(batch_no)), position)
+        if len(self.value_counts.folders()) > APPENDS_PER_FOLD:
+            self.value_counts.replace(_add_up(self.value_counts.read()))
+
+        counts = self.value_counts.read()
+        metrics = order_medians(counts, weight="n", qualifying_sessions=F.col("n"))
+        published = publish_metrics(metrics, self.metrics_path)
+        self.log.append(published.withColumn("batch_no", F.lit(batch_no)), position)
+
+    def _before_and_after(self, update: SessionUpdate) -> DataFrame:
+        """The touched customers' sessions as they were, with ``n`` -1, and as they will be."""
+        before = self.sessions.read().join(update.fresh, "customer_id", "left_semi")
+        after = before.join(update.outdated, list(SPAN_KEY), "left_anti").unionByName(
+            update.fresh.select(before.columns)
+        )
+        return before.withColumn("n", F.lit(-1)).unionByName(after.withColumn("n", F.lit(1)))
+
+
+def _count_values(sessions: DataFrame) -> DataFrame:
+    samples = order_samples(with_duration(sessions), by=["n"], order="session_start")
+    return _add_up(samples.where(F.col("qualifying_us").isNotNull()))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("visits", "qualifying_us").agg(F.sum("n").alias("n")).where("n <> 0")

@@ -32,11 +32,9 @@ from footfall.sources.literals import literal_rows
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Position
 from footfall.store.sessions import SPAN_COLUMNS, plan_update
-from footfall.streaming.job import DeliveryJob, StreamJob
+from footfall.streaming.job import APPENDS_PER_FOLD, DeliveryJob, StreamJob
 from footfall.vocabulary import TIMEOUT_MINUTES
 
-APPENDS_PER_FOLD = 30
-
 
 class SessionSummaries(StreamJob):
     """Keeps ``sessions`` equal to the batch result: late events extend and join stored ones."""
@@ -52,8 +50,8 @@ class SessionSummaries(StreamJob):
         return stream.select("customer_id", "ip", "timestamp", "event_type")
 
     def process(self, rows: DataFrame, position: Position) -> None:
-        stored, events = self.sessions.read(), identified(rows)
-        update = plan_update(stored, events, self.timeout_minutes, has_order=holds_order())
+        events = identified(rows)
+        update = plan_update(self.sessions, events, self.timeout_minutes, has_order=holds_order())
         update.apply(self.sessions, position)
 
 

@@ -19,8 +19,8 @@ class Stops:
         """Run ``job`` again and again, each time up to just after the first commit that is new."""
         publish = FolderTable._publish
 
-        def publish_and_stop(table: FolderTable, folders: dict, position: tuple) -> None:
-            publish(table, folders, position)
+        def publish_and_stop(table: FolderTable, folders: dict, position: tuple, *more) -> None:
+            publish(table, folders, position, *more)
             commit = (table.path, position)
             if table.version > 1 and commit not in self.passed:
                 self.passed.add(commit)

@@ -5,18 +5,17 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from footfall.plans import exports
 from footfall.plans.sessions import daily_session_summary
-from footfall.sources.exports import csv_export, document_export
-from footfall.sources.tables import FolderTable
+from footfall.sources.exports import csv_export
 from footfall.store.events import stored_form
 from tests.support import at, event, frame, rows_of, write_dataset
 
 
-def files_of(table):
-    folders = [Path(folder.removeprefix("file:")) for folder in table.folders()]
-    return sorted(file for folder in folders for file in folder.glob("part-*"))
+def files_of(folder):
+    return sorted(Path(folder).rglob("part-*"))
 
 
 def test_csv_loses_no_value(spark, tmp_path):
@@ -32,7 +31,7 @@ def test_csv_loses_no_value(spark, tmp_path):
     assert rows_of(export.read()) == rows_of(rows)
 
     queries = {}
-    for file in files_of(export):
+    for file in files_of(export.path):
         with file.open(newline="", encoding="utf-8") as records:
             queries |= {int(record[0]): record[6] for record in csv.reader(records)}
     assert queries == {id: text or "" for id, text in enumerate(texts)}
@@ -41,7 +40,7 @@ def test_csv_loses_no_value(spark, tmp_path):
 def test_csv_has_no_header_and_tells_null_from_empty_text(spark, tmp_path):
     export = csv_export(spark, str(tmp_path))
     export.replace(stored_form(frame(spark, [event(1, 7, "10:00", page="")])))
-    assert "".join(file.read_text() for file in files_of(export)) == (
+    assert "".join(file.read_text() for file in files_of(export.path)) == (
         '1,page_view,2025-02-05 10:00:00.000000,7,A,192.0.2.1,,"",,1\n'
     )
 
@@ -59,13 +58,24 @@ def test_a_rerun_replaces_an_export(spark, tmp_path):
         (second,) = rows_of(job(spark, after, f"{tmp_path}/out"))
         assert first != second
 
+    for name in ("events_csv", "session_documents"):
+        content = "".join(file.read_text() for file in files_of(tmp_path / "out" / name))
+        assert content.count("\n") == 1 and "2025-02-05" in content
+    assert pq.read_table(tmp_path / "out" / "timeline")["id"].to_pylist() == [2]
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "events_csv").mkdir()
+    with pytest.raises(FileExistsError):
+        csv_export(spark, str(tmp_path)).replace(stored_form(frame(spark, [])))
+
 
 def test_a_long_session_continues_in_further_documents_under_its_start_date(spark, tmp_path):
     times = [at("23:00:00.000001") + timedelta(minutes=n) for n in range(201)]
     events = [event(n, 1, time.isoformat(), query="lamp") for n, time in enumerate(times)]
     exports.export_session_documents(spark, write_dataset(tmp_path, shop_events=events), tmp_path)
 
-    files = files_of(document_export(spark, f"{tmp_path}/session_documents"))
+    files = files_of(tmp_path / "session_documents")
     assert {file.parent.name for file in files} == {"part=2025-02-05"}
     documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     documents.sort(key=lambda document: document["chunk_no"])
@@ -78,7 +88,7 @@ def test_a_long_session_continues_in_further_documents_under_its_start_date(spar
 
 def test_timeline_files_are_in_order_when_read_by_name(spark, shop_data, tmp_path):
     size = exports.customer_timeline_export(spark, shop_data, str(tmp_path)).count()
-    files = files_of(FolderTable(spark, f"{tmp_path}/timeline"))
+    files = files_of(tmp_path / "timeline")
     assert len(files) > 1
     numbers = [n for file in files for n in pq.read_table(file)["row_no"].to_pylist()]
     assert numbers == list(range(1, size + 1))

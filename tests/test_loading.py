@@ -75,6 +75,29 @@ def test_a_later_load_adds_only_new_files_and_joins_sessions(spark, source, targ
     assert Warehouse(spark, str(target)).rejects.read().count() == 2
 
 
+def test_a_rerun_with_another_timeout_renumbers_what_is_stored(spark, tmp_path, target, capsys):
+    visit = [event(1, 7, "08:00"), event(2, 7, "08:20"), event(3, 7, "08:21", "placed_order")]
+    write_log(tmp_path / "a.jsonl", *visit)
+    for timeout, metrics in ((8, [2.0, 0.5]), (30, [1.0, 21.0])):
+        command("run", "--source", tmp_path / "a.jsonl", "--target", target, "--timeout", timeout)
+        assert list(json.loads(capsys.readouterr().out).values()) == metrics
+    assert rows_of(Warehouse(spark, str(target)).refusals.read()) == []
+
+
+def test_a_file_that_reuses_a_stored_id_or_has_too_long_a_customer_is_refused(spark, tmp_path):
+    logs, warehouse = tmp_path / "logs", Warehouse(spark, f"{tmp_path}/warehouse")
+    write_log(logs / "a.jsonl", event(1, "7" * 255, "10:00"))
+    warehouse.load(LogFolder(spark, str(logs)).read())
+    write_log(logs / "b.jsonl", event(1, 8, "10:00"))
+    write_log(logs / "c.jsonl", event(2, "7" * 256, "10:00"))
+    warehouse.load(LogFolder(spark, str(logs)).read())
+    assert rows_of(warehouse.events.read(), "id", "customer_id") == [(1, "7" * 255)]
+    assert rows_of(warehouse.refusals.read()) == [
+        (f"file:{logs}/b.jsonl", "already_stored", 1),
+        (f"file:{logs}/c.jsonl", "customer_id_too_long", 1),
+    ]
+
+
 def test_timeout_and_order_type_are_options(spark, source, target, capsys):
     command("run", "--source", source, "--target", target, "--timeout", 5, "--order-type", "paid")
     assert session_ids(spark, target) == [(1, 1), (2, 2), (3, 3), (4, 3)]
@@ -86,6 +109,16 @@ def test_timeout_and_order_type_are_options(spark, source, target, capsys):
     assert session_ids(spark, target) == SESSION_IDS
 
 
+def test_maintenance_commands_work_on_the_stored_events(spark, source, target, tmp_path):
+    command("load", "--source", source, "--target", target)
+    assert command("compact", "--target", target) == command("vacuum", "--target", target) == 0
+    assert command("expire", "--target", target, "--cutoff", "2025-02-05T10:10") == 0
+    assert session_ids(spark, target) == SESSION_IDS[2:]
+    spark.range(7, 8).toDF("customer_id").write.parquet(f"{tmp_path}/requests")
+    assert command("erase", "--target", target, "--requests", tmp_path / "requests") == 0
+    assert Warehouse(spark, str(target)).events.sessions().isEmpty()
+
+
 def test_a_missing_source_or_table_is_a_failure(spark, tmp_path, target):
     assert command("run", "--source", tmp_path / "absent", "--target", target) == 1
     assert command("report", "--target", target) == 1
@@ -104,6 +137,9 @@ def test_stored_events_are_exported_for_sql_databases(spark, source, target, tmp
     try:
         assert [command("export-database", "--target", target) for _ in range(2)] == [0, 1]
         assert command("drop-from-database") == command("export-database", "--target", target) == 0
+        assert command("report-database", "--target", target) == 0
+        assert json.loads(capsys.readouterr().out) == METRICS
+        assert command("report-database", "--target", target, "--table", "absent") == 1
     finally:
         spark.conf.unset("spark.footfall.jdbc.url")
     assert rows_of(database.read(), "id", "session_id") == SESSION_IDS

@@ -123,6 +123,16 @@ def test_metrics_are_logged_once_per_delivery_and_republished(spark, feed, tmp_p
     assert list(json.loads(published.read_text()).values()) == [2.0, 2.0]
 
 
+def test_live_metrics_change_only_the_counts_of_touched_customers(spark, feed):
+    history = [event(1, 7, "09:00"), event(2, 7, "09:10"), event(3, 7, "09:11", ORDER)]
+    history += [event(4, 8, "09:00"), event(5, 8, "09:03", ORDER)]
+    job_class = partial(LiveOrderMetrics, history=frame(spark, history))
+    job = feed.deliver(event(6, 7, "09:05")).into(job_class)
+    assert rows_of(job.log.read()) == [(1, 2, 1.0, 7.0)]
+    changes = spark.read.parquet(job.value_counts.folders()[-1])
+    assert rows_of(changes) == [(1, 660_000_000, 1), (2, 0, -1), (None, 60_000_000, -1)]
+
+
 def test_a_late_order_withdraws_an_abandoned_addition(feed):
     feed.deliver(event(1, 7, "10:10", ADD), event(2, 7, "10:09:59", ADD))
     job = feed.deliver(event(3, 8, "10:20", ORDER)).into(CartAbandonment)

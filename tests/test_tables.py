@@ -18,12 +18,13 @@ from footfall.sources.catalog import CatalogTable, temporary_database
 from footfall.sources.database import DatabaseTable, configured_table
 from footfall.sources.scratch import materialize, scratch_scope, shared_folder
 from footfall.sources.tables import FolderTable
-from footfall.store.events import append_checked, events_table, stored_form
+from footfall.store.event_table import EventTable
+from footfall.store.events import append_checked, stored_form
 from footfall.vocabulary import MEDIAN_MINUTES, MEDIAN_VISITS
 from tests.support import at, event, frame, rows_of
 
 ROWS = [
-    event(1, 123, "10:00:00.000001", "PAGE_VIEW", page="/home"),
+    event(1, 123, "10:00:00.000001", "PAGE_VIEW", page="/home", ip="🎁" * 50),
     event(2**62, 0, "2025-03-30T02:30", None, ip="", query=" é🎁\n" * 20_000, referrer=""),
 ]
 
@@ -36,7 +37,7 @@ def stored(spark, rows):
 def table(request, spark, tmp_path):
     with ExitStack() as stack:
         if request.param == "folder":
-            yield events_table(spark, str(tmp_path))
+            yield EventTable(spark, str(tmp_path))
         elif request.param == "catalog":
             yield CatalogTable(spark, f"{stack.enter_context(temporary_database(spark))}.events")
         else:
@@ -92,7 +93,7 @@ def test_a_failed_append_adds_nothing(spark, table):
 def test_an_unusable_target_raises(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(Py4JJavaError):
-        events_table(spark, f"{tmp_path}/file/events").create()
+        EventTable(spark, f"{tmp_path}/file/events").create()
     with pytest.raises(AnalysisException):
         CatalogTable(spark, "no_such_database.events").create()
     with pytest.raises(Py4JJavaError):
@@ -109,12 +110,21 @@ def test_a_catalog_table_with_other_columns_is_not_taken_over(spark):
 def test_the_database_enforces_key_and_limits_itself(spark, tmp_path):
     table = configured_table(spark, local_folder=str(tmp_path))
     table.create()
-    for bad in (event(1, 1, "11:00"), event(9, 1, "11:00", ip="9" * 51)):
+    for bad in (event(1, 1, "11:00"), event(9, 1, "11:00", ip="🎁" * 51)):
         with pytest.raises(Py4JJavaError):
             table.append(stored(spark, [*ROWS, bad]))
     assert table.read().count() == 0
 
 
+def test_an_id_too_wide_for_an_existing_table_is_refused_with_its_reason(spark, tmp_path):
+    configured_table(spark, "narrow", str(tmp_path)).create(key_bits=32)
+    table = configured_table(spark, "narrow", str(tmp_path))
+    with pytest.raises(ConstraintError, match="^id_out_of_range: 1 rows$"):
+        append_checked(table, stored(spark, ROWS))
+    append_checked(table, stored(spark, [event(2**31 - 1, 1, "10:00")]))
+    assert rows_of(table.read(), "id") == [(2**31 - 1,)]
+
+
 @pytest.mark.parametrize("zone", ["Europe/Amsterdam", "Australia/Lord_Howe", "America/Havana"])
 def test_the_jvms_time_zone_moves_no_time_in_the_database(spark, tmp_path, request, zone):
     zones = spark._jvm.java.util.TimeZone
@@ -193,6 +203,8 @@ class TestFolderTable:
         numbers_at(spark, numbers.path).append(spark.range(1))
         with pytest.raises(FileExistsError):
             numbers.replace(spark.range(0))
+        with pytest.raises(FileExistsError):
+            numbers.vacuum()
         assert FolderTable(spark, numbers.path).read().count() == 7
 
     def test_rows_of_another_type_are_refused(self, spark, numbers):
@@ -201,7 +213,7 @@ class TestFolderTable:
 
     def test_an_absent_table_is_an_error_not_an_empty_one(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
-            events_table(spark, f"{tmp_path}/absent").read()
+            EventTable(spark, f"{tmp_path}/absent").read()
 
 
 def test_a_scope_discards_only_what_was_materialized_inside_it(spark):
