@@ -1,6 +1,6 @@
 """Telling a page's article from its boilerplate by a minimum cut.
 
-Each block of text is a node. A linear classifier's log-odds that it is content become its capacity
+Each block of text is a node. A logistic classifier's log-odds that it is content are its capacity
 to the source or the sink. Edges between blocks that follow each other, or have one parent in the
 tree, charge for labelling them differently. The maximum flow then gives the cheapest labelling of
 the whole page, in which a doubtful block goes the way of its surroundings.
@@ -9,6 +9,7 @@ the whole page, in which a doubtful block goes the way of its surroundings.
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +19,64 @@ from footfall.llm.corpus import unpack_row, whole_row
 from footfall.llm.html_blocks import Block, blocks_of
 from footfall.llm.tasks import array_function, text_function
 
-# The log-odds that each feature of a block adds to its being content.
-WEIGHTS = {
+# The log-odds that each feature of a block adds to its being content, before any training: first
+# those of the block itself, then those of the marked parts of the page around it.
+_OWN_WEIGHTS = {
     "bias": -2.0,
     "log_words": 0.9,
     "is_prose": 1.5,
     "is_title": 4.5,
     "ends_sentence": 0.5,
     "in_links": -5.5,
+}
+WEIGHTS = _OWN_WEIGHTS | {
     "in_furniture": -18.0,
     "in_layout": -18.0,
-    "in_article": 4.0,
-    "beside_article": -5.5,
+    "in_article": 4.5,
+    "beside_article": -6.0,
 }
 # What it costs to part neighbours that are one step apart in the tree, and to part siblings.
 ADJACENCY = 1.5
 KINSHIP = 0.8
 
 _LONG_BLOCK_WORDS = 100
+_PAGE_WEIGHT = 0.1
+_LEAST_STEP = 1e-7
 # Capacities are whole numbers of this part of a unit, so that flows are exact.
 _GRAINS = 100
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), bool: pa.bool_(), float: pa.float64()}
 _BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
 
 
+def train_weights(pages: DataFrame, evidence: float = 30) -> dict[str, float]:
+    """Fit the weights of a block's own features to the blocks whose surroundings settle the label.
+
+    What pages with marked articles and furniture teach then serves the pages without such marks.
+    The fit is a logistic regression on all such blocks, drawn towards ``WEIGHTS``. Such labels are
+    weak and pages share templates, so the blocks of a page count as a tenth of an example, and all
+    together as at most ``evidence``. Without any, the weights stay as they are.
+    """
+    features = _features(F.col("block"))
+    is_boilerplate = features["in_furniture"] + features["in_layout"] >= 1
+    label = F.when(is_boilerplate, 0.0).when(features["in_article"] == 1, 1.0)
+    own = F.array(*(features[name].cast("double") for name in _OWN_WEIGHTS))
+    # The features take so few values that there are under 20,000 kinds of example.
+    kinds = (
+        _parsed(pages.select("html"))
+        .withColumn("weight", F.try_divide(F.lit(_PAGE_WEIGHT), F.size("parsed")))
+        .withColumn("block", F.explode("parsed"))
+        .groupBy(own.alias("features"), label.alias("label"))
+        .agg(F.sum("weight").alias("weight"))
+        .dropna()
+        .collect()
+    )
+    if not kinds:
+        return dict(WEIGHTS)
+    examples, labels, counts = map(np.array, zip(*kinds, strict=True))
+    fitted = _regress(examples, labels, counts * min(1, evidence / counts.sum()))
+    return WEIGHTS | dict(zip(_OWN_WEIGHTS, fitted.tolist(), strict=True))
+
+
 def with_labelled_blocks(
     pages: DataFrame, weights: Mapping[str, float] = WEIGHTS, smoothness: float = 1.0
 ) -> DataFrame:
@@ -50,9 +85,7 @@ def with_labelled_blocks(
     Where two labellings cost the same, the one with less content wins. A null or empty page has no
     blocks. Rows are handled one by one, with no shuffle, so repeated rows repeat.
     """
-    spark = pages.sparkSession
-    parse = text_function(spark, _parse, from_arrow_type(_BLOCKS).simpleString())
-    label = array_function(spark, _label, "array<boolean>")
+    label = array_function(pages.sparkSession, _label, "array<boolean>")
 
     def node(block: Column) -> Column:
         features = _features(block)
@@ -68,18 +101,7 @@ def with_labelled_blocks(
             F.col("labels")[n].alias("is_content"),
         )
 
-    def is_article(block: Column) -> Column:
-        return block["article_share"] > block["furniture_share"] + block["layout_share"]
-
-    parsed = pages.select(whole_row(), parse("html").alias("parsed")).withColumns(
-        {
-            "has_article": F.exists("parsed", is_article),
-            "wrapped_share": F.array_min("parsed.layout_share"),
-        }
-    )
-    # Generating the row anew keeps the two page features from being recomputed for every block.
-    parsed = parsed.select(F.inline(F.array(F.struct("*"))))
-    graphs = parsed.withColumn("nodes", F.transform("parsed", node))
+    graphs = _parsed(pages).withColumn("nodes", F.transform("parsed", node))
     cut = graphs.withColumn("labels", label("nodes"))
     return unpack_row(cut.withColumn("blocks", F.transform("parsed", labelled)), "blocks")
 
@@ -129,6 +151,34 @@ def minimum_cut(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]])
     return is_source_side
 
 
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``parsed`` blocks and what their features need to know of the page."""
+
+    def is_article(block: Column) -> Column:
+        return block["article_share"] > block["furniture_share"] + block["layout_share"]
+
+    parse = text_function(pages.sparkSession, _parse, from_arrow_type(_BLOCKS).simpleString())
+    of_page = F.struct(
+        F.exists("parsed", is_article).alias("has_article"),
+        F.array_min("parsed.layout_share").alias("wrapped_share"),
+    )
+    # Coming out of a generator, these are not computed anew for every block.
+    parsed = pages.select(whole_row(), parse("html").alias("parsed"))
+    return parsed.select("*", F.inline(F.array(of_page)))
+
+
+def _regress(examples: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method with the upper bound on the curvature, under which every step gains."""
+    weights = prior = np.array(list(_OWN_WEIGHTS.values()))
+    curvature = examples.T * counts @ examples / 4 + np.eye(len(prior))
+    while True:
+        errors = labels - 1 / (1 + np.exp(-examples @ weights))
+        step = np.linalg.solve(curvature, counts * errors @ examples + prior - weights)
+        weights = weights + step
+        if abs(step).max() < _LEAST_STEP:
+            return weights
+
+
 def _features(block: Column) -> dict[str, Column]:
     return {
         "bias": F.lit(1),
@@ -136,7 +186,7 @@ def _features(block: Column) -> dict[str, Column]:
         "is_prose": block["is_prose"],
         "is_title": block["is_title"],
         "ends_sentence": F.greatest(*(block["text"].endswith(stop) for stop in ".!?。")),
-        "in_links": block["link_share"],
+        "in_links": F.round(block["link_share"], 1),
         "in_furniture": block["furniture_share"],
         # A form or the like that wraps the whole page says nothing about any one block.
         "in_layout": block["layout_share"] - F.col("wrapped_share"),

@@ -5,10 +5,10 @@ from html import unescape
 from itertools import combinations, product
 from random import Random
 
-from footfall.llm.html_extraction import minimum_cut, with_main_text
+from footfall.llm.html_extraction import minimum_cut, train_weights, with_main_text
 from footfall.llm.queries import main_texts
 from tests.llm.corpora import prose, table, with_clashes
-from tests.support import assert_rows, read_table
+from tests.support import assert_rows, plan_of, read_table
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 120)
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a><li><a href=/b>Shop</a></ul>"
@@ -42,9 +42,21 @@ EXPECTED = {
 
 def test_articles_are_told_from_boilerplate_in_tidy_and_broken_pages(spark):
     pages = table(spark, [(None, None, html) for html in [*EXPECTED, None]], "pages")
-    result = with_main_text(with_clashes(pages, "text blocks parsed nodes labels row"))
+    pages = with_clashes(pages, "text block blocks parsed nodes labels row")
     expected = [(html, EXPECTED[html], "mine") for html in [*EXPECTED, None]]
-    assert_rows(result.select("html", "text", "labels"), expected)
+    for result in (with_main_text(pages), with_main_text(pages, weights=train_weights(pages))):
+        assert_rows(result.select("html", "text", "labels"), expected)
+        assert plan_of(result).count("by_slice(") == 1
+
+
+def test_pages_with_marks_teach_how_to_read_those_without(spark):
+    slogan = prose(4, 12)
+    marked = f"<div class=ad>{slogan}</div><article><p>{ONE}<p>Yes.</article><footer>{slogan}"
+    unmarked = f"<div>{slogan}</div>{LINKS}<div><p>{TWO}</div>"
+    pages = table(spark, [(1, None, unmarked), *[(2, None, marked)] * 20], "pages")
+    page = pages.where("page_id = 1")
+    assert with_main_text(page).first().text == f"{slogan}\n\n{TWO}"
+    assert with_main_text(page, weights=train_weights(pages)).first().text == TWO
 
 
 def test_a_doubtful_block_goes_the_way_of_its_neighbours(spark):
