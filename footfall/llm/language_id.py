@@ -21,7 +21,7 @@ from footfall.sources.scratch import materialize, scratch_scope
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 SEGMENT_WORDS = 8
-EM_ROUNDS = 10
+EM_ITERATIONS = 10
 # Together these bound the broadcast model to 64 MB.
 MAX_LANGUAGES = 256
 BUCKETS = 2**16
@@ -177,7 +177,7 @@ def _fit_mixture(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shares of each text's ``allowed`` languages, and the log-likelihood that they reach."""
     shares = allowed / allowed.sum(axis=0)
-    for _ in range(EM_ROUNDS):
+    for _ in range(EM_ITERATIONS):
         priors = (shares.clip(min=_LEAST_SHARE) * allowed).astype(np.float32)
         joint = likelihoods * np.repeat(priors, sizes, axis=1)
         marginal = joint.sum(axis=0)

@@ -8,7 +8,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter, sub
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.tasks import lists, text_function
-from footfall.llm.tokenizer import REMEMBERED_WORDS, WordTokenizer, load_tokenizer, map_words
+from footfall.llm.tokenizer import WordTokenizer, load_tokenizer, map_words, remembering
 from footfall.llm.words import WHITE_SPACE, is_among
 
+_REMEMBERED_WORDS = 2**19
 _REMEMBERED_TAILS = 2**17
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # The model's alphabet has no plain space, so one at the end only says that the word goes on.
@@ -89,7 +90,7 @@ class _PrefixCounter:
 
     def __init__(self, tokenizer: WordTokenizer):
         self.tokenizer = tokenizer
-        self.steps = lru_cache(REMEMBERED_WORDS)(self._steps)
+        self.steps = remembering(self._steps, _REMEMBERED_WORDS)
         self._tokens = lru_cache(_REMEMBERED_TAILS)(self._merge)
         self._may_follow = lru_cache(_REMEMBERED_TAILS)(self._stay_apart)
 
@@ -111,6 +112,19 @@ class _PrefixCounter:
             unfinished[kept:] = tail
         return counts
 
+    def _cluster_counts(self, clusters: list[str]) -> list[int]:
+        """The same for a run in which characters still change with the accents that follow them."""
+        counts: list[int] = []
+        unfinished: list[str] = []
+        for cluster in clusters:
+            for beginning in accumulate(cluster):
+                spelled, *loose = self.tokenizer.pieces(beginning)
+                kept, tail = self._extend(unfinished, spelled)
+                counts.append(kept + len(tail) + sum(len(self._merge(piece)) for piece in loose))
+            kept, tail = self._extend(unfinished, spelled + _GOES_ON)
+            unfinished[kept:] = tail
+        return counts
+
     def _extend(self, tokens: list[str], ending: str) -> tuple[int, tuple[str, ...]]:
         """How many ``tokens`` stay when ``ending`` is appended, and the tokens after them."""
         kept, tail = len(tokens), self._tokens(ending)
@@ -153,7 +167,14 @@ class _PrefixCounter:
                 and spelled == piece.translate(self.tokenizer.spelling)
                 and (is_composed or all(unicodedata.category(c)[0] != "M" for c in piece))
             )
-            if not is_as_written:
+            if not is_as_written and start == len(counts) and not _joins_previous(word[start]):
+                clusters = _clusters(word, start, end)
+                # Without their accents, the first two letters could complete a contraction.
+                encode_up_to(start + len("".join(clusters[:2])))
+                rest = self._cluster_counts(clusters)[len(counts) - start :]
+                counts.extend(before + count for count in rest)
+                boundary, before_boundary = start, before
+            elif not is_as_written:
                 encode_up_to(end)
             elif piece in self.tokenizer.specials or (piece[0] == "'" and piece[1:].isalpha()):
                 encode_up_to(end)
@@ -174,6 +195,19 @@ class _PrefixCounter:
             yield offsets[0][0], offsets[-1][1], tokens
 
 
+def _joins_previous(character: str) -> bool:
+    """Whether composition can fuse a character with the one before: marks, and Hangul's parts."""
+    return unicodedata.category(character)[0] == "M" or "\u1161" <= character <= "\u11c2"
+
+
+def _clusters(word: str, start: int, end: int) -> list[str]:
+    """The characters from ``start`` to ``end``, each with all that join it."""
+    while end < len(word) and _joins_previous(word[end]):
+        end += 1
+    edges = [place for place in range(start, end) if not _joins_previous(word[place])]
+    return [word[first:last] for first, last in pairwise([*edges, end])]
+
+
 @lru_cache(1)
 def _load_counter(tokenizer_path: str) -> _PrefixCounter:
     return _PrefixCounter(load_tokenizer(tokenizer_path))

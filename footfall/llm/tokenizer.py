@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from footfall.llm.words import Words, is_among
 
-REMEMBERED_WORDS = 2**19
-
+_REMEMBERED_WORDS = 2**19
+_LONGEST_REMEMBERED = 64
 _LETTERS = string.ascii_letters.encode()
 _NO_LETTER = "\0"
 
@@ -28,6 +28,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def remembering(compute: Callable[[str], bytes], n_words: int) -> Callable[[str], bytes]:
+    """Remember the results for so many words. Long ones are left out, which bounds the memory."""
+    recall = lru_cache(n_words)(compute)
+    return lambda word: recall(word) if len(word) <= _LONGEST_REMEMBERED else compute(word)
+
+
 class _CharacterTable(dict):
     """A table for ``str.translate`` that works out a character's entry on first use."""
 
@@ -55,10 +61,10 @@ class WordTokenizer:
 
         self.id_type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 2**16 else np.uint32)
         self.specials = {t.content for t in self.library.get_added_tokens_decoder().values()}
-        self.spelling = _CharacterTable(lambda character: "".join(self._pieces(character)))
+        self.spelling = _CharacterTable(lambda character: "".join(self.pieces(character)))
         self._letter_spelling = _CharacterTable(self._spell_letter)
         self._stops = "".join(set(string.punctuation).difference(*self.specials)).encode()
-        self.word_ids = lru_cache(REMEMBERED_WORDS)(self._word_ids)
+        self.word_ids = remembering(self._word_ids, _REMEMBERED_WORDS)
 
     def encode(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
@@ -75,13 +81,14 @@ class WordTokenizer:
         is_plain = _NO_LETTER not in spelled and unicodedata.is_normalized("NFC", word)
         return spelled if is_plain else None
 
-    def _pieces(self, text: str) -> list[str]:
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text that merges happen within, in the model's own alphabet."""
         normalised = self.library.normalizer.normalize_str(text)
         return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normalised)]
 
     def _spell_letter(self, character: str) -> str:
         spelled = self.spelling[ord(character)]
-        return spelled if self._pieces(f"a{character}a") == [f"a{spelled}a"] else _NO_LETTER
+        return spelled if self.pieces(f"a{character}a") == [f"a{spelled}a"] else _NO_LETTER
 
     def _word_ids(self, word: str) -> bytes:
         spelled = self.spell_plain(word)

@@ -40,6 +40,7 @@ def test_truncation_takes_the_longest_prefix_within_the_budget(spark, vocabulary
 def test_whole_texts_are_counted_as_the_library_does(spark, corpus_data, tmp_path, encode):
     texts = [row["text"] for row in read_table(corpus_data, "documents")[:200]]
     texts += [*ODD_TEXTS * 2, "a " * 2048, "a " * 2049, prose(4, 500) * 100]
+    texts += [unbroken * 20_000 for unbroken in ("a1", "İ", "e\N{COMBINING ACUTE ACCENT}")]
     expected = [
         (None, len((text or "").encode()), n, n > 2048)
         for text in texts
