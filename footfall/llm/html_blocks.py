@@ -57,6 +57,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond all code points already, and Python refuses to parse thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" says what is beside the element, not what it is.
 _MENTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
@@ -143,7 +145,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         marks = self._stack[-1].marks
         if not marks & _HIDDEN:
-            self._pieces.append((unescape(text), marks))
+            self._pieces.append((unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)), marks))
 
     def open(self, name: str, attributes: str) -> None:
         stack, is_block = self._stack, name in _BLOCK

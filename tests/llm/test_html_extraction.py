@@ -35,6 +35,7 @@ EXPECTED = {
     f"</p></div><article><p><b>1 < 2 {ONE}<p><svg/>{TWO}</b></i> <a href='cut": (
         f"1 < 2 {ONE}\n\n{TWO}"
     ),
+    f"<main>&#{'9' * 5000}; &#{'0' * 5000}65;": "\N{REPLACEMENT CHARACTER} A",
     f"<main>{'<div>' * 20_000}{ONE}<script>never closed": ONE,
     f"<main>{'<p>A line.' * 20_000}": "\n\n".join(["A line."] * 20_000),
 }
