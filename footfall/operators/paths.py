@@ -76,10 +76,12 @@ def top_paths(
         top = materialize(counts.orderBy(*most_common).limit(n))
         (max_characters,) = top.where(F.col("path").isNull()).select(F.max("characters")).first()
 
-    # The list has ``n`` rows at most, so it can be ranked in one task and broadcast.
+    # The list has ``n`` rows at most, so it can be ranked in one task and its digests broadcast.
     ranked = top.withColumn("path_rank", F.row_number().over(Window.orderBy(*most_common)))
+    digest = F.sha2("path", 256).alias("digest")
+    listed = F.broadcast(ranked.select(digest, "path_rank"))
     durations = summarize(
-        sessions.join(F.broadcast(ranked.select("path", "path_rank")), "path"),
+        sessions.select(digest, "duration_us").join(listed, "digest"),
         by=["path_rank"],
         percentiles={"median_us": median("duration_us")},
     )
