@@ -59,7 +59,7 @@ class EventTable(FolderTable):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         rows = self.read_as_written(partitions)
-        if not self._side_folders():
+        if not self._correction_folders():
             return rows
         return with_new_ids(rows, self.corrections(), self.timeout_minutes)
 
@@ -77,7 +77,7 @@ class EventTable(FolderTable):
 
     def corrections(self) -> DataFrame:
         """The ``new_id`` of each time cell that holds events with an outdated one."""
-        return self.spark.read.schema(_CORRECTIONS).parquet(*self._side_folders())
+        return self.spark.read.schema(_CORRECTIONS).parquet(*self._correction_folders())
 
     def append_with_corrections(self, rows: DataFrame, corrections: DataFrame) -> None:
         """Add rows, and replace the corrections in the same step."""
@@ -91,7 +91,7 @@ class EventTable(FolderTable):
 
     def settle(self) -> None:
         """Rewrite the weeks that have corrections, so that reading needs no join."""
-        if self._side_folders():
+        if self._correction_folders():
             weeks = self.weeks_of(self.corrections(), self.timeout_minutes)
             self.replace(self.read(weeks), weeks, properties={"corrections": None})
 
@@ -102,10 +102,6 @@ class EventTable(FolderTable):
     def unused_folders(self) -> list[str]:
         return super().unused_folders() + self.expired.unused_folders()
 
-    def _side_folders(self) -> list[str]:
-        name = self.properties.get("corrections")
-        return [f"{self.path}/{name}"] if name else []
-
 
 def with_new_ids(rows: DataFrame, cells: DataFrame, timeout_minutes: float) -> DataFrame:
     """Give stored events the ``new_id`` of their time cell, where it has one."""
