@@ -109,7 +109,7 @@ class _Search:
 @contextmanager
 def _partitioned(links: DataFrame, seeds: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Shuffle the links once, those of a hub in several *lanes*; tell each node its ``lanes``."""
-    links = materialize(links.select("source", "target", "weight"))
+    links = links.select("source", "target", "weight")
     hubs = materialize(
         links.groupBy("source")
         .agg(F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes"))
@@ -121,7 +121,7 @@ def _partitioned(links: DataFrame, seeds: DataFrame) -> Iterator[tuple[DataFrame
 
     lane = F.pmod(F.hash("target"), "lanes").alias("lane")
     placed = (
-        with_lanes(with_lanes(links, "source").select(*links.columns, lane), "target")
+        materialize(with_lanes(with_lanes(links, "source").select(*links.columns, lane), "target"))
         .repartition(shuffle_partitions(links.sparkSession), "source", "lane")
         .sortWithinPartitions("source", "lane")
         .persist()
