@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.runtime import shuffle_partitions
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 # Each row counts as this much on top of its text, which bounds the rows of a slice too.
 _ROW_BYTES = 1024
 

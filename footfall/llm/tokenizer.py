@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from footfall.llm.words import Words, is_among
 
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 2**18
 _LONGEST_REMEMBERED = 64
 _LETTERS = string.ascii_letters.encode()
 _NO_LETTER = "\0"
