@@ -26,8 +26,6 @@ NOISE = {
     "variety": 0.01,
 }
 
-_COHORT_LEVELS = (("lang", "source"), ("lang",), ())
-
 
 def judge_documents(
     docs: DataFrame, max_distance: float = 10.0, support: float = 0.6, min_cohort: int = 30
@@ -53,16 +51,17 @@ def judge_documents(
         .withColumn("point", F.when(~F.col("base_failed"), _point()))
     )
 
-    cohorts = [_cohort(level) for level in _COHORT_LEVELS]
+    own, language, corpus = _cohort("lang", "source"), _cohort("lang"), _cohort()
     texts = materialize(rows.where(~F.col("base_failed")).select(*keys[1:], "point").distinct())
-    points = texts.select(F.explode(F.array(*cohorts)).alias("cohort"), "point")
+    points = texts.select(F.explode(F.array(own, language, corpus)).alias("cohort"), "point")
     estimates = robust_estimates(points, list(NOISE.values()), support, min_cohort)
-    estimates = broadcast_estimates(estimates, estimates.count(), len(NOISE))
 
-    rows = rows.withColumn("usual", F.lit(None))
-    for cohort in cohorts:
+    of_corpus = estimates.where(F.col("cohort") == corpus).select("estimate")
+    rows = rows.withColumn("usual", of_corpus.scalar())
+    estimates = broadcast_estimates(estimates, estimates.count(), len(NOISE))
+    for cohort in (language, own):
         rows = lookup(rows.withColumn("cohort", cohort), estimates, ["cohort"], "left")
-        rows = rows.withColumn("usual", F.coalesce("usual", "estimate")).drop("cohort", "estimate")
+        rows = rows.withColumn("usual", F.coalesce("estimate", "usual")).drop("cohort", "estimate")
     distance = F.sqrt(squared_distance(F.col("point"), F.col("usual"), len(NOISE)))
     kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= max_distance)
     return rows.withColumn("distance", distance).withColumn("kept", kept).drop("point", "usual")
@@ -73,7 +72,7 @@ def drop_outliers(docs: DataFrame, **options: float) -> DataFrame:
     return without(docs, judge_documents(docs, **options).where(~F.col("kept")))
 
 
-def _cohort(columns: tuple[str, ...]) -> Column:
+def _cohort(*columns: str) -> Column:
     values = (F.col(name).cast("string") for name in columns)
     return F.xxhash64(F.to_json(F.array(F.lit(""), *values)))
 
