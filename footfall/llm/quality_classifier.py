@@ -7,6 +7,7 @@ them, exactly, in blocks of bounded size.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import draw, text_hash
-from footfall.llm.tasks import text_function
+from footfall.llm.tasks import Batches, map_batches, text_function
 from footfall.llm.words import Words
 
 # A word's shape is the kind of its first and last byte, its length, and whether it repeats the
@@ -70,7 +71,7 @@ def train_neighbour_model(
 ) -> NeighbourModel:
     """Fit the latent space to documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` are drawn, which bounds what is collected (4 KB each) and broadcast.
+    At most ``max_examples`` are drawn, which bounds the fit (4 KB each) and the broadcast model.
     Equal texts make one example with their mean label, as do several labels of one id. Null ids,
     null labels and texts without words are passed over.
     """
@@ -90,13 +91,17 @@ def train_neighbour_model(
         .select(text_hash(), "label", count_terms("text").alias("terms"))
         .groupBy("text_hash")
         .agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
+        .dropna()
         .orderBy("text_hash")
         .limit(max_examples)
-        .toArrow()
+        .coalesce(1)
+    )
+    fit = map_batches(examples, partial(_fit, min(dimensions, TERMS)), "matrix binary")
+    projection, vectors, votes = (np.frombuffer(row.matrix, np.float32) for row in fit.collect())
+    n_axes = len(projection) // TERMS
+    return NeighbourModel(
+        projection.reshape(TERMS, n_axes), vectors.reshape(len(votes), n_axes), votes
     )
-    terms = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
-    has_words = terms.any(axis=1)
-    return _fit(terms[has_words], examples["label"].to_numpy()[has_words], dimensions)
 
 
 def with_quality_score(docs: DataFrame, model: NeighbourModel, neighbours: int = 7) -> DataFrame:
@@ -116,13 +121,20 @@ def with_quality_score(docs: DataFrame, model: NeighbourModel, neighbours: int =
     return docs.withColumn("score", text_function(docs.sparkSession, score, "double")("text"))
 
 
-def _fit(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> NeighbourModel:
-    """A truncated singular value decomposition, by way of the terms' Gram matrix."""
+def _fit(dimensions: int, examples: Batches) -> Batches:
+    """The model's three matrices, from a truncated decomposition of the terms' Gram matrix."""
+    packed, labels = bytearray(), []
+    for batch in examples:
+        labels += batch["label"].to_pylist()
+        for frequencies in batch["terms"]:
+            packed += frequencies.as_py()
+    terms = np.frombuffer(packed, np.float32).reshape(-1, TERMS)
     rarity = np.log1p((len(terms) + 1) / (np.count_nonzero(terms, axis=0) + 1), dtype=np.float32)
     weighted = _unit(terms * rarity)
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]
-    return NeighbourModel(projection, _unit(terms @ projection), labels.astype(np.float32))
+    matrices = (projection, _unit(terms @ projection), labels)
+    yield pa.record_batch({"matrix": [np.asarray(m, np.float32).tobytes() for m in matrices]})
 
 
 def _term_frequencies(texts: pa.Array) -> np.ndarray:
@@ -140,7 +152,9 @@ def _term_frequencies(texts: pa.Array) -> np.ndarray:
 
 
 def _packed_frequencies(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for row in _term_frequencies(texts)], pa.binary())
+    """The term frequencies of each text as one binary; null for a text without words."""
+    rows = _term_frequencies(texts)
+    return pa.array([row.tobytes() if row.any() else None for row in rows], pa.binary())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
