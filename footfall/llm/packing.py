@@ -28,6 +28,8 @@ PIECES = """
 """
 _ID = np.dtype("<u4")
 _LEAST_SHARE = 1e-9
+# With several cells to a task, those of a dominant source even out.
+_CELLS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def pack(
     sources = sorted(mixture or _largest_sources(encoded, max_queues))
     named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     # A cell is a stretch of a queue that is short enough for one task.
-    cell = F.floor(F.col("draw") * shuffle_partitions(spark))
+    cell = F.floor(F.col("draw") * shuffle_partitions(spark) * _CELLS_PER_TASK)
     queued = encoded.withColumns({"queue": F.zeroifnull(named), "cell": cell})
     cells = materialize(queued.groupBy("queue", "cell").agg(F.sum("doc_tokens").alias("tokens")))
 
