@@ -9,9 +9,10 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes the shuffles and splits the hot partitions of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Merges and streams build the same plans for batch after batch; these two make that cheap.
+    # Merges and streams build the same plans for batch after batch; these three make that cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
