@@ -15,6 +15,8 @@ from footfall.runtime import shuffle_partitions
 SLICE_BYTES = 2 * 2**20
 # Each row counts as this much on top of its text, which bounds the rows of a slice too.
 _ROW_BYTES = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICES_PER_BATCH = 4
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,13 +49,13 @@ def text_function(
 
 def array_function(spark: SparkSession, compute: Callable, returns: str) -> Callable[..., Column]:
     """An Arrow UDF whose code may use this package."""
-    _expose_package(spark)
+    _prepare_session(spark)
     return F.arrow_udf(compute, returns)
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """``mapInArrow`` for code that may use this package."""
-    _expose_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, columns)
 
 
@@ -65,7 +67,7 @@ def map_groups(
     def by_group(group: pa.Table) -> pa.Table:
         return compute(group)
 
-    _expose_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     groups = rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
     return groups.applyInArrow(by_group, columns)
 
@@ -80,11 +82,14 @@ def lists(sizes: Sequence[int] | np.ndarray, values: pa.Array | np.ndarray) -> p
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let the Python workers of a one-machine session import this package from where it lies.
+def _prepare_session(spark: SparkSession) -> None:
+    """Keep batches of texts small unless the session says otherwise, and expose this package.
 
-    On a cluster the package is installed on the executors or sent along with ``--py-files``.
+    The workers of a one-machine session import it from where it lies. On a cluster it is installed
+    on the executors or sent along with ``--py-files``.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICES_PER_BATCH * SLICE_BYTES)
     context = spark.sparkContext
     home = str(Path(__file__).resolve().parents[2])
     known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
