@@ -64,7 +64,8 @@ def train_weights(pages: DataFrame, evidence: float = 30) -> dict[str, float]:
     kinds = (
         _parsed(pages.select("html"))
         .withColumn("weight", F.try_divide(F.lit(_PAGE_WEIGHT), F.size("parsed")))
-        .withColumn("block", F.explode("parsed"))
+        # For a plain explode, Spark adds a filter that would parse each page once more.
+        .withColumn("block", F.explode_outer("parsed"))
         .groupBy(own.alias("features"), label.alias("label"))
         .agg(F.sum("weight").alias("weight"))
         .dropna()
