@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import draw
 from footfall.llm.tasks import Batches, map_batches, runs, slices, text_function
-from footfall.llm.tokenizer import encode_texts, load_tokenizer
+from footfall.llm.tokenizer import encode_texts, id_type, load_tokenizer
 from footfall.llm.words import ranges
 from footfall.runtime import shuffle_partitions
 from footfall.sources.scratch import materialize
@@ -94,7 +94,7 @@ def pack(
     if length < 1 or grain < 1:
         raise ValueError("The length of a sequence and the grain must be positive.")
     spark = docs.sparkSession
-    stored_id = load_tokenizer(tokenizer_path).id_type
+    stored_id = id_type(load_tokenizer(tokenizer_path))
     encode = text_function(spark, partial(encode_texts, tokenizer_path), "binary")
     encoded = docs.select(
         F.col("doc_id").cast("long"),

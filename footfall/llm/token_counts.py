@@ -4,7 +4,9 @@ The table of counts is stored beside the text. Questions of budget and truncatio
 expressions over it, and nothing is encoded again.
 """
 
+import re
 import unicodedata
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.spaced_tokenizers import SPACE_MARK, SpacedTokenizer
 from footfall.llm.tasks import lists, text_function
 from footfall.llm.tokenizer import WordTokenizer, load_tokenizer, map_words, remembering
 from footfall.llm.words import WHITE_SPACE, is_among
@@ -26,6 +29,9 @@ _REMEMBERED_TAILS = 2**17
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # The model's alphabet has no plain space, so one at the end only says that the word goes on.
 _GOES_ON = " "
+_BEFORE_SPACES = re.compile(rf"(?<=[^\s{SPACE_MARK}])(?= )")
+# So far into a piece, a prefix may be split otherwise: in a run of spaces or a contraction.
+_UNSETTLED_CHARS = 2
 
 
 def with_prefix_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -64,42 +70,108 @@ def truncated(budget: Column | int) -> Column:
 
 
 def _tables(tokenizer_path: str, texts: pa.Array) -> pa.Array:
-    """A prefix has the tokens of its whole words plus those of the beginning of one more."""
-    counter = _load_counter(tokenizer_path)
-    words = counter.tokenizer.split(texts)
-    word_steps, _ = map_words(words, counter.steps)
+    return _load_counter(tokenizer_path).tables(texts)
 
-    characters = words.data.translate(None, _CONTINUATION_BYTES)
-    steps = np.zeros(len(characters), np.int32)
-    steps[~is_among(characters, WHITE_SPACE)] = np.frombuffer(word_steps, np.int16)
 
-    # The space that leads each text stands for its empty prefix.
-    sizes = pc.utf8_length(texts).fill_null(0).to_numpy() + 1
-    counts = np.cumsum(steps[: sizes.sum()], dtype=np.int32)
-    counts -= np.repeat(counts[np.cumsum(sizes) - sizes], sizes)
-    return lists(sizes, counts)
-
-
-class _PrefixCounter:
-    """Counts the tokens of every prefix of a word.
+class _PrefixCounter(ABC):
+    """A prefix has the tokens of its whole words plus those of the beginning of one more.
 
     A list of tokens is the BPE encoding of its text exactly if each two neighbours are the
     encoding of theirs. So the encoding of a prefix is that of a shorter prefix plus a short tail:
     the shortest whose first token may follow the token before it.
     """
 
-    def __init__(self, tokenizer: WordTokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: WordTokenizer | SpacedTokenizer):
+        self.tokenizer, self._merge = tokenizer, tokenizer.merge
         self.steps = remembering(self._steps, _REMEMBERED_WORDS)
         self._tokens = lru_cache(_REMEMBERED_TAILS)(self._merge)
         self._may_follow = lru_cache(_REMEMBERED_TAILS)(self._stay_apart)
 
+    @abstractmethod
+    def tables(self, texts: pa.Array) -> pa.Array:
+        """For each text, the counts of all its prefixes."""
+
+    @abstractmethod
+    def _word_counts(self, word: str) -> list[int]:
+        """The counts of a word's prefixes, from that of one character on."""
+
     def _steps(self, word: str) -> bytes:
         """How each character changes the count, as 16-bit integers."""
-        is_plain = self.tokenizer.spell_plain(word)
-        counts = self._piece_counts(word) if is_plain else self._counts(word)
+        counts = self._word_counts(word)
         return array("h", map(sub, counts, [0, *counts])).tobytes()
 
+    def _extend(self, tokens: list[str], ending: str) -> tuple[int, tuple[str, ...]]:
+        """How many ``tokens`` stay when ``ending`` is appended, and the tokens after them."""
+        kept, tail = len(tokens), self._tokens(ending)
+        while kept and not self._may_follow(tokens[kept - 1], tail[0]):
+            kept -= 1
+            ending = tokens[kept] + ending
+            tail = self._tokens(ending)
+        return kept, tail
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        return self._merge(left + right) == (left, right)
+
+
+class _SpacedCounter(_PrefixCounter):
+    """For tokenizers that keep white space, which belongs to the word after it."""
+
+    def __init__(self, tokenizer: SpacedTokenizer):
+        super().__init__(tokenizer)
+        ends = "|".join([*map(re.escape, tokenizer.specials), r".\Z"])
+        self._up_to_specials = re.compile(f".*?(?:{ends})", re.DOTALL).findall
+
+    def tables(self, texts: pa.Array) -> pa.Array:
+        tables = [self._table(text or "") for text in texts.to_pylist()]
+        return lists([len(table) for table in tables], np.concatenate(tables))
+
+    def _table(self, text: str) -> np.ndarray:
+        lead = self.tokenizer.lead
+        steps = b"".join(map(self.steps, _BEFORE_SPACES.split(lead + text)))
+        return np.insert(np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)[len(lead) :], 0, 0)
+
+    def _word_counts(self, word: str) -> list[int]:
+        """A special string is ordinary text until its last character comes."""
+        counts = [0]
+        for part in self._up_to_specials(word):
+            own = [*self._ordinary_counts(part[:-1]), self.tokenizer.count(part)]
+            counts += [counts[-1] + count for count in own]
+        return counts[1:]
+
+    def _ordinary_counts(self, text: str) -> Iterator[int]:
+        previous, before_previous, before = "", 0, 0
+        for piece in self.tokenizer.pieces(text):
+            tokens: list[str] = []
+            for length, character in enumerate(piece, 1):
+                kept, tail = self._extend(tokens, self.tokenizer.spell(character))
+                tokens[kept:] = tail
+                if length <= _UNSETTLED_CHARS:
+                    yield before_previous + self.tokenizer.count(previous + piece[:length])
+                else:
+                    yield before + len(tokens)
+            previous, before_previous, before = piece, before, before + len(tokens)
+
+
+class _WordCounter(_PrefixCounter):
+    """For tokenizers that drop white space, and that may compose and lower-case letters."""
+
+    def tables(self, texts: pa.Array) -> pa.Array:
+        words = self.tokenizer.split(texts)
+        word_steps, _ = map_words(words, self.steps)
+
+        characters = words.data.translate(None, _CONTINUATION_BYTES)
+        steps = np.zeros(len(characters), np.int32)
+        steps[~is_among(characters, WHITE_SPACE)] = np.frombuffer(word_steps, np.int16)
+
+        # The space that leads each text stands for its empty prefix.
+        sizes = pc.utf8_length(texts).fill_null(0).to_numpy() + 1
+        counts = np.cumsum(steps[: sizes.sum()], dtype=np.int32)
+        counts -= np.repeat(counts[np.cumsum(sizes) - sizes], sizes)
+        return lists(sizes, counts)
+
+    def _word_counts(self, word: str) -> list[int]:
+        return self._piece_counts(word) if self.tokenizer.spell_plain(word) else self._counts(word)
+
     def _piece_counts(self, piece: str) -> list[int]:
         """The counts inside one run of letters or of symbols, where merges happen."""
         counts: list[int] = []
@@ -125,18 +197,6 @@ class _PrefixCounter:
             unfinished[kept:] = tail
         return counts
 
-    def _extend(self, tokens: list[str], ending: str) -> tuple[int, tuple[str, ...]]:
-        """How many ``tokens`` stay when ``ending`` is appended, and the tokens after them."""
-        kept, tail = len(tokens), self._tokens(ending)
-        while kept and not self._may_follow(tokens[kept - 1], tail[0]):
-            kept -= 1
-            ending = tokens[kept] + ending
-            tail = self._tokens(ending)
-        return kept, tail
-
-    def _merge(self, spelled: str) -> tuple[str, ...]:
-        return tuple(token.value for token in self.tokenizer.merge(spelled))
-
     def _stay_apart(self, left: str, right: str) -> bool:
         bare = right.removesuffix(self.tokenizer.word_end)
         return self._merge(left + bare + (_GOES_ON if bare == right else "")) == (left, right)
@@ -210,4 +270,5 @@ def _clusters(word: str, start: int, end: int) -> list[str]:
 
 @lru_cache(1)
 def _load_counter(tokenizer_path: str) -> _PrefixCounter:
-    return _PrefixCounter(load_tokenizer(tokenizer_path))
+    tokenizer = load_tokenizer(tokenizer_path)
+    return (_WordCounter if isinstance(tokenizer, WordTokenizer) else _SpacedCounter)(tokenizer)

@@ -1,7 +1,7 @@
-"""Word-level BPE tokenizers, applied to each distinct word once instead of to whole texts.
+"""Loading BPE tokenizers, and applying word-level ones to each distinct word once.
 
-Such a tokenizer drops white space and marks the last token of a word, so the tokens of a text are
-those of its words. A worker remembers the words that it met last.
+A word-level tokenizer drops white space and marks the last token of a word, so the tokens of a
+text are those of its words. A worker remembers the words that it met last.
 """
 
 import os
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from footfall.llm.spaced_tokenizers import ByteTokenizer, PieceTokenizer, SpacedTokenizer
 from footfall.llm.words import Words, is_among
 
 _REMEMBERED_WORDS = 2**18
@@ -45,21 +46,15 @@ class _CharacterTable(dict):
 
 
 class WordTokenizer:
-    """The tokenizer in a JSON file that every executor can open under the same path.
+    """BPE that marks word ends and drops white space. Special strings become their tokens."""
 
-    Special strings inside texts become their tokens; nothing is added, truncated or padded.
-    """
-
-    def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.merge = self.library.model.tokenize
-        self.word_end: str = getattr(self.library.model, "end_of_word_suffix", None)
+    def __init__(self, library: Tokenizer):
+        self.library, self.n_ids = library, library.get_vocab_size()
+        self.word_end: str = library.model.end_of_word_suffix
         if not self.word_end or self.encode("a.\n b") != self.encode("a . b"):
-            raise ValueError(f"{path} is no BPE tokenizer that marks word ends and drops spaces.")
+            raise ValueError("The tokenizer does not both mark word ends and drop spaces.")
 
-        self.id_type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 2**16 else np.uint32)
+        self.id_type = id_type(self)
         self.specials = {t.content for t in self.library.get_added_tokens_decoder().values()}
         self.spelling = _CharacterTable(lambda character: "".join(self.pieces(character)))
         self._letter_spelling = _CharacterTable(self._spell_letter)
@@ -69,6 +64,9 @@ class WordTokenizer:
     def encode(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def merge(self, spelled: str) -> tuple[str, ...]:
+        return tuple(token.value for token in self.library.model.tokenize(spelled))
+
     def split(self, texts: pa.Array) -> Words:
         """Split at white space, and also before punctuation that follows a letter."""
         words = Words.of(texts)
@@ -92,14 +90,29 @@ class WordTokenizer:
 
     def _word_ids(self, word: str) -> bytes:
         spelled = self.spell_plain(word)
-        ids = [token.id for token in self.merge(spelled)] if spelled else self.encode(word)
+        ids = [t.id for t in self.library.model.tokenize(spelled)] if spelled else self.encode(word)
         return array(self.id_type.char, ids).tobytes()
 
 
 @lru_cache(1)
-def load_tokenizer(path: str) -> WordTokenizer:
-    """The process's one tokenizer, whose memory of words outlasts a task."""
-    return WordTokenizer(path)
+def load_tokenizer(path: str) -> WordTokenizer | SpacedTokenizer:
+    """The process's one tokenizer, from a file that every executor can open under the same path.
+
+    A ``.model`` is for SentencePiece, any other for ``tokenizers``. No token is added, and nothing
+    is truncated or padded. A kind of tokenizer that is not supported raises ``ValueError``.
+    """
+    if path.endswith(".model"):
+        return PieceTokenizer(path)
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    marks_word_ends = getattr(library.model, "end_of_word_suffix", None)
+    return WordTokenizer(library) if marks_word_ends else ByteTokenizer(library)
+
+
+def id_type(tokenizer: WordTokenizer | SpacedTokenizer) -> np.dtype:
+    """The unsigned integers that a tokenizer's ids are stored as."""
+    return np.dtype(np.uint16 if tokenizer.n_ids <= 2**16 else np.uint32)
 
 
 def map_words(words: Words, value: Callable[[str], bytes]) -> tuple[pa.Buffer, np.ndarray]:
@@ -118,5 +131,8 @@ def map_words(words: Words, value: Callable[[str], bytes]) -> tuple[pa.Buffer, n
 def encode_texts(path: str, texts: pa.Array) -> pa.Array:
     """The ids of each text as one binary of the tokenizer's ``id_type``. Null is empty."""
     tokenizer = load_tokenizer(path)
+    if isinstance(tokenizer, SpacedTokenizer):
+        encoded = (tokenizer.encode(text or "") for text in texts.to_pylist())
+        return pa.array([np.array(ids, id_type(tokenizer)).tobytes() for ids in encoded])
     data, offsets = map_words(tokenizer.split(texts), tokenizer.word_ids)
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), data])

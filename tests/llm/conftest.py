@@ -1,4 +1,5 @@
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from footfall.llm.queries import VOCABULARY
@@ -23,6 +24,20 @@ def vocabulary() -> str:
 
 @pytest.fixture(scope="session")
 def encode(vocabulary):
+    return _library_encoder(vocabulary)
+
+
+@pytest.fixture(scope="session", params=[VOCABULARY, "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def any_tokenizer(request):
+    """The path and the ``encode`` of each kind of tokenizer."""
+    path = tokenizer_file(request.param)
+    return path, _library_encoder(path)
+
+
+def _library_encoder(path):
     """The tokenizer library itself, on whole texts."""
-    tokenizer = Tokenizer.from_file(vocabulary)
+    if path.endswith(".model"):
+        model = SentencePieceProcessor(model_file=path)
+        return lambda text: model.encode(text or "")
+    tokenizer = Tokenizer.from_file(path)
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

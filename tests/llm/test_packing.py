@@ -45,6 +45,16 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark, tmp_pat
     assert taken == dict(enumerate(map(len, tokens)))
 
 
+def test_the_pieces_of_a_document_hold_its_ids_under_any_tokenizer(spark, any_tokenizer):
+    vocabulary, encode = any_tokenizer
+    texts = [*ODD_TEXTS, prose(0, 500)]
+    pieces = pack(table(spark, enumerate(texts)).coalesce(1), vocabulary, 2, length=64)
+    joined = [[] for _ in texts]
+    for id, _, ids in rows_of(pieces, "doc_id", "start", "ids"):
+        joined[id] += ids_of(ids)
+    assert joined == [[*encode(text), 2] for text in texts]
+
+
 def test_the_order_is_that_of_serving_queues_in_turn_however_partitioned(spark, vocabulary):
     docs = [(n, prose(n, 20 + n), None, ["a", "b", None][n % 3]) for n in range(30)]
     docs = with_clashes(table(spark, docs), "ids queue cell draw start length")

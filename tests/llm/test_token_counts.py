@@ -1,10 +1,11 @@
 from random import Random
 
 import pytest
+from tokenizers import Tokenizer, normalizers
 
 from footfall.llm.queries import token_counts
 from footfall.llm.token_counts import tokens_of_prefix, truncated, with_prefix_tokens
-from footfall.llm.tokenizer import WordTokenizer, tokenizer_file
+from footfall.llm.tokenizer import WordTokenizer, load_tokenizer, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, write_corpus
 from tests.support import assert_rows, read_table
 
@@ -12,13 +13,15 @@ FRAGMENTS = [
     *"a e t I 7 ' . ! < | > é ß İ Σ 日 🎁 ½ 's 'll 'RE the ing <|endoftext|>".split(),
     *" \n\0\x1c\x85\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}",
     *"\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}\N{COMBINING LONG SOLIDUS OVERLAY}",
+    *["  ", "\n\n", " \t ", "<s>", "\N{LOWER ONE EIGHTH BLOCK}", "\N{MONGOLIAN VOWEL SEPARATOR}"],
 ]
 
 
-def test_every_prefix_has_the_count_that_encoding_it_gives(spark, vocabulary, encode):
+def test_every_prefix_has_the_count_that_encoding_it_gives(spark, any_tokenizer):
+    vocabulary, encode = any_tokenizer
     random = Random(3)
     jumbles = ["".join(random.choices(FRAGMENTS, k=random.randint(1, 9))) for _ in range(1500)]
-    texts = [*ODD_TEXTS[:-1], "x" * 300, prose(1, 80), *jumbles]
+    texts = [*ODD_TEXTS[:-1], "x" * 300, " " * 70 + "a", prose(1, 80), *jumbles]
     docs = with_clashes(table(spark, enumerate(texts)), "prefix_tokens").coalesce(2)
     for row in with_prefix_tokens(docs, vocabulary).collect():
         text = row.text or ""
@@ -50,9 +53,24 @@ def test_whole_texts_are_counted_as_the_library_does(spark, corpus_data, tmp_pat
     assert_rows(token_counts(spark, data_dir), expected)
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
+def test_long_texts_without_a_break_are_counted(spark, any_tokenizer):
+    vocabulary, encode = any_tokenizer
+    texts = [unbroken * 20_000 for unbroken in ("ab", " ", "日本語", "<|endoftext|>")]
+    counted = with_prefix_tokens(table(spark, enumerate(texts)).coalesce(2), vocabulary)
+    assert_rows(
+        counted.select("doc_id", tokens_of_prefix(19_999)),
+        [(id, len(encode(text[:19_999]))) for id, text in enumerate(texts)],
+    )
+
+
+def test_a_tokenizer_whose_prefixes_would_be_miscounted_is_refused(tmp_path):
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     with pytest.raises(ValueError, match="word ends"):
-        WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
+        WordTokenizer(library)
+    library.normalizer = normalizers.NFKC()
+    library.save(f"{tmp_path}/normalising.json")
+    with pytest.raises(ValueError, match="plain byte-level"):
+        load_tokenizer(f"{tmp_path}/normalising.json")
 
 
 def test_no_documents_give_no_counts(spark, no_corpus):
