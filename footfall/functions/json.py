@@ -18,6 +18,8 @@ _NUMBER_MARK = f"m{uuid4().hex}"
 _AFTER_KEY = r'"(?<=\w")\s*+:\s*+'
 _NON_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
 _LIKE_AN_INTEGER = r"(?:[-\d]|\\u00[23]\p{XDigit}){1,32}+"
+_LISTED_NON_INTEGER = rf"{_NON_INTEGER}(?=\s*+[,\]])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -49,8 +51,21 @@ def mark_numbers(text: Column) -> Column:
     to a double. A string of digits is marked too, or it would pass for an integer. The text stays
     as valid or invalid as it was.
     """
-    value = f'({_AFTER_KEY})(?:({_NON_INTEGER})|"({_LIKE_AN_INTEGER})")'
-    return F.regexp_replace(text, value, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}$3"')
+    value = f'(?:({_NON_INTEGER})|"({_LIKE_AN_INTEGER})")'
+    marked = f"{_NUMBER_MARK}$2{_NUMBER_MARK}"
+
+    def after_keys(text: Column) -> Column:
+        return F.regexp_replace(text, f"({_AFTER_KEY}){value}", f'$1"{marked}$3"')
+
+    # Only a scan from the start can tell an element of an array from the inside of a string.
+    passed = rf'(?:{_STRING}|[^"\d-]++|(?!{_LISTED_NON_INTEGER})[-\d]++)*+'
+    in_arrays = F.regexp_replace(text, rf"\G({passed})({_LISTED_NON_INTEGER})", f'$1"{marked}"')
+    # Most lines have nothing to mark, which is cheaper to find out than to rewrite them.
+    return (
+        F.when(text.contains("["), after_keys(in_arrays))
+        .when(text.rlike(rf":\s*+{value}"), after_keys(text))
+        .otherwise(text)
+    )
 
 
 def text_value(value: Column) -> Column:

@@ -87,6 +87,21 @@ def test_a_number_in_a_text_field_keeps_its_own_text(spark):
     assert dict(rows_of(decode_lines(lines_of(spark, lines)), "line", "query")) == lines
 
 
+def test_numbers_in_arrays_keep_their_own_text_and_strings_stay_as_they_are(spark):
+    arrays = [
+        "[1.50,1e999,-0.0,7,[12345678901234567890.123]]",
+        '["a\\", 1.50]",2.50,"12",{"n":1.10,"m":[1E+2]},true]',
+        f"[{'1,' * 20_000}0.10]",
+    ]
+    lines = {f'{{"event": {{"query": {array}}}}}': array for array in arrays}
+    lines['{"event": {"query": [ 1.50 , 2.0e0 ]}}'] = "[1.50,2.0e0]"
+    assert dict(rows_of(decode_lines(lines_of(spark, lines)), "line", "query")) == lines
+
+    broken = ["[01.5]", "[1.5.2]", "[+1.5]", "[--1.5]", "[1.5,]", "[1.5 2.5]", "[{1.5: 2}]"]
+    decoded = decode_lines(lines_of(spark, [f'{{"x": {array}}}' for array in broken]))
+    assert rows_of(decoded.where("well_formed"), "line") == []
+
+
 def test_an_odd_product_is_null_and_does_not_cost_the_line(spark):
     odd = ['{"a":1,"a":2}', "[1]", "true", "1.0", "1e2", '"12"', '"\\u0031"', '" 1"', str(2**63)]
     expected = dict.fromkeys(odd) | {"-5": -5, str(2**63 - 1): 2**63 - 1}
