@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.cleaning import identified, to_stored_schema
 from footfall.operators.sessions import sessionize_distinct
+from footfall.runtime import on_all_cores
 from footfall.schema import CLEAN_EVENTS
 from footfall.sources.dataset import read_log_lines, read_shop_events
 from footfall.sources.log_files import LogFolder
@@ -21,6 +22,11 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_stored_schema(sessionize_distinct(events))
 
 
+def lines_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines. They are slow to decode, so even one small file is work for all cores."""
+    return on_all_cores(read_log_lines(spark, data_dir))
+
+
 def restored_logs(spark: SparkSession, data_dir: str) -> LogFolder:
     """The archived lines, laid out again as the JSON-lines files they came from."""
     logs = LogFolder(spark, temporary_folder(spark))

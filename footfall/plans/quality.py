@@ -5,12 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.events import is_identified
 from footfall.operators import cleaning, constraints, quality
 from footfall.plans import sql
-from footfall.sources.dataset import (
-    read_deliveries,
-    read_event_records,
-    read_log_lines,
-    read_shop_events,
-)
+from footfall.plans.inputs import lines_to_decode
+from footfall.sources.dataset import read_deliveries, read_event_records, read_shop_events
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import publish
 
@@ -24,7 +20,7 @@ _IDENTIFIED_RECORDS = """
 
 def decode_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line as a flat row, with the anonymous events and product fields too."""
-    decoded = cleaning.decode_lines(read_log_lines(spark, data_dir))
+    decoded = cleaning.decode_lines(lines_to_decode(spark, data_dir))
     return decoded.where("well_formed").drop("file_name", "line", "well_formed")
 
 
@@ -38,7 +34,7 @@ def rejected_event_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the lines that are malformed or lack a valid time, for repair and replay."""
-    classified = cleaning.classify_lines(read_log_lines(spark, data_dir))
+    classified = cleaning.classify_lines(lines_to_decode(spark, data_dir))
     rejected = cleaning.rejects(classified, "line_id", "file_name", "line")
     return publish(rejected, f"{output_folder(spark, output_dir)}/quarantined_lines")
 
@@ -92,7 +88,7 @@ CONSTRAINT_VIOLATIONS_SQL = f"""
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every log file, how many lines are kept and why the others are lost."""
-    return quality.file_accounting(read_log_lines(spark, data_dir))
+    return quality.file_accounting(lines_to_decode(spark, data_dir))
 
 
 FILE_QUALITY_REPORT_SQL = f"""
@@ -114,7 +110,7 @@ FILE_QUALITY_REPORT_SQL = f"""
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value kinds of each event type in the raw log, to notice schema drift."""
-    return quality.key_profile(read_log_lines(spark, data_dir))
+    return quality.key_profile(lines_to_decode(spark, data_dir))
 
 
 JSON_KEY_PROFILE_SQL = f"""

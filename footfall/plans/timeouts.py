@@ -6,8 +6,7 @@ from footfall.models.timeout import learn_timeout
 from footfall.operators import timeouts
 from footfall.operators.sessions import session_table
 from footfall.plans import sql
-from footfall.plans.inputs import history
-from footfall.sources.dataset import read_log_lines
+from footfall.plans.inputs import history, lines_to_decode
 from footfall.sources.scratch import output_folder
 from footfall.store.studies import publish_timeout_study
 from footfall.vocabulary import CANDIDATE_TIMEOUTS, CUSTOMARY_TIMEOUTS
@@ -39,7 +38,7 @@ def timeout_analysis_report(
 ) -> DataFrame:
     """From raw lines, write the histogram of gaps and one of durations per candidate timeout."""
     folder = output_folder(spark, output_dir)
-    return publish_timeout_study(read_log_lines(spark, data_dir), folder, min_timeout, max_timeout)
+    return publish_timeout_study(lines_to_decode(spark, data_dir), folder, min_timeout, max_timeout)
 
 
 TIMEOUT_ANALYSIS_REPORT_SQL = f"""

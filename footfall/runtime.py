@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,3 +29,9 @@ def spark_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits for half of the cores. Others are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -15,6 +15,7 @@ from footfall.operators.sessions import sessionize_distinct, sessions_by_timeout
 from footfall.operators.timeline import distinct_gaps, event_gaps
 from footfall.operators.timeouts import gap_histogram
 from footfall.plans.inputs import history, stored_history
+from footfall.runtime import on_all_cores
 from footfall.sources.dataset import read_log_lines
 from tests.support import plan_of, rows_of
 
@@ -77,6 +78,13 @@ def test_a_line_is_parsed_once(large, shop_data):
     assert plan_of(events).count("from_json") == 1
 
 
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores))
+    assert 2 * on_all_cores(narrow).rdd.getNumPartitions() >= cores
+    assert "Exchange" not in plan_of(on_all_cores(wide))
+
+
 def test_crowded_cells_cost_no_further_scan(large, shop_data, monkeypatch):
     monkeypatch.setattr("footfall.operators.sessions.CROWDED_CELL", 10)
     events = sessionize(history(large, shop_data))
