@@ -11,9 +11,12 @@ search. Spark builds the lists and cuts the search into tiles of bounded size:
 4. A tile indexes one cell and searches it for each set of the other with DivideSkip. It returns
    link counts and a spanning forest, not pairs, so near copies give rows in linear number.
 
-No step loses a link. Shingles and sets are compared by 64-bit hashes.
+No step loses a link. Counting the links of near copies takes a tile for every two of their cells.
+Where only the groups are wanted, a few tiles for each cell connect such a group first, and its
+cells are not paired any further. Shingles and sets are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -34,6 +37,7 @@ from footfall.sources.scratch import materialize, materialized
 SHINGLES_PER_CELL = 2**17
 
 _SET = "set_id bigint, n_shingles bigint, shingles array<bigint>"
+_FOREST = "source bigint, target bigint, n_partners bigint"
 # The first lists to be built cover this many times the shingles that a partner may lack.
 _PROOF_MARGIN = 5 / 3
 _LEAST_PROOF_SHARE = 1 / 16
@@ -57,6 +61,46 @@ def link_documents(
     ``is_first`` marks the document with that id, a tie going to the lesser hash. Other input
     columns are ignored, and an empty table gives no rows. The size of a cell changes no result.
     """
+    return _join(docs, _search_all, width, min_percent, shingles_per_cell)
+
+
+@materialized
+def group_documents(
+    docs: DataFrame,
+    width: int = 5,
+    min_percent: int = 80,
+    shingles_per_cell: int = SHINGLES_PER_CELL,
+) -> DataFrame:
+    """The rows and groups of ``link_documents``, with ``is_linked`` in place of ``n_links``.
+
+    The work for a group whose members resemble each other grows with its size, not the square.
+    """
+    grouped = _join(docs, _search_until_connected, width, min_percent, shingles_per_cell)
+    return grouped.withColumn("is_linked", F.col("n_links") > 0).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
+    """Keep the first document of each group of ``group_documents``, once even if its row repeats.
+
+    Documents without words are in no group and all stay.
+    """
+    linked = group_documents(docs, width, min_percent).where("is_linked")
+    keys = linked.groupBy("doc_id", "text_hash", "is_first").count()
+    surplus = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
+    kept, repeated = without(docs, surplus), surplus.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
+
+
+def _join(
+    docs: DataFrame,
+    search: Callable[[DataFrame, int, int], DataFrame],
+    width: int,
+    min_percent: int,
+    shingles_per_cell: int,
+) -> DataFrame:
+    """Each row with its component in the forest that ``search`` finds, and the links it met."""
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need a word, and the similarity is a percentage above 0.")
     docs = docs.select("doc_id", "text")
@@ -64,13 +108,8 @@ def link_documents(
     classes = materialize(
         members.where("may_link").select("set_id", "n_shingles", "copies", "first").distinct()
     )
-
     sets = _shared_shingles(docs, classes, width, min_percent)
-    tiles = _tiles(_place_in_cells(sets, shingles_per_cell))
-    search = partial(_search_tile, min_percent)
-    forest = materialize(
-        map_groups(tiles, "tile", search, "source bigint, target bigint, n_partners bigint")
-    )
+    forest = search(sets, min_percent, shingles_per_cell)
 
     linked = lookup(members, _components(forest, classes), ["set_id"], "left")
     first = F.coalesce("component_first", "first", _precedence())
@@ -84,20 +123,6 @@ def link_documents(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
-    """Keep the first document of each group of ``link_documents``, once even if its row repeats.
-
-    Documents without words are in no group and all stay.
-    """
-    linked = link_documents(docs, width, min_percent).where(F.col("n_links") > 0)
-    keys = linked.groupBy("doc_id", "text_hash", "is_first").count()
-    surplus = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
-    kept, repeated = without(docs, surplus), surplus.where("is_first")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
-
-
 def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
 
@@ -184,34 +209,83 @@ def _shared_shingles(
         "copies",
         F.col("lists.shingle").alias("shingles"),
         F.slice("lists.shingle", 1, n_prefix).alias("prefix"),
-        F.array_min(usual["shingle"]).alias("home"),
+        _home(F.array_min(usual["shingle"]), is_connected=False).alias("home"),
     )
 
 
+def _home(name: Column, is_connected: bool) -> Column:
+    """Sets that share cells. Those of a connected home are known to be in one component."""
+    return F.struct(name.alias("name"), F.lit(is_connected).alias("is_connected"))
+
+
+def _search_all(sets: DataFrame, min_percent: int, shingles_per_cell: int) -> DataFrame:
+    """The forest of all links, each counted once, but for those inside a connected home."""
+    placed = materialize(_place_in_cells(sets, shingles_per_cell))
+    return _search_tiles(placed, _meeting_cells(placed), min_percent)
+
+
+def _search_until_connected(sets: DataFrame, min_percent: int, shingles_per_cell: int) -> DataFrame:
+    """A forest with the same components, whose counts tell only that a set has links.
+
+    Each component that a first search finds to be larger than a cell becomes a connected home.
+    """
+    placed = _place_in_cells(sets, shingles_per_cell)
+    crowded = materialize(placed.where(F.col("cell.home_shingles") > shingles_per_cell))
+    forest = _search_tiles(crowded, _spanning_cells(crowded), min_percent)
+
+    members = materialize(_with_component(crowded.select("set_id", "n_shingles"), forest))
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    large = lookup(members, sizes.where(F.col("size") > shingles_per_cell), ["component"])
+    moves = large.select("set_id", _home(F.col("component"), is_connected=True).alias("new_home"))
+    moved = sets.join(materialize(moves), "set_id", "left")
+    moved = moved.withColumn("home", F.coalesce("new_home", "home")).drop("new_home")
+    return forest.union(_search_all(moved, min_percent, shingles_per_cell))
+
+
 def _place_in_cells(sets: DataFrame, shingles_per_cell: int) -> DataFrame:
     """Split each home into cells of bounded size. Those of larger homes sort last."""
     homes = sets.groupBy("home").agg(F.sum("n_shingles").alias("home_shingles"))
     part = F.pmod("set_id", F.ceil(F.col("home_shingles") / shingles_per_cell)).alias("part")
     cell = F.struct("home_shingles", "home", part)
-    placed = lookup(sets, homes, ["home"]).withColumn("cell", cell)
-    return materialize(placed.drop("home", "home_shingles"))
+    return lookup(sets, homes, ["home"]).withColumn("cell", cell).drop("home", "home_shingles")
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """The sets of every two cells that meet in a prefix, and of every cell by itself."""
+def _meeting_cells(sets: DataFrame) -> DataFrame:
+    """Every two cells that meet in a prefix, each cell with itself, but none in a connected home.
+
+    A cell first finds the homes that it meets, so pairs that are left out are never formed.
+    """
     listed = sets.select("cell", F.explode("prefix").alias("shingle")).distinct()
-    tiles = (
-        lookup(listed.toDF("indexed", "shingle"), listed.toDF("asking", "shingle"), ["shingle"])
-        .where(F.col("asking") <= F.col("indexed"))
-        .select("indexed", "asking")
-        .distinct()
-        .select(
-            F.struct("indexed", "asking").alias("tile"),
-            F.explode(F.array_distinct(F.array("indexed", "asking"))).alias("cell"),
-        )
+    indexed = listed.select(
+        F.col("cell").alias("indexed"), F.col("cell").dropFields("part").alias("place"), "shingle"
+    )
+    places = indexed.select("place", "shingle").distinct()
+    own, other = F.col("asking").dropFields("part"), F.col("place")
+    visits = lookup(listed.toDF("asking", "shingle"), places, ["shingle"]).where(
+        (own < other) | ((own == other) & ~F.col("asking.home.is_connected"))
+    )
+    pairs = lookup(visits, indexed, ["place", "shingle"]).where(F.col("asking") <= F.col("indexed"))
+    return pairs.select("indexed", "asking").distinct()
+
+
+def _spanning_cells(sets: DataFrame) -> DataFrame:
+    """Each cell with itself and its parent in a binary tree of its home, and roots that meet."""
+    cell = F.col("cell")
+    parent = cell.withField("part", F.shiftright(cell["part"], 1))
+    cells = sets.select(cell).distinct()
+    tree = cells.select(cell.alias("indexed"), F.explode(F.array(cell, parent)).alias("asking"))
+    return tree.union(_meeting_cells(sets.where(cell["part"] == 0))).distinct()
+
+
+def _search_tiles(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Bring the sets of each pair of an ``indexed`` and an ``asking`` cell together, and search."""
+    cells = pairs.select(
+        F.struct("indexed", "asking").alias("tile"),
+        F.explode(F.array_distinct(F.array("indexed", "asking"))).alias("cell"),
     )
     is_indexed = F.col("cell") == F.col("tile.indexed")
-    return lookup(tiles, sets.drop("prefix"), ["cell"]).withColumn("is_indexed", is_indexed)
+    tiles = lookup(cells, sets.drop("prefix"), ["cell"]).withColumn("is_indexed", is_indexed)
+    return materialize(map_groups(tiles, "tile", partial(_search_tile, min_percent), _FOREST))
 
 
 def _search_tile(min_percent: int, tile: pa.Table) -> pa.Table:
@@ -234,14 +308,16 @@ def _search_tile(min_percent: int, tile: pa.Table) -> pa.Table:
     return forest.filter(n_partners > 0)
 
 
+def _with_component(sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add the least set that each one reaches in the forest, which may be itself."""
+    reached = sets.join(connected_components(forest).toDF("set_id", "component"), "set_id", "left")
+    return reached.withColumn("component", F.coalesce("component", "set_id"))
+
+
 def _components(forest: DataFrame, classes: DataFrame) -> DataFrame:
     """For each linked class, its partners' rows and the first document of its component."""
-    linked = materialize(
-        forest.groupBy(F.col("source").alias("set_id"))
-        .agg(F.sum("n_partners").alias("n_partners"))
-        .join(connected_components(forest).toDF("set_id", "component"), "set_id", "left")
-        .join(classes, "set_id")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
+    by_set = forest.groupBy(F.col("source").alias("set_id"))
+    counted = by_set.agg(F.sum("n_partners").alias("n_partners"))
+    linked = materialize(_with_component(counted, forest).join(classes, "set_id"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("component_first"))
     return lookup(linked, firsts, ["component"]).select("set_id", "n_partners", "component_first")

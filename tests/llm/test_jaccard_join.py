@@ -4,8 +4,9 @@ from random import Random
 
 import numpy as np
 
+from footfall.llm import jaccard_join
 from footfall.llm.divide_skip import InvertedIndex, merge_skip
-from footfall.llm.jaccard_join import drop_near_duplicates, link_documents
+from footfall.llm.jaccard_join import drop_near_duplicates, group_documents, link_documents
 from footfall.llm.queries import near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, edited, prose, table, with_clashes, words_of
 from tests.support import assert_rows, read_table
@@ -47,9 +48,30 @@ def test_no_link_is_lost_among_chains_crowds_and_small_cells(spark):
     texts = [*chain, *on_the_edge, *just_short, *crowd, *sharing, *dense, *long, *ODD_TEXTS * 2]
     texts = dict(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
 
-    linked = link_documents(table(spark, texts.items()), shingles_per_cell=4000)
-    result = linked.select("doc_id", "n_shingles", "component_id", "n_links")
-    assert_rows(result, compare_all_pairs(texts, 5, 80))
+    docs, expected = table(spark, texts.items()), compare_all_pairs(texts, 5, 80)
+    linked = link_documents(docs, shingles_per_cell=4000)
+    assert_rows(linked.select("doc_id", "n_shingles", "component_id", "n_links"), expected)
+    grouped = group_documents(docs, shingles_per_cell=1000)
+    assert_rows(
+        grouped.select("doc_id", "n_shingles", "component_id", "is_linked"),
+        [(*row, n_links > 0) for *row, n_links in expected],
+    )
+
+
+def test_grouping_a_crowd_searches_each_member_only_a_few_times(spark, monkeypatch):
+    searched, map_groups = [], jaccard_join.map_groups
+
+    def counting(tiles, *arguments):
+        searched.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    text, n_copies = prose(4, 300), 2000
+    docs = table(spark, [(id, edited(text, id, 2)) for id in range(n_copies)])
+    # These make about 100 cells, so pairing them all would search each member 100 times.
+    grouped = group_documents(docs, shingles_per_cell=6000)
+    assert_rows(grouped.groupBy("component_id").count(), [(0, n_copies)])
+    assert sum(searched) < 8 * n_copies
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -64,6 +86,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark, no_corpus):
     assert near_duplicate_groups(spark, no_corpus).collect() == []
+    assert group_documents(table(spark, [])).collect() == []
 
 
 def test_merging_with_skips_finds_what_counting_finds():
