@@ -15,7 +15,7 @@ _KEY_ROW_BYTES = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -64,6 +64,16 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_keys(docs, keys, "left_anti")
 
 
+def firsts_once(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Of the documents that ``members`` lists row by row, keep one row of each that ``is_first``."""
+    keys = members.groupBy("doc_id", "text_hash", "is_first").count()
+    surplus = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
+    kept, repeated = without(docs, surplus), surplus.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
+
+
 def _join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Texts are shuffled only if the keys are counted to be too many to broadcast."""
     keys = materialize(keys.select("doc_id", "text_hash"))

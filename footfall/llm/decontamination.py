@@ -56,13 +56,12 @@ def find_contamination(
     """
     if not 1 <= width <= window or not 0 < min_percent <= 100:
         raise ValueError("A shingle must fit a window, and containment is a percentage above 0.")
-    spark = docs.sparkSession
     windows = materialize(_windows(items, window, width))
     widths = windows.select(F.least(F.size("words"), F.lit(width))).distinct()
     scanner = _Scanner(window, width, sorted(found for (found,) in widths.collect()))
 
     prefixes = materialize(_prefixes(windows, docs, scanner, min_percent))
-    probe = text_function(spark, partial(scanner.probes, _BloomFilter.of(prefixes)), _PROBES)
+    probe = text_function(partial(scanner.probes, _BloomFilter.of(prefixes)), _PROBES)
     scanned = materialize(docs.select("doc_id", text_hash(), probe("text").alias("scan")))
     scanned = scanned.select(*_DOCUMENT, "scan.*")
     probes = scanned.select(*_DOCUMENT, "n_words", F.inline("probes"))
@@ -182,7 +181,7 @@ def _windows(items: DataFrame, window: int, width: int) -> DataFrame:
         )
         return lists(n_windows, windows)
 
-    windows_of = text_function(items.sparkSession, cut, _WINDOWS)
+    windows_of = text_function(cut, _WINDOWS)
     return (
         items.select("item_id", F.inline(windows_of("text")))
         .groupBy("words", "shingles")
@@ -196,7 +195,7 @@ def _prefixes(
     """Each window's rarest shingles in all of ``docs``: one more than a passage may lack."""
     members = windows.select("*", F.posexplode("shingles").alias("place", "shingle"))
     find = partial(scanner.occurrences, _BloomFilter.of(members.select("shingle").distinct()))
-    occurrences = text_function(docs.sparkSession, find, "array<bigint>")("text")
+    occurrences = text_function(find, "array<bigint>")("text")
     frequencies = docs.select(F.explode(occurrences).alias("shingle")).groupBy("shingle").count()
 
     by_rarity = F.struct(F.zeroifnull("count").alias("frequency"), "shingle", "place")

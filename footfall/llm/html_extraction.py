@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.llm.corpus import unpack_row, whole_row
 from footfall.llm.html_blocks import Block, blocks_of
-from footfall.llm.tasks import array_function, text_function
+from footfall.llm.tasks import text_function
 
 # The log-odds that each feature of a block adds to its being content, before any training: first
 # those of the block itself, then those of the marked parts of the page around it.
@@ -86,7 +86,7 @@ def with_labelled_blocks(
     Where two labellings cost the same, the one with less content wins. A null or empty page has no
     blocks. Rows are handled one by one, with no shuffle, so repeated rows repeat.
     """
-    label = array_function(pages.sparkSession, _label, "array<boolean>")
+    label = F.arrow_udf(_label, "array<boolean>")
 
     def node(block: Column) -> Column:
         features = _features(block)
@@ -158,7 +158,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
     def is_article(block: Column) -> Column:
         return block["article_share"] > block["furniture_share"] + block["layout_share"]
 
-    parse = text_function(pages.sparkSession, _parse, from_arrow_type(_BLOCKS).simpleString())
+    parse = text_function(_parse, from_arrow_type(_BLOCKS).simpleString())
     of_page = F.struct(
         F.exists("parsed", is_article).alias("has_article"),
         F.array_min("parsed.layout_share").alias("wrapped_share"),

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from footfall.llm.corpus import only, text_hash, without
+from footfall.llm.corpus import firsts_once, only, text_hash
 from footfall.llm.divide_skip import InvertedIndex
 from footfall.llm.tasks import lists, map_groups, structs, text_function
 from footfall.llm.words import Words
@@ -84,13 +84,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80)
 
     Documents without words are in no group and all stay.
     """
-    linked = group_documents(docs, width, min_percent).where("is_linked")
-    keys = linked.groupBy("doc_id", "text_hash", "is_first").count()
-    surplus = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
-    kept, repeated = without(docs, surplus), surplus.where("is_first")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
+    return firsts_once(docs, group_documents(docs, width, min_percent).where("is_linked"))
 
 
 def _join(
@@ -147,7 +141,7 @@ def _with_sets(docs: DataFrame, width: int, share: float) -> DataFrame:
             shingles=lists([len(own) for own in lowest], np.concatenate(lowest)),
         )
 
-    described = text_function(docs.sparkSession, describe, _SET)("text").alias("set")
+    described = text_function(describe, _SET)("text").alias("set")
     return docs.select("doc_id", text_hash(), described).select("doc_id", "text_hash", "set.*")
 
 

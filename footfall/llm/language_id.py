@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import add_fields
-from footfall.llm.tasks import Batches, lists, map_batches, slices, structs, text_function
+from footfall.llm.tasks import Batches, lists, slices, structs, text_function
 from footfall.llm.words import LOW_BYTES, Words, mix, ranges
 from footfall.sources.scratch import materialize, scratch_scope
 
@@ -53,7 +53,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     language or without letters teach nothing, and repeated rows count each time.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    partial = map_batches(labelled, _count_ngrams, "lang string, bucket bigint, n double")
+    partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket bigint, n double")
     counts = materialize(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -84,7 +84,7 @@ def with_languages(
     def predict(texts: pa.Array) -> pa.Array:
         return _predict(shared.value, texts, max_set, penalty)
 
-    return add_fields(docs, text_function(docs.sparkSession, predict, _PREDICTION)("text"))
+    return add_fields(docs, text_function(predict, _PREDICTION)("text"))
 
 
 class _Ngrams:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import draw
-from footfall.llm.tasks import Batches, map_batches, runs, slices, text_function
+from footfall.llm.tasks import Batches, runs, slices, text_function
 from footfall.llm.tokenizer import encode_texts, id_type, load_tokenizer
 from footfall.llm.words import ranges
 from footfall.runtime import shuffle_partitions
@@ -95,7 +95,7 @@ def pack(
         raise ValueError("The length of a sequence and the grain must be positive.")
     spark = docs.sparkSession
     stored_id = id_type(load_tokenizer(tokenizer_path))
-    encode = text_function(spark, partial(encode_texts, tokenizer_path), "binary")
+    encode = text_function(partial(encode_texts, tokenizer_path), "binary")
     encoded = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
@@ -124,7 +124,7 @@ def pack(
                 for stretch in _stretches(batch[part]):
                     yield _cut_stretch(stretch, schedule, length, stored_id, end_id)
 
-    return map_batches(_with_queue_starts(queued, cells), cut, PIECES)
+    return _with_queue_starts(queued, cells).mapInArrow(cut, PIECES)
 
 
 def assemble(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:

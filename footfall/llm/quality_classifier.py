@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import draw, text_hash
-from footfall.llm.tasks import Batches, map_batches, text_function
+from footfall.llm.tasks import Batches, text_function
 from footfall.llm.words import Words
 
 # A word's shape is the kind of its first and last byte, its length, and whether it repeats the
@@ -84,7 +84,7 @@ def train_neighbour_model(
         .orderBy(draw(seed, "doc_id"), "doc_id")
         .limit(max_examples)
     )
-    count_terms = text_function(docs.sparkSession, _packed_frequencies, "binary")
+    count_terms = text_function(_packed_frequencies, "binary")
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -96,7 +96,7 @@ def train_neighbour_model(
         .limit(max_examples)
         .coalesce(1)
     )
-    fit = map_batches(examples, partial(_fit, min(dimensions, TERMS)), "matrix binary")
+    fit = examples.mapInArrow(partial(_fit, min(dimensions, TERMS)), "matrix binary")
     projection, vectors, votes = (np.frombuffer(row.matrix, np.float32) for row in fit.collect())
     n_axes = len(projection) // TERMS
     return NeighbourModel(
@@ -118,7 +118,7 @@ def with_quality_score(docs: DataFrame, model: NeighbourModel, neighbours: int =
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.vote(shared.value.embed(texts), neighbours))
 
-    return docs.withColumn("score", text_function(docs.sparkSession, score, "double")("text"))
+    return docs.withColumn("score", text_function(score, "double")("text"))
 
 
 def _fit(dimensions: int, examples: Batches) -> Batches:

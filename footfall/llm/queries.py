@@ -1,6 +1,7 @@
 """Ready-made corpus jobs: each applies one operator to a whole table of a dataset folder."""
 
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,16 @@ from footfall.llm.packing import pack
 from footfall.llm.quality_classifier import train_neighbour_model, with_quality_score
 from footfall.llm.quality_rules import judge_documents
 from footfall.llm.sharding import assign_shards
+from footfall.llm.substring_dedup import remove_repeats
+from footfall.llm.tasks import corpus_job
+from footfall.llm.text_statistics import word_list
 from footfall.llm.token_counts import total_tokens, with_prefix_tokens
 from footfall.llm.tokenizer import tokenizer_file
+from footfall.llm.vector_codes import train_codebooks, with_codes
+from footfall.llm.vectors import on_grid, usable_vectors
 from footfall.llm.warc_records import page_records, payload_digest, record_pages, resolve_revisits
+from footfall.llm.whitening import fit_whitening, identity_error, with_whitened
+from footfall.operators.joins import lookup
 from footfall.sources.scratch import materialize, output_folder, scratch_scope, temporary_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -32,6 +40,7 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+@corpus_job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of each document, as learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -41,6 +50,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, make the archives seekable, and tell what reading them back gives."""
     folder = output_folder(spark, output_dir)
@@ -59,6 +69,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return resolve_revisits(pages, *digests).select("page_id", *digests, "record_type", "refers_to")
 
 
+@corpus_job
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards with equal row counts and the same mixture of sources."""
     digests = read_table(spark, data_dir, "documents").select(
@@ -79,6 +90,7 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the model's context."""
     docs = with_prefix_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(VOCABULARY))
@@ -90,6 +102,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are usual for its language and source."""
     return judge_documents(read_table(spark, data_dir, "documents")).select(
@@ -105,6 +118,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, as voted by labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -117,6 +131,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without its boilerplate and markup."""
     pages = read_table(spark, data_dir, "pages")
@@ -125,6 +140,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -140,12 +156,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share 85% of their four-word shingles."""
     linked = link_documents(read_table(spark, data_dir, "documents"), width=4, min_percent=85)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+@corpus_job
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of what."""
     found = find_contamination(
@@ -160,3 +178,101 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+@corpus_job
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's first four whitened components, on a grid of 256 steps a unit.
+
+    The fit counts each distinct vector once. ``deviation`` is the exact squared distance from their
+    mean, times the square of their number ``n``; it is null where 64 bits can't hold that.
+    """
+    rows = on_grid(usable_vectors(read_table(spark, data_dir, "embeddings")), 256)
+    with scratch_scope():
+        distinct = materialize(rows.select("embedding").distinct())
+        model = fit_whitening(distinct, components=4)
+        error = identity_error(distinct, model)
+
+    n, sums = F.lit(model.moments.n).cast("long"), F.lit(model.moments.sums).cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    )
+    components = F.posexplode_outer("whitened").alias("axis", "whitened")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        with_whitened(rows, model)
+        .withColumn("deviation", deviation)
+        .select("vec_id", "deviation", components)
+        .dropna(subset="axis")
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+@corpus_job
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's four-byte code and its error, on a grid of 1,024 steps a unit."""
+    rows = on_grid(usable_vectors(read_table(spark, data_dir, "embeddings")), 1024)
+    codebooks = train_codebooks(rows, n_parts=4, size=256, iterations=4)
+    listed = ",".join(str(value) for part in codebooks.parts() for value in part.flat)
+
+    coded = materialize(with_codes(rows, codebooks).select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+@corpus_job
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once its passages of 50 words from earlier ones are removed."""
+    docs = remove_repeats(read_table(spark, data_dir, "documents"), min_words=50)
+    return docs.withColumn("words", word_list("text")).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
+
+
+DEDUPLICATED_PASSAGES_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ),
+    words AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+    ),
+    windows AS (
+        SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS text
+        FROM words
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+        )
+    ),
+    repeats AS (
+        SELECT *, text IS NOT NULL AND min(doc_id) OVER (PARTITION BY text) < doc_id AS repeated
+        FROM windows
+    ),
+    judged AS (
+        SELECT *,
+            bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+        FROM repeats
+    )
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+    FROM documents LEFT JOIN judged USING (doc_id)
+    GROUP BY doc_id
+"""

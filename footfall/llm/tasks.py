@@ -2,13 +2,16 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.runtime import shuffle_partitions
 
@@ -35,7 +38,7 @@ def runs(values: np.ndarray) -> Iterator[slice]:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
+    compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that calls ``compute`` on slices of texts, for one value per text."""
 
@@ -44,19 +47,7 @@ def text_function(
             for part in slices(texts):
                 yield compute(texts[part])
 
-    return array_function(spark, by_slice, returns)
-
-
-def array_function(spark: SparkSession, compute: Callable, returns: str) -> Callable[..., Column]:
-    """An Arrow UDF whose code may use this package."""
-    _prepare_session(spark)
-    return F.arrow_udf(compute, returns)
-
-
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], columns: str) -> DataFrame:
-    """``mapInArrow`` for code that may use this package."""
-    _prepare_session(rows.sparkSession)
-    return rows.mapInArrow(compute, columns)
+    return F.arrow_udf(by_slice, returns)
 
 
 def map_groups(
@@ -67,9 +58,27 @@ def map_groups(
     def by_group(group: pa.Table) -> pa.Table:
         return compute(group)
 
-    _prepare_session(rows.sparkSession)
-    groups = rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
-    return groups.applyInArrow(by_group, columns)
+    return _spread(rows, key).applyInArrow(by_group, columns)
+
+
+def map_cogroups(
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """``map_groups`` on the groups that both tables have. The two can share a shuffle of ``rows``."""
+    nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
+
+    def by_group(group: pa.Table, other: pa.Table) -> pa.Table:
+        return compute(group, other) if len(group) and len(other) else nothing
+
+    return _spread(rows, key).cogroup(others.groupBy(key)).applyInArrow(by_group, columns)
+
+
+def _spread(rows: DataFrame, key: str) -> GroupedData:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
 
 
 def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -82,11 +91,22 @@ def lists(sizes: Sequence[int] | np.ndarray, values: pa.Array | np.ndarray) -> p
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _prepare_session(spark: SparkSession) -> None:
+def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job ``prepare_session`` before it runs."""
+
+    @wraps(job)
+    def prepared(spark: SparkSession, *arguments, **options) -> DataFrame:
+        prepare_session(spark)
+        return job(spark, *arguments, **options)
+
+    return prepared
+
+
+def prepare_session(spark: SparkSession) -> None:
     """Keep batches of texts small unless the session says otherwise, and expose this package.
 
     The workers of a one-machine session import it from where it lies. On a cluster it is installed
-    on the executors or sent along with ``--py-files``.
+    on the executors or sent along with ``--py-files``. Operators never change a session themselves.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _SLICES_PER_BATCH * SLICE_BYTES)

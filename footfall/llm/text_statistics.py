@@ -21,8 +21,6 @@ def text_statistics(text: Column | str) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    # Splitting at one plain character is much faster than splitting at a class of them.
-    spaced = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), _OTHER_SPACES, text)
     # Most characters are in none of the counted classes, so they are taken out in one pass.
     uncommon = F.regexp_replace(text, "[a-z ]+", "")
 
@@ -39,8 +37,15 @@ def text_statistics(text: Column | str) -> Column:
         }
         return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()))
 
-    words = F.array_remove(F.split(spaced, " "), "")
-    return _let(words, lambda own: _let(uncommon, lambda others: count(own, others)))
+    return _let(word_list(text), lambda own: _let(uncommon, lambda others: count(own, others)))
+
+
+def word_list(text: Column | str) -> Column:
+    """The words between ASCII white space; none for a null text."""
+    text = F.coalesce(text, F.lit(""))
+    # Splitting at one plain character is much faster than splitting at a class of them.
+    spaced = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), _OTHER_SPACES, text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

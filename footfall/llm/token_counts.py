@@ -41,7 +41,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     often has fewer tokens than its beginning. A null or empty text gets ``[0]``. Rows are handled
     one by one, with no shuffle, in time and memory linear in the text; repeated rows repeat.
     """
-    tables = text_function(docs.sparkSession, partial(_tables, tokenizer_path), "array<int>")
+    tables = text_function(partial(_tables, tokenizer_path), "array<int>")
     return docs.withColumn("prefix_tokens", tables("text"))
 
 

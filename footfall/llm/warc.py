@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.llm.tasks import SLICE_BYTES, Batches, map_batches, runs
+from footfall.llm.tasks import SLICE_BYTES, Batches, runs
 from footfall.runtime import shuffle_partitions
 from footfall.sources import files
 from footfall.sources.scratch import materialize
@@ -77,7 +77,7 @@ def write_monolithic(records: DataFrame, folder: str, level: int = 1) -> DataFra
             archive.write(stream.flush())
         yield pa.record_batch({"path": [path]})
 
-    return materialize(map_batches(records.select("record"), write, "path string"))
+    return materialize(records.select("record").mapInArrow(write, "path string"))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
 
     paths = archives.select("path").dropna().distinct().repartition(shuffle_partitions(spark))
     columns = "path string, archive string, n_records bigint, error string"
-    return materialize(map_batches(paths, rewrite, columns))
+    return materialize(paths.mapInArrow(rewrite, columns))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch({"header": headers, "payload": pa.array(payloads, pa.binary())})
 
     places = index.select("archive", "offset", "length")
-    return map_batches(places, read, "header string, payload binary")
+    return places.mapInArrow(read, "header string, payload binary")
 
 
 def _normalise_file(path: str, folder: str, level: int) -> dict[str, str | int]:

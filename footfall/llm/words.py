@@ -85,6 +85,11 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        """For each word, the words before it in its text."""
+        return ranges(0, self.counts)
+
     @cached_property
     def room(self) -> np.ndarray:
         """For each word, the words left in its text, itself included."""
@@ -120,6 +125,16 @@ class Words:
             total[:-ahead] += self.hashes[ahead:] * factors[ahead] * (self.room[:-ahead] > ahead)
         return total.view(np.int64)
 
+    def rolling(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and an unsigned hash of every whole window, at one cost for any width."""
+        powers, inverses = (
+            np.cumprod(np.full(len(self.starts), factor, np.uint64))
+            for factor in (_GOLDEN, pow(int(_GOLDEN), -1, 2**64))
+        )
+        sums = np.insert(np.cumsum(self.hashes * powers), 0, 0)
+        at = np.flatnonzero(self.room >= width)
+        return at, mix((sums[at + width] - sums[at]) * inverses[at])
+
     def shingle_lists(self, width: int) -> list[np.ndarray]:
         """Each text's shingles in order. Fewer words than ``width``, but not none, make one."""
         shingles = self.shingles(width)

@@ -3,10 +3,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from footfall.llm.queries import VOCABULARY
+from footfall.llm.tasks import prepare_session
 from footfall.llm.tokenizer import tokenizer_file
 from tests.llm.corpora import write_corpus
 
 
+@pytest.fixture(scope="session")
+def spark(spark):
+    prepare_session(spark)
+    return spark
+
+
 @pytest.fixture(scope="session")
 def corpus_data(data_root) -> str:
     return str(data_root / "sf0.01")

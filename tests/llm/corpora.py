@@ -17,6 +17,9 @@ TABLES = {
     "labels": pa.schema({"doc_id": _LONG, "quality": pa.int32()}),
     "benchmark": pa.schema({"item_id": _LONG, "text": _TEXT}),
     "pages": pa.schema({"page_id": _LONG, "url": _TEXT, "html": _TEXT}),
+    "embeddings": pa.schema(
+        {"vec_id": _LONG, "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
 }
 
 ODD_TEXTS = [
@@ -33,6 +36,13 @@ ODD_TEXTS = [
     "x" * 3000,
 ]
 
+ODD_VECTORS = [
+    None,
+    [],
+    [0.5],
+    *([0.5] * 7 + [entry] for entry in (None, float("nan"), float("inf"), float("-inf"))),
+]
+
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
