@@ -15,10 +15,12 @@ from footfall.llm.packing import pack
 from footfall.llm.quality_classifier import train_neighbour_model, with_quality_score
 from footfall.llm.quality_rules import drop_outliers
 from footfall.llm.queries import CONTEXT_TOKENS, END_ID, MIN_QUALITY, VOCABULARY
+from footfall.llm.tasks import corpus_job
 from footfall.llm.tokenizer import tokenizer_file
 from footfall.sources.scratch import materialized
 
 
+@corpus_job
 def keep_well_rated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their labelled neighbours vote down, and those without words.
 
@@ -31,21 +33,25 @@ def keep_well_rated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return unpack_row(scored.where(F.col("score") >= MIN_QUALITY))
 
 
+@corpus_job
 def keep_usual(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those unlike their language and source."""
     return drop_outliers(docs)
 
 
+@corpus_job
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of copies, near copies and repeated rows, keep one row: that with the least id."""
     return drop_near_duplicates(docs, width=5, min_percent=80)
 
 
+@corpus_job
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words of a benchmark item in a row, or a shorter item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@corpus_job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces, with their token ids, of sequences that mix the sources."""
     pieces = pack(docs, tokenizer_file(VOCABULARY), END_ID, CONTEXT_TOKENS)
