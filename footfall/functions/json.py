@@ -14,12 +14,12 @@ _STRING_MARK = " "
 
 # Random, so that no line holds it by chance or by design.
 _NUMBER_MARK = f"m{uuid4().hex}"
-# A quote after a letter or digit can only close a string, and before a colon that is a key.
-_AFTER_KEY = r'"(?<=\w")\s*+:\s*+'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NON_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+# The numbers that a parser would not write back as they stood.
+_FRAGILE_NUMBER = rf"{_NON_INTEGER}|-?[1-9]\d{{19,}}+|-0"
 _LIKE_AN_INTEGER = r"(?:[-\d]|\\u00[23]\p{XDigit}){1,32}+"
-_LISTED_NON_INTEGER = rf"{_NON_INTEGER}(?=\s*+[,\]])"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ENDS_VALUE = r"(?=\s*+[,\]}])"
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -48,28 +48,25 @@ def mark_numbers(text: Column) -> Column:
     """Prepare JSON text so that decoding it into string fields loses nothing about numbers.
 
     A number with a fraction or an exponent becomes a marked string, or it would come back rounded
-    to a double. A string of digits is marked too, or it would pass for an integer. The text stays
-    as valid or invalid as it was.
+    to a double; so do minus zero and integers beyond 64 bits. A string of digits is marked too, or
+    it would pass for an integer. That holds for values at any depth and under any key, and the text
+    stays as valid or invalid as it was.
     """
-    value = f'(?:({_NON_INTEGER})|"({_LIKE_AN_INTEGER})")'
-    marked = f"{_NUMBER_MARK}$2{_NUMBER_MARK}"
-
-    def after_keys(text: Column) -> Column:
-        return F.regexp_replace(text, f"({_AFTER_KEY}){value}", f'$1"{marked}$3"')
-
-    # Only a scan from the start can tell an element of an array from the inside of a string.
-    passed = rf'(?:{_STRING}|[^"\d-]++|(?!{_LISTED_NON_INTEGER})[-\d]++)*+'
-    in_arrays = F.regexp_replace(text, rf"\G({passed})({_LISTED_NON_INTEGER})", f'$1"{marked}"')
+    value = f'(?:{_FRAGILE_NUMBER}|"{_LIKE_AN_INTEGER}"){_ENDS_VALUE}'
+    captured = f'(?:({_FRAGILE_NUMBER})|"({_LIKE_AN_INTEGER})"){_ENDS_VALUE}'
+    # Only a scan from the start can tell a value from the inside of a string.
+    passed = rf'(?:[^"\d-]++|(?!{value})(?:{_STRING}|[-\d]++))*+'
+    mark = f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}$3"'
+    marked = F.regexp_replace(text, rf"\G({passed}){captured}", mark)
     # Most lines have nothing to mark, which is cheaper to find out than to rewrite them.
-    return (
-        F.when(text.contains("["), after_keys(in_arrays))
-        .when(text.rlike(rf":\s*+{value}"), after_keys(text))
-        .otherwise(text)
-    )
+    return F.when(text.rlike(rf"[:,\[]\s*+{value}"), marked).otherwise(text)
 
 
 def text_value(value: Column) -> Column:
-    """A field decoded after ``mark_numbers``: a string as it is, other values as JSON text."""
+    """A field decoded after ``mark_numbers``: a string as it is, other values as JSON text.
+
+    That text has no white space, and its strings are escaped anew: emoji become pairs of escapes.
+    """
     marks = rf'"{_NUMBER_MARK}(-?\d[^"]*?){_NUMBER_MARK}"|{_NUMBER_MARK}'
     unmarked = F.regexp_replace(value, marks, "$1")
     return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
@@ -77,7 +74,8 @@ def text_value(value: Column) -> Column:
 
 def integer_value(value: Column) -> Column:
     """A field decoded after ``mark_numbers`` if it is a 64-bit JSON integer, and else null."""
-    return F.when(value.rlike(r"\A-?\d{1,19}\z"), value.try_cast("bigint"))
+    plain = F.when(value.rlike(r"\A-?\d{1,19}\z"), value.try_cast("bigint"))
+    return plain.when(value == f"{_NUMBER_MARK}-0{_NUMBER_MARK}", 0)
 
 
 def mark_strings(text: Column) -> Column:

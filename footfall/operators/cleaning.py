@@ -16,7 +16,7 @@ REJECTED = ("malformed", "bad_time")
 
 # String fields take any other JSON value as its text, so an odd product doesn't cost the line.
 _LINE_FIELDS = """
-    id: bigint,
+    id: string,
     type: string,
     event: struct<
         `user-agent`: string, ip: string, `customer-id`: string, timestamp: string,
@@ -57,10 +57,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     # Filters can't be pushed below a generator, where each would parse the line again.
     parsed = F.explode(F.array(parse_object(F.col("_marked"), _LINE_FIELDS)))
     record = F.col("_record")
+    event_id = integer_value(record["id"])
     return marked.withColumn("_record", parsed).select(
         *lines.columns,
-        record.isNotNull().alias("well_formed"),
-        record["id"].alias("id"),
+        (record.isNotNull() & (record["id"].isNull() | event_id.isNotNull())).alias("well_formed"),
+        event_id.alias("id"),
         *(text_value(value).alias(name) for name, value in _text_fields(record).items()),
         *(integer_value(record["event"][name]).alias(name) for name in ("product", "position")),
     )

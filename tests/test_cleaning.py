@@ -102,6 +102,34 @@ def test_numbers_in_arrays_keep_their_own_text_and_strings_stay_as_they_are(spar
     assert rows_of(decoded.where("well_formed"), "line") == []
 
 
+def test_numbers_keep_their_own_text_at_any_depth_under_any_key(spark):
+    random = Random(8)
+    numbers = [*"1.50 1e999 -0.0 -0 2E-3 0 -17".split(), "9" * 19, "9" * 2000, "0.1" + "0" * 30]
+    fragments = [*'é-:,[]{}"\\ \n7a', "1.50", '":1.0,"', "🎁"]
+
+    def string():
+        text = "".join(random.choices(fragments, k=random.randrange(4)))
+        return json.dumps(text, ensure_ascii=False)
+
+    def tokens(depth):
+        kind = random.randrange(5 if depth else 3)
+        if kind < 3:
+            return [[random.choice(numbers), string(), random.choice(["true", "false"])][kind]]
+        keys = [[string(), ":"] if kind == 3 else [] for _ in range(random.randrange(4))]
+        inner = [token for key in keys for token in (",", *key, *tokens(depth - 1))][1:]
+        return ["{", *inner, "}"] if kind == 3 else ["[", *inner, "]"]
+
+    expected = {}
+    for _ in range(3000):
+        value = tokens(4)
+        spaced = "".join(token + random.choice(["", "", " ", "\t\r"]) for token in value)
+        line = f'{{{string()}: 1.0, "event": {{"query": {spaced}, "product": -0}}, "id": -0}}'
+        compact = "".join(value).replace("🎁", r"\uD83C\uDF81")
+        expected[line] = json.loads(spaced) if spaced.startswith('"') else compact
+    decoded = decode_lines(lines_of(spark, expected)).where("id = 0 AND product = 0")
+    assert dict(rows_of(decoded, "line", "query")) == expected
+
+
 def test_an_odd_product_is_null_and_does_not_cost_the_line(spark):
     odd = ['{"a":1,"a":2}', "[1]", "true", "1.0", "1e2", '"12"', '"\\u0031"', '" 1"', str(2**63)]
     expected = dict.fromkeys(odd) | {"-5": -5, str(2**63 - 1): 2**63 - 1}
