@@ -11,16 +11,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from footfall import plans
+from footfall.operators.constraints import ConstraintError
 from footfall.operators.quality import misnumbered_sessions
 from footfall.plans.maintenance import FILE_BYTES
 from footfall.runtime import spark_session
-from footfall.schema import EVENTS_TABLE
+from footfall.schema import DELIVERIES, EVENTS_TABLE
 from footfall.sources import files
 from footfall.sources.database import KEY_TYPES, configured_table
 from footfall.sources.exports import csv_export
 from footfall.sources.log_files import LogFolder
 from footfall.sources.tables import FolderTable
-from footfall.store.events import append_checked, renumber_sessions
+from footfall.store import deliveries
+from footfall.store.database import export_events, load_delivery
+from footfall.store.events import each_batch, renumber_sessions
 from footfall.store.retention import expire_sessions
 from footfall.store.studies import publish_timeout_study
 from footfall.store.warehouse import Warehouse, database_metrics_path, report_from_database
@@ -74,6 +77,21 @@ def load(spark: SparkSession, source: str, target: str, timeout: float) -> None:
     Warehouse(spark, target).load(LogFolder(spark, source).read(), timeout)
 
 
+def merge(spark: SparkSession, batches: str, target: str, timeout: float) -> None:
+    """Merge numbered deliveries into the stored events, each as a load of its own."""
+    events = Warehouse(spark, target).events
+    for _, delivery in each_batch(spark.read.schema(DELIVERIES).parquet(batches)):
+        events.create()
+        deliveries.merge_delivery(events, delivery, timeout)
+
+
+def withdraw(spark: SparkSession, target: str, batch_no: int) -> None:
+    """Take a merged delivery back out of the stored events, and count the changes."""
+    changes = deliveries.withdraw(Warehouse(spark, target).events, batch_no)
+    for change, n_events in sorted(changes.groupBy("change").count().collect()):
+        print(f"{n_events} events {change}")
+
+
 def report(spark: SparkSession, target: str, order_type: str) -> None:
     """Publish the order metrics of the stored events, and print them."""
     warehouse = Warehouse(spark, target)
@@ -107,10 +125,24 @@ def export_csv(spark: SparkSession, target: str) -> None:
 
 
 def export_database(spark: SparkSession, target: str, table: str, key_bits: int) -> None:
-    """Copy the stored events, all or none, to the database in spark.footfall.jdbc.url."""
+    """Bring a table in spark.footfall.jdbc.url up to the stored events, in one transaction."""
     database_table = configured_table(spark, table)
     database_table.create(key_bits)
-    append_checked(database_table, Warehouse(spark, target).events.read())
+    inserted, renumbered = export_events(database_table, Warehouse(spark, target).events.read())
+    print(f"{inserted} events inserted, {renumbered} renumbered")
+
+
+def load_database(spark: SparkSession, batches: str, table: str, timeout: float) -> None:
+    """Load numbered deliveries into a table in spark.footfall.jdbc.url, a transaction each."""
+    database_table, refused = configured_table(spark, table), []
+    for batch_no, delivery in each_batch(spark.read.schema(DELIVERIES).parquet(batches)):
+        try:
+            inserted, renumbered = load_delivery(database_table, delivery, timeout)
+            print(f"batch {batch_no}: {inserted} events inserted, {renumbered} renumbered")
+        except ConstraintError as refusal:
+            refused.append(f"batch {batch_no} ({refusal})")
+    if refused:
+        raise ValueError(f"Refused {', '.join(refused)}.")
 
 
 def report_database(spark: SparkSession, target: str, table: str, order_type: str) -> None:
@@ -145,6 +177,8 @@ COMMANDS = (
     run,
     create,
     load,
+    merge,
+    withdraw,
     report,
     drop,
     audit,
@@ -155,6 +189,7 @@ COMMANDS = (
     expire,
     export_csv,
     export_database,
+    load_database,
     report_database,
     drop_from_database,
     study,
@@ -165,6 +200,8 @@ COMMANDS = (
 OPTIONS = {
     "source": {"required": True, "help": "a JSON-lines file, a folder of them, or a glob"},
     "target": {"required": True, "help": "the folder that holds the tables and reports"},
+    "batches": {"required": True, "help": "a Parquet table of deliveries, with their batch_no"},
+    "batch_no": {"required": True, "type": int, "help": "the number of the delivery"},
     "timeout": {"type": float, "default": TIMEOUT_MINUTES, "help": "session timeout in minutes"},
     "order_type": {"default": ORDER, "help": "the event type of an order"},
     "min_timeout": {"type": int, "default": min(CANDIDATE_TIMEOUTS), "help": "in minutes"},

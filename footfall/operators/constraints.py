@@ -6,7 +6,7 @@ from heapq import nlargest
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
@@ -26,7 +26,12 @@ class ConstraintError(ValueError):
 
 
 def stored_near(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that could share an id with ``incoming``.
+    """The stored rows that could share an id with ``incoming``."""
+    return stored.where(near_ids(incoming))
+
+
+def near_ids(incoming: DataFrame) -> Column:
+    """A condition that every id of ``incoming`` meets, and few others.
 
     Ids mostly rise with arrival, so a few ranges around the incoming ones let the scan skip most
     files. A resent old id adds a narrow range of its own.
@@ -36,11 +41,11 @@ def stored_near(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     buckets = incoming.dropna(subset="id").groupBy(bucket).agg(F.min("id"), F.max("id"))
     spans = sorted((low, high) for _, low, high in buckets.collect())
     if not spans:
-        return stored.limit(0)
+        return F.lit(False)
     gaps = [(high, low) for (_, high), (low, _) in pairwise(spans)]
     widest = sorted(nlargest(_MAX_ID_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [spans[0][0], *(edge for gap in widest for edge in gap), spans[-1][1]]
-    return stored.where(reduce(or_, map(F.col("id").between, edges[::2], edges[1::2])))
+    return reduce(or_, map(F.col("id").between, edges[::2], edges[1::2]))
 
 
 def constraint_violations(

@@ -15,14 +15,9 @@ from footfall.sources.dataset import read_deliveries, read_shop_events
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import publish
 from footfall.store.current import CurrentEvents
+from footfall.store.deliveries import merge_delivery, withdraw
 from footfall.store.event_table import EventTable
-from footfall.store.events import (
-    each_batch,
-    merge_delivery,
-    renumber_sessions,
-    session_id_map,
-    stored_form,
-)
+from footfall.store.events import each_batch, renumber_sessions, session_id_map, stored_form
 from footfall.store.retention import expire_sessions
 from footfall.store.sessions import SessionTable
 
@@ -51,6 +46,27 @@ INCREMENTAL_SESSION_MERGE_SQL = f"""
 """
 
 
+def withdraw_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 3
+) -> DataFrame:
+    """Merge the deliveries, then take a bad one back out and list the events that this changes."""
+    changes = withdraw(_merged_table(spark, data_dir, output_dir), batch_no)
+    customers = ("old_customer_id", "new_customer_id")
+    return changes.withColumns({name: F.col(name).cast("bigint") for name in customers})
+
+
+WITHDRAW_DELIVERY_SQL = f"""
+    SELECT id,
+        CASE WHEN earlier.batch_no IS DISTINCT FROM 3 THEN 'renumbered'
+            WHEN later.session_id IS NULL THEN 'removed' ELSE 'replaced' END AS change,
+        earlier.customer_id AS old_customer_id, earlier.session_id AS old_session_id,
+        later.customer_id AS new_customer_id, later.session_id AS new_session_id
+    FROM ({sql.numbered(sql.HISTORY_AND_FIRST_DELIVERIES)}) earlier
+    LEFT JOIN ({sql.numbered(sql.history_and_first_deliveries("batch_no <> 3"))}) later USING (id)
+    WHERE earlier.batch_no = 3 OR earlier.session_id <> later.session_id
+"""
+
+
 def compact_events_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_bytes: int = FILE_BYTES
 ) -> DataFrame:

@@ -8,12 +8,6 @@ IDENTIFIED = "customer_id IS NOT NULL AND ip IS NOT NULL AND timestamp IS NOT NU
 HISTORY = f"SELECT * FROM shop_events WHERE {IDENTIFIED}"
 DISTINCT_HISTORY = f"SELECT DISTINCT * FROM shop_events WHERE {IDENTIFIED}"
 DELIVERED = f"SELECT * FROM event_batches WHERE {IDENTIFIED}"
-HISTORY_AND_FIRST_DELIVERIES = f"""
-    {DISTINCT_HISTORY}
-    UNION ALL BY NAME
-    ({DELIVERED} AND id IS NOT NULL AND id NOT IN (SELECT id FROM ({HISTORY}))
-     QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no, delivery_id) = 1)
-"""
 
 CLEAN_COLUMNS = """
     id, event_type, timestamp, customer_id::VARCHAR AS customer_id, user_agent, ip,
@@ -68,6 +62,16 @@ DECODED_LINES = rf"""
 KEPT_LINES = f"SELECT * FROM ({DECODED_LINES}) WHERE outcome = 'kept'"
 
 
+def history_and_first_deliveries(condition: str = "true") -> str:
+    """The distinct history, and each further id's first row among those that meet a condition."""
+    return f"""
+        {DISTINCT_HISTORY}
+        UNION ALL BY NAME
+        ({DELIVERED} AND {condition} AND id IS NOT NULL AND id NOT IN (SELECT id FROM ({HISTORY}))
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no, delivery_id) = 1)
+    """
+
+
 def numbered(source: str = HISTORY, minutes: int | str = 8, keys: str = "customer_id") -> str:
     """The rows of ``source`` with their ``session_id``."""
     timeline = f"(PARTITION BY {keys} ORDER BY timestamp)"
@@ -132,6 +136,7 @@ def histogram_of(values: str, micros: str) -> str:
     """
 
 
+HISTORY_AND_FIRST_DELIVERIES = history_and_first_deliveries()
 SESSIONS = sessions_of(numbered())
 MEDIANS = "median_visits_before_order, median_session_duration_minutes_before_order"
 ONE_ROW = "(SELECT true AS cohort)"

@@ -1,7 +1,7 @@
 """The stored events as a keyed table of an SQL database, over JDBC."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -67,6 +67,7 @@ class DatabaseTable:
     name: str = EVENTS_TABLE
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    _condition: str = field(default="1 = 1", repr=False)
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -85,7 +86,10 @@ class DatabaseTable:
             types = {column.name: self._sql_type(column) for column in STORED_EVENTS}
             types["id"], _ = KEY_TYPES[key_bits]
             columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in types.items())
-            self._execute(f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("id"))')
+            self._execute(
+                f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("id"))',
+                f'CREATE INDEX {self.name}_customers ON {self.name} ("customer_id")',
+            )
 
     def key_bits(self) -> int:
         """The width of the key that the existing table has."""
@@ -105,7 +109,7 @@ class DatabaseTable:
         others = ", ".join(f'"{name}"' for name in STORED_EVENTS.names if name != "timestamp")
         rows = self.spark.read.jdbc(
             self.url,
-            f'(SELECT {others}, {time} AS "timestamp" FROM {self.name}) AS events',
+            f'(SELECT {others}, {time} AS "timestamp" FROM {self._rows()}) AS events',
             column="id",
             lowerBound=lowest,
             upperBound=highest,
@@ -117,39 +121,92 @@ class DatabaseTable:
     def snapshot(self, *columns: str) -> DataFrame:
         """A copy of some columns as they stood at one moment.
 
-        The connections of a read share no transaction. Loads only add rows, so an unchanged count
-        shows that none came between them.
+        The connections of a read share no transaction. Loads add rows and shift session ids, so an
+        unchanged count and sum show that none came between them.
         """
+        signs = ("COUNT(*)", 'SUM("session_id")')
         for _ in range(_ATTEMPTS):
-            before = self._select_numbers("COUNT(*)")
+            before = self._select_numbers(*signs)
             rows = materialize(self.read().select(*columns))
-            if self._select_numbers("COUNT(*)") == before:
+            if self._select_numbers(*signs) == before:
                 return rows
         raise RuntimeError(f"{self.name} kept changing while it was read.")
 
+    def totals(self) -> list[int]:
+        """The events, the sessions and the sum of session ids, as the database counts them."""
+        sessions = f"""(
+            SELECT CAST(COUNT(*) AS BIGINT) AS events, SUM("session_id") AS ids
+            FROM {self._rows()} GROUP BY "customer_id", "session_id"
+        ) AS sessions"""
+        return self._select_numbers("SUM(events)", "COUNT(*)", "SUM(ids)", source=sessions)
+
+    @contextmanager
+    def of_customers(self, customers: DataFrame) -> Iterator["DatabaseTable"]:
+        """The table as far as it holds these distinct customers. The database picks their rows."""
+        with self._staged(customers, key="customer_id") as (listed, _):
+            yield replace(self, _condition=f'"customer_id" IN (SELECT "customer_id" FROM {listed})')
+
     def append(self, rows: DataFrame) -> None:
-        """Add all rows or none.
+        """Add all rows or none."""
+        self.change(rows)
 
-        Spark commits task by task, so tasks fill a staging table, and a single statement moves
-        its rows over. A task that is retried after its commit stages rows twice; the count shows
-        that, and staging starts over.
+    def change(
+        self, new: DataFrame, renumbered: DataFrame | None = None, n_stored: int | None = None
+    ) -> tuple[int, int]:
+        """Insert rows and set the ``session_id`` of others in one transaction; count both.
+
+        If the table no longer has ``n_stored`` rows, the change is out of date and is not made.
+        """
+        new = new.withColumn("timestamp", F.col("timestamp").cast("string"))
+        columns = ", ".join(map(self._from_staging, STORED_EVENTS.names))
+        with ExitStack() as stack:
+            staging, n_new = stack.enter_context(self._staged(new.select(STORED_EVENTS.names)))
+            steps, n_renumbered = [f"INSERT INTO {self.name} SELECT {columns} FROM {staging}"], 0
+            if renumbered is not None:
+                staged = self._staged(renumbered.select("id", "session_id"), key="id")
+                ids, n_renumbered = stack.enter_context(staged)
+                steps.append(
+                    f"""UPDATE {self.name} SET "session_id" =
+                    (SELECT "session_id" FROM {ids} WHERE {ids}."id" = {self.name}."id")
+                    WHERE "id" IN (SELECT "id" FROM {ids})"""
+                )
+            with self._transaction() as statement:
+                if n_stored is not None:
+                    statement.execute(f"LOCK TABLE {self.name} IN EXCLUSIVE MODE")
+                    if _numbers(statement, ["COUNT(*)"], self._rows()) != [n_stored]:
+                        raise RuntimeError(f"Another load has changed {self.name}; load again.")
+                for sql in steps:
+                    statement.execute(sql)
+        return n_new, n_renumbered
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: str | None = None) -> Iterator[tuple[str, int]]:
+        """The name and size of a passing table that holds ``rows``, with an index on their ``key``.
+
+        Spark commits task by task, so tasks never write to the table itself. A task that is retried
+        after its commit stages rows twice; the count shows that, and staging starts over.
         """
-        time_as_text = F.col("timestamp").cast("string")
-        rows = rows.withColumn("timestamp", time_as_text).select(STORED_EVENTS.names)
         expected = rows.count()
-        staging = replace(self, name=f"{self.name}_{uuid4().hex[:12]}")
+        name = f"{self.name}_{uuid4().hex[:12]}"
+        staging = DatabaseTable(self.spark, self.url, name, self.properties)
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
-        columns = ", ".join(map(self._from_staging, rows.columns))
+        if key:
+            options["createTableColumnTypes"] = f"{key} {self._sql_type(STORED_EVENTS[key])}"
         for _ in range(_ATTEMPTS):
             try:
-                rows.write.jdbc(self.url, staging.name, properties=options)
+                rows.write.jdbc(self.url, name, properties=options)
                 if staging._select_numbers("COUNT(*)") == [expected]:
-                    self._execute(f"INSERT INTO {self.name} SELECT {columns} FROM {staging.name}")
+                    if key:
+                        self._execute(f'CREATE UNIQUE INDEX {name}_key ON {name} ("{key}")')
+                    yield name, expected
                     return
             finally:
                 staging.drop()
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self.name}.")
 
+    def _rows(self) -> str:
+        return f"{self.name} WHERE {self._condition}"
+
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
@@ -168,15 +225,14 @@ class DatabaseTable:
             return f"TIMESTAMP({varchar})" if self._is_derby() else f"CAST({varchar} AS TIMESTAMP)"
         return varchar if name in TEXT_LIMITS else f'"{name}"'
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *steps: str) -> None:
         with self._transaction() as statement:
-            statement.execute(sql)
+            for sql in steps:
+                statement.execute(sql)
 
-    def _select_numbers(self, *aggregates: str) -> list[int]:
+    def _select_numbers(self, *aggregates: str, source: str | None = None) -> list[int]:
         with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {self.name}")
-            result.next()
-            return [result.getLong(place) for place in range(1, len(aggregates) + 1)]
+            return _numbers(statement, aggregates, source or self._rows())
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -191,3 +247,10 @@ class DatabaseTable:
             except BaseException:
                 connection.rollback()
                 raise
+
+
+def _numbers(statement: Any, aggregates: Sequence[str], source: str) -> list[int]:
+    """Whole-number aggregates over a source; a null one reads as 0."""
+    with closing(statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {source}")) as result:
+        result.next()
+        return [result.getLong(place) for place in range(1, len(aggregates) + 1)]

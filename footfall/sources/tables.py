@@ -103,7 +103,7 @@ class FolderTable:
         return [f"{self.path}/{name}" for part in chosen for name in self._folders.get(part, ())]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        if self._read_only and self._correction_folders():
+        if self._read_only and self._attached_folders("corrections"):
             raise PermissionError(f"{self.path} has corrections that only its owner can apply.")
         return self.spark.read.schema(self.schema).parquet(*self.folders(partitions))
 
@@ -121,7 +121,7 @@ class FolderTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded or unfinished writes."""
-        used = {*(self.folders() if self.exists() else ()), *self._correction_folders()}
+        used = {*(self.folders() if self.exists() else ()), *self._attached_folders()}
         unused = []
         for written in files.matches(self.spark, self.path, _VERSIONS):
             parts = files.matches(self.spark, written, f"{_PART}=*")
@@ -196,10 +196,10 @@ class FolderTable:
         kept = self.read(partitions).join(outdated.select(*key), list(key), "left_anti")
         self.replace(kept.unionByName(fresh.select(kept.columns)), partitions, position, properties)
 
-    def _correction_folders(self) -> list[str]:
-        """Where the table's owner keeps changes that it applies to the rows on reading."""
-        name = self.properties.get("corrections")
-        return [f"{self.path}/{name}"] if name else []
+    def _attached_folders(self, *kinds: str) -> list[str]:
+        """Where the table's owner keeps other rows that change with it; by default of any kind."""
+        names = self.properties.get("attached", {})
+        return [f"{self.path}/{name}" for kind in kinds or names for name in names.get(kind, ())]
 
     def _with_small_files(self, partition: str, least_bytes: int) -> dict[str, int]:
         """The bytes of each folder that has a small file, if the partition has several of those."""

@@ -2,26 +2,50 @@
 
 One late event can shift the numbers of all its customer's later sessions. Rewriting those events
 would soon mean rewriting the table for every delivery. So events stay as they were written, and a
-narrow table of *corrections*, one row per time cell, is joined on when they are read. It changes in
+narrow log of *corrections*, one row per time cell, is joined on when they are read. It changes in
 the same commit as the events. ``settle`` writes it into them.
 """
 
-from collections.abc import Collection
-from datetime import datetime
-from functools import cached_property
+import logging
+from collections.abc import Collection, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import date_of, minutes_interval, week_of
-from footfall.operators.measures import earliest_order
+from footfall.operators.constraints import ConstraintError, stored_near
+from footfall.operators.joins import lookup
 from footfall.operators.order_metrics import stored_order_sessions
-from footfall.operators.sessions import CELL, label_events, merge_spans
-from footfall.schema import STORED_EVENTS, STORED_SESSIONS
-from footfall.sources.tables import FolderTable
+from footfall.operators.sessions import CELL, SESSION, label_events, time_cells, with_duration
+from footfall.schema import CLEAN_EVENTS, STORED_EVENTS
+from footfall.sources.scratch import materialize, scratch_scope
+from footfall.sources.tables import FolderTable, Position
+from footfall.store.admission import RetentionRecord, admitted, as_offered
+from footfall.store.customer_table import CustomerTable
 from footfall.vocabulary import ORDER, TIMEOUT_MINUTES
 
-_CORRECTIONS = f"customer_id string, {CELL} timestamp_ntz, events bigint, new_id bigint"
+logger = logging.getLogger(__name__)
+
+# What is committed together with the events. ``version`` is the table's at the time.
+ATTACHED = {
+    "corrections": f"""
+        customer_id string, {CELL} timestamp_ntz, events bigint, new_id bigint, version int
+    """,
+    "claims": f"""
+        version int, batch_no int, delivery_id bigint, is_stored boolean,
+        {", ".join(f"{field.name} {field.dataType.simpleString()}" for field in CLEAN_EVENTS)}
+    """,
+    "withdrawals": """
+        batch_no int, id bigint, change string, old_customer_id string, old_session_id bigint,
+        new_customer_id string, new_session_id bigint
+    """,
+}
+_CELLS = f"""
+    customer_id string, {CELL} timestamp_ntz, session_start timestamp_ntz,
+    session_end timestamp_ntz, events bigint, session_id bigint, version int
+"""
+_WITHHELD = "file_name string, batch_no int, delivery_id bigint, id bigint, reason string"
 
 
 class EventTable(FolderTable):
@@ -36,30 +60,69 @@ class EventTable(FolderTable):
         return self.properties.get("timeout_minutes")
 
     @property
-    def retained_since(self) -> datetime | None:
-        """The cutoff before which sessions have expired, if there has been one."""
-        cutoff = self.properties.get("retained_since")
-        return cutoff and datetime.fromisoformat(cutoff)
+    def retention(self) -> RetentionRecord:
+        """The erasures and expiries that every load obeys, also after a ``drop``."""
+        return RetentionRecord(self.spark, self.path)
 
-    @cached_property
+    @property
     def expired(self) -> FolderTable:
         """The summaries of sessions whose events have expired."""
-        return FolderTable(self.spark, f"{self.path}/expired_sessions", STORED_SESSIONS)
+        return self.retention.expired
+
+    @property
+    def withheld(self) -> FolderTable:
+        """The origin, id and ``reason`` of every offered event that a load did not store."""
+        return FolderTable(self.spark, f"{self.path}/withheld_events", _WITHHELD)
+
+    @property
+    def cells(self) -> CustomerTable:
+        """The events' time cells by customer, which merges keep; see ``cell_index``."""
+        return CustomerTable(self.spark, f"{self.path}/time_cells", _CELLS)
 
     def key_bits(self) -> int:
         return 64
 
     def drop(self) -> None:
-        self.expired.drop()
+        self.cells.drop()
+        self.withheld.drop()
         super().drop()
 
+    @scratch_scope()
     def store(self, sessionized: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> None:
-        """Make events that were sessionized with this timeout the whole content."""
+        """Make events that were sessionized with this timeout the whole content.
+
+        Those that the ``retention`` record bars are ``withheld``.
+        """
+        if not (retention := self.retention).is_blank():
+            retention.check_timeout(timeout_minutes)
+            offered = self._screen(sessionized, None, timeout_minutes)
+            self.report(offered)
+            sessionized = retention.sessionize(admitted(offered), timeout_minutes)
         self.replace(sessionized, properties={"timeout_minutes": timeout_minutes})
 
+    @scratch_scope()
+    def append(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Add all rows as they are, or raise ``ConstraintError`` if ``retention`` bars any."""
+        if not self.retention.is_blank():
+            timeout = TIMEOUT_MINUTES if self.timeout_minutes is None else self.timeout_minutes
+            stored = time_cells(self.read_as_written(), timeout) if self.exists() else None
+            if barred := _count_reasons(self._screen(rows, stored, timeout)):
+                raise ConstraintError(barred)
+        super().append(rows, position)
+
+    def report(self, offered: DataFrame) -> None:
+        """Add the offered rows that have a ``reason`` to ``withheld``, unless they are in it."""
+        if counts := _count_reasons(offered):
+            withheld = self.withheld
+            withheld.create()
+            rows = offered.dropna(subset="reason").select(withheld.schema.names)
+            listed = stored_near(withheld.read(), rows).union(withheld.read().where("id IS NULL"))
+            withheld.append(lookup(rows.distinct(), listed, rows.columns, "left_anti"))
+            logger.info("Withheld events: %s; see %s", counts, withheld.path)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         rows = self.read_as_written(partitions)
-        if not self._correction_folders():
+        if not self.has_attached("corrections"):
             return rows
         return with_new_ids(rows, self.corrections(), self.timeout_minutes)
 
@@ -69,20 +132,43 @@ class EventTable(FolderTable):
 
     def sessions(self, order_event: str = ORDER) -> DataFrame:
         """All sessions by their stored ids, with their ``order_time``; expired ones too."""
-        sessions = stored_order_sessions(self.read(), order_event)
-        if self.retained_since is None:
+        sessions, expired = stored_order_sessions(self.read(), order_event), self.expired
+        if not expired.exists():
             return sessions
-        parts = sessions.unionByName(self.expired.read(), allowMissingColumns=True)
-        return merge_spans(parts, order_time=earliest_order(order_event))
+        # An expiry that was stopped has left sessions that are both summarized and stored.
+        retained = sessions.join(expired.read(), [*SESSION, "session_start"], "left_anti")
+        return retained.unionByName(with_duration(expired.read()))
 
     def corrections(self) -> DataFrame:
-        """The ``new_id`` of each time cell that holds events with an outdated one."""
-        return self.spark.read.schema(_CORRECTIONS).parquet(*self._correction_folders())
-
-    def append_with_corrections(self, rows: DataFrame, corrections: DataFrame) -> None:
-        """Add rows, and replace the corrections in the same step."""
-        name = None if corrections.isEmpty() else self._write_folder(corrections.write)
-        self.replace(rows, partitions=(), properties={"corrections": name})
+        """The latest ``new_id`` of each time cell that holds events with an outdated one."""
+        return (
+            self.attached("corrections")
+            .groupBy("customer_id", CELL)
+            .agg(F.max("events").alias("events"), F.max_by("new_id", "version").alias("new_id"))
+        )
+
+    def has_attached(self, kind: str) -> bool:
+        return bool(self._attached_folders(kind))
+
+    def attached(self, kind: str) -> DataFrame:
+        return self.spark.read.schema(ATTACHED[kind]).parquet(*self._attached_folders(kind))
+
+    def commit(
+        self,
+        rows: DataFrame,
+        weeks: Collection[str] = (),
+        clear: Collection[str] = (),
+        attach: Mapping[str, DataFrame] | None = None,
+        **properties: Any,
+    ) -> None:
+        """In one step, put ``rows`` in place of ``weeks``, ``clear`` some kinds of ``ATTACHED``
+        rows and then ``attach`` more. The caller has seen to it that the rows are admissible.
+        """
+        folders = self.properties.get("attached", {}) | {kind: [] for kind in clear}
+        for kind, more in (attach or {}).items():
+            name = self._write_folder(more.select(self.attached(kind).columns).write)
+            folders[kind] = [*folders.get(kind, ()), name]
+        self.replace(rows, weeks, properties={**properties, "attached": folders})
 
     def weeks_of(self, cells: DataFrame, minutes: float) -> list[str]:
         """The partitions that time cells of this width reach into."""
@@ -91,20 +177,38 @@ class EventTable(FolderTable):
 
     def settle(self) -> None:
         """Rewrite the weeks that have corrections, so that reading needs no join."""
-        if self._correction_folders():
-            weeks = self.weeks_of(self.corrections(), self.timeout_minutes)
-            self.replace(self.read(weeks), weeks, properties={"corrections": None})
+        if self.has_attached("corrections"):
+            weeks = self.weeks_of(self.attached("corrections"), self.timeout_minutes)
+            self.commit(self.read(weeks), weeks, clear=["corrections"])
 
     def compact(self, file_bytes: int) -> None:
         self.settle()
+        if len(self._attached_folders("claims")) > 1:
+            claims = {"claims": self.attached("claims").orderBy("id")}
+            self.commit(self.read(()), clear=claims, attach=claims)
         super().compact(file_bytes)
+        if self.withheld.exists():
+            self.withheld.compact(file_bytes)
+        if self.cells.properties.get("events_version") != self.version:
+            self.cells.drop()
 
     def unused_folders(self) -> list[str]:
-        return super().unused_folders() + self.expired.unused_folders()
+        others = (self.expired, self.cells, self.withheld)
+        return super().unused_folders() + [f for table in others for f in table.unused_folders()]
+
+    def _screen(self, events: DataFrame, stored: DataFrame | None, timeout: float) -> DataFrame:
+        retention = self.retention
+        offered = materialize(retention.bar_erased(as_offered(events)))
+        return retention.bar_old(offered, stored, timeout)
 
 
 def with_new_ids(rows: DataFrame, cells: DataFrame, timeout_minutes: float) -> DataFrame:
     """Give stored events the ``new_id`` of their time cell, where it has one."""
-    labelled = label_events(rows, cells, timeout_minutes)
+    labels = cells.select("customer_id", CELL, "events", "new_id")
+    labelled = label_events(rows, labels, timeout_minutes)
     session_id = F.coalesce("new_id", "session_id")
     return labelled.withColumn("session_id", session_id).select(rows.columns)
+
+
+def _count_reasons(offered: DataFrame) -> dict[str, int]:
+    return dict(offered.dropna(subset="reason").groupBy("reason").count().collect())

@@ -5,10 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import time_literal
 from footfall.operators.cleaning import identified, to_stored_schema
 from footfall.operators.constraints import enforce_constraints, stored_near
-from footfall.operators.measures import highest, lowest
 from footfall.operators.ranking import first_per_key
 from footfall.operators.sessions import (
     CELL,
@@ -20,14 +18,11 @@ from footfall.operators.sessions import (
 )
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import Table
+from footfall.store.admission import admitted, as_offered
+from footfall.store.cell_index import cells_of_customers, note_merge, numbered_cells
 from footfall.store.event_table import EventTable, with_new_ids
 from footfall.vocabulary import TIMEOUT_MINUTES
 
-# At eight bytes each, this many customers are safe to broadcast.
-MAX_BROADCAST_CUSTOMERS = 2_000_000
-
-_CORRECTION = ("customer_id", CELL, "events", "new_id")
-
 
 def stored_form(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> DataFrame:
     """The identified events, sessionized among themselves, in the ten stored columns."""
@@ -62,46 +57,65 @@ def merge_events(
 ) -> None:
     """Add identified events whose ids aren't stored yet, and renumber the sessions they affect.
 
-    The table then reads as if all its events had been sessionized at once with this timeout. Only
-    the new events and narrow corrections are written, unless the table had another timeout.
+    The table then reads as if all its events had been sessionized at once with this timeout. Those
+    that are ``erased``, ``expired`` or ``too_old`` are listed in ``table.withheld`` instead.
     ``events`` is read more than once, so materialize it if it is costly.
     """
-    if table.retained_since is not None:
-        events = events.where(F.col("timestamp") >= time_literal(table.retained_since))
-    elif not table.folders():
+    retention = table.retention
+    if not table.folders() and not table.properties and retention.is_blank():
         table.store(stored_form(events, timeout_minutes), timeout_minutes)
-        return
-    if table.timeout_minutes != timeout_minutes:
-        renumber_sessions(table, timeout_minutes)
-
-    unnumbered = to_stored_schema(events.withColumn("session_id", F.lit(None)))
-    customer_hash = F.xxhash64("customer_id")
-    customers = unnumbered.select(customer_hash.alias("customer_hash")).distinct()
-    count = customers.count()
-    if count == 0:
-        return
-
-    # A small load looks only at its own customers. For a large one, picking them out would cost
-    # a shuffle of the whole table, which is more than numbering everyone's time cells does.
-    affected, standing = table.read_as_written(), table.corrections().limit(0)
-    if count <= MAX_BROADCAST_CUSTOMERS:
-        listed = F.broadcast(customers), customer_hash == F.col("customer_hash")
-        affected = affected.join(*listed, "left_semi")
-        standing = table.corrections().join(*listed, "left_anti")
-    changed = _changed_cells(table, affected.union(unnumbered), timeout_minutes)
-    table.append_with_corrections(
-        with_new_ids(unnumbered, changed.where("has_new").select(*_CORRECTION), timeout_minutes),
-        standing.union(changed.where("is_stale").select(*_CORRECTION)),
-    )
+    else:
+        Merge(table, retention.bar_erased(as_offered(identified(events))), timeout_minutes).commit()
 
 
-@scratch_scope()
-def merge_delivery(
-    table: EventTable, delivery: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES
-) -> None:
-    """Merge the identified events of a delivery, ignoring those whose id has been seen before."""
-    unseen = materialize(first_deliveries(identified(delivery), table.read_as_written()))
-    merge_events(table, unseen, timeout_minutes)
+class Merge:
+    """A load on its way into a table: first the last of the ``offered`` rows are withheld.
+
+    It reads the time cells of its own customers. It writes its own events and the cells that it
+    changes, unless the table had another timeout.
+    """
+
+    def __init__(self, table: EventTable, offered: DataFrame, timeout_minutes: float):
+        if table.timeout_minutes != timeout_minutes:
+            renumber_sessions(table, timeout_minutes)
+        self._table, self._timeout, self._retention = table, timeout_minutes, table.retention
+        self._stored = cells_of_customers(table, admitted(offered))
+        self.offered = self._retention.bar_old(offered, self._stored, timeout_minutes)
+
+    def commit(self, **attach: DataFrame) -> None:
+        """Report the withheld rows, and then store the others with what is to be attached."""
+        table, events = self._table, admitted(self.offered)
+        table.report(self.offered)
+        if all(rows.isEmpty() for rows in (events, *attach.values())):
+            return
+        changed = materialize(self._changed_cells(events))
+        corrections = changed.where(F.col("new_id") != F.col("old_id"))
+        if not corrections.isEmpty():
+            attach["corrections"] = corrections.withColumn("version", F.lit(table.version))
+        unnumbered = to_stored_schema(events.withColumn("session_id", F.lit(None)))
+        table.commit(with_new_ids(unnumbered, changed, self._timeout), attach=attach)
+        note_merge(table, changed.withColumnRenamed("new_id", "session_id"))
+
+    def _changed_cells(self, events: DataFrame) -> DataFrame:
+        """The cells that gain events or another session, with their ``old_id`` and ``new_id``."""
+        cells = (
+            time_cells(events, self._timeout)
+            .unionByName(self._stored, allowMissingColumns=True)
+            .repartition("customer_id")
+            .groupBy("customer_id", CELL)
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.sum("events").alias("events"),
+                F.max("session_id").alias("old_id"),
+                F.bool_or(F.col("session_id").isNull()).alias("has_new"),
+            )
+        )
+        return (
+            self._retention.number(cells, self._timeout)
+            .withColumnRenamed("session_id", "new_id")
+            .where(F.col("has_new") | (F.col("new_id") != F.col("old_id")))
+        )
 
 
 @scratch_scope()
@@ -110,35 +124,17 @@ def renumber_sessions(table: EventTable, timeout_minutes: float) -> None:
 
     Only the weeks in which a written id changes are rewritten.
     """
-    if table.retained_since is not None and table.timeout_minutes not in (None, timeout_minutes):
-        raise ValueError("Sessions whose events have expired can't be moved to another timeout.")
-    stale = _changed_cells(table, table.read_as_written(), timeout_minutes).select(*_CORRECTION)
-    weeks = table.weeks_of(stale, timeout_minutes)
-    rows = with_new_ids(table.read_as_written(weeks), stale, timeout_minutes)
-    table.replace(rows, weeks, properties={"timeout_minutes": timeout_minutes, "corrections": None})
-
-
-def _changed_cells(table: EventTable, events: DataFrame, timeout_minutes: float) -> DataFrame:
-    """The time cells of whole customers in which an event's id ``is_stale`` or that ``has_new``
-    events without one, with their ``new_id``. That reads three narrow columns.
-    """
-    written_id, new_id = F.col("session_id"), F.col("new_id")
-    spans = time_cells(
-        events,
-        timeout_minutes,
-        lowest_id=lowest(written_id),
-        highest_id=highest(written_id),
-        has_new=highest(written_id.isNull()),
-    )
-    if table.retained_since is not None:
-        spans = spans.unionByName(table.expired.read(), allowMissingColumns=True)
-    return materialize(
-        number_spans(spans, timeout_minutes)
+    retention = table.retention
+    retention.check_timeout(timeout_minutes)
+    written = numbered_cells(table.read_as_written(), timeout_minutes)
+    stale = materialize(
+        retention.number(written.withColumnRenamed("session_id", "old_id"), timeout_minutes)
         .withColumnRenamed("session_id", "new_id")
-        .withColumn("is_stale", (F.col("lowest_id") != new_id) | (F.col("highest_id") != new_id))
-        .where(F.col("is_stale") | F.col("has_new"))
-        .select(*_CORRECTION, "is_stale", "has_new")
+        .where(F.col("new_id") != F.col("old_id"))
     )
+    weeks = table.weeks_of(stale, timeout_minutes)
+    rows = with_new_ids(table.read_as_written(weeks), stale, timeout_minutes)
+    table.commit(rows, weeks, clear=["corrections"], timeout_minutes=timeout_minutes)
 
 
 def session_id_map(stored: DataFrame, longer_timeout_minutes: float) -> DataFrame:

@@ -16,7 +16,8 @@ from footfall.operators.order_metrics import stored_order_sessions
 from footfall.operators.sessions import SESSION
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import FolderTable
-from footfall.store.event_table import EventTable
+from footfall.store.admission import admitted
+from footfall.store.event_table import ATTACHED, EventTable
 
 
 class LeftoverError(RuntimeError):
@@ -31,21 +32,28 @@ class LeftoverError(RuntimeError):
 def erase_customers(requests: DataFrame, events: EventTable, *others: FolderTable) -> None:
     """Remove every row of each ``customer_id`` in ``requests`` from the tables, and verify that.
 
-    Repeated, null and unknown ids do nothing further. Only partitions with such rows are rewritten,
-    so running again completes a stopped erasure and otherwise changes nothing.
+    The requests are recorded first, so that no later load brings those customers in again, not even
+    ones unknown so far. Repeated and null ids do nothing further. Only partitions with such rows
+    are rewritten, so running again completes a stopped erasure and otherwise changes nothing.
     """
-    events.settle()
-    tables = [table for table in (events, events.expired, *others) if table.exists()]
     customers = materialize(requests.select("customer_id").distinct())
-    for table in tables:
-        kind = table.schema["customer_id"].dataType
-        listed = customers.select(F.col("customer_id").try_cast(kind)).dropna()
-        found = lookup(table.read(), listed, ["customer_id"], "left_semi")
-        if partitions := table.partitions_of(found):
-            kept = lookup(table.read(partitions), listed, ["customer_id"], "left_anti")
-            table.replace(kept, partitions)
-        if not lookup(table.read(), listed, ["customer_id"], "left_semi").isEmpty():
+    events.retention.note_erasures(customers)
+    events.settle()
+
+    def join_listed(rows: DataFrame, how: str, column: str = "customer_id") -> DataFrame:
+        listed = customers.select(F.col("customer_id").try_cast(rows.schema[column].dataType))
+        return lookup(rows, listed.dropna().toDF(column), [column], how)
+
+    for table in filter(FolderTable.exists, (events, events.expired, events.cells, *others)):
+        if partitions := table.partitions_of(join_listed(table.read(), "left_semi")):
+            table.replace(join_listed(table.read(partitions), "left_anti"), partitions)
+        if not join_listed(table.read(), "left_semi").isEmpty():
             raise RuntimeError(f"{table.path} still holds a customer who was to be erased.")
+    for kind in filter(events.has_attached, ATTACHED):
+        for column in (name for name in events.attached(kind).columns if "customer_id" in name):
+            if not join_listed(rows := events.attached(kind), "left_semi", column).isEmpty():
+                kept = {kind: join_listed(rows, "left_anti", column)}
+                events.commit(events.read(()), clear=kept, attach=kept)
     _leave_nothing(events, *others)
 
 
@@ -53,21 +61,30 @@ def erase_customers(requests: DataFrame, events: EventTable, *others: FolderTabl
 def expire_sessions(events: EventTable, cutoff: datetime) -> None:
     """Replace the events of each session that ended before ``cutoff`` by one summary.
 
-    Nothing is renumbered: later merges and reports count the summaries in, and merges pass over
-    events from before the cutoff. Summaries are written first and only once, so a stopped run is
-    completed by the next.
+    Nothing is renumbered: later merges and reports count the summaries in. The cutoff lasts, even
+    if nothing has expired yet, and never moves back. It is recorded first, with the summaries, so
+    a stopped run is completed by the next.
     """
     events.settle()
-    events.expired.create()
+    retention = events.retention
+    cutoff = max(cutoff, retention.cutoff or cutoff)
     ended = F.col("session_end") < time_literal(cutoff)
     old = materialize(stored_order_sessions(events.read()).where(ended))
+    retention.note_expiry(old, cutoff, events.timeout_minutes)
+
     dates = F.explode(F.sequence(date_of("session_start"), date_of("session_end")))
     if weeks := events.partitions_of(old.select(dates.alias("timestamp"))):
-        key = [*SESSION, "session_start"]
-        events.expired.append(old.join(events.expired.read(), key, "left_anti"))
-        kept = lookup(events.read(weeks), old.select(*SESSION), SESSION, "left_anti")
-        since = max(cutoff, events.retained_since or cutoff)
-        events.replace(kept, weeks, properties={"retained_since": since.isoformat()})
+        events.cells.drop()
+        going, kept = (
+            lookup(events.read(weeks), old.select(*SESSION), SESSION, how)
+            for how in ("left_semi", "left_anti")
+        )
+        attach = {}
+        if events.has_attached("claims"):
+            claims = events.attached("claims").join(going, "id", "left_anti")
+            claims = retention.bar_expired(claims.withColumn("reason", F.lit(None)))
+            attach["claims"] = admitted(claims)
+        events.commit(kept, weeks, clear=attach, attach=attach)
     _leave_nothing(events)
 
 

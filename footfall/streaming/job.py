@@ -10,9 +10,6 @@ from footfall.sources.scratch import scratch_scope
 from footfall.sources.tables import FolderTable, Position
 from footfall.store.events import each_batch
 
-# State that is kept as a log of changes is added up after this many.
-APPENDS_PER_FOLD = 30
-
 
 class StreamJob(ABC):
     """A stream, its saved progress and the tables it writes, all under one ``folder``.

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import week_of
 from footfall.operators.cleaning import identified
 from footfall.operators.measures import earliest_order
 from footfall.operators.order_metrics import order_medians, order_samples, order_sessions
-from footfall.operators.sessions import with_duration
+from footfall.operators.sessions import merge_spans, number_spans
 from footfall.sources.exports import publish_metrics
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import Position
-from footfall.store.sessions import SPAN_COLUMNS, SPAN_KEY, SessionUpdate, plan_update
-from footfall.streaming.job import APPENDS_PER_FOLD, DeliveryJob
+from footfall.store.customer_table import APPENDS_PER_FOLD, CustomerTable
+from footfall.store.sessions import SPAN_COLUMNS
+from footfall.streaming.job import DeliveryJob
 from footfall.vocabulary import MEDIAN_MINUTES, MEDIAN_VISITS, TIMEOUT_MINUTES
 
 
@@ -19,7 +20,8 @@ class LiveOrderMetrics(DeliveryJob):
     """Publishes the order metrics anew after every delivery, and keeps a ``log`` of them.
 
     The medians are taken from ``value_counts``. A delivery appends how those change for the
-    customers it touches, which it works out from a table of ``sessions``.
+    customers it touches. It works that out from their buckets of ``spans``: the sessions within
+    each delivery, which merge into the whole ones.
     """
 
     def __init__(
@@ -37,18 +39,19 @@ class LiveOrderMetrics(DeliveryJob):
             f"""batch_no int, qualifying_sessions bigint,
             {MEDIAN_VISITS} double, {MEDIAN_MINUTES} double""",
         )
-        self.sessions = self.open_table(
-            "sessions", f"{SPAN_COLUMNS}, order_time timestamp_ntz", week_of("session_start")
+        self.spans = CustomerTable(
+            spark, f"{folder}/spans", f"{SPAN_COLUMNS}, order_time timestamp_ntz"
         )
+        self.spans.create()
         self.value_counts = self.open_table(
             "value_counts", "visits bigint, qualifying_us bigint, n bigint"
         )
         if history is not None:
             before_first_batch = (-1,)
             sessions = order_sessions(identified(history), timeout_minutes)
-            self.sessions.append(sessions, before_first_batch)
-            stored = self.sessions.read().withColumn("n", F.lit(1))
-            self.value_counts.append(_count_values(stored), before_first_batch)
+            self.spans.fill(sessions, before_first_batch)
+            stored = self.spans.read().withColumn("n", F.lit(1))
+            self.value_counts.append(self._count_values(stored), before_first_batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("batch_no", "customer_id", "ip", "timestamp", "event_type")
@@ -56,10 +59,13 @@ class LiveOrderMetrics(DeliveryJob):
     def process_delivery(self, rows: DataFrame, batch_no: int, position: Position) -> None:
         if self.log.has_reached(position):
             return
-        events, order_time = identified(rows), earliest_order()
-        update = plan_update(self.sessions, events, self.timeout_minutes, order_time=order_time)
-        self.value_counts.append(_count_values(self._before_and_after(update)), position)
-        update.apply(self.sessions, position)
+        new = order_sessions(identified(rows), self.timeout_minutes)
+        new = materialize(new.select(self.spans.schema.names))
+        # The touched customers' values are taken back with a count of -1, and given anew with 1.
+        known = self.spans.of_customers(new).withColumn("n", F.explode(F.lit([-1, 1])))
+        change = self._count_values(known.union(new.withColumn("n", F.lit(1))))
+        self.value_counts.append(change, position)
+        self.spans.add(new, self._sessions, position)
         if len(self.value_counts.folders()) > APPENDS_PER_FOLD:
             self.value_counts.replace(_add_up(self.value_counts.read()))
 
@@ -68,18 +74,14 @@ class LiveOrderMetrics(DeliveryJob):
         published = publish_metrics(metrics, self.metrics_path)
         self.log.append(published.withColumn("batch_no", F.lit(batch_no)), position)
 
-    def _before_and_after(self, update: SessionUpdate) -> DataFrame:
-        """The touched customers' sessions as they were, with ``n`` -1, and as they will be."""
-        before = self.sessions.read().join(update.fresh, "customer_id", "left_semi")
-        after = before.join(update.outdated, list(SPAN_KEY), "left_anti").unionByName(
-            update.fresh.select(before.columns)
-        )
-        return before.withColumn("n", F.lit(-1)).unionByName(after.withColumn("n", F.lit(1)))
-
+    def _sessions(self, spans: DataFrame, *by: str) -> DataFrame:
+        keys = ["customer_id", *by]
+        numbered = number_spans(spans, self.timeout_minutes, keys)
+        return merge_spans(numbered, keys, order_time=earliest_order())
 
-def _count_values(sessions: DataFrame) -> DataFrame:
-    samples = order_samples(with_duration(sessions), by=["n"], order="session_start")
-    return _add_up(samples.where(F.col("qualifying_us").isNotNull()))
+    def _count_values(self, spans: DataFrame) -> DataFrame:
+        samples = order_samples(self._sessions(spans, "n"), by=["n"])
+        return _add_up(samples.where(F.col("qualifying_us").isNotNull()))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -31,8 +31,9 @@ from footfall.schema import DELIVERIES
 from footfall.sources.literals import literal_rows
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Position
+from footfall.store.customer_table import APPENDS_PER_FOLD
 from footfall.store.sessions import SPAN_COLUMNS, plan_update
-from footfall.streaming.job import APPENDS_PER_FOLD, DeliveryJob, StreamJob
+from footfall.streaming.job import DeliveryJob, StreamJob
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 

@@ -1,7 +1,8 @@
 """Sessions worked out row by row in Python, to check the jobs that SQL can't state."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from datetime import timedelta
 
 from tests.support import Record, read_table
@@ -38,6 +39,17 @@ def all_sessions(data_dir: str, distinct: bool = False) -> list[Session]:
     return [one for own in sessions_by_customer(data_dir, distinct).values() for one in own]
 
 
+def session_ids(rows: Iterable[Record]) -> dict[int, int]:
+    """The session of each id, among rows with distinct ids."""
+    ids, last_times, counts = {}, {}, Counter()
+    for row in sorted(rows, key=lambda row: row["timestamp"]):
+        customer, time = row["customer_id"], row["timestamp"]
+        if customer not in last_times or time - last_times[customer] > timedelta(minutes=8):
+            counts[customer] += 1
+        ids[row["id"]], last_times[customer] = counts[customer], time
+    return ids
+
+
 def is_order(row: Record) -> bool:
     return row["event_type"] == "placed_order"
 

@@ -1,10 +1,11 @@
 """Builders of small inputs, and comparisons that ignore row order."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -108,6 +109,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the tasks of an action read from files."""
+    context, tracker, group = spark._jsc.sc(), spark.sparkContext.statusTracker(), uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order."""
     return _in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))

@@ -135,8 +135,9 @@ def test_stored_events_are_exported_for_sql_databases(spark, source, target, tmp
     database = configured_table(spark, local_folder=str(tmp_path))
     spark.conf.set("spark.footfall.jdbc.url", database.url)
     try:
-        assert [command("export-database", "--target", target) for _ in range(2)] == [0, 1]
+        assert [command("export-database", "--target", target) for _ in range(2)] == [0, 0]
         assert command("drop-from-database") == command("export-database", "--target", target) == 0
+        assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["4", "0", "4"]
         assert command("report-database", "--target", target) == 0
         assert json.loads(capsys.readouterr().out) == METRICS
         assert command("report-database", "--target", target, "--table", "absent") == 1

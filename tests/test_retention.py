@@ -43,9 +43,11 @@ def test_compaction_leaves_one_file_a_week_and_does_nothing_twice(spark, tmp_pat
         (date(2025, 1, 29), 1, 1, 1, 1),
         (date(2025, 2, 5), 5, 2, 3, 2 + 3 + 3 + 1 + 1),
     ]
+    # The third file holds the deliveries' claims to their ids.
     files = set(out.rglob("part-*.parquet"))
-    assert first[0][5] > first[0][6] == len(files) == 2
-    assert on_disk(out, "id") == [1, 2, 3, 4, 5, 6]
+    assert first[0][5] > first[0][6] == len(files) == 3
+    assert on_disk(out, "id") == [1, 2, 3, 4, 5, 5, 6, 6]
+    assert on_disk(out, "batch_no") == [1, 2]
 
     compact_events_table(spark, data_dir, str(out))
     assert set(out.rglob("part-*.parquet")) == files
