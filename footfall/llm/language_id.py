@@ -2,7 +2,8 @@
 
 A language is a distribution over the byte n-grams of its words. A text is a mixture: each segment
 of a few words comes from one language. Expectation-maximisation estimates the text's proportions,
-and a language joins the text's set only if it raises the likelihood by more than a penalty.
+and a language is in the text's set only if it raises the likelihood by more than a penalty. The set
+grows from the best single language for as long as that holds, and sheds what has become needless.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,8 @@ from footfall.sources.scratch import materialize, scratch_scope
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 SEGMENT_WORDS = 8
-EM_ITERATIONS = 10
+# A fit stops when no proportions could add this much to the log-likelihood of a segment.
+EM_TOLERANCE = 1e-7
 # Together these bound the broadcast model to 64 MB.
 MAX_LANGUAGES = 256
 BUCKETS = 2**16
@@ -32,9 +34,8 @@ _PREDICTION = """
 _NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 # The probability that a language leaves for n-grams it has not been seen with.
 _UNSEEN_MASS = 0.01
-# These floors keep products of 32-bit floats from underflowing.
+# No one segment, however foreign, speaks against a language by more than this.
 _LEAST_LOG_LIKELIHOOD = -40
-_LEAST_SHARE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,12 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(tuple(languages), np.log(smoothed))
 
 
-def with_languages(
-    docs: DataFrame, model: LanguageModel, max_set: int = 4, penalty: float = 10.0
-) -> DataFrame:
+def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 10.0) -> DataFrame:
     """Add the ``languages`` of each whole text with their shares, the largest first.
 
     ``lang_pred`` is that first one, the lesser name on a tie. ``score`` is the chance that a
-    segment, judged by itself, is in it: low for mixed texts and for ambiguous ones. A set has up
-    to ``max_set`` languages, each at a cost of ``penalty`` times the log of the text's segments.
+    segment, judged by itself, is in it: low for mixed texts and for ambiguous ones. A set has any
+    number of languages, each at a cost of ``penalty`` times the log of the text's segments.
 
     Null texts, texts without a letter and all texts under a model of no languages are ``und``,
     with score 0 and no languages. Only the text is read, row by row, so repeated rows repeat.
@@ -82,7 +81,7 @@ def with_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        return _predict(shared.value, texts, max_set, penalty)
+        return _predict(shared.value, texts, penalty)
 
     return add_fields(docs, text_function(predict, _PREDICTION)("text"))
 
@@ -123,13 +122,13 @@ def _count_ngrams(batches: Batches) -> Batches:
             )
 
 
-def _predict(model: LanguageModel, texts: pa.Array, max_set: int, penalty: float) -> pa.Array:
+def _predict(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array:
     names = pa.array([*model.languages, UNDETERMINED])
     shares, confidence = np.zeros((2, len(texts), len(names)))
     has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
     if model.languages and has_letter.any():
         likelihoods, sizes = _segment_likelihoods(model, texts.filter(has_letter))
-        shares[has_letter, :-1] = _select_mixture(likelihoods, sizes, max_set, penalty).T
+        shares[has_letter, :-1] = _select_mixture(likelihoods, sizes, penalty).T
         chances = likelihoods / likelihoods.sum(axis=0)
         confidence[has_letter, :-1] = (_sums(chances, sizes) / sizes).T
 
@@ -154,35 +153,62 @@ def _segment_likelihoods(model: LanguageModel, texts: pa.Array) -> tuple[np.ndar
     logs = np.array([np.add.reduceat(of_word[ngrams.kinds], starts) for of_word in of_words])
     # N-grams overlap, so that every byte has been counted this many times.
     logs = (logs - logs.max(axis=0)) / sum(ORDERS)
-    return np.exp(logs.clip(min=_LEAST_LOG_LIKELIHOOD)), sizes
+    return np.exp(logs.clip(min=_LEAST_LOG_LIKELIHOOD), dtype=np.float64), sizes
 
 
-def _select_mixture(
-    likelihoods: np.ndarray, sizes: np.ndarray, max_set: int, penalty: float
-) -> np.ndarray:
-    """Rank each text's languages by a fit of them all, and refit the first one, two, three, ..."""
-    everything = np.ones((len(likelihoods), len(sizes)), bool)
-    chosen, _ = _fit_mixture(likelihoods, sizes, everything)
-    ranks = np.argsort(np.argsort(-chosen, axis=0, kind="stable"), axis=0)
-    best = np.full(len(sizes), -np.inf)
-    for n in range(1, min(max_set, len(likelihoods)) + 1):
-        shares, log_likelihood = _fit_mixture(likelihoods, sizes, ranks < n)
-        penalised = log_likelihood - n * penalty * np.log1p(sizes)
-        chosen, best = np.where(penalised > best, shares, chosen), np.maximum(penalised, best)
-    return chosen
+def _select_mixture(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """Add or drop the one language that helps each text most, until none helps any text.
+
+    No mixture beats giving each segment its best language, which spares most sets their fit.
+    """
+    cost, alone = penalty * np.log1p(sizes), _sums(np.log(likelihoods), sizes)
+    shares = np.eye(len(likelihoods))[:, alone.argmax(axis=0)]
+    best, is_open = alone.max(axis=0) - cost, alone.max(axis=0) < -cost
+    while is_open.any():
+        texts, sets = np.flatnonzero(is_open), shares[:, is_open] > 0
+        own, own_sizes = _of_texts(likelihoods, sizes, is_open)
+        is_open = np.zeros(len(sizes), bool)
+        for toggled in np.eye(len(likelihoods), dtype=bool):
+            trial = sets ^ toggled[:, None]
+            used, price = trial.any(axis=1), trial.sum(axis=0) * cost[texts]
+            allowed = np.repeat(trial[used], own_sizes, axis=1)
+            peaks = own[used].max(axis=0, where=allowed, initial=np.finfo(float).tiny)
+            to_beat = best[texts] + price + EM_TOLERANCE * own_sizes
+            if (hopeful := _sums(np.log(peaks), own_sizes) > to_beat).any():
+                fitted, reached = np.zeros(trial.shape), np.full(len(texts), -np.inf)
+                fitted[np.ix_(used, hopeful)], reached[hopeful] = _fit_mixture(
+                    *_of_texts(own[used], own_sizes, hopeful), trial[np.ix_(used, hopeful)]
+                )
+                wins = reached > to_beat
+                shares[:, texts[wins]], best[texts[wins]] = fitted[:, wins], (reached - price)[wins]
+                is_open[texts[wins]] = True
+    return shares
 
 
 def _fit_mixture(
     likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shares of each text's ``allowed`` languages, and the log-likelihood that they reach."""
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(EM_ITERATIONS):
-        priors = (shares.clip(min=_LEAST_SHARE) * allowed).astype(np.float32)
-        joint = likelihoods * np.repeat(priors, sizes, axis=1)
-        marginal = joint.sum(axis=0)
-        shares = _sums(joint / marginal, sizes) / sizes
-    return shares, _sums(np.log(marginal), sizes)
+    """The shares of each text's ``allowed`` languages, and the log-likelihood that they reach.
+
+    A step multiplies each share by a factor. The log-likelihood is concave, so the largest factor
+    bounds what is left to gain. Each text stops by itself, whatever others are fitted with it.
+    """
+    shares, reached = allowed / allowed.sum(axis=0), np.zeros(len(sizes))
+    texts = np.arange(len(sizes))
+    while len(texts):
+        marginal = (likelihoods * np.repeat(shares[:, texts], sizes, axis=1)).sum(axis=0)
+        factors = _sums(likelihoods / marginal, sizes) / sizes * allowed[:, texts]
+        shares[:, texts] *= factors
+        if not (goes_on := factors.max(axis=0) > 1 + EM_TOLERANCE).all():
+            reached[texts] = _sums(np.log(marginal), sizes)
+            texts, (likelihoods, sizes) = texts[goes_on], _of_texts(likelihoods, sizes, goes_on)
+    return shares, reached
+
+
+def _of_texts(
+    likelihoods: np.ndarray, sizes: np.ndarray, is_chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return likelihoods[:, np.repeat(is_chosen, sizes)], sizes[is_chosen]
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

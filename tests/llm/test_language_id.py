@@ -1,10 +1,14 @@
+from itertools import combinations
+from random import Random
 from zlib import crc32
 
+import numpy as np
 import pytest
 
-from footfall.llm.language_id import train_language_model, with_languages
+from footfall.llm.language_id import BUCKETS, train_language_model, with_languages
 from footfall.llm.queries import document_languages
-from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, write_corpus
+from footfall.llm.words import mix
+from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, words_of, write_corpus
 from tests.support import read_table, rows_of
 
 ALPHABETS = {"aa": "aeibcd", "bb": "ouklmn", "cc": "αεικλμ"}
@@ -49,6 +53,51 @@ def test_a_mixed_text_gets_its_proportions_and_a_loan_word_buys_no_language(spar
     assert [round(row.score, 2) for row in rows] == [0.7, 0.5, 1.0, 0.75]
 
 
+def buckets_of(words):
+    padded = [f" {word.lower()} ".encode() for word in words]
+    ngrams = [own[n : n + k] for own in padded for n in range(len(own) - 1) for k in (2, 3, 4)]
+    values = np.array([int.from_bytes(ngram, "little") for ngram in ngrams], np.uint64)
+    return (mix(values) % BUCKETS).astype(int)
+
+
+def best_of_all_sets(text, samples):
+    """Plain expectation-maximisation for every set of languages, and the best one's shares."""
+    words = words_of(text, "[a-zA-Z]+")
+    segments = [buckets_of(words[start : start + 8]) for start in range(0, len(words), 8)]
+    logs = np.array([[own[segment].sum() for segment in segments] for own in samples.values()])
+    relative = dict(zip(samples, np.exp(((logs - logs.max(axis=0)) / 9).clip(min=-40))))
+    fits = []
+    for chosen in (one for n in range(len(samples)) for one in combinations(samples, n + 1)):
+        likelihoods = np.array([relative[lang] for lang in chosen])
+        shares = np.full(len(chosen), 1 / len(chosen))
+        for _ in range(300):
+            shares = shares * (likelihoods / (shares @ likelihoods)).mean(axis=1)
+        penalty = 10 * len(chosen) * np.log1p(len(segments))
+        fits.append((np.log(shares @ likelihoods).sum() - penalty, dict(zip(chosen, shares))))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_the_chosen_set_is_the_best_of_all_sets_of_six_related_languages(spark, tmp_path):
+    random = Random(9)
+    letters = dict(zip("uvwxyz", "aebcdf aebcgh aiklmn oukmpr oustvw eiostz".split()))
+    taught = [(None, prose(1, 4000, own), lang) for lang, own in letters.items()]
+    samples = {}
+    for _, text, lang in taught:
+        counts = np.bincount(buckets_of(words_of(text, "[a-zA-Z]+")), minlength=BUCKETS)
+        samples[lang] = np.log(0.99 * counts / counts.sum() + 0.01 / BUCKETS)
+
+    texts = []
+    for n in range(36):
+        sizes = [160] if n < 6 else [3, 9, 14, 25, 60, 300]
+        parts = random.sample(list(letters.values()), n % 6 + 1)
+        texts.append(" ".join(prose(2 + n, random.choice(sizes), own) for own in parts))
+    data_dir = write_corpus(tmp_path, documents=[*taught, *enumerate(texts)])
+    rows = document_languages(spark, data_dir).dropna().orderBy("doc_id").collect()
+    assert [len(row.languages) for row in rows[:6]] == [1, 2, 3, 4, 5, 6]
+    for row, text in zip(rows, texts, strict=True):
+        assert dict(row.languages) == pytest.approx(best_of_all_sets(text, samples), abs=1e-4)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == tuple(ALPHABETS)
     texts = [*ODD_TEXTS, "🎁 — ½"] * 2
