@@ -1,71 +1,36 @@
 """Packing documents into training sequences that each hold a target mixture of sources.
 
 Each source is a queue of tokens: its documents in a seeded order. Deficit round-robin serves the
-queues, and its output is cut into sequences. What a queue has sent after any round, and so the
-deficit it carries, has a closed form. Every task therefore takes up the one global schedule at the
-point where its own documents begin, and the result does not depend on the partitioning.
+queues, and its output is cut into sequences. The seeded order is cut into *cells* of bounded size,
+each with a stretch of every queue. The schedule is worked out from the stretches' sizes alone, so
+the token ids are shuffled just once, to meet their cell's turns. The result does not depend on the
+partitioning.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import draw
-from footfall.llm.tasks import Batches, runs, slices, text_function
+from footfall.llm.round_robin import schedule
+from footfall.llm.tasks import map_cogroups, text_function
 from footfall.llm.tokenizer import encode_texts, id_type, load_tokenizer
 from footfall.llm.words import ranges
-from footfall.runtime import shuffle_partitions
+from footfall.operators.joins import broadcast_if_small, lookup
 from footfall.sources.scratch import materialize
 
 PIECES = """
     doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint,
     sequence_id bigint, offset bigint, ids binary
 """
-_ID = np.dtype("<u4")
-_LEAST_SHARE = 1e-9
-# With several cells to a task, those of a dominant source even out.
-_CELLS_PER_TASK = 8
-
-
-@dataclass(frozen=True)
-class RoundRobin:
-    """Deficit round-robin over queues of ``sizes`` tokens.
-
-    In each round a queue earns its quantum, counted in grains of tokens. It sends as many whole
-    grains as it has earned and carries the rest to the next round, until it is empty.
-    """
-
-    sizes: np.ndarray
-    quanta: np.ndarray
-    grain: int
+TOKENS_PER_CELL = 2**20
 
-    def sent(self, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that each queue has sent after so many rounds."""
-        return np.minimum(np.floor(rounds * self.quanta) * self.grain, self.sizes).astype(np.int64)
-
-    def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Split a range of a queue's tokens where other queues come between them.
-
-        Returns where each part begins in the queue, and where in the output.
-        """
-        grains = np.arange(start // self.grain, (end - 1) // self.grain + 1)
-        rounds, firsts = np.unique(self._round_of(queue, grains), return_index=True)
-        others = self.sent(rounds[:, None] - (np.arange(len(self.sizes)) > queue))
-        between = others.sum(axis=1) - others[:, queue]
-        interrupted = np.diff(between, prepend=-1) > 0
-        in_queue = np.maximum(grains[firsts] * self.grain, start)[interrupted]
-        return in_queue, in_queue + between[interrupted]
-
-    def _round_of(self, queue: int, grains: np.ndarray) -> np.ndarray:
-        """The first round by which a queue has earned each grain, rounded as in ``sent``."""
-        quantum, earned = self.quanta[queue], grains + 1
-        rounds = np.ceil(earned / quantum)
-        return rounds + (rounds * quantum < earned) - ((rounds - 1) * quantum >= earned)
+_ID = np.dtype("<u4")
+_HEAP_ROW_BYTES = 64
 
 
 def pack(
@@ -75,7 +40,6 @@ def pack(
     length: int = 2048,
     mixture: Mapping[str, float] | None = None,
     grain: int = 16,
-    max_queues: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Cut documents into ``PIECES`` and place them in sequences of ``length`` tokens.
@@ -85,15 +49,14 @@ def pack(
     just span more sequences. Only the last sequence is not full. Repeated rows are each packed,
     and an empty table gives no pieces.
 
-    ``mixture`` gives sources their share of each sequence. All other sources, and the null source,
-    share one queue with the share that is left. When a queue runs dry, the others fill its place.
-    Without a mixture, the ``max_queues`` largest sources get the share that they have in the
-    corpus. A larger ``grain`` gives small sources longer pieces, at the price of meeting their
-    share only over several sequences.
+    Every source has a queue of its own, the null source too, however many there are. ``mixture``
+    gives sources their share of each sequence. The others divide what is left by their sizes, so
+    by default each has its share of the corpus. When a queue runs dry, the others fill its place.
+    A larger ``grain`` gives small sources longer pieces, at the price of meeting their share only
+    over several sequences.
     """
     if length < 1 or grain < 1:
         raise ValueError("The length of a sequence and the grain must be positive.")
-    spark = docs.sparkSession
     stored_id = id_type(load_tokenizer(tokenizer_path))
     encode = text_function(partial(encode_texts, tokenizer_path), "binary")
     encoded = docs.select(
@@ -103,28 +66,13 @@ def pack(
         encode("text").alias("ids"),
     )
     doc_tokens = (F.octet_length("ids") / stored_id.itemsize).cast("long") + 1
-    encoded = materialize(encoded.withColumn("doc_tokens", doc_tokens), compression="zstd")
-
-    sources = sorted(mixture or _largest_sources(encoded, max_queues))
-    named = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    # A cell is a stretch of a queue that is short enough for one task.
-    cell = F.floor(F.col("draw") * shuffle_partitions(spark) * _CELLS_PER_TASK)
-    queued = encoded.withColumns({"queue": F.zeroifnull(named), "cell": cell})
-    cells = materialize(queued.groupBy("queue", "cell").agg(F.sum("doc_tokens").alias("tokens")))
+    added = {"doc_tokens": doc_tokens, "row_id": F.monotonically_increasing_id()}
+    queued = _in_cells(materialize(encoded.withColumns(added), compression="zstd"))
 
-    sizes = np.zeros(len(sources) + 1, np.int64)
-    for queue, tokens in cells.groupBy("queue").sum("tokens").collect():
-        sizes[queue] = tokens
-    shares = _shares(mixture, sources, sizes) if mixture else sizes / max(sizes.sum(), 1)
-    schedule = RoundRobin(sizes, shares * length / grain, grain)
-
-    def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in slices(batch["ids"]):
-                for stretch in _stretches(batch[part]):
-                    yield _cut_stretch(stretch, schedule, length, stored_id, end_id)
-
-    return _with_queue_starts(queued, cells).mapInArrow(cut, PIECES)
+    stretches = queued.groupBy("source", "cell").agg(F.sum("doc_tokens").alias("tokens"))
+    turns = schedule(materialize(stretches), mixture or {}, length, grain)
+    cut = partial(_cut_cell, length, stored_id, end_id)
+    return map_cogroups(queued, turns, "cell", cut, PIECES)
 
 
 def assemble(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -147,57 +95,41 @@ def assemble(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFram
     )
 
 
-def _largest_sources(encoded: DataFrame, n: int) -> list[str]:
-    totals = encoded.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("n"))
-    return [row.source for row in totals.orderBy(F.desc("n"), "source").take(n)]
-
+def _in_cells(encoded: DataFrame) -> DataFrame:
+    """Add the ``cell`` of each row's draw.
 
-def _shares(mixture: Mapping[str, float], sources: list[str], sizes: np.ndarray) -> np.ndarray:
-    shares = np.array([1 - sum(mixture.values()), *(mixture[source] for source in sources)])
-    if (shares < np.where(sizes > 0, _LEAST_SHARE, -_LEAST_SHARE)).any():
-        raise ValueError("Shares must add up to at most 1 and leave no source without one.")
-    return shares.clip(min=0)
-
-
-def _with_queue_starts(queued: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``queue_start``, the tokens ahead of each document, as a running sum cell by cell."""
-    in_queue = Window.partitionBy("queue").orderBy("cell")
-    before_cell = F.sum("tokens").over(in_queue) - F.col("tokens")
-    in_cell = (
-        Window.partitionBy("queue", "cell")
-        .orderBy("draw", "doc_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    before = F.col("before_cell") + F.sum("doc_tokens").over(in_cell) - F.col("doc_tokens")
-    starts = cells.select("queue", "cell", before_cell.alias("before_cell"))
-    return queued.join(starts, ["queue", "cell"]).select(
-        "doc_id", "source", "queue", before.alias("queue_start"), "doc_tokens", "ids"
+    Repeated rows have one draw. A *heap* of them that would overfill a cell is dealt over cells of
+    its own; since they are equal, it makes no difference which goes where.
+    """
+    n_cells = F.ceil(F.sum("doc_tokens") / TOKENS_PER_CELL).alias("n_cells")
+    heaps = encoded.groupBy("source", "draw").agg(n_cells).where("n_cells > 1")
+    heaps = materialize(heaps.select(F.xxhash64("source", "draw").alias("heap"), "n_cells"))
+    heaps = broadcast_if_small(heaps, heaps.count(), _HEAP_ROW_BYTES)
+    rows = lookup(encoded.withColumn("heap", F.xxhash64("source", "draw")), heaps, ["heap"], "left")
+    cell = F.struct(
+        F.floor(F.col("draw") * (encoded.select(n_cells).first()[0] or 1)).alias("band"),
+        F.when(F.col("n_cells").isNotNull(), F.col("heap")).alias("heap"),
+        F.pmod(F.xxhash64("row_id"), "n_cells").alias("part"),
     )
-
-
-def _stretches(batch: pa.RecordBatch) -> Batches:
-    """The runs of documents that follow each other in one queue."""
-    for same_queue in runs(batch["queue"].to_numpy()):
-        queued = batch[same_queue]
-        sizes = queued["doc_tokens"].to_numpy()
-        for unbroken in runs(queued["queue_start"].to_numpy() + sizes - np.cumsum(sizes)):
-            yield queued[unbroken]
-
-
-def _cut_stretch(
-    docs: pa.RecordBatch, schedule: RoundRobin, length: int, stored_id: np.dtype, end_id: int
-) -> pa.RecordBatch:
-    """Cut where a document, a turn of the queue or a sequence begins."""
-    doc_starts, doc_tokens = docs["queue_start"].to_numpy(), docs["doc_tokens"].to_numpy()
-    start, end = doc_starts[0], doc_starts[-1] + doc_tokens[-1]
-    turn_starts, turn_outputs = schedule.turns(docs["queue"][0].as_py(), start, end)
+    return rows.select("doc_id", "source", "draw", "doc_tokens", "ids", cell.alias("cell"))
+
+
+def _cut_cell(
+    length: int, stored_id: np.dtype, end_id: int, docs: pa.Table, turns: pa.Table
+) -> pa.Table:
+    """Lay a cell's stretches end to end, and cut where a document, a turn or a sequence begins."""
+    docs = docs.sort_by([(name, "ascending") for name in ("source", "draw", "doc_id")])
+    turns = turns.sort_by([(name, "ascending") for name in ("source", "output")])
+    doc_tokens, turn_tokens = docs["doc_tokens"].to_numpy(), turns["tokens"].to_numpy()
+    doc_starts, turn_starts = (np.cumsum(sizes) - sizes for sizes in (doc_tokens, turn_tokens))
+    turn_outputs = turns["output"].to_numpy()
     shifts = turn_outputs - turn_starts
 
     first_sequences = turn_outputs // length
-    n_begun = (np.append(turn_starts[1:], end) - 1 + shifts) // length - first_sequences
+    n_begun = (turn_outputs + turn_tokens - 1) // length - first_sequences
     sequence_starts = ranges(first_sequences + 1, n_begun) * length - np.repeat(shifts, n_begun)
     cuts = np.unique(np.concatenate([doc_starts, turn_starts, sequence_starts]))
-    edges = np.append(cuts, end) - start
+    edges = np.append(cuts, doc_tokens.sum())
 
     ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), stored_id).astype(_ID)
     ids = np.insert(ids, np.cumsum(doc_tokens - 1), end_id)
@@ -205,7 +137,7 @@ def _cut_stretch(
 
     doc = np.searchsorted(doc_starts, cuts, "right") - 1
     output = cuts + shifts[np.searchsorted(turn_starts, cuts, "right") - 1]
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": docs["doc_id"].take(doc),
             "source": docs["source"].take(doc),

@@ -5,6 +5,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from footfall.llm import packing
 from footfall.llm.packing import assemble, pack
 from footfall.llm.queries import packed_pieces
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, write_corpus
@@ -68,6 +69,36 @@ def test_the_order_is_that_of_serving_queues_in_turn_however_partitioned(spark,
     assert rows_of(pack(docs.repartition(3), vocabulary, 1, **options)) == rows_of(pieces)
 
 
+@pytest.mark.parametrize("mixture", [{}, {"s0007": 0.3}], ids=["by size", "one named"])
+def test_a_thousand_sources_are_each_served_in_turn(spark, vocabulary, monkeypatch, mixture):
+    monkeypatch.setattr(packing, "TOKENS_PER_CELL", 5000)
+    sources = [*(f"s{n % 1000:04}" for n in range(2000)), *["s0007"] * 1000]
+    docs = [(n, prose(n, 3 + n % 23), None, source) for n, source in enumerate(sources)]
+    pieces = pack(table(spark, docs + docs[:1] * 1500), vocabulary, 1, mixture=mixture)
+    in_order = rows_of(pieces, "sequence_id", "offset", "source", "length")
+    served = [source for *_, source, length in in_order for _ in range(length)]
+
+    sizes = dict(sorted(Counter(served).items()))
+    named = {source: Fraction(str(share)) for source, share in mixture.items()}
+    per_token = Fraction(1 - sum(named.values()), len(served) - sum(map(sizes.get, named)))
+    quanta = {source: named.get(source, size * per_token) * 2048 for source, size in sizes.items()}
+    assert len(sizes) == 1000 and served == deficit_round_robin(sizes, quanta, grain=16)
+
+
+def test_a_heap_of_repeated_rows_is_spread_over_cells(spark, vocabulary, monkeypatch):
+    cells, map_cogroups = [], packing.map_cogroups
+
+    def measuring(docs, *arguments):
+        cells.extend(tokens for _, tokens in docs.groupBy("cell").sum("doc_tokens").collect())
+        return map_cogroups(docs, *arguments)
+
+    monkeypatch.setattr(packing, "TOKENS_PER_CELL", 500)
+    monkeypatch.setattr(packing, "map_cogroups", measuring)
+    docs = table(spark, [(max(n, 0), "a b c") for n in range(-2000, 1000)])
+    assert rows_of(pack(docs, vocabulary, 1)) == rows_of(pack(docs.repartition(3), vocabulary, 1))
+    assert max(cells) < 1000
+
+
 @pytest.mark.parametrize(("copies", "last"), [(5, 4), (6, 16)], ids=["a power of two", "padded"])
 def test_repeated_rows_are_each_packed_and_assembled(spark, vocabulary, encode, copies, last):
     texts = ["a b c"] * 5 + [None] * (copies - 5)
