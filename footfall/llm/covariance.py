@@ -2,8 +2,9 @@
 
 The estimate is the mean and covariance of the most tightly packed share of a cohort's points, so
 the remaining points can't pull it towards themselves. It is found by the concentration steps of
-Rousseeuw and Van Driessen (1999), from a start at the medians. Known noise is added to the
-covariance, which keeps it invertible when most points agree in a coordinate.
+Rousseeuw and Van Driessen (1999), from several starts of which the worse half is given up step by
+step. Known noise is added to the covariance, which keeps it invertible when most points agree in a
+coordinate.
 """
 
 from collections.abc import Sequence
@@ -14,32 +15,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import broadcast_if_small, lookup
+from footfall.operators.ranking import top_per_key
 from footfall.sources.scratch import materialize, materialized
 
-# A cohort is settled when a step lowers its log determinant by less than this.
-_LEAST_GAIN = 0.01
-_SHELLS_PER_UNIT = 128
+STARTS = 8
+# Among this few points the steps have little room to move, so every subset is a start.
+ALL_SUBSETS_UP_TO = 12
+
+# A start is settled when a step lowers its log determinant by less than this.
+_LEAST_GAIN = 0.001
 _MEDIAN_STEPS_PER_NOISE = 4
+_SHELLS_PER_ROOT = 0.5
+_SEARCH = ("cohort", "start")
 
 
 @materialized
 def robust_estimates(
-    points: DataFrame, noise: Sequence[float], support: float = 0.6, min_points: int = 1
+    points: DataFrame, noise: Sequence[float], support: float = 0.6, starts: int = STARTS
 ) -> DataFrame:
-    """The ``estimate`` of the array ``point`` in each 64-bit ``cohort`` of ``min_points`` or more.
+    """The ``estimate`` of the array ``point`` in each 64-bit ``cohort``, and its ``n`` points.
 
     An estimate holds the ``centre`` and the ``precision``, the inverse covariance row by row, of
-    the ``support`` share of the points. It is scaled to be unbiased for normal data. ``noise`` is
-    a positive standard deviation for each coordinate. ``points`` is read once in every step.
+    the ``support`` share of the points. It is scaled to be unbiased for normal data.
+    ``noise`` is a positive standard deviation for each coordinate. ``points`` is read twice a step.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least half of the points, and not all of them.")
-    estimates = materialize(_start(points, noise, min_points))
-    while n_open := estimates.where("is_open").count():
-        unsettled = broadcast_estimates(estimates.where("is_open"), n_open, len(noise))
-        stepped = _concentrate(lookup(points, unsettled, ["cohort"]), noise, support)
-        estimates = materialize(estimates.where(~F.col("is_open")).unionByName(stepped))
-    return estimates.drop("is_open")
+    searches = materialize(_starts(points, noise, starts))
+    small = searches.where(F.col("n") <= ALL_SUBSETS_UP_TO).select("cohort").distinct()
+    if not small.isEmpty():
+        subsets = _subsets(lookup(points, small, ["cohort"], "left_semi"), noise, support)
+        searches = searches.where(F.col("n") > ALL_SUBSETS_UP_TO).unionByName(_best(subsets, 1))
+        searches = materialize(searches)
+
+    while n_open := searches.where("is_open").count():
+        stepped = _concentrate(points, searches.where("is_open"), n_open, noise, support)
+        searches = searches.where(~F.col("is_open")).unionByName(stepped)
+        searches, starts = materialize(_best(searches, starts)), max(starts // 2, 1)
+    return _best(searches, 1).select("cohort", "n", "estimate")
+
+
+def shrunk(estimate: Column, parent: Column, weight: Column) -> Column:
+    """The centre and precision that lie ``weight`` of the way from ``parent`` to ``estimate``.
+
+    Were covariances mixed instead, one outlier in a cohort of two could widen its own yardstick.
+    """
+
+    def between(name: str) -> Column:
+        return F.zip_with(estimate[name], parent[name], lambda a, b: b + weight * (a - b))
+
+    return F.struct(*(between(name).alias(name) for name in ("centre", "precision")))
 
 
 def broadcast_estimates(estimates: DataFrame, n_cohorts: int, dimensions: int) -> DataFrame:
@@ -57,60 +82,114 @@ def squared_distance(point: Column, estimate: Column, dimensions: int) -> Column
     return F.abs(sum(terms))
 
 
-def _start(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
-    """Medians on a grid much finer than the noise, which bounds their memory in any cohort."""
+def _starts(points: DataFrame, noise: Sequence[float], n_starts: int) -> DataFrame:
+    """Balls around the medians and around points drawn by their hashes.
+
+    The medians are taken on a grid much finer than the noise, which bounds their memory.
+    """
     steps = [deviation / _MEDIAN_STEPS_PER_NOISE for deviation in noise]
     medians = [F.median(F.rint(F.col("point")[i] / step)) * step for i, step in enumerate(steps)]
+    drawn = [F.min_by("point", F.xxhash64(F.lit(n), "point")) for n in range(1, n_starts)]
+    ball = _estimate(F.col("centre"), [F.lit(0.0)] * len(noise) ** 2, noise)
     return (
         points.groupBy("cohort")
-        .agg(F.count("*").alias("n"), F.array(*medians).alias("centre"))
-        .where(F.col("n") >= min_points)
-        .select(
-            "cohort",
-            _estimate(F.col("centre"), [F.lit(0.0)] * len(noise) ** 2, noise)
-            .withField("log_determinant", F.lit(float("inf")))
-            .alias("estimate"),
-            F.lit(True).alias("is_open"),
-        )
+        .agg(F.count("*").alias("n"), F.array(F.array(*medians), *drawn).alias("centres"))
+        .select("cohort", "n", F.posexplode(F.array_distinct("centres")).alias("start", "centre"))
+        .withColumn("estimate", ball.withField("log_determinant", F.lit(float("inf"))))
+        .select(*_SEARCH, "n", "estimate", F.lit(True).alias("is_open"))
+    )
+
+
+def _subsets(points: DataFrame, noise: Sequence[float], support: float) -> DataFrame:
+    """The estimate of every subset of the right size; the bits of ``start`` say which it is."""
+    masks = F.sequence(F.lit(0), F.pow(F.lit(2), "n").cast("int") - 1)
+    means = (
+        points.groupBy("cohort")
+        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("point")).alias("points"))
+        .withColumn("start", F.explode(masks))
+        .where(F.bit_count("start") == _needed(support))
+        .select(*_SEARCH, "n", F.posexplode("points").alias("place", "point"))
+        .where(F.bit_get("start", "place") == 1)
+        .groupBy(*_SEARCH, "n")
+        .agg(*(F.avg(value).alias(name) for name, value in _moments(len(noise)).items()))
     )
+    estimate = _from_moments(noise, support).alias("estimate")
+    return means.select(*_SEARCH, "n", estimate, F.lit(False).alias("is_open"))
 
 
-def _concentrate(points: DataFrame, noise: Sequence[float], support: float) -> DataFrame:
-    """Refit each cohort to the points that lie nearest to its estimate.
+def _best(searches: DataFrame, n: int) -> DataFrame:
+    order = [F.col("estimate.log_determinant"), F.col("start")]
+    return top_per_key(searches, "cohort", order, n, "rank").drop("rank")
 
-    No task sorts a cohort. Moments are added up in thin shells of distance, mostly before the
-    shuffle, and the shell that holds the last needed point counts in part.
+
+def _needed(support: float) -> Column:
+    """So many of ``n`` points are the support, whichever way the product was rounded."""
+    return F.ceil(F.round(F.col("n") * support, 6))
+
+
+def _concentrate(
+    points: DataFrame, searches: DataFrame, n_searches: int, noise: Sequence[float], support: float
+) -> DataFrame:
+    """Refit each search to exactly the points that lie nearest to its estimate.
+
+    No task sorts a cohort. A first pass counts points in shells of distance, about as many as the
+    root of their number, to find the one that holds the last needed point. A second adds up all
+    shells inside it, and ranks only its own points. Those tied for the last place share it.
     """
-    axes, point = range(len(noise)), F.col("point")
-    pairs = combinations_with_replacement(axes, 2)
-    moments = {f"m_{i}": point[i] for i in axes}
-    moments |= {f"m_{i}_{j}": point[i] * point[j] for i, j in pairs}
-    distance = squared_distance(point, F.col("estimate"), len(noise))
-    shells = points.groupBy(
-        "cohort",
-        F.col("estimate.log_determinant").alias("before"),
-        F.floor(F.log1p(distance) * _SHELLS_PER_UNIT).alias("shell"),
-    ).agg(F.count("*").alias("n"), *(F.sum(value).alias(name) for name, value in moments.items()))
-
-    cohort = Window.partitionBy("cohort")
-    needed = F.ceil(F.sum("n").over(cohort) * support)
-    inside = F.sum("n").over(cohort.orderBy("shell")) - F.col("n")
+    moments, distance = _moments(len(noise)), F.col("distance")
+    shell = F.floor(F.log1p(distance) * F.sqrt("n") * _SHELLS_PER_ROOT)
+
+    def measured(searches: DataFrame) -> DataFrame:
+        placed = lookup(points, broadcast_estimates(searches, n_searches, len(noise)), ["cohort"])
+        # Coming out of a generator, the distance is computed once for all its uses.
+        own = squared_distance(F.col("point"), F.col("estimate"), len(noise))
+        return placed.withColumn("distance", F.explode(F.array(own)))
+
+    def still_needed(order: str) -> Column:
+        so_far = F.sum("count").over(Window.partitionBy(*_SEARCH).orderBy(order))
+        return _needed(support) - so_far + F.col("count")
+
+    borders = (
+        measured(searches)
+        .groupBy(*_SEARCH, "n", shell.alias("border"))
+        .count()
+        .withColumn("needed", still_needed("border"))
+        .where(F.col("needed").between(1, F.col("count")))
+        .select(*_SEARCH, "border")
+    )
+    before = F.col("estimate.log_determinant").alias("before")
+    weight = F.least(still_needed("rank") / F.col("count"), F.lit(1.0)) / _needed(support)
     means = (
-        shells.withColumn("weight", F.least((needed - inside) / F.col("n"), F.lit(1.0)) / needed)
+        measured(searches.join(borders, list(_SEARCH)))
+        .where(shell <= F.col("border"))
+        .groupBy(*_SEARCH, "n", before, F.when(shell == F.col("border"), distance).alias("rank"))
+        .agg(F.count("*").alias("count"), *(F.sum(v).alias(name) for name, v in moments.items()))
+        .withColumn("weight", weight)
         .where(F.col("weight") > 0)
-        .groupBy("cohort", "before")
+        .groupBy(*_SEARCH, "n", "before")
         .agg(*(F.sum(F.col("weight") * F.col(name)).alias(name) for name in moments))
     )
+    gain = F.col("before") - F.col("estimate.log_determinant")
+    return means.withColumn("estimate", _from_moments(noise, support)).select(
+        *_SEARCH, "n", "estimate", (gain > _LEAST_GAIN).alias("is_open")
+    )
+
+
+def _moments(dimensions: int) -> dict[str, Column]:
+    axes, point = range(dimensions), F.col("point")
+    pairs = combinations_with_replacement(axes, 2)
+    firsts = {f"m_{i}": point[i] for i in axes}
+    return firsts | {f"m_{i}_{j}": point[i] * point[j] for i, j in pairs}
 
-    centre, scale = [F.col(f"m_{i}") for i in axes], _consistency_factor(len(noise), support)
+
+def _from_moments(noise: Sequence[float], support: float) -> Column:
+    axes, scale = range(len(noise)), consistency_factor(len(noise), support)
+    centre = [F.col(f"m_{i}") for i in axes]
     covariance = [
         (F.col(f"m_{min(i, j)}_{max(i, j)}") - centre[i] * centre[j]) * scale
         for i, j in product(axes, axes)
     ]
-    gain = F.col("before") - F.col("estimate.log_determinant")
-    return means.withColumn("estimate", _estimate(F.array(*centre), covariance, noise)).select(
-        "cohort", "estimate", (gain > _LEAST_GAIN).alias("is_open")
-    )
+    return _estimate(F.array(*centre), covariance, noise)
 
 
 def _estimate(centre: Column, covariance: Sequence[Column], noise: Sequence[float]) -> Column:
@@ -144,7 +223,7 @@ def _estimate(centre: Column, covariance: Sequence[Column], noise: Sequence[floa
     return F.aggregate(F.lit(list(range(size))), state(F.array(*noisy), F.lit(0.0)), eliminate)
 
 
-def _consistency_factor(dimensions: int, support: float) -> float:
+def consistency_factor(dimensions: int, support: float) -> float:
     """How much wider a normal distribution is than the innermost ``support`` share of it."""
     low, high = 0.0, 4.0 * dimensions + 50
     while high - low > 1e-9:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import text_hash, without
-from footfall.llm.covariance import broadcast_estimates, robust_estimates, squared_distance
+from footfall.llm.covariance import broadcast_estimates, robust_estimates, shrunk, squared_distance
 from footfall.llm.text_statistics import text_statistics
 from footfall.operators.joins import lookup
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, materialized
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -28,18 +28,20 @@ NOISE = {
 
 
 def judge_documents(
-    docs: DataFrame, max_distance: float = 10.0, support: float = 0.6, min_cohort: int = 30
+    docs: DataFrame, max_distance: float = 10.0, support: float = 0.6, half_trust: float = 10
 ) -> DataFrame:
     """One row for each row of ``docs``, with its ``text_statistics`` and its verdict.
 
     ``base_failed`` texts have too few words, as null and empty ones do, or too many in repeats.
     The others have a ``distance`` and are ``kept`` unless it is over ``max_distance``; a tie stays.
 
-    A text is measured against its ``lang`` and ``source``, null being a value like any other. If
-    those have fewer than ``min_cohort`` distinct texts, it is measured against its language, then
-    against the corpus, and in a corpus smaller still it is kept with a null distance. Copies and
-    repeated rows count once in an estimate. The result has the columns named here, ``doc_id`` and
-    ``text_hash``; other input columns are ignored, and an empty table gives no rows.
+    A text is measured against its ``lang`` and ``source``, null being a value like any other. Their
+    estimate is drawn towards that of the language, and that towards the corpus's: one of ``n``
+    texts counts ``n**2`` against ``half_trust**2``. So every text is judged, and no size of cohort
+    changes the yardstick at a stroke. Copies and repeated rows count once in an estimate.
+
+    The result has the columns named here, ``doc_id`` and ``text_hash``; other input columns are
+    ignored, and an empty table gives no rows.
     """
     keys = ["doc_id", "text_hash", "lang", "source"]
     counts = text_statistics("text").alias("counts")
@@ -51,20 +53,17 @@ def judge_documents(
         .withColumn("point", F.when(~F.col("base_failed"), _point()))
     )
 
-    own, language, corpus = _cohort("lang", "source"), _cohort("lang"), _cohort()
-    texts = materialize(rows.where(~F.col("base_failed")).select(*keys[1:], "point").distinct())
-    points = texts.select(F.explode(F.array(own, language, corpus)).alias("cohort"), "point")
-    estimates = robust_estimates(points, list(NOISE.values()), support, min_cohort)
-
-    of_corpus = estimates.where(F.col("cohort") == corpus).select("estimate")
-    rows = rows.withColumn("usual", of_corpus.scalar())
-    estimates = broadcast_estimates(estimates, estimates.count(), len(NOISE))
-    for cohort in (language, own):
-        rows = lookup(rows.withColumn("cohort", cohort), estimates, ["cohort"], "left")
-        rows = rows.withColumn("usual", F.coalesce("estimate", "usual")).drop("cohort", "estimate")
+    cohorts = {"cohort": _cohort("lang", "source"), "language": _cohort("lang")}
+    rows = rows.withColumns(cohorts)
+    texts = rows.where(~F.col("base_failed")).select("text_hash", *cohorts, "point").distinct()
+    usual = _yardsticks(materialize(texts.drop("text_hash")), support, half_trust)
+    rows = lookup(rows, broadcast_estimates(usual, usual.count(), len(NOISE)), ["cohort"], "left")
     distance = F.sqrt(squared_distance(F.col("point"), F.col("usual"), len(NOISE)))
-    kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= max_distance)
-    return rows.withColumn("distance", distance).withColumn("kept", kept).drop("point", "usual")
+    return (
+        rows.withColumn("distance", distance)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
+        .drop(*cohorts, "point", "usual")
+    )
 
 
 def drop_outliers(docs: DataFrame, **options: float) -> DataFrame:
@@ -72,6 +71,23 @@ def drop_outliers(docs: DataFrame, **options: float) -> DataFrame:
     return without(docs, judge_documents(docs, **options).where(~F.col("kept")))
 
 
+@materialized
+def _yardsticks(texts: DataFrame, support: float, half_trust: float) -> DataFrame:
+    """What is ``usual`` in each ``cohort``, once drawn towards its language and the corpus."""
+    levels = F.explode(F.array("cohort", "language", _cohort())).alias("cohort")
+    estimates = robust_estimates(texts.select(levels, "point"), list(NOISE.values()), support)
+    trust = 1 / (1 + F.pow(half_trust / F.col("n"), 2))
+    usual = shrunk(F.col("estimate"), F.col("parent"), trust)
+
+    of_corpus = estimates.where(F.col("cohort") == _cohort()).select("estimate").scalar()
+    families = materialize(texts.select("cohort", "language").distinct())
+    languages = families.select(F.col("language").alias("cohort")).distinct()
+    parents = languages.join(estimates, "cohort").withColumn("parent", of_corpus)
+    parents = parents.select(F.col("cohort").alias("language"), usual.alias("parent"))
+    cohorts = lookup(families.join(estimates, "cohort"), parents, ["language"])
+    return cohorts.select("cohort", usual.alias("usual"))
+
+
 def _cohort(*columns: str) -> Column:
     values = (F.col(name).cast("string") for name in columns)
     return F.xxhash64(F.to_json(F.array(F.lit(""), *values)))

@@ -1,12 +1,14 @@
 import re
 from collections import Counter
+from functools import cache
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from footfall.llm.covariance import robust_estimates
-from footfall.llm.quality_rules import drop_outliers, judge_documents
+from footfall.llm.covariance import consistency_factor, robust_estimates
+from footfall.llm.quality_rules import NOISE, drop_outliers, judge_documents
 from footfall.llm.queries import rule_verdicts
 from footfall.llm.text_statistics import text_statistics
 from footfall.sources.literals import literal_rows
@@ -30,6 +32,57 @@ def base_statistics(text):
     )
 
 
+def point_of(text):
+    words, characters = text.split(), text.replace(" ", "")
+    classes = (r"[#*$%&|<>]", "[A-Z]", "[^a-zA-Z]")
+    shares = [len(re.findall(pattern, characters)) / len(characters) for pattern in classes]
+    variety = np.log(len(set(words))) / np.log(len(words))
+    return [np.log(len(characters) / len(words)), *np.sqrt(shares), variety]
+
+
+def best_of_all_subsets(points, noise):
+    """The centre and precision of the 60% of the points whose determinant is least."""
+    subsets = np.array(list(combinations(points, -(-3 * len(points) // 5))))
+    centred = subsets - subsets.mean(axis=1, keepdims=True)
+    scatters = centred.mT @ centred / subsets.shape[1] * consistency_factor(len(noise), 0.6)
+    scatters += np.diag(np.square(noise))
+    best = np.linalg.det(scatters).argmin()
+    return subsets[best].mean(axis=0), np.linalg.inv(scatters[best])
+
+
+def test_verdicts_equal_those_from_the_best_of_all_subsets(spark, tmp_path):
+    places = [("en", "a")] * 14 + [("en", None)] * 2 + [("de", "a")] * 3
+    docs = [(n, (prose if n % 6 else junk)(n, 40 + 9 * n), *at) for n, at in enumerate(places)]
+
+    @cache
+    def usual(*cohort):
+        points = [point_of(text) for _, text, *at in docs if tuple(at[: len(cohort)]) == cohort]
+        own = best_of_all_subsets(points, list(NOISE.values()))
+        trust = len(points) ** 2 / (len(points) ** 2 + 100)
+        parent = usual(*cohort[:-1]) if cohort else own
+        return [trust * a + (1 - trust) * b for a, b in zip(own, parent)]
+
+    expected = []
+    for id, text, *cohort in docs:
+        centre, precision = usual(*cohort)
+        offset = point_of(text) - centre
+        distance = float(np.sqrt(offset @ precision @ offset))
+        expected.append((id, distance, distance <= 10))
+    assert [id for id, _, kept in expected if not kept] == [0, 6, 12, 18]
+    result = rule_verdicts(spark, write_corpus(tmp_path, documents=docs))
+    assert_rows(result.select("doc_id", "distance", "kept"), expected, tolerance=1e-7)
+
+
+def test_a_growing_source_earns_its_own_yardstick_without_a_jump(spark):
+    docs = [(None, prose(n, 60), "en", "articles") for n in range(500)]
+    sizes = [2, 10, *range(27, 34)]
+    docs += [(n, junk(3 * n, 60), "en", f"{size:02}") for size in sizes for n in range(size)]
+    judged = judge_documents(table(spark, docs)).where("doc_id = 0")
+    distances = [distance for _, distance in rows_of(judged, "source", "distance")]
+    assert distances[0] > distances[1] > 10 > distances[2]
+    assert abs(np.diff(distances[2:])).max() < 0.05 * (distances[0] - distances[-1])
+
+
 def test_base_statistics_equal_counting_by_hand(spark, tmp_path):
     random = Random(2)
     stammers = [" ".join(random.choices(["a", "b\n"], k=random.randint(1, 60))) for _ in range(99)]
@@ -52,9 +105,11 @@ def test_the_estimate_ignores_a_third_of_the_points_lying_elsewhere(spark):
     cohorts = {1: usual, 2: polluted, 3: np.ones((50, 3)), 4: usual[:9]}
     rows = [(cohort, point) for cohort, points in cohorts.items() for point in points.tolist()]
     points = literal_rows(spark, rows, "cohort bigint, point array<double>")
-    estimates = dict(robust_estimates(points, [0.01] * 3, min_points=10).collect())
+    estimates = dict(robust_estimates(points, [0.01] * 3).drop("n").collect())
 
-    assert set(estimates) == {1, 2, 3}
+    centre, precision = best_of_all_subsets(cohorts[4], [0.01] * 3)
+    assert estimates[4].centre == pytest.approx(centre)
+    assert estimates[4].precision == pytest.approx(precision.ravel())
     for cohort in (1, 2):
         assert estimates[cohort].centre == pytest.approx([5, 0, -5], abs=0.15)
     found = np.linalg.inv(np.reshape(estimates[1].precision, (3, 3)))
@@ -84,7 +139,9 @@ def test_junk_is_rejected_and_good_documents_stay(spark, corpus_data):
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
-def test_too_few_texts_are_kept_unjudged(spark, no_corpus):
-    docs = table(spark, [(1, prose(1, 50)), (2, junk(2, 50))])
-    assert rows_of(judge_documents(docs), "distance", "kept") == [(None, True)] * 2
+def test_the_smallest_corpora_are_judged_and_a_tie_stays(spark, no_corpus):
+    docs = table(spark, [(1, prose(1, 50)), (2, junk(2, 50)), (3, prose(3, 50))])
+    assert rows_of(judge_documents(docs), "doc_id", "kept") == [(1, True), (2, False), (3, True)]
+    alone = judge_documents(docs.where("doc_id = 1"), max_distance=0.0)
+    assert rows_of(alone, "distance", "kept") == [(0.0, True)]
     assert rule_verdicts(spark, no_corpus).collect() == []
