@@ -7,7 +7,9 @@ search. Spark builds the lists and cuts the search into tiles of bounded size:
 2. A class whose lists mostly name it alone can't reach the overlap with any other. The lists of a
    share of the shingles prove that for most classes; only the rest get all their lists built.
 3. Classes that look alike are put into one *cell*. Similar sets meet in one of their shortest
-   lists, so only cells that meet there form a *tile*.
+   lists, and early enough in both to leave room for the overlap that their sizes demand. Only sets
+   that meet so are brought together, two cells to a *tile*. Pages that share a template but too
+   little else therefore form no tiles at all.
 4. A tile indexes one cell and searches it for each set of the other with DivideSkip. It returns
    link counts and a spanning forest, not pairs, so near copies give rows in linear number.
 
@@ -41,6 +43,8 @@ _FOREST = "source bigint, target bigint, n_partners bigint"
 # The first lists to be built cover this many times the shingles that a partner may lack.
 _PROOF_MARGIN = 5 / 3
 _LEAST_PROOF_SHARE = 1 / 16
+_SETS_PER_CELL = 64
+_HUB = -1
 
 
 @materialized
@@ -180,9 +184,9 @@ def _shared_shingles(
 ) -> DataFrame:
     """The classes with enough ``shingles`` that others have too.
 
-    The ``prefix`` holds the rarest, so many that similar sets have one in common. The ``home`` is
-    the least among those of middling frequency, on which near copies mostly agree whatever their
-    own edits and whatever boilerplate they carry.
+    The ``prefix`` holds the rarest, so many that similar sets have one in common; ``n_shared``
+    counts them all. The ``home`` is the least among those of middling frequency, on which near
+    copies mostly agree whatever their own edits and whatever boilerplate they carry.
     """
     sets = _with_sets(only(docs, classes.select("first.*")), width, share=1)
     sets = materialize(first_per_key(sets.select("set_id", "shingles"), "set_id", F.lit(0)))
@@ -201,6 +205,7 @@ def _shared_shingles(
         "set_id",
         "n_shingles",
         "copies",
+        F.size("lists").cast("long").alias("n_shared"),
         F.col("lists.shingle").alias("shingles"),
         F.slice("lists.shingle", 1, n_prefix).alias("prefix"),
         _home(F.array_min(usual["shingle"]), is_connected=False).alias("home"),
@@ -215,7 +220,7 @@ def _home(name: Column, is_connected: bool) -> Column:
 def _search_all(sets: DataFrame, min_percent: int, shingles_per_cell: int) -> DataFrame:
     """The forest of all links, each counted once, but for those inside a connected home."""
     placed = materialize(_place_in_cells(sets, shingles_per_cell))
-    return _search_tiles(placed, _meeting_cells(placed), min_percent)
+    return _search_tiles(placed, _all_meetings(_listings(placed, min_percent)), min_percent)
 
 
 def _search_until_connected(sets: DataFrame, min_percent: int, shingles_per_cell: int) -> DataFrame:
@@ -225,7 +230,11 @@ def _search_until_connected(sets: DataFrame, min_percent: int, shingles_per_cell
     """
     placed = _place_in_cells(sets, shingles_per_cell)
     crowded = materialize(placed.where(F.col("cell.home_shingles") > shingles_per_cell))
-    forest = _search_tiles(crowded, _spanning_cells(crowded), min_percent)
+    if crowded.isEmpty():
+        return _search_all(sets, min_percent, shingles_per_cell)
+    with_hubs = crowded.unionByName(materialize(_hubs(crowded)))
+    meetings = _spanning_meetings(_listings(with_hubs, min_percent))
+    forest = _search_tiles(with_hubs, meetings, min_percent)
 
     members = materialize(_with_component(crowded.select("set_id", "n_shingles"), forest))
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
@@ -238,47 +247,99 @@ def _search_until_connected(sets: DataFrame, min_percent: int, shingles_per_cell
 
 def _place_in_cells(sets: DataFrame, shingles_per_cell: int) -> DataFrame:
     """Split each home into cells of bounded size. Those of larger homes sort last."""
-    homes = sets.groupBy("home").agg(F.sum("n_shingles").alias("home_shingles"))
+    weight = F.greatest("n_shingles", F.lit(shingles_per_cell // _SETS_PER_CELL))
+    homes = sets.groupBy("home").agg(F.sum(weight).alias("home_shingles"))
     part = F.pmod("set_id", F.ceil(F.col("home_shingles") / shingles_per_cell)).alias("part")
     cell = F.struct("home_shingles", "home", part)
     return lookup(sets, homes, ["home"]).withColumn("cell", cell).drop("home", "home_shingles")
 
 
-def _meeting_cells(sets: DataFrame) -> DataFrame:
-    """Every two cells that meet in a prefix, each cell with itself, but none in a connected home.
+def _hubs(sets: DataFrame) -> DataFrame:
+    """Each home's set with the least of its own, which links most easily, as a cell by itself."""
+    own_share = F.struct(1 - F.col("n_shared") / F.col("n_shingles"), "set_id")
+    hub = F.col("cell").withField("part", F.lit(_HUB).cast("long"))
+    return first_per_key(sets.withColumn("cell", hub), "cell", own_share)
 
-    A cell first finds the homes that it meets, so pairs that are left out are never formed.
+
+def _listings(sets: DataFrame, min_percent: int) -> DataFrame:
+    """For each cell and shingle of its prefixes, the ``bounds`` of the sets that have it there.
+
+    If a shingle is the rarest that two sets share, only those after it can add to their overlap.
+    That limits the size of a partner to the set's ``reach``. The smaller of two linked sets reaches
+    its own size, so it has the shingle in its *short* prefix.
     """
-    listed = sets.select("cell", F.explode("prefix").alias("shingle")).distinct()
-    indexed = listed.select(
-        F.col("cell").alias("indexed"), F.col("cell").dropFields("part").alias("place"), "shingle"
+    size, left = F.col("n_shingles"), F.col("n_shared") - F.col("position")
+    reach = F.call_function("div", left * (100 + min_percent), F.lit(min_percent)) - size
+    bounds = F.struct(
+        F.lit(1).alias("n_sets"),
+        size.alias("size"),
+        reach.alias("reach"),
+        F.when(reach >= size, size).alias("short_size"),
+        F.when(reach >= size, reach).alias("short_reach"),
     )
-    places = indexed.select("place", "shingle").distinct()
-    own, other = F.col("asking").dropFields("part"), F.col("place")
-    visits = lookup(listed.toDF("asking", "shingle"), places, ["shingle"]).where(
-        (own < other) | ((own == other) & ~F.col("asking.home.is_connected"))
-    )
-    pairs = lookup(visits, indexed, ["place", "shingle"]).where(F.col("asking") <= F.col("indexed"))
-    return pairs.select("indexed", "asking").distinct()
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    return materialize(_loosest(entries.withColumn("bounds", bounds), "cell", "shingle"))
+
+
+def _loosest(listings: DataFrame, *keys: str) -> DataFrame:
+    folds = dict(n_sets=F.sum, size=F.min, reach=F.max, short_size=F.min, short_reach=F.max)
+    bounds = (fold(f"bounds.{name}").alias(name) for name, fold in folds.items())
+    return listings.groupBy(*keys).agg(F.struct(*bounds).alias("bounds"))
 
 
-def _spanning_cells(sets: DataFrame) -> DataFrame:
-    """Each cell with itself and its parent in a binary tree of its home, and roots that meet."""
-    cell = F.col("cell")
-    parent = cell.withField("part", F.shiftright(cell["part"], 1))
-    cells = sets.select(cell).distinct()
-    tree = cells.select(cell.alias("indexed"), F.explode(F.array(cell, parent)).alias("asking"))
-    return tree.union(_meeting_cells(sets.where(cell["part"] == 0))).distinct()
+def _may_link() -> Column:
+    """Whether sets within ``bounds`` and within ``other_bounds`` can link at their shingle."""
 
+    def fit(smaller: Column, larger: Column) -> Column:
+        return (larger.size <= smaller.short_reach) & (smaller.short_size <= larger.reach)
 
-def _search_tiles(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
-    """Bring the sets of each pair of an ``indexed`` and an ``asking`` cell together, and search."""
-    cells = pairs.select(
-        F.struct("indexed", "asking").alias("tile"),
-        F.explode(F.array_distinct(F.array("indexed", "asking"))).alias("cell"),
+    one, other = F.col("bounds"), F.col("other_bounds")
+    return fit(one, other) | fit(other, one)
+
+
+def _all_meetings(listings: DataFrame) -> DataFrame:
+    """Where any two cells meet, or a cell itself, but for those of one connected home.
+
+    A cell first finds the homes that it meets, so pairs that are left out are never formed.
+    """
+    own, other = F.col("cell").dropFields("part"), F.col("place")
+    placed = listings.withColumn("place", own)
+    places = _loosest(placed, "place", "shingle").withColumnRenamed("bounds", "other_bounds")
+    is_ahead = (own < other) | ((own == other) & ~F.col("cell.home.is_connected"))
+    visits = lookup(listings, places, ["shingle"]).where(is_ahead & _may_link())
+    meetings = _meet(visits.drop("other_bounds"), placed, "place")
+    return meetings.where(F.col("asking") <= F.col("indexed"))
+
+
+def _spanning_meetings(listings: DataFrame) -> DataFrame:
+    """Where a cell meets itself, its home's hub and its parent in a binary tree; and hubs meet."""
+    cell, part = F.col("cell"), F.col("cell.part")
+    parts = F.array_distinct(F.array(part, F.shiftright(part, 1), F.lit(_HUB)))
+    relatives = F.explode(F.transform(parts, lambda other: cell.withField("part", other)))
+    within = _meet(listings.withColumn("indexed", relatives), listings, "indexed")
+    return within.union(_all_meetings(listings.where(part <= 0)))
+
+
+def _meet(asking: DataFrame, listings: DataFrame, key: str) -> DataFrame:
+    indexed = listings.withColumnsRenamed({"cell": "indexed", "bounds": "other_bounds"})
+    has_partner = (F.col("cell") != F.col("indexed")) | (F.col("bounds.n_sets") > 1)
+    pairs = lookup(asking, indexed, [key, "shingle"]).where(has_partner & _may_link())
+    return pairs.select("indexed", F.col("cell").alias("asking"), "shingle")
+
+
+def _search_tiles(sets: DataFrame, meetings: DataFrame, min_percent: int) -> DataFrame:
+    """Bring together the sets in whose prefixes an ``indexed`` and an ``asking`` cell meet."""
+    cells = (
+        meetings.groupBy(F.struct("indexed", "asking").alias("tile"))
+        .agg(F.collect_set("shingle").alias("met_in"))
+        .withColumn("cell", F.explode(F.array_distinct(F.array("tile.indexed", "tile.asking"))))
+    )
+    is_indexed = (F.col("cell") == F.col("tile.indexed")).alias("is_indexed")
+    tiles = (
+        lookup(cells, sets, ["cell"])
+        .where(F.arrays_overlap("prefix", "met_in"))
+        .select("tile", is_indexed, "set_id", "n_shingles", "copies", "shingles")
     )
-    is_indexed = F.col("cell") == F.col("tile.indexed")
-    tiles = lookup(cells, sets.drop("prefix"), ["cell"]).withColumn("is_indexed", is_indexed)
     return materialize(map_groups(tiles, "tile", partial(_search_tile, min_percent), _FOREST))
 
 
@@ -293,6 +354,7 @@ def _search_tile(min_percent: int, tile: pa.Table) -> pa.Table:
     for query in range(n_indexed - 1) if is_one_cell else range(n_indexed, len(sets)):
         overlaps = -(-min_percent * (sizes[query] + sizes[:n_indexed]) // (100 + min_percent))
         found = index.search(sets[query], overlaps, first=query + 1 if is_one_cell else 0)
+        found = found[ids[found] != ids[query]]
         n_partners[found] += copies[query]
         n_partners[query] += copies[found].sum()
         if (roots[found] != roots[query]).any():

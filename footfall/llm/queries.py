@@ -10,7 +10,7 @@ from footfall.llm import warc
 from footfall.llm.corpus import is_held_out, read_table
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.html_extraction import train_weights, with_main_text
-from footfall.llm.jaccard_join import link_documents
+from footfall.llm.jaccard_join import group_documents
 from footfall.llm.language_id import train_language_model, with_languages
 from footfall.llm.packing import pack
 from footfall.llm.quality_classifier import train_neighbour_model, with_quality_score
@@ -159,8 +159,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 @corpus_job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share 85% of their four-word shingles."""
-    linked = link_documents(read_table(spark, data_dir, "documents"), width=4, min_percent=85)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    grouped = group_documents(read_table(spark, data_dir, "documents"), width=4, min_percent=85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "is_linked")
 
 
 @corpus_job

@@ -3,11 +3,13 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 
 from footfall.llm import jaccard_join
 from footfall.llm.divide_skip import InvertedIndex, merge_skip
 from footfall.llm.jaccard_join import drop_near_duplicates, group_documents, link_documents
 from footfall.llm.queries import near_duplicate_groups
+from footfall.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, edited, prose, table, with_clashes, words_of
 from tests.support import assert_rows, read_table
 
@@ -32,7 +34,8 @@ def compare_all_pairs(texts, width, min_percent):
 
 def test_a_corpus_is_grouped_as_by_comparing_all_pairs(spark, corpus_data):
     texts = {row["doc_id"]: row["text"] for row in read_table(corpus_data, "documents")}
-    assert_rows(near_duplicate_groups(spark, corpus_data), compare_all_pairs(texts, 4, 85))
+    expected = [(*row, n_links > 0) for *row, n_links in compare_all_pairs(texts, 4, 85)]
+    assert_rows(near_duplicate_groups(spark, corpus_data), expected)
 
 
 def test_no_link_is_lost_among_chains_crowds_and_small_cells(spark):
@@ -46,6 +49,8 @@ def test_no_link_is_lost_among_chains_crowds_and_small_cells(spark):
     dense = [" ".join(random.choices("ab", k=random.randint(3, 70))) for _ in range(80)]
     long = [prose(6, 30_000), edited(prose(6, 30_000), 1, 100).upper()]
     texts = [*chain, *on_the_edge, *just_short, *crowd, *sharing, *dense, *long, *ODD_TEXTS * 2]
+    texts += [f"{prose(7, 104)} {prose(200 + n, 12 + n // 4)}" for n in range(12)]
+    texts += [" ".join(prose(8, 150).split()[:n]) for n in (54, 66, 81, 101, 125, 150)]
     texts = dict(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
 
     docs, expected = table(spark, texts.items()), compare_all_pairs(texts, 5, 80)
@@ -58,20 +63,36 @@ def test_no_link_is_lost_among_chains_crowds_and_small_cells(spark):
     )
 
 
-def test_grouping_a_crowd_searches_each_member_only_a_few_times(spark, monkeypatch):
-    searched, map_groups = [], jaccard_join.map_groups
+TEMPLATE = prose(4, 255)
+# For each kind of crowd: the text of a member, and whether the crowd is one group.
+CROWDS = {
+    "near copies": (lambda id: edited(TEMPLATE, id, 2), True),
+    "template pages": (lambda id: f"{TEMPLATE} {prose(10 + id, 45)}", False),
+    "pages of many lengths": (lambda id: f"{TEMPLATE} {prose(10 + id, 32 + id % 40)}", False),
+    "pages that link only through a few bare ones": (
+        lambda id: f"{TEMPLATE} {prose(10 + id, 45 if id % 50 else 5)}",
+        True,
+    ),
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_the_rows_sent_to_tiles_grow_no_faster_than_a_crowd(spark, monkeypatch, crowd):
+    text_of, is_one_group = CROWDS[crowd]
+    map_groups, searched = jaccard_join.map_groups, Counter()
 
     def counting(tiles, *arguments):
-        searched.append(tiles.count())
+        searched[size] += (tiles := materialize(tiles)).count()
         return map_groups(tiles, *arguments)
 
     monkeypatch.setattr(jaccard_join, "map_groups", counting)
-    text, n_copies = prose(4, 300), 2000
-    docs = table(spark, [(id, edited(text, id, 2)) for id in range(n_copies)])
-    # These make about 100 cells, so pairing them all would search each member 100 times.
-    grouped = group_documents(docs, shingles_per_cell=6000)
-    assert_rows(grouped.groupBy("component_id").count(), [(0, n_copies)])
-    assert sum(searched) < 8 * n_copies
+    # These make about 50 and 100 cells, so pairing all would search each member that often.
+    for size in (1000, 2000):
+        docs = table(spark, [(id, text_of(id)) for id in range(size)])
+        groups = group_documents(docs, shingles_per_cell=6000).select("doc_id", "component_id")
+        assert_rows(groups, [(id, 0 if is_one_group else id) for id in range(size)])
+        assert searched[size] <= (6 * size if is_one_group else size / 100)
+    assert not is_one_group or searched[2000] <= 2.3 * searched[1000]
 
 
 def test_one_row_of_each_group_stays(spark):
