@@ -65,7 +65,7 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def firsts_once(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Of the documents that ``members`` lists row by row, keep one row of each that ``is_first``."""
+    """Of the rows that ``members`` lists, keep one of each document that ``is_first``."""
     keys = members.groupBy("doc_id", "text_hash", "is_first").count()
     surplus = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
     kept, repeated = without(docs, surplus), surplus.where("is_first")

@@ -52,10 +52,10 @@ def find_repeats(
 ) -> DataFrame:
     """The passages of ``min_words`` or more that a document shares with one of a smaller id.
 
-    A row says that the text with ``doc_id`` and ``text_hash`` has ``n_words`` from word ``start`` on
-    that ``source_id`` has from ``source_start`` on, counting from 0. It reaches as far as the words
-    agree, or until an earlier place takes over as the source. The rows may overlap, none lies inside
-    another, and together they cover every repeated window.
+    A row says that the text with ``doc_id`` and ``text_hash`` has, from word ``start`` on, the
+    ``n_words`` that ``source_id`` has from ``source_start`` on, counting from 0. It reaches as far
+    as the words agree, or until an earlier place takes over as the source. The rows may overlap,
+    none lies inside another, and together they cover every repeated window.
 
     Words lie between ASCII white space and are compared unchanged. Null and short texts have no
     repeats. Rows with one id are not each other's source, and repeated rows are listed once. Rows

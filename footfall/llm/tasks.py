@@ -68,7 +68,7 @@ def map_cogroups(
     compute: Callable[[pa.Table, pa.Table], pa.Table],
     columns: str,
 ) -> DataFrame:
-    """``map_groups`` on the groups that both tables have. The two can share a shuffle of ``rows``."""
+    """``map_groups`` on the groups that both tables have. The two can share one shuffle."""
     nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
 
     def by_group(group: pa.Table, other: pa.Table) -> pa.Table:

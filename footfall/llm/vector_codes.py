@@ -1,8 +1,8 @@
 """Compressing embeddings to one byte for each of their parts, by product quantisation.
 
 Each part has a codebook, trained by k-means on all rows. A pass broadcasts the codebooks, whose
-size is fixed, and adds up the parts that fall to each entry before the shuffle. Embeddings are whole
-numbers (see ``on_grid``), so every sum is exact and no result depends on the partitioning.
+size is fixed, and adds up the parts that fall to each entry before the shuffle. Embeddings are
+whole numbers (see ``on_grid``), so every sum is exact and no result depends on the partitioning.
 """
 
 from collections.abc import Iterator
@@ -58,7 +58,7 @@ class Codebooks:
 def train_codebooks(
     vectors: DataFrame, n_parts: int = 4, size: int = MAX_ENTRIES, iterations: int = 4
 ) -> Codebooks:
-    """Fit codebooks to all ``usable_vectors``, starting from the ``size`` with the least ``vec_id``.
+    """Fit codebooks to all ``usable_vectors``, starting from those with the least ``vec_id``.
 
     An iteration moves each entry to the mean of the parts nearest to it, rounded down; an entry
     without any stays. Null ids come last, tied ids go by their vectors, and repeated rows count

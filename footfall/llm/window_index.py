@@ -55,7 +55,7 @@ class WindowIndex:
         columns: str,
         tell_entries: bool = False,
     ) -> DataFrame:
-        """Index ``(doc_id, text_id, text)`` rows, probe with all their windows, and ``use`` the hits.
+        """Index ``(doc_id, text_id, text)`` rows, probe with every window, and ``use`` the hits.
 
         A window that nothing else equals hits nothing. With ``tell_entries``, an entry that is hit
         is sure to be among the hits itself. ``n_words`` sizes the work and changes no result.
@@ -75,7 +75,9 @@ class WindowIndex:
             lambda bucket: _answers(bucket, tell_entries),
             "parcel bigint, entries binary",
         )
-        return map_cogroups(parcels, answers, "parcel", lambda *both: use(self._hits(*both)), columns)
+        return map_cogroups(
+            parcels, answers, "parcel", lambda *both: use(self._hits(*both)), columns
+        )
 
     def _windows(self, parcel: pa.Table) -> tuple[pa.Table, Words, np.ndarray, np.ndarray]:
         texts = parcel.sort_by([("doc_id", "ascending"), ("text_id", "ascending")])

@@ -20,7 +20,7 @@ def repeated_words(docs, min_words):
         windows.append([" ".join(words[start : start + min_words]) for start in starts])
         first_ids |= {window: min(id, first_ids.get(window, id)) for window in windows[-1]}
     return [
-        {n + ahead for n, one in enumerate(own) if first_ids[one] < id for ahead in range(min_words)}
+        {n + k for n, one in enumerate(own) if first_ids[one] < id for k in range(min_words)}
         for (id, _), own in zip(docs, windows)
     ]
 
@@ -56,7 +56,8 @@ def test_fifty_words_go_at_any_offset_and_odd_rows_pass(spark):
         docs.append((100 + offset, f"{too_few} {prose(300 + offset, 7)}\n{enough}"))
     # The earliest holder of the block is not the document that the repeat comes from.
     short, more = prose(400, 30), prose(401, 20)
-    docs += [(200, f"{short} {prose(402, 40)}"), (201, f"{short} {more}"), (202, f"y {short} {more}")]
+    docs += [(200, f"{short} {prose(402, 40)}"), (201, f"{short} {more}")]
+    docs += [(202, f"y {short} {more}")]
     long, nameless = prose(500, 60_000), prose(501, 80)
     docs += [(300, long), (301, edited(long, 1, 400)), (302, long.upper()), (303, long)]
     docs += [(None, nameless), (400, nameless), (None, nameless), (400, f"{nameless} z")]
