@@ -5,30 +5,20 @@ expressions over it, and nothing is encoded again.
 """
 
 import re
-import unicodedata
-from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import accumulate, groupby, pairwise
-from operator import itemgetter, sub
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.spaced_tokenizers import SPACE_MARK, SpacedTokenizer
+from footfall.llm.prefix_counter import PrefixCounter
+from footfall.llm.spaced_tokenizers import SPACE_MARK
 from footfall.llm.tasks import lists, text_function
-from footfall.llm.tokenizer import WordTokenizer, load_tokenizer, map_words, remembering
-from footfall.llm.words import WHITE_SPACE, is_among
+from footfall.llm.tokenizer import WordTokenizer, load_tokenizer
+from footfall.llm.word_prefixes import WordCounter
 
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_TAILS = 2**17
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-# The model's alphabet has no plain space, so one at the end only says that the word goes on.
-_GOES_ON = " "
 _BEFORE_SPACES = re.compile(rf"(?<=[^\s{SPACE_MARK}])(?= )")
 # So far into a piece, a prefix may be split otherwise: in a run of spaces or a contraction.
 _UNSETTLED_CHARS = 2
@@ -73,54 +63,9 @@ def _tables(tokenizer_path: str, texts: pa.Array) -> pa.Array:
     return _load_counter(tokenizer_path).tables(texts)
 
 
-class _PrefixCounter(ABC):
-    """A prefix has the tokens of its whole words plus those of the beginning of one more.
-
-    A list of tokens is the BPE encoding of its text exactly if each two neighbours are the
-    encoding of theirs. So the encoding of a prefix is that of a shorter prefix plus a short tail:
-    the shortest whose first token may follow the token before it.
-    """
-
-    def __init__(self, tokenizer: WordTokenizer | SpacedTokenizer):
-        self.tokenizer, self._merge = tokenizer, tokenizer.merge
-        self.steps = remembering(self._steps, _REMEMBERED_WORDS)
-        self._tokens = lru_cache(_REMEMBERED_TAILS)(self._merge)
-        self._may_follow = lru_cache(_REMEMBERED_TAILS)(self._stay_apart)
-
-    @abstractmethod
-    def tables(self, texts: pa.Array) -> pa.Array:
-        """For each text, the counts of all its prefixes."""
-
-    @abstractmethod
-    def _word_counts(self, word: str) -> list[int]:
-        """The counts of a word's prefixes, from that of one character on."""
-
-    def _steps(self, word: str) -> bytes:
-        """How each character changes the count, as 16-bit integers."""
-        counts = self._word_counts(word)
-        return array("h", map(sub, counts, [0, *counts])).tobytes()
-
-    def _extend(self, tokens: list[str], ending: str) -> tuple[int, tuple[str, ...]]:
-        """How many ``tokens`` stay when ``ending`` is appended, and the tokens after them."""
-        kept, tail = len(tokens), self._tokens(ending)
-        while kept and not self._may_follow(tokens[kept - 1], tail[0]):
-            kept -= 1
-            ending = tokens[kept] + ending
-            tail = self._tokens(ending)
-        return kept, tail
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == (left, right)
-
-
-class _SpacedCounter(_PrefixCounter):
+class _SpacedCounter(PrefixCounter):
     """For tokenizers that keep white space, which belongs to the word after it."""
 
-    def __init__(self, tokenizer: SpacedTokenizer):
-        super().__init__(tokenizer)
-        ends = "|".join([*map(re.escape, tokenizer.specials), r".\Z"])
-        self._up_to_specials = re.compile(f".*?(?:{ends})", re.DOTALL).findall
-
     def tables(self, texts: pa.Array) -> pa.Array:
         tables = [self._table(text or "") for text in texts.to_pylist()]
         return lists([len(table) for table in tables], np.concatenate(tables))
@@ -130,21 +75,13 @@ class _SpacedCounter(_PrefixCounter):
         steps = b"".join(map(self.steps, _BEFORE_SPACES.split(lead + text)))
         return np.insert(np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)[len(lead) :], 0, 0)
 
-    def _word_counts(self, word: str) -> list[int]:
-        """A special string is ordinary text until its last character comes."""
-        counts = [0]
-        for part in self._up_to_specials(word):
-            own = [*self._ordinary_counts(part[:-1]), self.tokenizer.count(part)]
-            counts += [counts[-1] + count for count in own]
-        return counts[1:]
-
     def _ordinary_counts(self, text: str) -> Iterator[int]:
         previous, before_previous, before = "", 0, 0
         for piece in self.tokenizer.pieces(text):
             tokens: list[str] = []
             for length, character in enumerate(piece, 1):
-                kept, tail = self._extend(tokens, self.tokenizer.spell(character))
-                tokens[kept:] = tail
+                dropped, tail = self._extend(reversed(tokens), self.tokenizer.spell(character))
+                tokens[len(tokens) - dropped :] = tail
                 if length <= _UNSETTLED_CHARS:
                     yield before_previous + self.tokenizer.count(previous + piece[:length])
                 else:
@@ -152,123 +89,7 @@ class _SpacedCounter(_PrefixCounter):
             previous, before_previous, before = piece, before, before + len(tokens)
 
 
-class _WordCounter(_PrefixCounter):
-    """For tokenizers that drop white space, and that may compose and lower-case letters."""
-
-    def tables(self, texts: pa.Array) -> pa.Array:
-        words = self.tokenizer.split(texts)
-        word_steps, _ = map_words(words, self.steps)
-
-        characters = words.data.translate(None, _CONTINUATION_BYTES)
-        steps = np.zeros(len(characters), np.int32)
-        steps[~is_among(characters, WHITE_SPACE)] = np.frombuffer(word_steps, np.int16)
-
-        # The space that leads each text stands for its empty prefix.
-        sizes = pc.utf8_length(texts).fill_null(0).to_numpy() + 1
-        counts = np.cumsum(steps[: sizes.sum()], dtype=np.int32)
-        counts -= np.repeat(counts[np.cumsum(sizes) - sizes], sizes)
-        return lists(sizes, counts)
-
-    def _word_counts(self, word: str) -> list[int]:
-        return self._piece_counts(word) if self.tokenizer.spell_plain(word) else self._counts(word)
-
-    def _piece_counts(self, piece: str) -> list[int]:
-        """The counts inside one run of letters or of symbols, where merges happen."""
-        counts: list[int] = []
-        unfinished: list[str] = []
-        for character in piece:
-            spelled = self.tokenizer.spelling[ord(character)]
-            kept, tail = self._extend(unfinished, spelled)
-            counts.append(kept + len(tail))
-            kept, tail = self._extend(unfinished, spelled + _GOES_ON)
-            unfinished[kept:] = tail
-        return counts
-
-    def _cluster_counts(self, clusters: list[str]) -> list[int]:
-        """The same for a run in which characters still change with the accents that follow them."""
-        counts: list[int] = []
-        unfinished: list[str] = []
-        for cluster in clusters:
-            for beginning in accumulate(cluster):
-                spelled, *loose = self.tokenizer.pieces(beginning)
-                kept, tail = self._extend(unfinished, spelled)
-                counts.append(kept + len(tail) + sum(len(self._merge(piece)) for piece in loose))
-            kept, tail = self._extend(unfinished, spelled + _GOES_ON)
-            unfinished[kept:] = tail
-        return counts
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        bare = right.removesuffix(self.tokenizer.word_end)
-        return self._merge(left + bare + (_GOES_ON if bare == right else "")) == (left, right)
-
-    def _counts(self, word: str) -> list[int]:
-        """The counts in a word of several pieces.
-
-        A prefix that ends inside a contraction, a special string or a letter with loose accents is
-        split differently from the word. Only then is it encoded, from the last safe boundary on.
-        """
-        counts: list[int] = []
-        before = boundary = before_boundary = 0
-        is_composed = unicodedata.is_normalized("NFC", word)
-
-        def encode_up_to(end: int) -> None:
-            for length in range(len(counts) + 1, end + 1):
-                if counts and not self.tokenizer.spelling[ord(word[length - 1])]:
-                    counts.append(counts[-1])
-                else:
-                    encoded = self.tokenizer.encode(word[boundary:length])
-                    counts.append(before_boundary + len(encoded))
-
-        for start, end, tokens in self._pieces(word):
-            encode_up_to(start)
-            piece, spelled = word[start:end], "".join(tokens).removesuffix(self.tokenizer.word_end)
-            is_as_written = (
-                start == len(counts)
-                and spelled == piece.translate(self.tokenizer.spelling)
-                and (is_composed or all(unicodedata.category(c)[0] != "M" for c in piece))
-            )
-            if not is_as_written and start == len(counts) and not _joins_previous(word[start]):
-                clusters = _clusters(word, start, end)
-                # Without their accents, the first two letters could complete a contraction.
-                encode_up_to(start + len("".join(clusters[:2])))
-                rest = self._cluster_counts(clusters)[len(counts) - start :]
-                counts.extend(before + count for count in rest)
-                boundary, before_boundary = start, before
-            elif not is_as_written:
-                encode_up_to(end)
-            elif piece in self.tokenizer.specials or (piece[0] == "'" and piece[1:].isalpha()):
-                encode_up_to(end)
-                boundary, before_boundary = end, before + len(tokens)
-            else:
-                counts.extend(before + count for count in self._piece_counts(piece))
-                boundary, before_boundary = start, before
-            before += len(tokens)
-        encode_up_to(len(word))
-        return counts
-
-    def _pieces(self, word: str) -> Iterator[tuple[int, int, tuple[str, ...]]]:
-        """The start, end and tokens of each part of a word that the tokenizer merges within."""
-        encoding = self.tokenizer.library.encode(word, add_special_tokens=False)
-        placed = zip(encoding.word_ids, encoding.offsets, encoding.tokens, strict=True)
-        for _, piece in groupby(placed, itemgetter(0)):
-            _, offsets, tokens = zip(*piece, strict=True)
-            yield offsets[0][0], offsets[-1][1], tokens
-
-
-def _joins_previous(character: str) -> bool:
-    """Whether composition can fuse a character with the one before: marks, and Hangul's parts."""
-    return unicodedata.category(character)[0] == "M" or "\u1161" <= character <= "\u11c2"
-
-
-def _clusters(word: str, start: int, end: int) -> list[str]:
-    """The characters from ``start`` to ``end``, each with all that join it."""
-    while end < len(word) and _joins_previous(word[end]):
-        end += 1
-    edges = [place for place in range(start, end) if not _joins_previous(word[place])]
-    return [word[first:last] for first, last in pairwise([*edges, end])]
-
-
 @lru_cache(1)
-def _load_counter(tokenizer_path: str) -> _PrefixCounter:
+def _load_counter(tokenizer_path: str) -> PrefixCounter:
     tokenizer = load_tokenizer(tokenizer_path)
-    return (_WordCounter if isinstance(tokenizer, WordTokenizer) else _SpacedCounter)(tokenizer)
+    return (WordCounter if isinstance(tokenizer, WordTokenizer) else _SpacedCounter)(tokenizer)

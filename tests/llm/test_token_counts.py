@@ -1,4 +1,6 @@
+from itertools import accumulate, product
 from random import Random
+from time import monotonic
 
 import pytest
 from tokenizers import Tokenizer, normalizers
@@ -15,6 +17,12 @@ FRAGMENTS = [
     *"\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}\N{COMBINING LONG SOLIDUS OVERLAY}",
     *["  ", "\n\n", " \t ", "<s>", "\N{LOWER ONE EIGHTH BLOCK}", "\N{MONGOLIAN VOWEL SEPARATOR}"],
 ]
+# Accents of several classes, ones that decompose or are new to Unicode, and signs of no class.
+ACCENTS = [
+    *"\u0301\u0308\u0323\u0327\u031b\u0338\u0345\u0313\u0302\u0307\u0344\u0f73\u064e\u0651\u0e48",
+    *"\u094d\u093c\u0dca\u3099\u1df9\u0489\ufe0f\u034f\u09be\u0dcf\u1161\u11a8",
+]
+BEARERS = ["", "'", "'r", "we'll", *"aeoIİJα7=!か\u1100\u09c7\u0dd9\u0928\u0958\xa0"]
 
 
 def test_every_prefix_has_the_count_that_encoding_it_gives(spark, any_tokenizer):
@@ -28,6 +36,28 @@ def test_every_prefix_has_the_count_that_encoding_it_gives(spark, any_tokenizer)
         assert row.prefix_tokens == [len(encode(text[:n])) for n in range(len(text) + 1)], text
 
 
+def test_stacks_of_accents_are_counted_right_at_every_prefix(spark, vocabulary, encode):
+    random = Random(4)
+
+    def stack():
+        accents = random.sample(ACCENTS, random.randint(1, 5))
+        return random.choice(BEARERS) + "".join(random.choices(accents, k=random.randrange(30)))
+
+    texts = ["".join(stack() for _ in range(random.randint(1, 3))) for _ in range(1200)]
+    for row in with_prefix_tokens(table(spark, enumerate(texts)), vocabulary).collect():
+        assert row.prefix_tokens[1:] == [len(encode(own)) for own in accumulate(row.text)], row.text
+
+
+def test_a_hundred_thousand_accents_on_one_letter_take_seconds(spark, vocabulary, encode):
+    mixed = "".join(Random(5).choices(ACCENTS[:8], k=100_000))
+    texts = [f"e{ACCENTS[0] * 100_000}", f"it'l{mixed}x", f"x{ACCENTS[0]}{'!?' * 50_000}"]
+    started = monotonic()
+    rows = with_prefix_tokens(table(spark, enumerate(texts)), vocabulary).collect()
+    assert monotonic() - started < 60
+    for row, n in product(rows, (777, 54_321, 100_001)):
+        assert row.prefix_tokens[n] == len(encode(row.text[:n]))
+
+
 def test_truncation_takes_the_longest_prefix_within_the_budget(spark, vocabulary, encode):
     texts = [None, "", "unbelievable information  overload 🎁", prose(2, 30)]
     docs = with_prefix_tokens(table(spark, enumerate(texts)).coalesce(1), vocabulary)
