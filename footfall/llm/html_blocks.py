@@ -1,4 +1,4 @@
-"""Splitting a page's html into blocks of text, each with what its markup says about it.
+"""Splitting a page's html into a tree of elements and the blocks of text in them.
 
 The scan is one pass with a stack of open elements. It forgives what browsers do: tags that are
 never closed or never opened, and pages that break off.
@@ -6,48 +6,32 @@ never closed or never opened, and pages that break off.
 
 import re
 from collections import Counter
-from functools import lru_cache
+from dataclasses import dataclass, field
 from html import unescape
-from typing import NamedTuple
-
-# What an element is, for its own text and for all text inside it.
-_LINK, _FURNITURE, _LAYOUT, _ARTICLE, _HIDDEN = (1 << bit for bit in range(5))
-
-
-def _names(text: str) -> frozenset[str]:
-    return frozenset(text.split())
+from itertools import groupby
+from typing import NamedTuple, Self
 
+from footfall.llm.html_cues import KINDS, Cues, cues_of, names
 
 # HTML's element names, by how they are rendered and closed.
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes"
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNSEEN = _names("audio button canvas datalist object select svg template video")
-_PROSE = _names("blockquote h1 h2 h3 h4 h5 h6 p pre")
-_BLOCK = _PROSE | _names(
+_VOID = names("area base br col embed hr img input link meta param source track wbr")
+_UNSEEN = names("audio button canvas datalist object select svg template video")
+PROSE = names("blockquote h1 h2 h3 h4 h5 h6 p pre")
+_BLOCK = PROSE | names(
     """address article aside body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form header hgroup hr html legend li main menu nav ol section summary table tbody
     td tfoot th thead tr ul"""
 )
 _CLOSES = {
-    "li": _names("li"),
-    "dd": _names("dd dt"),
-    "dt": _names("dd dt"),
-    "td": _names("td th"),
-    "th": _names("td th"),
-    "tr": _names("td th tr"),
+    "li": names("li"),
+    "dd": names("dd dt"),
+    "dt": names("dd dt"),
+    "td": names("td th"),
+    "th": names("td th"),
+    "tr": names("td th tr"),
 }
 
-# Words of tag names, roles, classes and ids. Furniture is never the article. Layout may wrap it.
-_FURNITURE_WORDS = _names(
-    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion footer label masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply share sharing social sponsor
-    sponsored subscribe toolbar"""
-)
-_LAYOUT_WORDS = _names("foot form header side sidebar topbar widget")
-_ARTICLE_WORDS = _names("article articlebody content entry main post story")
-
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:-->|\Z))
@@ -56,141 +40,164 @@ _MARKUP = re.compile(
     |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Eight digits are beyond all code points already, and Python refuses to parse thousands.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A class such as "has-sidebar" says what is beside the element, not what it is.
-_MENTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """``block`` is the block element that this is or lies in. ``owner`` is that too, or else an
+    advert within it, which makes a block of its own.
+    """
+
+    name: str
+    cues: Cues
+    parent: Self | None = field(default=None, repr=False)
+    block: Self = field(init=False, repr=False)
+    owner: Self = field(init=False, repr=False)
+    depth: int = 0
+    in_hidden: bool = False
+    in_link: bool = False
+    in_article: bool = False
+    in_named_article: bool = False
+
+    # What lies within: the blocks from ``first`` to ``last``.
+    first: int = 0
+    last: int = -1
+    words: int = 0
+    link_words: float = 0
+    holds_title: bool = False
+    holds_main: bool = False
+
+    # What ``html_features`` makes of it.
+    box: Self = field(init=False, repr=False)
+    mass: float = 0
+    share: float = 1
+    trust: float = 0
+    flows: bool = False
+    is_record: bool = False
+    in_record: bool = False
+    holds_records: bool = False
+    hints: tuple[float, ...] = (0,) * len(KINDS)
+
+    def __post_init__(self) -> None:
+        self.block = self.owner = self
+        if parent := self.parent:
+            self.depth, self.holds_main = parent.depth + 1, self.name == "main"
+            self.in_hidden = parent.in_hidden or self.cues.is_hidden or self.name in _UNSEEN
+            self.in_link = parent.in_link or self.cues.is_link
+            self.in_article = parent.in_article or self.cues.is_article
+            self.in_named_article = parent.in_named_article or self.cues.names_article
+            if self.name not in _BLOCK:
+                self.block = parent.block
+                self.owner = self if self.cues.is_advert else parent.owner
+
+    @property
+    def n_blocks(self) -> int:
+        return self.last - self.first + 1
 
 
 class Block(NamedTuple):
-    """The shares are of the block's characters. ``steps`` is the way through the tree from the
-    block before, and ``sibling`` the number of the last block with the same parent, or -1.
+    """All or part of a ``paragraph``; a part keeps the space at either end. ``steps`` is the way
+    through the tree from the block before, and ``sibling`` the last block with the same parent
+    and kind of hint, or -1.
     """
 
     text: str
+    element: Element
     n_words: int
-    is_prose: bool
-    is_title: bool
     link_share: float
-    furniture_share: float
-    layout_share: float
-    article_share: float
+    paragraph: int
+    paragraph_words: int
     steps: int
     sibling: int
 
 
-def blocks_of(html: str | None) -> list[Block]:
+class Page:
     """The visible text of a page, with references decoded and white space made single spaces."""
-    page = _Page()
-    first, *rest = _MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}"))
-    page.add_text(first)
-    for is_end, name, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
-        if is_end:
-            page.close(name.lower())
-        elif name:
-            page.open(name.lower(), attributes)
-        if text:
-            page.add_text(text)
-    page.end_block()
-    return page.blocks
-
-
-@lru_cache(4096)
-def _marks(name: str, attributes: str, inherited: int) -> int:
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if name in ("html", "body"):
-        return inherited
-    if name in _UNSEEN or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return inherited | _HIDDEN
-    if name == "main" or values.get("role") == "main":
-        return inherited & _HIDDEN | _ARTICLE
-
-    hints = " ".join(values.get(key, "") for key in ("role", "class", "id", "itemprop"))
-    words = {name, *map(str.lower, _WORD.findall(_MENTION.sub("", hints)))}
-    if inherited & _ARTICLE:
-        words.discard("header")
-    if name == "article":
-        inherited &= ~_LAYOUT
-    return (
-        inherited
-        | _LINK * (name == "a" and "href" in values)
-        | _FURNITURE * bool(words & _FURNITURE_WORDS)
-        | _LAYOUT * bool(words & _LAYOUT_WORDS)
-        | _ARTICLE * bool(words & _ARTICLE_WORDS)
-    )
-
-
-class _Element(NamedTuple):
-    """``block`` is the place on the stack of the block element that this is or lies in."""
-
-    name: str
-    number: int
-    marks: int
-    block: int
 
-
-class _Page:
-    def __init__(self) -> None:
+    def __init__(self, html: str | None):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, 0, 0)]
+        self.elements = [Element("", Cues())]
+        self._top = self.elements[0]
         self._n_open: Counter[str] = Counter()
-        self._n_elements = 0
-        self._pieces: list[tuple[str, int]] = []
-        self._last_child: dict[int, int] = {}
+        self._pieces: list[tuple[str, Element]] = []
+        self._last_child: dict[tuple, int] = {}
         self._last_depth = self._shared_depth = 0
 
-    def add_text(self, text: str) -> None:
-        marks = self._stack[-1].marks
-        if not marks & _HIDDEN:
-            self._pieces.append((unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)), marks))
-
-    def open(self, name: str, attributes: str) -> None:
-        stack, is_block = self._stack, name in _BLOCK
-        if is_block:
-            self.end_block()
+        first, *rest = _MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}"))
+        self._add_text(first)
+        for is_end, name, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
+            if is_end:
+                self._close(name.lower())
+            elif name:
+                self._open(name.lower(), attributes)
+            if text:
+                self._add_text(text)
+        self._end_paragraph()
+        for child in reversed(self.elements[1:]):
+            if child.n_blocks:
+                _take_in(child.parent, child.first, child.last, child.words, child.link_words)
+                child.parent.holds_title |= child.holds_title
+                child.parent.holds_main |= child.holds_main
+
+    def _add_text(self, text: str) -> None:
+        if not self._top.in_hidden:
+            self._pieces.append((unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)), self._top))
+
+    def _open(self, name: str, attributes: str) -> None:
+        if name in _BLOCK:
+            self._end_paragraph()
             closed = _CLOSES.get(name, ())
-            while (outer := stack[stack[-1].block].name) == "p" or outer in closed:
-                self.close(outer)
+            while (outer := self._top.block.name) == "p" or outer in closed:
+                self._close(outer)
         elif name == "br":
-            self.add_text(" ")
+            self._add_text(" ")
         if name not in _VOID and not (name in _UNSEEN and attributes.endswith("/")):
             self._n_open[name] += 1
-            self._n_elements += 1
-            marks = _marks(name, attributes, stack[-1].marks)
-            block = len(stack) if is_block else stack[-1].block
-            stack.append(_Element(name, self._n_elements, marks, block))
+            self._top = Element(name, cues_of(name, attributes), self._top)
+            self.elements.append(self._top)
 
-    def close(self, name: str) -> None:
+    def _close(self, name: str) -> None:
         if name in _BLOCK:
-            self.end_block()
+            self._end_paragraph()
         closed = None
         while self._n_open[name] and closed != name:
-            if name not in _BLOCK and name not in _UNSEEN and self._stack[-1].name in _BLOCK:
+            if name not in _BLOCK and name not in _UNSEEN and self._top.name in _BLOCK:
                 break
-            closed = self._stack.pop().name
+            closed, self._top = self._top.name, self._top.parent
             self._n_open[closed] -= 1
-        self._shared_depth = min(self._shared_depth, len(self._stack) - 1)
+        self._shared_depth = min(self._shared_depth, self._top.depth)
 
-    def end_block(self) -> None:
+    def _end_paragraph(self) -> None:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
-        if not (words := "".join(text for text, _ in pieces).split()):
-            return
-        sizes = [(len(text.strip()), marks) for text, marks in pieces]
-        total = sum(size for size, _ in sizes)
-        shares = [
-            sum(size for size, marks in sizes if marks & mark) / total
-            for mark in (_LINK, _FURNITURE, _LAYOUT, _ARTICLE)
-        ]
-        depth = self._stack[-1].block
-        name, parent = self._stack[depth].name, self._stack[max(depth - 1, 0)].number
+        paragraph, n_words = len(self.blocks), len("".join(text for text, _ in pieces).split())
+        gap = ""
+        for owner, own in groupby(pieces, lambda piece: piece[1].owner):
+            own = list(own)
+            raw = gap + "".join(text for text, _ in own)
+            gap = "" if (words := raw.split()) else raw
+            if words:
+                sizes = [(len(text.strip()), element.in_link) for text, element in own]
+                linked = sum(size * in_link for size, in_link in sizes) / sum(n for n, _ in sizes)
+                text = " " * raw[0].isspace() + " ".join(words) + " " * raw[-1].isspace()
+                self._add_block(text, owner, len(words), linked, paragraph, n_words)
+
+    def _add_block(self, text: str, owner: Element, size: int, linked: float, *more: int) -> None:
+        number, depth = len(self.blocks), owner.block.depth
         steps = self._last_depth + depth - 2 * min(self._shared_depth, depth)
-        sibling = self._last_child.get(parent, -1)
-        self._last_child[parent] = len(self.blocks)
+        family = (owner.parent, owner.cues.kind)
+        sibling, self._last_child[family] = self._last_child.get(family, -1), number
         self._last_depth = self._shared_depth = depth
-        kind = (name in _PROSE, name == "h1")
-        self.blocks.append(Block(" ".join(words), len(words), *kind, *shares, steps, sibling))
+        self.blocks.append(Block(text, owner, size, linked, *more, steps, sibling))
+        _take_in(owner, number, number, size, size * linked)
+        owner.holds_title |= owner.name == "h1"
+
+
+def _take_in(element: Element, first: int, last: int, words: int, link_words: float) -> None:
+    element.first = min(element.first, first) if element.words else first
+    element.last = max(element.last, last)
+    element.words += words
+    element.link_words += link_words

@@ -6,6 +6,7 @@ tree, charge for labelling them differently. The maximum flow then gives the che
 the whole page, in which a doubtful block goes the way of its surroundings.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
@@ -16,72 +17,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.llm.corpus import unpack_row, whole_row
-from footfall.llm.html_blocks import Block, blocks_of
+from footfall.llm.html_blocks import Page
+from footfall.llm.html_features import FEATURES, features_of
 from footfall.llm.tasks import text_function
-
-# The log-odds that each feature of a block adds to its being content, before any training: first
-# those of the block itself, then those of the marked parts of the page around it.
-_OWN_WEIGHTS = {
-    "bias": -2.0,
-    "log_words": 0.9,
-    "is_prose": 1.5,
-    "is_title": 4.5,
-    "ends_sentence": 0.5,
-    "in_links": -5.5,
-}
-WEIGHTS = _OWN_WEIGHTS | {
-    "in_furniture": -18.0,
-    "in_layout": -18.0,
-    "in_article": 4.5,
-    "beside_article": -6.0,
+from footfall.llm.vectors import summed_matrix
+from footfall.sources.scratch import materialize, scratch_scope
+
+# The log-odds that each feature of a block adds to its being content. They were fitted to pages of
+# many layouts with known articles; the tests make such pages and repeat the fit.
+WEIGHTS = {
+    "bias": -5.7,
+    "log_words": 0.0,
+    "is_prose": 0.4,
+    "is_title": 2.2,
+    "ends_sentence": 0.2,
+    "in_links": -1.5,
+    "parent_links": -2.8,
+    "density": 2.0,
+    "in_core": 0.3,
+    "in_story": 2.2,
+    "after_story": 0.9,
+    "in_frame": 5.9,
+    "in_article": 5.7,
+    "beside_article": -4.2,
+    "in_record": -9.1,
+    "in_landmark": -13.5,
+    "in_furniture": -15.2,
+    "in_ambiguous": -14.1,
 }
-# What it costs to part neighbours that are one step apart in the tree, and to part siblings.
+# What it costs to part neighbours that lie side by side in the tree, and to part siblings.
 ADJACENCY = 1.5
 KINSHIP = 0.8
 
-_LONG_BLOCK_WORDS = 100
-_PAGE_WEIGHT = 0.1
-_LEAST_STEP = 1e-7
+_LEAST_STEP = 1e-3
 # Capacities are whole numbers of this part of a unit, so that flows are exact.
 _GRAINS = 100
-_ARROW_TYPES = {str: pa.string(), int: pa.int32(), bool: pa.bool_(), float: pa.float64()}
-_BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
+_NUMBERS = dict.fromkeys(("paragraph", "steps", "sibling"), pa.int32())
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), **_NUMBERS, "features": pa.list_(pa.float64())}))
 
 
-def train_weights(pages: DataFrame, evidence: float = 30) -> dict[str, float]:
-    """Fit the weights of a block's own features to the blocks whose surroundings settle the label.
+def fit_weights(
+    pages: DataFrame, prior: Mapping[str, float] = WEIGHTS, pull: float = 1e-4
+) -> dict[str, float]:
+    """Fit all weights to pages whose ``main_text`` is known, by logistic regression on blocks.
 
-    What pages with marked articles and furniture teach then serves the pages without such marks.
-    The fit is a logistic regression on all such blocks, drawn towards ``WEIGHTS``. Such labels are
-    weak and pages share templates, so the blocks of a page count as a tenth of an example, and all
-    together as at most ``evidence``. Without any, the weights stay as they are.
+    Each page counts the same, and ``pull`` draws the weights towards ``prior`` against the mean
+    loss. Pages without a known text are passed over; without any, the prior is the result.
     """
-    features = _features(F.col("block"))
-    is_boilerplate = features["in_furniture"] + features["in_layout"] >= 1
-    label = F.when(is_boilerplate, 0.0).when(features["in_article"] == 1, 1.0)
-    own = F.array(*(features[name].cast("double") for name in _OWN_WEIGHTS))
-    # The features take so few values that there are under 20,000 kinds of example.
-    kinds = (
-        _parsed(pages.select("html"))
-        .withColumn("weight", F.try_divide(F.lit(_PAGE_WEIGHT), F.size("parsed")))
-        # For a plain explode, Spark adds a filter that would parse each page once more.
-        .withColumn("block", F.explode_outer("parsed"))
-        .groupBy(own.alias("features"), label.alias("label"))
-        .agg(F.sum("weight").alias("weight"))
-        .dropna()
-        .collect()
-    )
-    if not kinds:
-        return dict(WEIGHTS)
-    examples, labels, counts = map(np.array, zip(*kinds, strict=True))
-    fitted = _regress(examples, labels, counts * min(1, evidence / counts.sum()))
-    return WEIGHTS | dict(zip(_OWN_WEIGHTS, fitted.tolist(), strict=True))
+    is_known = F.arrow_udf(_is_known, "array<boolean>")
+    labels = is_known("parsed.text", "parsed.paragraph", "row.main_text")
+    blocks = F.zip_with("parsed", "labels", lambda block, own: block.withField("is_content", own))
+    parsed = _parsed(pages.select("html", "main_text").dropna()).withColumn("labels", labels)
+    return _regress(parsed.select(blocks.alias("blocks")), prior, pull)
+
+
+def adapt_weights(
+    pages: DataFrame, prior: Mapping[str, float] = WEIGHTS, pull: float = 1e-2
+) -> dict[str, float]:
+    """``fit_weights`` without known texts: all pages' blocks are labelled by the minimum cut.
+
+    What a site's clear pages decide through their edges then also serves its doubtful ones.
+    """
+    return _regress(with_labelled_blocks(pages.select("html"), prior), prior, pull)
 
 
 def with_labelled_blocks(
     pages: DataFrame, weights: Mapping[str, float] = WEIGHTS, smoothness: float = 1.0
 ) -> DataFrame:
-    """Add the ``blocks`` of each whole ``html``: their ``text``, ``log_odds`` and ``is_content``.
+    """Add the ``blocks`` of each whole ``html``: with ``features``, ``log_odds``, ``is_content``.
 
     Where two labellings cost the same, the one with less content wins. A null or empty page has no
     blocks. Rows are handled one by one, with no shuffle, so repeated rows repeat.
@@ -89,18 +92,14 @@ def with_labelled_blocks(
     label = F.arrow_udf(_label, "array<boolean>")
 
     def node(block: Column) -> Column:
-        features = _features(block)
-        log_odds = sum(weight * features[name].cast("double") for name, weight in weights.items())
-        adjacency = smoothness * ADJACENCY / F.greatest(block["steps"], F.lit(1))
+        log_odds = sum(weights[name] * block["features"][n] for n, name in enumerate(FEATURES))
+        adjacency = smoothness * ADJACENCY / F.greatest(block["steps"] / 2, F.lit(1))
         capacities = (log_odds, adjacency, F.lit(smoothness * KINSHIP))
         return F.array(*(F.rint(c * _GRAINS).cast("int") for c in capacities), block["sibling"])
 
     def labelled(block: Column, n: Column) -> Column:
-        return F.struct(
-            block["text"].alias("text"),
-            (F.col("nodes")[n][0] / _GRAINS).alias("log_odds"),
-            F.col("labels")[n].alias("is_content"),
-        )
+        log_odds, is_content = F.col("nodes")[n][0] / _GRAINS, F.col("labels")[n]
+        return block.withField("log_odds", log_odds).withField("is_content", is_content)
 
     graphs = _parsed(pages).withColumn("nodes", F.transform("parsed", node))
     cut = graphs.withColumn("labels", label("nodes"))
@@ -108,9 +107,20 @@ def with_labelled_blocks(
 
 
 def with_main_text(pages: DataFrame, **options) -> DataFrame:
-    """Add ``text``: the content ``blocks`` in page order, a blank line apart; empty if none."""
-    content = F.filter("blocks", lambda block: block["is_content"])["text"]
-    return with_labelled_blocks(pages, **options).withColumn("text", F.array_join(content, "\n\n"))
+    """Add ``text``: the content ``blocks`` in page order, a blank line between paragraphs.
+
+    It is empty if there are none.
+    """
+
+    def with_break(block: Column, n: Column) -> Column:
+        is_next = F.get("content", n - 1)["paragraph"] != block["paragraph"]
+        return F.concat(F.when(is_next, "\n\n").otherwise(""), block["text"])
+
+    content = F.filter("row.blocks", lambda block: block["is_content"]).alias("content")
+    rows = with_labelled_blocks(pages, **options).select(whole_row()).select("row", content)
+    joined = F.array_join(F.transform("content", with_break), "")
+    text = F.trim(F.regexp_replace(joined, " ?(\n) ?|( ) +", "$1$2"))
+    return unpack_row(rows.withColumn("text", text), "text")
 
 
 def minimum_cut(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
@@ -153,51 +163,57 @@ def minimum_cut(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]])
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``parsed`` blocks and what their features need to know of the page."""
-
-    def is_article(block: Column) -> Column:
-        return block["article_share"] > block["furniture_share"] + block["layout_share"]
-
     parse = text_function(_parse, from_arrow_type(_BLOCKS).simpleString())
-    of_page = F.struct(
-        F.exists("parsed", is_article).alias("has_article"),
-        F.array_min("parsed.layout_share").alias("wrapped_share"),
-    )
-    # Coming out of a generator, these are not computed anew for every block.
-    parsed = pages.select(whole_row(), parse("html").alias("parsed"))
-    return parsed.select("*", F.inline(F.array(of_page)))
-
-
-def _regress(examples: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method with the upper bound on the curvature, under which every step gains."""
-    weights = prior = np.array(list(_OWN_WEIGHTS.values()))
-    curvature = examples.T * counts @ examples / 4 + np.eye(len(prior))
+    return pages.select(whole_row(), parse("html").alias("parsed"))
+
+
+@scratch_scope()
+def _regress(pages: DataFrame, prior: Mapping[str, float], pull: float) -> dict[str, float]:
+    """Newton's method. Each step adds up the gradient and the curvature of all blocks in tasks."""
+    # For a plain explode, Spark adds a filter that would parse each page once more.
+    blocks = pages.select(F.size("blocks").alias("n"), F.explode_outer("blocks").alias("block"))
+    ends = F.array(F.col("block.is_content").cast("double"), 1 / F.col("n"))
+    examples = blocks.dropna().select(F.concat("block.features", ends).alias("embedding"))
+    examples = materialize(examples)
+    weights = start = np.array([prior[name] for name in FEATURES])
+
+    def derivatives(matrix: np.ndarray) -> np.ndarray:
+        features, (labels, counts) = matrix[:, :-2], matrix[:, -2:].T
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        curvature = features.T * (counts * chances * (1 - chances)) @ features
+        gradient = counts * (labels - chances) @ features
+        return np.vstack([curvature, gradient, np.full(len(FEATURES), counts.sum())])
+
+    zeros = np.zeros((len(FEATURES) + 2, len(FEATURES)))
     while True:
-        errors = labels - 1 / (1 + np.exp(-examples @ weights))
-        step = np.linalg.solve(curvature, counts * errors @ examples + prior - weights)
-        weights = weights + step
+        *curvature, gradient, n_pages = summed_matrix(examples, derivatives, zeros)
+        stiffness = pull * n_pages.clip(min=1)
+        curvature = np.diag(stiffness) + curvature
+        step = np.linalg.solve(curvature, gradient + stiffness * (start - weights))
+        # Far from the optimum a full step can overshoot.
+        weights = weights + step / max(abs(step).max() / 2, 1)
         if abs(step).max() < _LEAST_STEP:
-            return weights
+            return dict(zip(FEATURES, weights.tolist(), strict=True))
+
 
+def _parse(pages: pa.Array) -> pa.Array:
+    def blocks(page: Page) -> list[tuple]:
+        described = zip(page.blocks, features_of(page), strict=True)
+        return [(b.text, b.paragraph, b.steps, b.sibling, [*map(float, x)]) for b, x in described]
 
-def _features(block: Column) -> dict[str, Column]:
-    return {
-        "bias": F.lit(1),
-        "log_words": F.log1p(F.least(block["n_words"], F.lit(_LONG_BLOCK_WORDS))),
-        "is_prose": block["is_prose"],
-        "is_title": block["is_title"],
-        "ends_sentence": F.greatest(*(block["text"].endswith(stop) for stop in ".!?。")),
-        "in_links": F.round(block["link_share"], 1),
-        "in_furniture": block["furniture_share"],
-        # A form or the like that wraps the whole page says nothing about any one block.
-        "in_layout": block["layout_share"] - F.col("wrapped_share"),
-        "in_article": block["article_share"],
-        "beside_article": F.col("has_article").cast("int") * (1 - block["article_share"]),
-    }
+    return pa.array([blocks(Page(html)) for html in pages.to_pylist()], _BLOCKS)
 
 
-def _parse(pages: pa.Array) -> pa.Array:
-    return pa.array([blocks_of(html) for html in pages.to_pylist()], _BLOCKS)
+def _is_known(texts: pa.Array, paragraphs: pa.Array, main_texts: pa.Array) -> pa.Array:
+    """Whether each block is a paragraph of the main text or, being only part of one, is in it."""
+
+    def label_page(texts: list[str], paragraphs: list[int], main_text: str) -> list[bool]:
+        whole, n_parts = set(main_text.split("\n\n")), Counter(paragraphs)
+        places = (whole if n_parts[paragraph] == 1 else main_text for paragraph in paragraphs)
+        return [text.strip() in place for text, place in zip(texts, places)]
+
+    columns = (column.to_pylist() for column in (texts, paragraphs, main_texts))
+    return pa.array(map(label_page, *columns), pa.list_(pa.bool_()))
 
 
 def _label(pages: pa.Array) -> pa.Array:

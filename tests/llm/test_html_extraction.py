@@ -1,13 +1,27 @@
 """The pages here are made up for the tests, the broken ones on purpose."""
 
 import re
+from collections import Counter
 from html import unescape
-from itertools import combinations, product
+from itertools import combinations, compress, product
 from random import Random
 
-from footfall.llm.html_extraction import minimum_cut, train_weights, with_main_text
+import numpy as np
+import pytest
+
+from footfall.llm.html_blocks import Page
+from footfall.llm.html_extraction import (
+    WEIGHTS,
+    adapt_weights,
+    fit_weights,
+    minimum_cut,
+    with_main_text,
+)
+from footfall.llm.html_features import features_of
 from footfall.llm.queries import main_texts
-from tests.llm.corpora import prose, table, with_clashes
+from footfall.sources.literals import literal_rows
+from tests.llm.corpora import prose, table, with_clashes, write_corpus
+from tests.llm.layouts import labelled_pages
 from tests.support import assert_rows, plan_of, read_table
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 120)
@@ -39,32 +53,103 @@ EXPECTED = {
     f"<main>{'<div>' * 20_000}{ONE}<script>never closed": ONE,
     f"<main>{'<p>A line.' * 20_000}": "\n\n".join(["A line."] * 20_000),
 }
+BODY, MENU = f"<p>{ONE}</p><p>{TWO}</p>", f"<nav>{LINKS}</nav>"
+MISLEADING = [
+    f'<div class="site nav-open">{MENU}<article>{{}}</article></div>',
+    '<div class="site nav-open">{}</div>',
+    f'{MENU}<article class="post comments-open">{{}}</article><footer>{OTHER}</footer>',
+    f'{MENU}<div class="content-sidebar-wrap"><div class=entry>{{}}</div></div>',
+    f"{LINKS}<div class=content-sidebar-wrap><div>{{}}</div><div class=sidebar><p>{OTHER}",
+    f"<main><article>{{}}</article><ol class=commentlist><li><p>{OTHER}<li><p>{OTHER}</ol></main>",
+    f"<main>{{}}<ol class=commentlist><li>{OTHER}</ol></main>",
+    f"<main>{{}}<div id=disqus_thread><p>{OTHER}</div></main>",
+    f"<main><article>{{}}</article><div id=q7><p>{OTHER}</div></main>",
+    f"<nav>{LINKS}<main>{{}}",
+]
+EXPECTED |= {page.format(BODY): f"{ONE}\n\n{TWO}" for page in MISLEADING}
+EXPECTED |= {page.format(f"<h1>Head</h1>{BODY}"): f"Head\n\n{ONE}\n\n{TWO}" for page in MISLEADING}
+EXPECTED |= {
+    f"{MENU}<article><p>{ONE}<section id={topic}><h2>{heading}</h2><p>{TWO}</section></article>": (
+        "\n\n".join(filter(None, [ONE, heading, TWO]))
+    )
+    for topic in ("discussion", "related-work", "cookies")
+    for heading in ("More", "")
+}
+EXPECTED |= {
+    f"<article><p>{ONE} <span class=ad>Buy <b>now</b>!</span> {TWO}</article>": f"{ONE} {TWO}",
+    f"<article><p>{ONE}<aside>{OTHER}</aside><p>{TWO}</article>": f"{ONE}\n\n{TWO}",
+    f"{ONE}<br>{TWO}": f"{ONE} {TWO}",
+    LINKS: "",
+    f"<article><p>{ONE}<ul><li>a<ul><li>b</ul><li>c<ul><li>d</ul>": "\n\n".join([ONE, *"abcd"]),
+    f"<article><p>{ONE}<pre>a <span class=comment># b</span></pre>": f"{ONE}\n\na # b",
+}
+
+# With these meaningless names, only its neighbours tell that a link belongs to the article.
+REPORT = "<a href=/>The full report</a>"
+DOUBTFUL = dict.fromkeys(
+    [
+        f"{LINKS}<div class=k1><p>{ONE}<div class=k2><p>{REPORT}</div><p>{TWO}</div>",
+        f"<p>{ONE}<div id=z9><h4>{REPORT}</h4></div><p>{TWO}{LINKS}<div id=z8><p>{REPORT}",
+        f"<table><tr><td>{LINKS}<td><p>{ONE}<center class=v><div>{REPORT}</div></center><p>{TWO}",
+    ],
+    f"{ONE}\n\nThe full report\n\n{TWO}",
+)
 
 
 def test_articles_are_told_from_boilerplate_in_tidy_and_broken_pages(spark):
     pages = table(spark, [(None, None, html) for html in [*EXPECTED, None]], "pages")
     pages = with_clashes(pages, "text block blocks parsed nodes labels row")
     expected = [(html, EXPECTED[html], "mine") for html in [*EXPECTED, None]]
-    for result in (with_main_text(pages), with_main_text(pages, weights=train_weights(pages))):
+    for result in (with_main_text(pages), with_main_text(pages, weights=adapt_weights(pages))):
         assert_rows(result.select("html", "text", "labels"), expected)
         assert plan_of(result).count("by_slice(") == 1
 
 
-def test_pages_with_marks_teach_how_to_read_those_without(spark):
-    slogan = prose(4, 12)
-    marked = f"<div class=ad>{slogan}</div><article><p>{ONE}<p>Yes.</article><footer>{slogan}"
-    unmarked = f"<div>{slogan}</div>{LINKS}<div><p>{TWO}</div>"
-    pages = table(spark, [(1, None, unmarked), *[(2, None, marked)] * 20], "pages")
-    page = pages.where("page_id = 1")
-    assert with_main_text(page).first().text == f"{slogan}\n\n{TWO}"
-    assert with_main_text(page, weights=train_weights(pages)).first().text == TWO
+def labelled(spark, pages):
+    return literal_rows(spark, pages, "html string, main_text string")
+
+
+def test_the_weights_are_those_fitted_to_many_layouts_and_suit_held_out_ones(spark):
+    fitted = fit_weights(labelled(spark, labelled_pages(range(3000))), Counter(), pull=1e-6)
+    assert fitted == pytest.approx(WEIGHTS, abs=0.1)
+    held_out = with_main_text(labelled(spark, labelled_pages(range(20_000, 21_500))))
+    assert held_out.where("text = main_text").count() >= 0.95 * 1500
+
+
+def test_known_texts_teach_a_sites_own_markup(spark):
+    def page(seed):
+        first, note, last = (prose(seed + n, 40) for n in range(3))
+        html = f"<article><p>{first}<div class=notice><p>{note}</div><p>{last}</article>{LINKS}"
+        return html, f"{first}\n\n{note}\n\n{last}"
+
+    weights = fit_weights(labelled(spark, [page(10), page(20), (None, ""), ("<p>a", None)]))
+    unseen = labelled(spark, [page(30)])
+    assert with_main_text(unseen).where("text = main_text").isEmpty()
+    assert with_main_text(unseen, weights=weights).where("text <> main_text").isEmpty()
 
 
 def test_a_doubtful_block_goes_the_way_of_its_neighbours(spark):
-    html = f"<div><p>{ONE}</p><div>In short</div><p>{TWO}</p></div>{LINKS}<div>In short</div>"
-    pages = table(spark, [(1, None, html)], "pages")
-    assert with_main_text(pages).first().text == f"{ONE}\n\nIn short\n\n{TWO}"
-    assert with_main_text(pages, smoothness=0).first().text == f"{ONE}\n\n{TWO}"
+    pages = labelled(spark, DOUBTFUL.items())
+    assert with_main_text(pages).where("text <> main_text").collect() == []
+    assert with_main_text(pages, smoothness=0).where("text = main_text").collect() == []
+
+
+def test_each_page_gets_the_cheapest_of_all_its_labellings(spark, tmp_path):
+    small = [html for html, _ in labelled_pages(range(600)) if len(Page(html).blocks) <= 14]
+    rows = [(id, None, html) for id, html in enumerate([*small, *DOUBTFUL]) if "<span" not in html]
+    weights, expected = list(adapt_weights(table(spark, rows, "pages")).values()), []
+    for id, _, html in rows:
+        page = Page(html)
+        sides = np.array(list(product((0, 1), repeat=len(page.blocks))))
+        costs = -sides @ np.rint(100 * (np.array(features_of(page), float) @ weights))
+        for n, block in enumerate(page.blocks):
+            for other, cost in ((n - 1, 150 / max(block.steps / 2, 1)), (block.sibling, 80)):
+                costs += round(cost) * (other >= 0) * (sides[:, n] != sides[:, other])
+        kept = compress(page.blocks, sides[costs.argmin()])
+        expected.append((id, "\n\n".join(block.text.strip() for block in kept)))
+    assert len(expected) > 30
+    result = main_texts(spark, write_corpus(tmp_path, pages=rows))
+    assert_rows(result.select("page_id", "text"), expected)
 
 
 def test_the_cut_is_the_cheapest_of_all_labellings():
