@@ -56,7 +56,8 @@ def find_contamination(
     """
     if not 1 <= width <= window or not 0 < min_percent <= 100:
         raise ValueError("A shingle must fit a window, and containment is a percentage above 0.")
-    windows = materialize(_windows(items, window, width))
+    listed = materialize(_windows(items, window, width))
+    windows = materialize(listed.drop("item_id").distinct())
     widths = windows.select(F.least(F.size("words"), F.lit(width))).distinct()
     scanner = _Scanner(window, width, sorted(found for (found,) in widths.collect()))
 
@@ -66,15 +67,20 @@ def find_contamination(
     scanned = scanned.select(*_DOCUMENT, "scan.*")
     probes = scanned.select(*_DOCUMENT, "n_words", F.inline("probes"))
 
-    covered = F.sequence("start", F.col("start") + F.size("words") - 1)
-    found = {"hit_words": covered, "item_ids": F.col("item_ids")}
+    matches = _verify(lookup(probes, prefixes, ["shingle"]), width)
+    matches = materialize(matches.select(*_DOCUMENT, "start", "words").distinct())
+    covered = F.explode(F.sequence("start", F.col("start") + F.size("words") - 1))
+    # Items are named only now, so a window that many of them share is still verified just once.
+    named = lookup(matches, listed, ["words"]).select(*_DOCUMENT, "item_id")
+    found = {"hit_words": "word", "item_ids": "item_id"}
     hits = (
-        _verify(lookup(probes, prefixes, ["shingle"]), width)
+        matches.select(*_DOCUMENT, covered.alias("word"))
+        .unionByName(named, allowMissingColumns=True)
         .groupBy(*_DOCUMENT)
-        .agg(*(F.flatten(F.collect_set(values)).alias(name) for name, values in found.items()))
+        .agg(*(F.collect_set(value).alias(name) for name, value in found.items()))
     )
     return lookup(scanned.drop("probes"), hits, _DOCUMENT, "left").withColumns(
-        {name: F.sort_array(F.array_distinct(F.coalesce(name, F.array()))) for name in found}
+        {name: F.sort_array(F.coalesce(name, F.array())) for name in found}
     )
 
 
@@ -167,7 +173,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _windows(items: DataFrame, window: int, width: int) -> DataFrame:
-    """Each distinct window's ``words`` and ``shingles``, with the ``item_ids`` that have it."""
+    """The ``words`` and ``shingles`` of each distinct window of each ``item_id``."""
 
     def cut(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -182,11 +188,7 @@ def _windows(items: DataFrame, window: int, width: int) -> DataFrame:
         return lists(n_windows, windows)
 
     windows_of = text_function(cut, _WINDOWS)
-    return (
-        items.select("item_id", F.inline(windows_of("text")))
-        .groupBy("words", "shingles")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    return items.select("item_id", F.inline(windows_of("text"))).distinct()
 
 
 def _prefixes(
@@ -202,10 +204,10 @@ def _prefixes(
     n_prefix = (F.size("ordered") - F.col("overlap") + 1).cast("int")
     return (
         lookup(members, frequencies, ["shingle"], "left")
-        .groupBy("words", "item_ids")
+        .groupBy("words")
         .agg(F.sort_array(F.collect_list(by_rarity)).alias("ordered"))
         .withColumn("overlap", F.ceil(F.size("ordered") * min_percent / 100))
-        .select("words", "item_ids", "overlap", F.inline(F.slice("ordered", 1, n_prefix)))
+        .select("words", "overlap", F.inline(F.slice("ordered", 1, n_prefix)))
         .where(F.col("frequency") > 0)
     )
 

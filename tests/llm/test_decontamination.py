@@ -79,3 +79,10 @@ def test_without_items_or_documents_nothing_is_hit(spark, tmp_path, no_corpus):
     data_dir = write_corpus(tmp_path, documents=[(1, "two words")])
     assert_rows(benchmark_overlap(spark, data_dir), [(1, 2, 0, 0, sha256().hexdigest(), False)])
     assert benchmark_overlap(spark, no_corpus).collect() == []
+
+
+def test_a_window_that_thousands_of_items_share_names_them_all(spark):
+    instruction = prose(1, 10)
+    items = table(spark, [(id, f"{instruction} q{id}") for id in range(3000)], "benchmark")
+    found = find_contamination(table(spark, [(1, f"so {instruction} then")]), items).first()
+    assert (found.hit_words, found.item_ids) == (list(range(1, 11)), list(range(3000)))
