@@ -21,6 +21,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -117,19 +118,20 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The WARC ``header`` and the ``payload`` of the record at each of any rows of an index.
 
-    The payload is the record's block, less the HTTP header if it is an HTTP message.
+    The payload is the record's block, less the HTTP header if it is an HTTP message. Records that
+    follow each other in the index and in their archive are fetched by one read.
     """
     folder = files.qualified(index.sparkSession, folder)
 
     def inflate(batches: Batches) -> Iterator[bytes]:
         for batch in batches:
             names = batch["archive"].to_numpy(zero_copy_only=False)
-            places = list(zip(batch["length"].to_pylist(), batch["offset"].to_pylist()))
+            offsets, lengths = batch["offset"].to_numpy(), batch["length"].to_numpy()
             for run in runs(names):
                 file_system, path = _locate(f"{folder}/{names[run.start]}")
                 with file_system.open_input_file(path) as archive:
-                    for length, offset in places[run]:
-                        yield zlib.decompress(archive.read_at(length, offset), _GZIP_FORMAT)
+                    for member in _members(archive, offsets[run], lengths[run]):
+                        yield zlib.decompress(member, _GZIP_FORMAT)
 
     def read(batches: Batches) -> Batches:
         for records in _bundles(inflate(batches)):
@@ -140,6 +142,15 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return places.mapInArrow(read, "header string, payload binary")
 
 
+def _members(archive: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+    """The bytes at each place, reading neighbours together up to about ``SLICE_BYTES``."""
+    is_apart = offsets != np.roll(offsets + lengths, 1)
+    for span in runs(np.cumsum(is_apart) + (np.cumsum(lengths) - lengths) // SLICE_BYTES):
+        data = archive.read_at(int(lengths[span].sum()), int(offsets[span.start]))
+        for end, length in zip(np.cumsum(lengths[span]).tolist(), lengths[span].tolist()):
+            yield data[end - length : end]
+
+
 def _normalise_file(path: str, folder: str, level: int) -> dict[str, str | int]:
     # Archives from different folders may have one name.
     stem = path.rpartition("/")[2].removesuffix(ARCHIVE_SUFFIX).lstrip("._")

@@ -35,6 +35,7 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
     ``min_revisit_bytes``, the page with the least id is a response and the others revisit it. Rows
     that tie for that id are all responses; a null id comes after all others. A null URL is written
     as ``about:blank``, and white space in a URL is percent-encoded. Other columns are ignored.
+    Rows with one id and payload are copies of one record, and so share its ``WARC-Record-ID``.
 
     Only digests are grouped. Pages are shuffled only if too many payloads repeat to broadcast.
     """

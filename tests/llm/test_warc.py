@@ -2,11 +2,14 @@
 
 import gzip
 import json
+import re
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
 from random import Random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from footfall.llm import warc
@@ -94,3 +97,23 @@ def test_each_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
 
 def test_no_pages_give_no_records(spark, no_corpus):
     assert archived_pages(spark, no_corpus).collect() == []
+
+
+def test_neighbouring_members_are_fetched_by_one_read():
+    reads, data = [], bytes(range(100))
+
+    def read_at(length, offset):
+        reads.append((offset, length))
+        return data[offset : offset + length]
+
+    places = [(0, 10), (10, 5), (15, 20), (50, 7), (57, 1), (10, 5)]
+    members = warc._members(SimpleNamespace(read_at=read_at), *np.transpose(places))
+    assert list(members) == [data[offset : offset + length] for offset, length in places]
+    assert reads == [(0, 35), (50, 8), (10, 5)]
+
+
+def test_a_repeated_row_gives_copies_of_one_record(spark):
+    pages = table(spark, [(1, None, "a"), (1, None, "a"), (1, None, "b")], "pages")
+    records = [bytes(row.record) for row in page_records(pages, datetime.now(UTC)).collect()]
+    ids = {re.search(b"WARC-Record-ID: (.*)", record)[1] for record in records}
+    assert (len(records), len(set(records)), len(ids)) == (3, 2, 2)
