@@ -21,7 +21,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     The order depends on the seed and the rows' values, not on the partitioning. The null source is
     a source like any other. Repeated rows get a slot each, and equal texts are not kept together.
-    An empty table gives no rows. Both sorts are cut into ranges, also through a hot source.
+    A tie in the fractional rank goes to the lesser source, null first. A text's length plays no
+    part, and an empty table gives no rows. Both sorts are cut into ranges, even in a hot source.
 
     All columns are carried through the sorts. ``write_shards`` spares the texts that.
     """

@@ -39,6 +39,24 @@ def test_each_stage_drops_what_it_is_for_and_the_rest_is_packed(spark, tmp_path,
     assert tokens == {id: [*encode(text), 1] for id, text in clean.items()}
 
 
+def test_a_whole_run_packs_long_texts_and_rows_without_an_id(spark, tmp_path, encode):
+    question, nameless = prose(900, 25), prose(500, 150)
+    clean = {id: prose(id, 150) for id in range(40)} | {99: prose(99, 60_000), None: nameless}
+    bad = [(100 + n, junk(n, 150)) for n in range(30)]
+    bad += [(None, nameless), (None, None), (None, f"{prose(501, 150)} {question}")] * 2
+    bad += [(200, edited(clean[99], 1, 50)), (201, f"{prose(201, 60_000)} {question}")]
+    data_dir = write_corpus(
+        tmp_path,
+        documents=[*clean.items(), *bad],
+        labels=[(id, int(id in clean)) for id in [*range(30), *range(100, 130)]],
+        benchmark=[(1, question)],
+    )
+    tokens = {}
+    for id, _, ids in rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "start", "ids"):
+        tokens.setdefault(id, []).extend(np.frombuffer(ids, "<u4"))
+    assert tokens == {id: [*encode(text), 1] for id, text in clean.items()}
+
+
 def test_without_labels_the_classifier_drops_nothing(spark, no_corpus):
     docs = table(spark, [(1, prose(1, 50)), (2, None)])
     assert rows_of(corpus_pipeline.keep_well_rated(spark, docs, no_corpus)) == rows_of(docs)

@@ -1,6 +1,7 @@
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import quality_classifier
@@ -23,6 +24,24 @@ def test_held_out_labels_are_predicted(spark, corpus_data):
         assert sum(hits) > 0.9 * len(hits)
 
 
+def test_scores_equal_a_plain_decomposition_and_a_sort_of_all_cosines(spark, tmp_path):
+    texts = [f"{prose(n, 90 - n)} {junk(n, n + 1)}" for n in range(90)]
+    labels = {id: int(id + 25 * (id % 3) < 70) for id in range(90)}
+    taught = [id for id in labels if crc32(str(id).encode()) % 4 != 2]
+
+    terms = quality_classifier._term_frequencies(pa.array(texts)).astype(float)
+    terms *= np.log1p((len(taught) + 1) / (np.count_nonzero(terms[taught], axis=0) + 1))
+    terms /= np.linalg.norm(terms, axis=1, keepdims=True)
+    latent = terms @ np.linalg.svd(terms[taught], full_matrices=False).Vh[:48].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    nearest = [sorted((latent[id] @ own, labels[id]) for id in taught)[-7:] for own in latent]
+    expected = [sum(c * label for c, label in own) / sum(c for c, _ in own) for own in nearest]
+
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts), labels=labels.items())
+    scores = [score for _, score in rows_of(quality_scores(spark, data_dir), "doc_id", "score")]
+    assert scores == pytest.approx(expected, abs=1e-3)
+
+
 def test_blocked_votes_equal_sorting_every_example(monkeypatch):
     monkeypatch.setattr(quality_classifier, "_PRODUCTS_PER_BLOCK", 700)
     random = np.random.default_rng(0)

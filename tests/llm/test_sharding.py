@@ -2,7 +2,9 @@ from collections import Counter
 from zlib import crc32
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from footfall.llm.corpus import draw
 from footfall.llm.queries import stratified_shards
 from footfall.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, table, with_clashes, write_corpus
@@ -30,6 +32,34 @@ def test_shards_have_equal_counts_gapless_slots_and_the_corpus_mixture(spark):
     assert order(docs.repartition(5), 0) == [row.doc_id for row in rows] != order(docs, 1)
 
 
+def rank_sort_and_cut(draws, phases, n_shards):
+    """Each id with its shard and slot, from ``(source, draw, id)`` rows."""
+    sizes, ranks, order = Counter(source for source, *_ in draws), Counter(), []
+    for source, _, id in sorted(draws, key=lambda row: row[1]):
+        order.append(((ranks[source] + phases[source]) / sizes[source], source or "", id))
+        ranks[source] += 1
+    shards = [place * n_shards // len(order) for place in range(len(order))]
+    placed = enumerate(zip(sorted(order), shards))
+    return [(id, shard, place - shards.index(shard)) for place, ((*_, id), shard) in placed]
+
+
+def test_places_equal_ranking_sorting_and_cutting_by_hand(spark, tmp_path):
+    docs = [*DOCS, (-1, "long " * 2_000_000, None, "small")]
+    result = stratified_shards(spark, write_corpus(tmp_path, documents=docs))
+    shuffle = draw(0, F.to_json(F.struct("doc_id", "source", "size", "text_crc32")))
+    draws = result.select("source", shuffle, "doc_id").collect()
+    phases = dict(result.select("source", draw(0, "source")).collect())
+    assert_rows(result.select("doc_id", "shard", "slot"), rank_sort_and_cut(draws, phases, 24))
+
+
+def test_a_tie_in_the_fractional_rank_goes_to_the_lesser_source(spark, monkeypatch):
+    monkeypatch.setattr("footfall.llm.sharding.draw", lambda *_: F.lit(0.5))
+    docs = table(spark, [(1, "text", None, source) for source in ("b", None, "a")] * 2)
+    assert rows_of(assign_shards(docs, 2), "shard", "slot", "source") == [
+        (shard, slot, source) for shard in (0, 1) for slot, source in enumerate([None, "a", "b"])
+    ]
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark, tmp_path):
     docs = [*enumerate(ODD_TEXTS), *[(None, "again")] * 40]
     result = stratified_shards(spark, write_corpus(tmp_path, documents=docs))
