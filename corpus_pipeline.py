@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder with
 the ``labels`` and ``benchmark`` tables. All but the last return some of their input rows unchanged,
 whatever other columns those have. An empty table passes through every stage as an empty table.
+Texts are judged whole however long they are, and a null id is no reason to drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from footfall.llm.tasks import corpus_job
 from footfall.llm.tokenizer import tokenizer_file
 from footfall.sources.scratch import materialized
 
+# A source sends this many tokens at a time, so that most documents stay in one or two pieces.
+PIECE_GRAIN = 512
+
 
 @corpus_job
 def keep_well_rated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +39,10 @@ def keep_well_rated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 @corpus_job
 def keep_usual(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those unlike their language and source."""
+    """Drop null, short and repetitive texts, and those unlike their language and source.
+
+    A distance at the threshold stays. Repeated rows count once in what is usual, and fare alike.
+    """
     return drop_outliers(docs)
 
 
@@ -47,14 +54,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 @corpus_job
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words of a benchmark item in a row, or a shorter item."""
+    """Drop the documents that hold ten words of a benchmark item in a row, or a shorter item.
+
+    Nothing is ranked, so nothing ties. Null texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 @corpus_job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces, with their token ids, of sequences that mix the sources."""
-    pieces = pack(docs, tokenizer_file(VOCABULARY), END_ID, CONTEXT_TOKENS)
+    """Cut every row into pieces, with their token ids, of sequences that mix the sources.
+
+    A null text is the end id alone, a null source has a queue of its own, and a null id is carried
+    along. Repeated rows are each packed.
+    """
+    pieces = pack(docs, tokenizer_file(VOCABULARY), END_ID, CONTEXT_TOKENS, grain=PIECE_GRAIN)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
