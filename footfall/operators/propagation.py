@@ -3,7 +3,10 @@
 The solution is sought among the combinations of a growing *basis* of vectors, each the image of the
 one before, made orthogonal to all before (Saad and Schultz, 1986). The vectors are rows of a table,
 and only their inner products are collected. The number of passes depends on the shape of the
-graph, not on how long a walk may circle in it, and is at most about the number of nodes.
+graph, not on how long a walk may circle in it.
+
+The basis has a fixed bound. A problem that outgrows it is solved again with the graph's long chains
+contracted, and from there on starts afresh from its residual whenever the basis is full.
 """
 
 from collections.abc import Iterator
@@ -13,16 +16,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.chains import solve_contracted
 from footfall.operators.joins import lookup
 from footfall.runtime import shuffle_partitions
 from footfall.sources.literals import literal_rows
 from footfall.sources.scratch import Relay, materialize, materialized
 
 LINKS_PER_LANE = 100_000
+MAX_BASIS = 20
 
 # The residual, as a share of the size of the solution, at which a problem is solved.
 _TOLERANCE = 1e-13
 _STEPS_PER_PASS = 5
+# A full basis that leaves more than this share of the least residual so far has stalled.
+_STALLED = 0.999
 _PLACE = ("problem", "node", "lanes")
 
 
@@ -37,7 +44,25 @@ def propagate(links: DataFrame, seeds: DataFrame, wanted: Column | None = None)
     Seeds are positive, weights are not negative, and value must leak out of every cycle, as it
     does in a damped or absorbing walk. A node that next to nothing reaches may get no row.
     """
-    spark, relay = links.sparkSession, Relay(links.sparkSession)
+    wanted = F.lit(True) if wanted is None else wanted
+    seeds = seeds.select("problem", "node", "value")
+    values, unsolved = _solve(links, seeds, wanted, may_restart=False)
+    if not unsolved:
+        return values
+
+    def solve_to_the_end(links: DataFrame, seeds: DataFrame) -> DataFrame:
+        return _solve(links, seeds, F.lit(True), may_restart=True)[0]
+
+    seeds = seeds.where(F.col("problem").isin(unsolved))
+    return values.union(solve_contracted(links, seeds, solve_to_the_end).where(wanted))
+
+
+def _solve(
+    links: DataFrame, seeds: DataFrame, wanted: Column, may_restart: bool
+) -> tuple[DataFrame, list]:
+    """The wanted values, and the problems that were given up at a full basis."""
+    spark = links.sparkSession
+    relay, results = Relay(spark), Relay(spark)
     problem_type = seeds.schema["problem"].dataType.simpleString()
 
     def with_factors(rows: DataFrame, factors: dict[object, np.ndarray]) -> DataFrame:
@@ -53,26 +78,32 @@ def propagate(links: DataFrame, seeds: DataFrame, wanted: Column | None = None)
         state = relay.materialize(start).select(*_PLACE, F.array("value").alias("basis"))
 
         searches: dict[object, _Search] = {}
-        solved, size = seeds.drop("lanes").limit(0), 1
+        solved, unsolved, size = seeds.drop("lanes").limit(0), [], 1
         while True:
+            is_full = size == MAX_BASIS
             state = relay.materialize(_with_image(state, size, links))
-            answers, extensions = {}, {}
+            answers, next_vectors = {}, {}
             for problem, products in _inner_products(state):
                 search = searches.setdefault(problem, _Search())
-                if (answer := search.solve(with_last=products[:, 0])) is not None:
-                    answers[problem] = answer
+                if search.solve(with_last=products[:, 0]):
+                    answers[problem] = search.factors
+                elif not is_full:
+                    next_vectors[problem] = search.extend(with_image=products[:, 1])
+                elif may_restart:
+                    answers[problem], next_vectors[problem] = search.restart()
                 else:
-                    extensions[problem] = search.extend(with_image=products[:, 1])
+                    unsolved.append(problem)
 
             if answers:
-                found = with_factors(state if wanted is None else state.where(wanted), answers)
-                value = F.greatest(_combination(F.col("basis")), F.lit(0.0)).alias("value")
-                solved = solved.union(materialize(found.select("problem", "node", value)))
-            if not extensions:
-                return solved
-            longer = F.array_append("basis", _combination(F.array_append("basis", F.col("image"))))
-            state = with_factors(state, extensions).select(*_PLACE, longer.alias("basis"))
-            size += 1
+                found = with_factors(state.where(wanted), answers)
+                parts = solved.union(found.select("problem", "node", _combination(F.col("basis"))))
+                solved = results.materialize(_totals(parts))
+            if not next_vectors:
+                return solved.withColumn("value", F.greatest("value", F.lit(0.0))), unsolved
+            vector = _combination(F.array_append("basis", F.col("image")))
+            basis = F.array(vector) if is_full else F.array_append("basis", vector)
+            state = with_factors(state, next_vectors).select(*_PLACE, basis.alias("basis"))
+            size = 1 if is_full else size + 1
 
 
 class _Search:
@@ -80,9 +111,11 @@ class _Search:
 
     def __init__(self) -> None:
         self._gram, self._images = np.zeros((0, 0)), np.zeros((1, 0))
+        self.factors, self._residual = np.zeros(0), np.inf
+        self._found_size, self._least_residual = 0.0, np.inf
 
-    def solve(self, with_last: np.ndarray) -> np.ndarray | None:
-        """Take in the newest vector's products; return the solution's factors if it is found."""
+    def solve(self, with_last: np.ndarray) -> bool:
+        """Take in the newest vector's products; tell whether the best ``factors`` now solve it."""
         self._gram = np.pad(self._gram, (0, 1))
         self._gram[-1] = self._gram[:, -1] = with_last
         lengths = np.sqrt(self._gram.diagonal())
@@ -91,9 +124,24 @@ class _Search:
         orthogonal, triangular = np.linalg.qr(system, "complete")
         *rotated, residual = target @ orthogonal
         factors = np.linalg.solve(triangular[:-1], rotated)
-        if abs(residual) > _TOLERANCE * np.linalg.norm(factors):
-            return None
-        return np.append(factors / lengths[:-1], 0)
+        self.factors, self._residual = np.append(factors / lengths[:-1], 0), abs(residual)
+        self._found_size = max(self._found_size, np.linalg.norm(factors))
+        return self._residual <= _TOLERANCE * self._found_size
+
+    def restart(self) -> tuple[np.ndarray, np.ndarray]:
+        """The factors of a part of the solution, and those of the residual that it leaves.
+
+        Restarted GMRES can stall. The part is then the walk's next steps, which always converge.
+        """
+        first, part = np.eye(len(self._gram))[0], self.factors[:-1]
+        if self._residual < _STALLED * self._least_residual:
+            self._least_residual = self._residual
+        else:
+            steps = (np.linalg.matrix_power(self._images[:-1], n) for n in range(len(part)))
+            part = sum(steps) @ first[:-1]
+        residual = first - np.append(part, 0) + self._images @ part
+        self._gram, self._images = np.zeros((0, 0)), np.zeros((1, 0))
+        return np.append(part, 0), np.append(residual, 0)
 
     def extend(self, with_image: np.ndarray) -> np.ndarray:
         """The factors of the basis and of the newest vector's image that give the next vector."""
@@ -143,7 +191,7 @@ def _sent(values: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _totals(values: DataFrame) -> DataFrame:
-    return values.groupBy(*_PLACE).agg(F.sum("value").alias("value"))
+    return values.groupBy(values.columns[:-1]).agg(F.sum("value").alias("value"))
 
 
 def _with_image(state: DataFrame, size: int, links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import propagation
 from footfall.operators.graphs import breadth_first, connected_components
 from footfall.operators.propagation import propagate
 from footfall.plans import navigation, referrers
@@ -147,3 +148,44 @@ def test_a_ring_that_hardly_leaks_is_solved_in_one_turn(spark):
         wanted=F.col("node") > 4,
     )
     assert_rows(values, [("ring", 5, 1 / leak), ("ring", 6, 1 / leak)])
+
+
+@pytest.fixture
+def basis_sizes(monkeypatch):
+    """The size of the basis in each pass of the solver, which may hold five vectors."""
+    sizes, with_image = [], propagation._with_image
+
+    def noting(state, size, links):
+        sizes.append(size)
+        return with_image(state, size, links)
+
+    monkeypatch.setattr(propagation, "MAX_BASIS", 5)
+    monkeypatch.setattr(propagation, "_with_image", noting)
+    return sizes
+
+
+def assert_solved(spark, weights, seeds):
+    links = [(int(a), int(b), weights[a, b].item()) for a, b in np.argwhere(weights)]
+    values = propagate(
+        literal_rows(spark, links, "source int, target int, weight double"),
+        literal_rows(spark, [(n, n, 1.0) for n in seeds], "problem int, node int, value double"),
+    )
+    found = np.zeros_like(weights)
+    for problem, node, value in values.collect():
+        found[problem, node] += value
+    expected = np.linalg.inv(np.eye(len(weights)) - weights)
+    assert found[seeds] == pytest.approx(expected[seeds], rel=1e-9, abs=1e-11)
+
+
+def test_a_chain_of_a_thousand_links_takes_few_passes(spark, basis_sizes):
+    weights = 0.999 * np.eye(1001, k=1)
+    weights[500:600] = (0.5 * np.eye(1001, k=1) + 0.3 * np.eye(1001, k=-1))[500:600]
+    weights[range(500, 600), range(500, 600)] = weights[1000, 0] = 0.2
+    assert_solved(spark, weights, seeds=[0, 700])
+    assert max(basis_sizes) <= 5 and len(basis_sizes) <= 25
+
+
+def test_a_graph_without_chains_is_solved_by_restarts(spark, basis_sizes):
+    weights = sum(np.roll(np.eye(40), step, axis=1) for step in (1, 2, 3)) * 0.2
+    assert_solved(spark, weights, seeds=[0])
+    assert max(basis_sizes) == 5 and basis_sizes.count(1) > 2
