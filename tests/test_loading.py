@@ -211,3 +211,18 @@ def test_a_repeated_database_load_is_reported_and_adds_nothing(spark, tmp_path,
 def test_one_overlong_value_keeps_everything_out_of_the_database(spark, tmp_path):
     events = [event(1, 1, "10:00"), event(2, 1, "10:00", "x" * 50 + " ")]
     assert loading.load_sql_database(spark, write_dataset(tmp_path, shop_events=events)).isEmpty()
+
+
+def test_each_database_table_takes_what_fits_its_key_and_is_reported(spark, tmp_path):
+    events = [
+        *(event(1, 1, "09:00"), event(2, 1, "09:03")),
+        *(event(3, 1, "10:00"), event(2**31, 1, "10:06", "placed_order")),
+        *(event(5, 2, "10:00"), event(6, 2, "10:01", "placed_order"), event(7, 2, "11:00")),
+    ]
+    data_dir = write_dataset(tmp_path, shop_events=events * 2)
+    assert rows_of(loading.database_load_and_report(spark, data_dir, data_dir)) == [
+        ("events_bigint", 0, 0, 7, 4, 1.5, 3.0),
+        ("events_int", 1, 0, 0, 0, None, None),
+    ]
+    published = json.loads((tmp_path / "events_int_order_metrics.json").read_text())
+    assert published == dict.fromkeys(METRICS)
