@@ -10,10 +10,9 @@ from operator import sub
 import pyarrow as pa
 
 from footfall.llm.spaced_tokenizers import SpacedTokenizer
-from footfall.llm.tokenizer import WordTokenizer, remembering
+from footfall.llm.tokenizer import WordTokenizer
 
 REMEMBERED_TAILS = 2**17
-_REMEMBERED_WORDS = 2**19
 
 
 class PrefixCounter(ABC):
@@ -26,7 +25,6 @@ class PrefixCounter(ABC):
 
     def __init__(self, tokenizer: WordTokenizer | SpacedTokenizer):
         self.tokenizer, self._merge = tokenizer, tokenizer.merge
-        self.steps = remembering(self._steps, _REMEMBERED_WORDS)
         self._tokens = lru_cache(REMEMBERED_TAILS)(self._merge)
         self._may_follow = lru_cache(REMEMBERED_TAILS)(self._stay_apart)
         specials = "|".join(map(re.escape, tokenizer.specials)) or "(?!)"

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.prefix_counter import PrefixCounter
-from footfall.llm.spaced_tokenizers import SPACE_MARK
+from footfall.llm.spaced_tokenizers import SPACE_MARK, SpacedTokenizer
 from footfall.llm.tasks import lists, text_function
 from footfall.llm.tokenizer import WordTokenizer, load_tokenizer
 from footfall.llm.word_prefixes import WordCounter
 
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 2**19, 64
 _BEFORE_SPACES = re.compile(rf"(?<=[^\s{SPACE_MARK}])(?= )")
 # So far into a piece, a prefix may be split otherwise: in a run of spaces or a contraction.
 _UNSETTLED_CHARS = 2
@@ -66,13 +67,20 @@ def _tables(tokenizer_path: str, texts: pa.Array) -> pa.Array:
 class _SpacedCounter(PrefixCounter):
     """For tokenizers that keep white space, which belongs to the word after it."""
 
+    def __init__(self, tokenizer: SpacedTokenizer):
+        super().__init__(tokenizer)
+        self._recall = lru_cache(_REMEMBERED_WORDS)(self._steps)
+
+    def _word_steps(self, word: str) -> bytes:
+        return self._recall(word) if len(word) <= _LONGEST_REMEMBERED else self._steps(word)
+
     def tables(self, texts: pa.Array) -> pa.Array:
         tables = [self._table(text or "") for text in texts.to_pylist()]
         return lists([len(table) for table in tables], np.concatenate(tables))
 
     def _table(self, text: str) -> np.ndarray:
         lead = self.tokenizer.lead
-        steps = b"".join(map(self.steps, _BEFORE_SPACES.split(lead + text)))
+        steps = b"".join(map(self._word_steps, _BEFORE_SPACES.split(lead + text)))
         return np.insert(np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)[len(lead) :], 0, 0)
 
     def _ordinary_counts(self, text: str) -> Iterator[int]:

@@ -16,10 +16,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from footfall.llm.spaced_tokenizers import ByteTokenizer, PieceTokenizer, SpacedTokenizer
+from footfall.llm.word_memory import WordMemory
 from footfall.llm.words import Words, is_among
 
-_REMEMBERED_WORDS = 2**18
-_LONGEST_REMEMBERED = 64
 _LETTERS = string.ascii_letters.encode()
 _NO_LETTER = "\0"
 
@@ -29,12 +28,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def remembering(compute: Callable[[str], bytes], n_words: int) -> Callable[[str], bytes]:
-    """Remember the results for so many words. Long ones are left out, which bounds the memory."""
-    recall = lru_cache(n_words)(compute)
-    return lambda word: recall(word) if len(word) <= _LONGEST_REMEMBERED else compute(word)
-
-
 class _CharacterTable(dict):
     """A table for ``str.translate`` that works out a character's entry on first use."""
 
@@ -59,7 +52,7 @@ class WordTokenizer:
         self.spelling = _CharacterTable(lambda character: "".join(self.pieces(character)))
         self._letter_spelling = _CharacterTable(self._spell_letter)
         self._stops = "".join(set(string.punctuation).difference(*self.specials)).encode()
-        self.word_ids = remembering(self._word_ids, _REMEMBERED_WORDS)
+        self.word_ids = WordMemory(self._word_ids)
 
     def encode(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
@@ -115,24 +108,11 @@ def id_type(tokenizer: WordTokenizer | SpacedTokenizer) -> np.dtype:
     return np.dtype(np.uint16 if tokenizer.n_ids <= 2**16 else np.uint32)
 
 
-def map_words(words: Words, value: Callable[[str], bytes]) -> tuple[pa.Buffer, np.ndarray]:
-    """The values of all words back to back, and the offset at which each text's begin.
-
-    ``value`` is called once for each distinct word.
-    """
-    coded = words.strings().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    values = pa.array(list(map(value, distinct)), pa.binary()).take(coded.indices)
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[words.firsts]
-    return data[: int(offsets[-1])], offsets
-
-
 def encode_texts(path: str, texts: pa.Array) -> pa.Array:
     """The ids of each text as one binary of the tokenizer's ``id_type``. Null is empty."""
     tokenizer = load_tokenizer(path)
     if isinstance(tokenizer, SpacedTokenizer):
         encoded = (tokenizer.encode(text or "") for text in texts.to_pylist())
         return pa.array([np.array(ids, id_type(tokenizer)).tobytes() for ids in encoded])
-    data, offsets = map_words(tokenizer.split(texts), tokenizer.word_ids)
+    data, offsets = tokenizer.word_ids.map(tokenizer.split(texts))
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), data])

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 
 from footfall.llm.prefix_counter import REMEMBERED_TAILS, PrefixCounter
 from footfall.llm.tasks import lists
-from footfall.llm.tokenizer import WordTokenizer, map_words
+from footfall.llm.tokenizer import WordTokenizer
+from footfall.llm.word_memory import WordMemory
 from footfall.llm.words import WHITE_SPACE, is_among
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -76,6 +77,7 @@ class WordCounter(PrefixCounter):
     def __init__(self, tokenizer: WordTokenizer):
         super().__init__(tokenizer)
         self._normalise = lru_cache(REMEMBERED_TAILS)(tokenizer.library.normalizer.normalize_str)
+        self._word_steps = WordMemory(self._steps)
         self._describe = cache(self._spelling_and_kind)
         sample = _SAMPLE + "".join(special + special.upper() for special in tokenizer.specials)
         if self._word_counts(sample) != [len(tokenizer.encode(own)) for own in accumulate(sample)]:
@@ -83,7 +85,7 @@ class WordCounter(PrefixCounter):
 
     def tables(self, texts: pa.Array) -> pa.Array:
         words = self.tokenizer.split(texts)
-        word_steps, _ = map_words(words, self.steps)
+        word_steps, _ = self._word_steps.map(words)
 
         characters = words.data.translate(None, _CONTINUATION_BYTES)
         steps = np.zeros(len(characters), np.int32)
