@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_LONG_WORD = 9
 # Eight digits are beyond all code points already, and Python refuses to parse thousands.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -173,7 +174,7 @@ class Page:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
-        paragraph, n_words = len(self.blocks), len("".join(text for text, _ in pieces).split())
+        paragraph, n_words = len(self.blocks), _count_words("".join(text for text, _ in pieces))
         gap = ""
         for owner, own in groupby(pieces, lambda piece: piece[1].owner):
             own = list(own)
@@ -183,7 +184,7 @@ class Page:
                 sizes = [(len(text.strip()), element.in_link) for text, element in own]
                 linked = sum(size * in_link for size, in_link in sizes) / sum(n for n, _ in sizes)
                 text = " " * raw[0].isspace() + " ".join(words) + " " * raw[-1].isspace()
-                self._add_block(text, owner, len(words), linked, paragraph, n_words)
+                self._add_block(text, owner, _count_words(text), linked, paragraph, n_words)
 
     def _add_block(self, text: str, owner: Element, size: int, linked: float, *more: int) -> None:
         number, depth = len(self.blocks), owner.block.depth
@@ -196,6 +197,12 @@ class Page:
         owner.holds_title |= owner.name == "h1"
 
 
+def _count_words(text: str) -> int:
+    """Scripts without spaces count by their characters."""
+    words = text.split()
+    return max(len(words), sum(map(len, words)) // _LONG_WORD)
+
+
 def _take_in(element: Element, first: int, last: int, words: int, link_words: float) -> None:
     element.first = min(element.first, first) if element.words else first
     element.last = max(element.last, last)

@@ -78,6 +78,8 @@ def cues_of(name: str, attributes: str) -> Cues:
     names_article = is_article or "main" in roles or has(_ARTICLE_WORDS | _REGION_WORDS, all)
     furniture = _ADVERT_WORDS | _READER_WORDS | _FURNITURE_WORDS
     hints = (roles & (_LANDMARKS | _LOOSE_LANDMARKS), has(furniture), has(_AMBIGUOUS_WORDS))
+    n_chapter_signs = (name == "section") + (not classes)
+    is_never_topic = hints[LANDMARK] or has(_ADVERT_WORDS | _READER_WORDS)
     return Cues(
         is_hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
         is_link=name == "a" and "href" in values,
@@ -87,7 +89,7 @@ def cues_of(name: str, attributes: str) -> Cues:
         is_header=name == "header" or has(names("header")),
         kind=next((kind for kind in KINDS if hints[kind]), None),
         is_plain=bool(roles & _LANDMARKS) or (has(furniture, all) and not names_article),
-        is_topical=not (hints[LANDMARK] or has(_READER_WORDS) or (hints[FURNITURE] and classes)),
+        is_topical=not is_never_topic and n_chapter_signs >= (2 if hints[FURNITURE] else 1),
         style=classes[0] if classes else "",
         is_bare=not tokens,
     )

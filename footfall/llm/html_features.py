@@ -11,6 +11,7 @@ wraps the core or much of the page's text.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 from math import exp, log1p, sqrt
 
@@ -42,18 +43,15 @@ def features_of(page: Page) -> list[tuple[float, ...]]:
         return []
     _weigh(page, elements)
     core = _densest(page, elements)
-    around, article, element = set(), None, core
-    while element is not None:
-        around.add(element)
-        is_outer = article is None or (element.name == "article" != article.name)
-        article = element if element.cues.is_article and is_outer else article
-        element = element.parent
+    lineage = list(_lineage(core))
+    around, articles = set(lineage), [element for element in lineage if element.cues.is_article]
+    article = max(articles, key=lambda element: element.name == "article", default=None)
     _inherit_hints(elements, core, around)
 
     title, inside = _title(page, core), range(core.first, core.last + 1)
     told = [n for n in inside if _is_running_text(page.blocks[n], core)] or inside
     first, last = min(told[0], told[0] if title is None else title), told[-1]
-    frame = max((e for e in around if e.first <= first), key=lambda e: e.depth)
+    frame = next(element for element in lineage if element.first <= first)
 
     def describe(n: int, block: Block) -> tuple[float, ...]:
         element = block.element
@@ -80,8 +78,14 @@ def features_of(page: Page) -> list[tuple[float, ...]]:
     return [describe(n, block) for n, block in enumerate(page.blocks)]
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
 def _weigh(page: Page, elements: list[Element]) -> None:
-    """From the leaves up: how far each element's hint is trusted, and what mass it passes on."""
+    """From the leaves up: what each element is, how far its hint is trusted, what it passes on."""
     twins = Counter((e.parent, e.name, e.cues.style) for e in elements if not e.holds_title)
     has_article = any(e.holds_title and e.cues.is_article for e in elements)
     for block in page.blocks:
@@ -89,36 +93,48 @@ def _weigh(page: Page, elements: list[Element]) -> None:
         block.element.mass += words * words / (words + _SHORT_BLOCK_WORDS)
     for element in reversed(elements[1:]):
         cues, parent = element.cues, element.parent
-        opening = page.blocks[element.first].element.block.name
         n_twins = 0 if element.holds_title else twins[parent, element.name, cues.style]
         is_repeated = n_twins > (1 if cues.style or element.name in ("article", "li") else 2)
-        ends = (page.blocks[n].paragraph_words for n in (element.first, element.last))
-        has_byline = element.n_blocks > 1 and min(ends) <= _SHORT_BLOCK_WORDS
-        is_running = element.link_words < element.words / 4 and not element.holds_records
-        signs = (opening in _SUBHEADINGS, element.name == "section", parent.in_article)
-        is_chapter = is_running and sum(signs) + (is_repeated and signs[0]) > 1
-        is_framed_item = element.name == "li" != opening
-        is_exempt = is_chapter or (element.name in _FLOWING and not is_framed_item)
-        element.is_record = is_repeated and has_byline and not is_exempt
-        parent.holds_records |= element.is_record or element.holds_records
-
+        is_chapter = _classify(element, page, is_repeated)
         element.share = element.words / elements[0].words
-        opens_article = cues.is_header and parent.in_named_article
-        if cues.kind is not None and not (is_chapter and cues.is_topical or opens_article):
-            fading = 0.6 * element.share * (element.holds_title or not has_article)
-            is_whole_page = element.share > _WHOLE_PAGE and element.n_blocks > 1
-            element.trust = 1 if cues.is_plain else 0.99 - fading
-            element.trust /= 4 if element.holds_title or element.holds_main or is_whole_page else 1
-        is_paragraph = element.n_blocks == 1 and (cues.is_bare or element.name in ("td", "th"))
-        element.flows = not element.is_record and (
-            is_chapter
-            or is_paragraph
-            or element.name in _FLOWING
-            or element is not element.block
-            or (is_repeated and is_running and not cues.is_bare)
-        )
+        if cues.kind is not None and not (is_chapter and cues.is_topical):
+            element.trust = _trust(element, has_article)
         passed = 1 if element.flows else _RECORD_PASSES if element.is_record else _BOX_PASSES
         parent.mass += element.mass * passed * _credit(element)
+        parent.holds_records |= element.is_record or element.holds_records
+
+
+def _classify(element: Element, page: Page, is_repeated: bool) -> bool:
+    """Set whether an element is a record and whether it flows; return whether it is a chapter."""
+    name, is_bare = element.name, element.cues.is_bare
+    first, last = page.blocks[element.first], page.blocks[element.last]
+    is_headed = first.element.block.name in _SUBHEADINGS
+    is_running = element.link_words < element.words / 4 and not element.holds_records
+    signs = (is_headed, is_headed and is_repeated, name == "section", element.parent.in_article)
+    is_chapter = is_running and sum(signs) > 1
+
+    has_byline = min(first.paragraph_words, last.paragraph_words) <= _SHORT_BLOCK_WORDS
+    is_framed = name not in _FLOWING or (name == "li" and first.element is not element)
+    is_listed = is_repeated and is_framed and element.n_blocks > 1
+    element.is_record = is_listed and has_byline and not is_chapter
+    element.flows = not element.is_record and (
+        is_chapter
+        or name in _FLOWING
+        or element is not element.block
+        or (element.n_blocks == 1 and (is_bare or name in ("td", "th")))
+        or (is_repeated and is_running and not is_bare)
+    )
+    return is_chapter
+
+
+def _trust(element: Element, has_article: bool) -> float:
+    """From 0 to 1. Only a plain hint on an element that can't be the article's wrapper gets 1."""
+    if element.cues.is_header and element.parent.in_named_article:
+        return 0
+    fading = 0.6 * element.share * (element.holds_title or not has_article)
+    trust = 1 if element.cues.is_plain else 0.99 - fading
+    is_whole_page = element.share > _WHOLE_PAGE and element.n_blocks > 1
+    return trust / 4 if element.holds_title or element.holds_main or is_whole_page else trust
 
 
 def _credit(element: Element) -> float:
