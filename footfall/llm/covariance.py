@@ -8,6 +8,7 @@ coordinate.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations_with_replacement, product
 from math import exp, lgamma, log
 
@@ -67,19 +68,30 @@ def shrunk(estimate: Column, parent: Column, weight: Column) -> Column:
     return F.struct(*(between(name).alias(name) for name in ("centre", "precision")))
 
 
-def broadcast_estimates(estimates: DataFrame, n_cohorts: int, dimensions: int) -> DataFrame:
-    """Broadcast the counted estimates if they are few enough."""
-    return broadcast_if_small(estimates, n_cohorts, 8 * (dimensions + 2) ** 2)
-
+def with_distance(
+    points: DataFrame, estimates: DataFrame, n_estimates: int, dimensions: int, how: str = "inner"
+) -> DataFrame:
+    """Join each ``point`` to its cohort's counted estimates, for its ``squared_distance``.
 
-def squared_distance(point: Column, estimate: Column, dimensions: int) -> Column:
-    """The squared Mahalanobis distance of a point from an estimate."""
-    offsets = [point[i] - estimate["centre"][i] for i in range(dimensions)]
-    terms = (
-        estimate["precision"][i * dimensions + j] * offsets[i] * offsets[j] * (1 if i == j else 2)
-        for i, j in combinations_with_replacement(range(dimensions), 2)
-    )
-    return F.abs(sum(terms))
+    Both sides are taken apart into plain numbers first. Reading them from arrays would make the
+    generated code too long for the JVM to compile.
+    """
+    axes = range(dimensions)
+    pairs = list(combinations_with_replacement(axes, 2))
+    numbers = {f"c_{i}": f"estimate.centre[{i}]" for i in axes}
+    numbers |= {
+        f"p_{i}_{j}": f"estimate.precision[{i * dimensions + j}] * {1 + (i != j)}" for i, j in pairs
+    }
+    flat = estimates.withColumns({name: F.expr(value) for name, value in numbers.items()})
+    flat = broadcast_if_small(flat.drop("estimate"), n_estimates, 8 * (dimensions + 2) ** 2)
+    points = points.withColumns({f"x_{i}": F.col("point")[i] for i in axes})
+
+    rows = (" + ".join(f"p_{i}_{j} * (x_{j} - c_{j})" for j in axes[i:]) for i in axes)
+    total = " + ".join(f"(x_{i} - c_{i}) * ({row})" for i, row in enumerate(rows))
+    # Coming out of a generator, the distance is computed once for all its uses.
+    distance = F.explode(F.array(F.abs(F.expr(total))))
+    joined = lookup(points, flat, ["cohort"], how)
+    return joined.withColumn("squared_distance", distance).drop(*numbers)
 
 
 def _starts(points: DataFrame, noise: Sequence[float], n_starts: int) -> DataFrame:
@@ -110,6 +122,7 @@ def _subsets(points: DataFrame, noise: Sequence[float], support: float) -> DataF
         .where(F.bit_count("start") == _needed(support))
         .select(*_SEARCH, "n", F.posexplode("points").alias("place", "point"))
         .where(F.bit_get("start", "place") == 1)
+        .withColumns({f"x_{i}": F.col("point")[i] for i in range(len(noise))})
         .groupBy(*_SEARCH, "n")
         .agg(*(F.avg(value).alias(name) for name, value in _moments(len(noise)).items()))
     )
@@ -136,14 +149,9 @@ def _concentrate(
     root of their number, to find the one that holds the last needed point. A second adds up all
     shells inside it, and ranks only its own points. Those tied for the last place share it.
     """
-    moments, distance = _moments(len(noise)), F.col("distance")
+    moments, distance = _moments(len(noise)), F.col("squared_distance")
     shell = F.floor(F.log1p(distance) * F.sqrt("n") * _SHELLS_PER_ROOT)
-
-    def measured(searches: DataFrame) -> DataFrame:
-        placed = lookup(points, broadcast_estimates(searches, n_searches, len(noise)), ["cohort"])
-        # Coming out of a generator, the distance is computed once for all its uses.
-        own = squared_distance(F.col("point"), F.col("estimate"), len(noise))
-        return placed.withColumn("distance", F.explode(F.array(own)))
+    measured = partial(with_distance, points, n_estimates=n_searches, dimensions=len(noise))
 
     def still_needed(order: str) -> Column:
         so_far = F.sum("count").over(Window.partitionBy(*_SEARCH).orderBy(order))
@@ -157,12 +165,12 @@ def _concentrate(
         .where(F.col("needed").between(1, F.col("count")))
         .select(*_SEARCH, "border")
     )
-    before = F.col("estimate.log_determinant").alias("before")
+    bordered = searches.join(borders, list(_SEARCH))
     weight = F.least(still_needed("rank") / F.col("count"), F.lit(1.0)) / _needed(support)
     means = (
-        measured(searches.join(borders, list(_SEARCH)))
+        measured(bordered.withColumn("before", F.col("estimate.log_determinant")))
         .where(shell <= F.col("border"))
-        .groupBy(*_SEARCH, "n", before, F.when(shell == F.col("border"), distance).alias("rank"))
+        .groupBy(*_SEARCH, "n", "before", F.when(shell == F.col("border"), distance).alias("rank"))
         .agg(F.count("*").alias("count"), *(F.sum(v).alias(name) for name, v in moments.items()))
         .withColumn("weight", weight)
         .where(F.col("weight") > 0)
@@ -176,20 +184,18 @@ def _concentrate(
 
 
 def _moments(dimensions: int) -> dict[str, Column]:
-    axes, point = range(dimensions), F.col("point")
-    pairs = combinations_with_replacement(axes, 2)
-    firsts = {f"m_{i}": point[i] for i in axes}
-    return firsts | {f"m_{i}_{j}": point[i] * point[j] for i, j in pairs}
+    pairs = combinations_with_replacement(range(dimensions), 2)
+    firsts = {f"m_{i}": F.col(f"x_{i}") for i in range(dimensions)}
+    return firsts | {f"m_{i}_{j}": F.expr(f"x_{i} * x_{j}") for i, j in pairs}
 
 
 def _from_moments(noise: Sequence[float], support: float) -> Column:
     axes, scale = range(len(noise)), consistency_factor(len(noise), support)
-    centre = [F.col(f"m_{i}") for i in axes]
     covariance = [
-        (F.col(f"m_{min(i, j)}_{max(i, j)}") - centre[i] * centre[j]) * scale
+        F.expr(f"(m_{min(i, j)}_{max(i, j)} - m_{i} * m_{j}) * {scale}D")
         for i, j in product(axes, axes)
     ]
-    return _estimate(F.array(*centre), covariance, noise)
+    return _estimate(F.array(*(f"m_{i}" for i in axes)), covariance, noise)
 
 
 def _estimate(centre: Column, covariance: Sequence[Column], noise: Sequence[float]) -> Column:

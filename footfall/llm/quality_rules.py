@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import text_hash, without
-from footfall.llm.covariance import broadcast_estimates, robust_estimates, shrunk, squared_distance
+from footfall.llm.covariance import robust_estimates, shrunk, with_distance
 from footfall.llm.text_statistics import text_statistics
 from footfall.operators.joins import lookup
 from footfall.sources.scratch import materialize, materialized
@@ -57,12 +57,11 @@ def judge_documents(
     rows = rows.withColumns(cohorts)
     texts = rows.where(~F.col("base_failed")).select("text_hash", *cohorts, "point").distinct()
     usual = _yardsticks(materialize(texts.drop("text_hash")), support, half_trust)
-    rows = lookup(rows, broadcast_estimates(usual, usual.count(), len(NOISE)), ["cohort"], "left")
-    distance = F.sqrt(squared_distance(F.col("point"), F.col("usual"), len(NOISE)))
     return (
-        rows.withColumn("distance", distance)
+        with_distance(rows, usual, usual.count(), len(NOISE), "left")
+        .select(*rows.columns, F.sqrt("squared_distance").alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
-        .drop(*cohorts, "point", "usual")
+        .drop(*cohorts, "point")
     )
 
 
@@ -73,7 +72,7 @@ def drop_outliers(docs: DataFrame, **options: float) -> DataFrame:
 
 @materialized
 def _yardsticks(texts: DataFrame, support: float, half_trust: float) -> DataFrame:
-    """What is ``usual`` in each ``cohort``, once drawn towards its language and the corpus."""
+    """Each ``cohort``'s ``estimate``, once drawn towards its language and the corpus."""
     levels = F.explode(F.array("cohort", "language", _cohort())).alias("cohort")
     estimates = robust_estimates(texts.select(levels, "point"), list(NOISE.values()), support)
     trust = 1 / (1 + F.pow(half_trust / F.col("n"), 2))
@@ -85,7 +84,7 @@ def _yardsticks(texts: DataFrame, support: float, half_trust: float) -> DataFram
     parents = languages.join(estimates, "cohort").withColumn("parent", of_corpus)
     parents = parents.select(F.col("cohort").alias("language"), usual.alias("parent"))
     cohorts = lookup(families.join(estimates, "cohort"), parents, ["language"])
-    return cohorts.select("cohort", usual.alias("usual"))
+    return cohorts.select("cohort", usual.alias("estimate"))
 
 
 def _cohort(*columns: str) -> Column:
