@@ -21,6 +21,7 @@ from footfall.store.events import Merge
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 _PLACE = ("id", "customer_id", "timestamp")
+_ROW = ("batch_no", "delivery_id", "id")
 
 
 @scratch_scope()
@@ -31,11 +32,14 @@ def merge_delivery(
 
     Each is stored, or listed in ``table.withheld`` with the first reason that fits: ``null_id``,
     ``withdrawn`` (its batch was), ``erased``, ``duplicate`` (its id is stored, or offered with a
-    lower ``delivery_id``), ``expired`` or ``too_old``.
+    lower ``delivery_id``), ``expired`` or ``too_old``. A row that is itself stored already is
+    passed over, so merging a batch again changes nothing.
     """
     offered = withhold(as_offered(identified(delivery)), "null_id", F.col("id").isNull())
     offered = withhold(offered, "withdrawn", F.col("batch_no").isin(_withdrawn(table)))
     is_near = near_ids(offered)
+    earlier = table.attached("claims").where(is_near)
+    offered = lookup(offered, earlier.where("is_stored").select(*_ROW), _ROW, "left_anti")
     stored = table.read_as_written().where(is_near).select("id", F.lit(True).alias("is_taken"))
     ids = (
         admitted(offered)
@@ -49,7 +53,7 @@ def merge_delivery(
     offered = materialize(withhold(marked, "duplicate", is_duplicate).select(offered.columns))
 
     merge = Merge(table, offered, timeout_minutes)
-    claims = _new_claims(merge.offered, table.attached("claims").where(is_near))
+    claims = _new_claims(merge.offered, earlier)
     merge.commit(claims=claims.withColumn("version", F.lit(table.version)))
 
 

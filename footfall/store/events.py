@@ -1,6 +1,7 @@
 """The stored table of sessionized events: appending to it, merging into it, renumbering it."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,8 +80,9 @@ class Merge:
         if table.timeout_minutes != timeout_minutes:
             renumber_sessions(table, timeout_minutes)
         self._table, self._timeout, self._retention = table, timeout_minutes, table.retention
-        self._stored = cells_of_customers(table, admitted(offered))
-        self.offered = self._retention.bar_old(offered, self._stored, timeout_minutes)
+        self.offered = offered
+        if self._retention.cutoff is not None:
+            self.offered = self._retention.bar_old(offered, self._stored, timeout_minutes)
 
     def commit(self, **attach: DataFrame) -> None:
         """Report the withheld rows, and then store the others with what is to be attached."""
@@ -96,6 +98,10 @@ class Merge:
         table.commit(with_new_ids(unnumbered, changed, self._timeout), attach=attach)
         note_merge(table, changed.withColumnRenamed("new_id", "session_id"))
 
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return cells_of_customers(self._table, admitted(self.offered))
+
     def _changed_cells(self, events: DataFrame) -> DataFrame:
         """The cells that gain events or another session, with their ``old_id`` and ``new_id``."""
         cells = (

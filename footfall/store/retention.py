@@ -44,7 +44,9 @@ def erase_customers(requests: DataFrame, events: EventTable, *others: FolderTabl
         listed = customers.select(F.col("customer_id").try_cast(rows.schema[column].dataType))
         return lookup(rows, listed.dropna().toDF(column), [column], how)
 
-    for table in filter(FolderTable.exists, (events, events.expired, events.cells, *others)):
+    if events.cells.exists() and not join_listed(events.cells.read(), "left_semi").isEmpty():
+        events.cells.drop()
+    for table in filter(FolderTable.exists, (events, events.expired, *others)):
         if partitions := table.partitions_of(join_listed(table.read(), "left_semi")):
             table.replace(join_listed(table.read(partitions), "left_anti"), partitions)
         if not join_listed(table.read(), "left_semi").isEmpty():
