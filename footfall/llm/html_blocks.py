@@ -174,17 +174,20 @@ class Page:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
-        paragraph, n_words = len(self.blocks), _count_words("".join(text for text, _ in pieces))
-        gap = ""
+        parts, gap = [], ""
         for owner, own in groupby(pieces, lambda piece: piece[1].owner):
             own = list(own)
-            raw = gap + "".join(text for text, _ in own)
+            raw = gap + "".join([text for text, _ in own])
             gap = "" if (words := raw.split()) else raw
             if words:
-                sizes = [(len(text.strip()), element.in_link) for text, element in own]
-                linked = sum(size * in_link for size, in_link in sizes) / sum(n for n, _ in sizes)
-                text = " " * raw[0].isspace() + " ".join(words) + " " * raw[-1].isspace()
-                self._add_block(text, owner, _count_words(text), linked, paragraph, n_words)
+                text = " ".join(words)
+                # Scripts without spaces count by their characters.
+                size = max(len(words), (len(text) - len(words) + 1) // _LONG_WORD)
+                spaced = " " * raw[0].isspace() + text + " " * raw[-1].isspace()
+                parts.append((spaced, owner, size, _link_share(own)))
+        paragraph, n_words = len(self.blocks), sum([size for _, _, size, _ in parts])
+        for part in parts:
+            self._add_block(*part, paragraph, n_words)
 
     def _add_block(self, text: str, owner: Element, size: int, linked: float, *more: int) -> None:
         number, depth = len(self.blocks), owner.block.depth
@@ -197,10 +200,9 @@ class Page:
         owner.holds_title |= owner.name == "h1"
 
 
-def _count_words(text: str) -> int:
-    """Scripts without spaces count by their characters."""
-    words = text.split()
-    return max(len(words), sum(map(len, words)) // _LONG_WORD)
+def _link_share(pieces: list[tuple[str, Element]]) -> float:
+    linked = sum([len(text.strip()) for text, element in pieces if element.in_link])
+    return linked and linked / sum([len(text.strip()) for text, _ in pieces])
 
 
 def _take_in(element: Element, first: int, last: int, words: int, link_words: float) -> None:

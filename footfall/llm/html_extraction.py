@@ -6,9 +6,11 @@ tree, charge for labelling them differently. The maximum flow then gives the che
 the whole page, in which a doubtful block goes the way of its surroundings.
 """
 
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from footfall.llm.corpus import unpack_row, whole_row
 from footfall.llm.html_blocks import Page
 from footfall.llm.html_features import FEATURES, features_of
-from footfall.llm.tasks import text_function
-from footfall.llm.vectors import summed_matrix
+from footfall.llm.tasks import lists, structs, text_function
+from footfall.llm.vectors import matrix_rows, summed_matrix
 from footfall.sources.scratch import materialize, scratch_scope
 
 # The log-odds that each feature of a block adds to its being content. They were fitted to pages of
@@ -49,6 +51,7 @@ WEIGHTS = {
 ADJACENCY = 1.5
 KINSHIP = 0.8
 
+_ADAPTING_PULL = 1e-2
 _LEAST_STEP = 1e-3
 # Capacities are whole numbers of this part of a unit, so that flows are exact.
 _GRAINS = 100
@@ -72,13 +75,13 @@ def fit_weights(
 
 
 def adapt_weights(
-    pages: DataFrame, prior: Mapping[str, float] = WEIGHTS, pull: float = 1e-2
+    pages: DataFrame, prior: Mapping[str, float] = WEIGHTS, pull: float = _ADAPTING_PULL
 ) -> dict[str, float]:
     """``fit_weights`` without known texts: all pages' blocks are labelled by the minimum cut.
 
     What a site's clear pages decide through their edges then also serves its doubtful ones.
     """
-    return _regress(with_labelled_blocks(pages.select("html"), prior), prior, pull)
+    return _regress(_labelled(_parsed(pages.select("html")), prior), prior, pull)
 
 
 def with_labelled_blocks(
@@ -89,21 +92,7 @@ def with_labelled_blocks(
     Where two labellings cost the same, the one with less content wins. A null or empty page has no
     blocks. Rows are handled one by one, with no shuffle, so repeated rows repeat.
     """
-    label = F.arrow_udf(_label, "array<boolean>")
-
-    def node(block: Column) -> Column:
-        log_odds = sum(weights[name] * block["features"][n] for n, name in enumerate(FEATURES))
-        adjacency = smoothness * ADJACENCY / F.greatest(block["steps"] / 2, F.lit(1))
-        capacities = (log_odds, adjacency, F.lit(smoothness * KINSHIP))
-        return F.array(*(F.rint(c * _GRAINS).cast("int") for c in capacities), block["sibling"])
-
-    def labelled(block: Column, n: Column) -> Column:
-        log_odds, is_content = F.col("nodes")[n][0] / _GRAINS, F.col("labels")[n]
-        return block.withField("log_odds", log_odds).withField("is_content", is_content)
-
-    graphs = _parsed(pages).withColumn("nodes", F.transform("parsed", node))
-    cut = graphs.withColumn("labels", label("nodes"))
-    return unpack_row(cut.withColumn("blocks", F.transform("parsed", labelled)), "blocks")
+    return _labelled(_parsed(pages), weights, smoothness)
 
 
 def with_main_text(pages: DataFrame, **options) -> DataFrame:
@@ -111,16 +100,15 @@ def with_main_text(pages: DataFrame, **options) -> DataFrame:
 
     It is empty if there are none.
     """
+    return _with_text(with_labelled_blocks(pages, **options))
 
-    def with_break(block: Column, n: Column) -> Column:
-        is_next = F.get("content", n - 1)["paragraph"] != block["paragraph"]
-        return F.concat(F.when(is_next, "\n\n").otherwise(""), block["text"])
 
-    content = F.filter("row.blocks", lambda block: block["is_content"]).alias("content")
-    rows = with_labelled_blocks(pages, **options).select(whole_row()).select("row", content)
-    joined = F.array_join(F.transform("content", with_break), "")
-    text = F.trim(F.regexp_replace(joined, " ?(\n) ?|( ) +", "$1$2"))
-    return unpack_row(rows.withColumn("text", text), "text")
+def extract_articles(pages: DataFrame) -> DataFrame:
+    """``with_main_text`` under ``adapt_weights``, less the ``html``, parsing each page once."""
+    others = F.struct(*(F.col("row")[name].alias(name) for name in pages.drop("html").columns))
+    parsed = materialize(_parsed(pages).withColumn("row", others), compression="zstd")
+    weights = _regress(_labelled(parsed, WEIGHTS), WEIGHTS, _ADAPTING_PULL)
+    return _with_text(_labelled(parsed, weights))
 
 
 def minimum_cut(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
@@ -162,6 +150,36 @@ def minimum_cut(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]])
     return is_source_side
 
 
+def _labelled(parsed: DataFrame, weights: Mapping[str, float], smoothness: float = 1) -> DataFrame:
+    label = F.arrow_udf(_label, "array<boolean>")
+
+    def node(block: Column) -> Column:
+        log_odds = sum(weights[name] * block["features"][n] for n, name in enumerate(FEATURES))
+        adjacency = smoothness * ADJACENCY / F.greatest(block["steps"] / 2, F.lit(1))
+        capacities = (log_odds, adjacency, F.lit(smoothness * KINSHIP))
+        return F.array(*(F.rint(c * _GRAINS).cast("int") for c in capacities), block["sibling"])
+
+    def labelled(block: Column, n: Column) -> Column:
+        log_odds, is_content = F.col("nodes")[n][0] / _GRAINS, F.col("labels")[n]
+        return block.withField("log_odds", log_odds).withField("is_content", is_content)
+
+    graphs = parsed.withColumn("nodes", F.transform("parsed", node))
+    cut = graphs.withColumn("labels", label("nodes"))
+    return unpack_row(cut.withColumn("blocks", F.transform("parsed", labelled)), "blocks")
+
+
+def _with_text(pages: DataFrame) -> DataFrame:
+    def with_break(block: Column, n: Column) -> Column:
+        is_next = F.get("content", n - 1)["paragraph"] != block["paragraph"]
+        return F.concat(F.when(is_next, "\n\n").otherwise(""), block["text"])
+
+    content = F.filter("row.blocks", lambda block: block["is_content"]).alias("content")
+    rows = pages.select(whole_row()).select("row", content)
+    joined = F.array_join(F.transform("content", with_break), "")
+    text = F.trim(F.regexp_replace(joined, " ?(\n) ?|( ) +", "$1$2"))
+    return unpack_row(rows.withColumn("text", text), "text")
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     parse = text_function(_parse, from_arrow_type(_BLOCKS).simpleString())
     return pages.select(whole_row(), parse("html").alias("parsed"))
@@ -197,11 +215,18 @@ def _regress(pages: DataFrame, prior: Mapping[str, float], pull: float) -> dict[
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    def blocks(page: Page) -> list[tuple]:
-        described = zip(page.blocks, features_of(page), strict=True)
-        return [(b.text, b.paragraph, b.steps, b.sibling, [*map(float, x)]) for b, x in described]
-
-    return pa.array([blocks(Page(html)) for html in pages.to_pylist()], _BLOCKS)
+    sizes, texts, numbers, features = [], [], [], array("d")
+    for page in map(Page, pages.to_pylist()):
+        sizes.append(len(page.blocks))
+        texts += [block.text for block in page.blocks]
+        numbers += map(attrgetter(*_NUMBERS), page.blocks)
+        features.fromlist(list(chain.from_iterable(features_of(page))))
+    blocks = structs(
+        text=pa.array(texts, pa.string()),
+        **dict(zip(_NUMBERS, np.array(numbers, np.int32).reshape(-1, len(_NUMBERS)).T.copy())),
+        features=matrix_rows(np.frombuffer(features).reshape(-1, len(FEATURES))),
+    )
+    return lists(sizes, blocks)
 
 
 def _is_known(texts: pa.Array, paragraphs: pa.Array, main_texts: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ wraps the core or much of the page's text.
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from math import exp, log1p, sqrt
 
@@ -61,7 +62,7 @@ def features_of(page: Page) -> list[tuple[float, ...]]:
             log1p(min(block.paragraph_words, _LONG_BLOCK_WORDS)),
             element.block.name in PROSE,
             n == title,
-            block.text.rstrip().endswith(tuple(".!?。")),
+            block.text.rstrip().endswith((".", "!", "?", "。")),
             block.link_share,
             0 if parent in around else parent.link_words / parent.words,
             min(element.box.mass / core.mass, 1) * (1 - max(element.hints)) if core.mass else 0,
@@ -188,10 +189,14 @@ def _inherit_hints(elements: list[Element], core: Element, around_core: set[Elem
     for element in elements[1:]:
         parent, kind = element.parent, element.cues.kind
         if element not in around_core or element.trust == 1 or any(parent.hints):
-            faded = (max(hint * _FADING, min(hint, _MOST_FADED)) for hint in parent.hints)
             is_beside = parent in (core, core.parent) and parent.name not in ("", "body")
             heads_core = element.holds_title and is_beside and not element.link_words
-            strength = element.trust > 0 and not heads_core
-            element.hints = tuple(max(h, strength * (k == kind)) for k, h in zip(KINDS, faded))
+            element.hints = _faded(parent.hints, kind if element.trust and not heads_core else None)
             is_listing = element.is_record or (element.holds_records and not element.holds_title)
             element.in_record = is_listing or parent.in_record
+
+
+@lru_cache(4096)
+def _faded(hints: tuple[float, ...], fresh_kind: int | None) -> tuple[float, ...]:
+    faded = (max(hint * _FADING, min(hint, _MOST_FADED)) for hint in hints)
+    return tuple(1 if kind == fresh_kind else hint for kind, hint in zip(KINDS, faded))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.llm import warc
 from footfall.llm.corpus import is_held_out, read_table
 from footfall.llm.decontamination import find_contamination
-from footfall.llm.html_extraction import adapt_weights, with_main_text
+from footfall.llm.html_extraction import extract_articles
 from footfall.llm.jaccard_join import group_documents
 from footfall.llm.language_id import train_language_model, with_languages
 from footfall.llm.packing import pack
@@ -134,8 +134,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 @corpus_job
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without its boilerplate and markup."""
-    pages = read_table(spark, data_dir, "pages")
-    return with_main_text(pages, weights=adapt_weights(pages)).select(
+    return extract_articles(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 

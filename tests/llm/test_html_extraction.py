@@ -13,6 +13,7 @@ from footfall.llm.html_blocks import Page
 from footfall.llm.html_extraction import (
     WEIGHTS,
     adapt_weights,
+    extract_articles,
     fit_weights,
     minimum_cut,
     with_main_text,
@@ -103,6 +104,7 @@ def test_articles_are_told_from_boilerplate_in_tidy_and_broken_pages(spark):
     for result in (with_main_text(pages), with_main_text(pages, weights=adapt_weights(pages))):
         assert_rows(result.select("html", "text", "labels"), expected)
         assert plan_of(result).count("by_slice(") == 1
+    assert_rows(extract_articles(pages).select("text", "labels"), [row[1:] for row in expected])
 
 
 def labelled(spark, pages):
