@@ -83,9 +83,9 @@ def withdraw(table: EventTable, batch_no: int) -> DataFrame:
     withdrawn one keeps its list; neither changes the table. A withdrawn number is not taken again,
     and nothing that was erased or has expired comes back.
     """
-    claims, is_own = table.attached("claims"), F.col("batch_no").eqNullSafe(batch_no)
     if not table.exists():
         raise FileNotFoundError(f"There is no table at {table.path}.")
+    claims, is_own = table.attached("claims"), F.col("batch_no").eqNullSafe(batch_no)
     if not claims.where(is_own).isEmpty():
         table.settle()
         _withdraw(table, batch_no, claims.where(is_own & F.col("is_stored")), claims.where(~is_own))
@@ -112,7 +112,9 @@ def _new_claims(offered: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _withdraw(table: EventTable, batch_no: int, gone: DataFrame, others: DataFrame) -> None:
     timeout, retention = table.timeout_minutes, table.retention
-    waiting, arrival = others.join(gone, "id", "left_semi"), F.struct("version", "delivery_id")
+    arrival = F.struct("version", "delivery_id")
+    rivals = others.join(gone.select("id", arrival.alias("withdrawn_arrival")), "id")
+    waiting = rivals.where(arrival > F.col("withdrawn_arrival"))
     heirs = materialize(as_offered(first_per_key(waiting, "id", arrival)))
     customers = gone.select("customer_id").union(heirs.select("customer_id")).distinct()
     before = materialize(
