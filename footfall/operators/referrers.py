@@ -12,8 +12,8 @@ from footfall.operators.measures import first_seen, holds_order, referring_host
 from footfall.operators.percentiles import mean_ranks, median, summarize
 from footfall.operators.propagation import propagate
 from footfall.operators.sessions import session_table
-from footfall.sources.literals import literal_rows
-from footfall.sources.scratch import materialize
+from footfall.sources.literals import literal_column
+from footfall.sources.scratch import materialize, materialized
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 HOSTS_PER_SOLVE = 512
@@ -128,8 +128,11 @@ def removal_effects(sessions: DataFrame) -> DataFrame:
 
     Paths are modelled as a random walk with the pooled step frequencies. The walks lost are those
     that reach the host and then succeed. The chance of reaching it is its expected number of
-    visits from the start, divided by that from the host itself. Hosts are solved for in batches of
-    bounded size, and only those two values and the chance of success are kept for each.
+    visits from the start, divided by that from the host itself.
+
+    The visits to a host follow exactly from those to the hosts just before it. So the walk is
+    solved only for the busier end of each step between two hosts, which spares most of the long
+    tail. Those are solved for in batches of bounded size, and a few values are kept for each step.
     """
     steps = materialize(_path_steps(sessions))
     hosts = (
@@ -140,31 +143,48 @@ def removal_effects(sessions: DataFrame) -> DataFrame:
     backwards = with_share(steps, "steps", ["here"], "weight").select(
         F.col("next").alias("source"), F.col("here").alias("target"), "weight"
     )
-    success = literal_rows(
-        sessions.sparkSession,
-        [(_SUCCESS, _SUCCESS, 1.0)],
-        "problem string, node string, value double",
-    )
+    routes, spark = materialize(_routes(backwards, hosts)), sessions.sparkSession
     # The value of a node is the expected number of visits to the problem's node from there.
     problem, node, value = F.col("problem"), F.col("node"), F.col("value")
-    to_success, from_start = problem == _SUCCESS, node == _START
-    seeds = success.union(hosts.select("host", "host", F.lit(1.0)))
+    problems = literal_column(spark, [_SUCCESS], "problem string").union(routes.select(problem))
+    seeds = problems.distinct().select(problem, problem.alias("node"), F.lit(1.0).alias("value"))
+
+    @materialized
+    def solve(batch: DataFrame) -> DataFrame:
+        visits = propagate(backwards, batch)
+        ends = routes.withColumn("node", F.explode(F.array(F.lit(_START), "host")))
+        arrivals = lookup(ends, visits, ["problem", "node"]).select(
+            "host",
+            F.when(node == _START, value * F.col("weight")).alias("from_start"),
+            F.when(node != _START, value * F.col("weight")).alias("from_itself"),
+            (problem != F.col("host")).cast("int").alias("first_visit"),
+        )
+        chances = visits.where(problem == _SUCCESS).select(node, value).toDF("host", "success")
+        return arrivals.unionByName(chances, allowMissingColumns=True)
+
     n_batches = ceil(seeds.count() / HOSTS_PER_SOLVE)
     batches = (seeds.where(F.pmod(F.hash(problem), n_batches) == n) for n in range(n_batches))
-    wanted = to_success | from_start | (node == problem)
-    visits = reduce(DataFrame.union, (propagate(backwards, batch, wanted) for batch in batches))
-
-    lost = visits.groupBy(F.when(to_success, node).otherwise(problem).alias("host")).agg(
-        (
-            F.max(F.when(from_start, value))
-            / F.max(F.when(node == problem, value))
-            * F.zeroifnull(F.max(F.when(to_success, value)))
-        ).alias("lost")
-    )
-    overall = visits.where(to_success & from_start).select(F.max(value)).scalar()
+    parts = reduce(DataFrame.union, map(solve, batches))
+    reach = F.sum("from_start") / (F.max("first_visit") + F.zeroifnull(F.sum("from_itself")))
+    lost = parts.groupBy("host").agg((reach * F.max("success")).alias("lost"))
+    overall = parts.where(F.col("host") == _START).select(F.max("success")).scalar()
     effect = F.try_divide(F.zeroifnull("lost"), overall)
     return lookup(hosts, lost, ["host"], "left").select(
         "host",
         "touches",
         F.when(effect < _NEGLIGIBLE_EFFECT, 0.0).otherwise(effect).alias("removal_effect"),
     )
+
+
+def _routes(backwards: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The visits to each ``host`` as a weighted sum of those to ``problem`` nodes.
+
+    That is the host itself if it is the busier end of some step, and else all nodes before it.
+    """
+    arrivals = backwards.toDF("host", "problem", "weight").where("host <> problem")
+    sizes = hosts.select("host", F.struct("touches", "host").alias("size"))
+    arrivals = lookup(arrivals, sizes, ["host"])
+    between_hosts = lookup(arrivals, sizes.toDF("problem", "other_size"), ["problem"])
+    busier = between_hosts.select(F.greatest("size", "other_size")["host"].alias("host")).distinct()
+    derived = lookup(arrivals.drop("size"), busier, ["host"], "left_anti")
+    return derived.union(busier.select("host", "host", F.lit(1.0)))

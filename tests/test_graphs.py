@@ -58,7 +58,7 @@ def test_order_probabilities_solve_their_equations(spark, data_dir):
     assert_rows(navigation.order_probability_by_page(spark, data_dir), expected)
 
 
-def test_removal_effects_equal_solving_without_each_host(spark, data_dir):
+def effects_of_solving_without_each_host(data_dir):
     steps = []
     for sessions in brute_force.sessions_by_customer(data_dir).values():
         bought = [any(map(brute_force.is_order, session)) for session in sessions]
@@ -70,8 +70,30 @@ def test_removal_effects_equal_solving_without_each_host(spark, data_dir):
     def conversion(without=None):
         return success_chances(steps, [START, *(set(touches) - {without})])[START]
 
-    expected = [(host, n, 1 - conversion(host) / conversion()) for host, n in touches.items()]
+    return [(host, n, 1 - conversion(host) / conversion()) for host, n in touches.items()]
+
+
+def test_removal_effects_equal_solving_without_each_host(spark, data_dir):
+    expected = effects_of_solving_without_each_host(data_dir)
+    assert_rows(referrers.referrer_removal_effect(spark, data_dir), expected, tolerance=1e-8)
+
+
+def test_a_long_tail_of_hosts_needs_no_solves_of_its_own(spark, tmp_path, monkeypatch):
+    def noting(links, seeds):
+        solved.extend(seeds.collect())
+        return propagate(links, seeds)
+
+    solved, events = [], []
+    monkeypatch.setattr("footfall.operators.referrers.propagate", noting)
+    for customer in range(200):
+        path = ["big", f"rare{customer}", f"rare{customer}", "large"][customer % 3 :]
+        for hour, host in enumerate(path, 10):
+            kind = "placed_order" if host == "large" and customer % 2 else "page_view"
+            events.append(event(len(events), customer, f"{hour}:00", kind, referrer=f"a://{host}"))
+    data_dir = write_dataset(tmp_path, shop_events=events)
+    expected = effects_of_solving_without_each_host(data_dir)
     assert_rows(referrers.referrer_removal_effect(spark, data_dir), expected, tolerance=1e-8)
+    assert len(solved) == 4
 
 
 def test_a_host_that_leads_to_no_order_has_no_removal_effect(spark, tmp_path, monkeypatch):
