@@ -118,6 +118,20 @@ def test_the_estimate_ignores_a_third_of_the_points_lying_elsewhere(spark):
     assert estimates[3].precision == pytest.approx(np.eye(3).ravel() * 10**4, abs=1e-3)
 
 
+def test_a_step_refits_to_exactly_the_nearest_points_of_a_large_cohort(spark, monkeypatch):
+    monkeypatch.setattr("footfall.llm.covariance._LEAST_GAIN", float("inf"))
+    cloud = np.random.default_rng(3).normal(size=(20_001, 2)) * [1, 3]
+    rows = [(1, point) for point in cloud.tolist()]
+    points = literal_rows(spark, rows, "cohort bigint, point array<double>")
+    found = robust_estimates(points, [0.04] * 2, starts=1).first().estimate
+
+    medians = np.median(np.rint(cloud / 0.01), axis=0) * 0.01
+    nearest = cloud[np.argsort(((cloud - medians) ** 2).sum(axis=1))[:12_001]]
+    covariance = np.cov(nearest.T, bias=True) * consistency_factor(2, 0.6) + 0.04**2 * np.eye(2)
+    assert found.centre == pytest.approx(nearest.mean(axis=0), abs=1e-12)
+    assert found.precision == pytest.approx(np.linalg.inv(covariance).ravel(), rel=1e-9)
+
+
 def test_a_text_is_measured_against_its_own_source_or_else_its_language(spark):
     docs = [(n, prose(n, 100), "en", "articles") for n in range(90)]
     docs += [(100 + n, junk(3 * n, 100), "en", None) for n in range(30)]
