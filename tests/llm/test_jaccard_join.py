@@ -68,7 +68,7 @@ TEMPLATE = prose(4, 255)
 CROWDS = {
     "near copies": (lambda id: edited(TEMPLATE, id, 2), True),
     "template pages": (lambda id: f"{TEMPLATE} {prose(10 + id, 45)}", False),
-    "pages of many lengths": (lambda id: f"{TEMPLATE} {prose(10 + id, 32 + id % 40)}", False),
+    "pages of many lengths": (lambda id: f"{TEMPLATE} {id} {prose(10 + id, 31 + id % 40)}", False),
     "pages that link only through a few bare ones": (
         lambda id: f"{TEMPLATE} {prose(10 + id, 45 if id % 50 else 5)}",
         True,
