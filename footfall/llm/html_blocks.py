@@ -11,17 +11,17 @@ from html import unescape
 from itertools import groupby
 from typing import NamedTuple, Self
 
-from footfall.llm.html_cues import KINDS, Cues, cues_of, names
+from footfall.llm.html_cues import HEADINGS, KINDS, Cues, cues_of, names
 
 # HTML's element names, by how they are rendered and closed.
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes"
 _VOID = names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = names("audio button canvas datalist object select svg template video")
-PROSE = names("blockquote h1 h2 h3 h4 h5 h6 p pre")
+PROSE = HEADINGS | names("blockquote p pre")
 _BLOCK = PROSE | names(
     """address article aside body caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup hr html legend li main menu nav ol section summary table tbody
-    td tfoot th thead tr ul"""
+    figure footer form header hgroup hr html legend li main menu nav ol search section summary table
+    tbody td tfoot th thead tr ul"""
 )
 _CLOSES = {
     "li": names("li"),
@@ -48,7 +48,8 @@ _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 @dataclass(eq=False, slots=True)
 class Element:
     """``block`` is the block element that this is or lies in. ``owner`` is that too, or else an
-    advert within it, which makes a block of its own.
+    advert within it, which makes a block of its own. Any other hinted element within it is a
+    ``marker``, which owns a paragraph only if it holds all of its text.
     """
 
     name: str
@@ -56,6 +57,7 @@ class Element:
     parent: Self | None = field(default=None, repr=False)
     block: Self = field(init=False, repr=False)
     owner: Self = field(init=False, repr=False)
+    marker: Self | None = field(default=None, repr=False)
     depth: int = 0
     in_hidden: bool = False
     in_link: bool = False
@@ -76,6 +78,7 @@ class Element:
     share: float = 1
     trust: float = 0
     flows: bool = False
+    is_prose: bool = False
     is_record: bool = False
     in_record: bool = False
     holds_records: bool = False
@@ -92,6 +95,8 @@ class Element:
             if self.name not in _BLOCK:
                 self.block = parent.block
                 self.owner = self if self.cues.is_advert else parent.owner
+                is_marker = not self.cues.is_faint and self.block.name != "pre"
+                self.marker = parent.marker or (self if is_marker else None)
 
     @property
     def n_blocks(self) -> int:
@@ -156,7 +161,8 @@ class Page:
             self._add_text(" ")
         if name not in _VOID and not (name in _UNSEEN and attributes.endswith("/")):
             self._n_open[name] += 1
-            self._top = Element(name, cues_of(name, attributes), self._top)
+            in_heading = (name if name in _BLOCK else self._top.block.name) in HEADINGS
+            self._top = Element(name, cues_of(name, attributes, in_heading), self._top)
             self.elements.append(self._top)
 
     def _close(self, name: str) -> None:
@@ -184,7 +190,7 @@ class Page:
                 # Scripts without spaces count by their characters.
                 size = max(len(words), (len(text) - len(words) + 1) // _LONG_WORD)
                 spaced = " " * raw[0].isspace() + text + " " * raw[-1].isspace()
-                parts.append((spaced, owner, size, _link_share(own)))
+                parts.append((spaced, _marker_of(own) or owner, size, _link_share(own)))
         paragraph, n_words = len(self.blocks), sum([size for _, _, size, _ in parts])
         for part in parts:
             self._add_block(*part, paragraph, n_words)
@@ -200,6 +206,11 @@ class Page:
         owner.holds_title |= owner.name == "h1"
 
 
+def _marker_of(pieces: list[tuple[str, Element]]) -> Element | None:
+    markers = {element.marker for text, element in pieces if text.strip()}
+    return markers.pop() if len(markers) == 1 else None
+
+
 def _link_share(pieces: list[tuple[str, Element]]) -> float:
     linked = sum([len(text.strip()) for text, element in pieces if element.in_link])
     return linked and linked / sum([len(text.strip()) for text, _ in pieces])

@@ -11,10 +11,12 @@ def names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
+HEADINGS = names("h1 h2 h3 h4 h5 h6")
+
 # Tags and ARIA roles of what surrounds an article. The last two may also wrap or open one.
 _LANDMARKS = names(
     """alert alertdialog aside banner complementary contentinfo dialog footer label menu nav
-    navigation"""
+    navigation search"""
 )
 _LOOSE_LANDMARKS = names("form header")
 
@@ -32,6 +34,9 @@ _AMBIGUOUS_WORDS = names(
 )
 _ARTICLE_WORDS = names("article entry post story")
 _REGION_WORDS = names("body content main")
+# Words that tell only an element's shape, so that "commentlist" means no less than "comment".
+_SHAPE_WORDS = names("area bar block box column container list section wrap wrapper")
+_ENDING = re.compile(f"s?(?:{'|'.join(sorted(_SHAPE_WORDS))})?$")
 # A word this long also counts at the start of a longer one.
 _STEM_LETTERS = 6
 
@@ -44,7 +49,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 class Cues(NamedTuple):
     """``kind`` is the sort of boilerplate hinted at, if any. A ``plain`` hint is a whole name by
-    itself, and a ``topical`` one might as well name a chapter. ``style`` is the first class.
+    itself, a ``topical`` one might as well name a chapter, and a ``faint`` one is only part of a
+    word or phrase that means something else. ``style`` is the first class.
     """
 
     is_hidden: bool = False
@@ -56,17 +62,24 @@ class Cues(NamedTuple):
     kind: int | None = None
     is_plain: bool = False
     is_topical: bool = False
+    is_faint: bool = False
     style: str = ""
     is_bare: bool = True
 
 
 @lru_cache(4096)
-def cues_of(name: str, attributes: str) -> Cues:
+def cues_of(name: str, attributes: str, in_heading: bool = False) -> Cues:
+    """In a heading, an id and a link within the page are anchors that merely repeat its words."""
     if name in ("html", "body"):
         return Cues()
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     classes, roles = values.get("class", "").split(), {name, values.get("role", "").lower()}
-    tokens = _MENTION.sub("", " ".join([*classes, values.get("id", "")])).split()
+    if in_heading:
+        values.pop("id", None)
+        classes = [own for own in classes if "header" not in own.lower()]
+    custom_tag = name if "-" in name else ""
+    labels = [*classes, custom_tag, values.get("id", ""), values.get("itemprop", "")]
+    tokens = _MENTION.sub("", " ".join(labels)).split()
     worded = [[word.lower() for word in _WORD.findall(token)] or [""] for token in tokens]
 
     def has(listed: frozenset[str], quantifier=any) -> bool:
@@ -77,12 +90,17 @@ def cues_of(name: str, attributes: str) -> Cues:
     is_article |= has(_ARTICLE_WORDS, all)
     names_article = is_article or "main" in roles or has(_ARTICLE_WORDS | _REGION_WORDS, all)
     furniture = _ADVERT_WORDS | _READER_WORDS | _FURNITURE_WORDS
-    hints = (roles & (_LANDMARKS | _LOOSE_LANDMARKS), has(furniture), has(_AMBIGUOUS_WORDS))
+    is_paid = "sponsored" in values.get("rel", "").split()
+    is_landmark = bool(roles & (_LANDMARKS | _LOOSE_LANDMARKS))
+    hints = (is_landmark, is_paid or has(furniture), has(_AMBIGUOUS_WORDS))
+    is_firm = is_landmark or is_paid or has(_ADVERT_WORDS) or any(map(_names_boilerplate, worded))
     n_chapter_signs = (name == "section") + (not classes)
-    is_never_topic = hints[LANDMARK] or has(_ADVERT_WORDS | _READER_WORDS)
+    is_never_topic = is_landmark or has(_ADVERT_WORDS | _READER_WORDS)
+    is_ornament = name in ("a", "i", "span") and values.get("aria-hidden") == "true"
+    is_invisible = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return Cues(
-        is_hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
-        is_link=name == "a" and "href" in values,
+        is_hidden=is_invisible or is_ornament,
+        is_link=name == "a" and "href" in values and not (in_heading and values["href"][:1] == "#"),
         is_article=is_article,
         names_article=names_article,
         is_advert=has(_ADVERT_WORDS),
@@ -90,6 +108,15 @@ def cues_of(name: str, attributes: str) -> Cues:
         kind=next((kind for kind in KINDS if hints[kind]), None),
         is_plain=bool(roles & _LANDMARKS) or (has(furniture, all) and not names_article),
         is_topical=not is_never_topic and n_chapter_signs >= (2 if hints[FURNITURE] else 1),
+        is_faint=not is_firm,
         style=classes[0] if classes else "",
         is_bare=not tokens,
     )
+
+
+def _names_boilerplate(words: list[str]) -> bool:
+    """Whether a name has a whole word for furniture, or is short and ends in an ambiguous one."""
+    roots = [_ENDING.sub("", word, count=1) for word in words if word not in _SHAPE_WORDS]
+    if not (_READER_WORDS | _FURNITURE_WORDS).isdisjoint([*words, *roots]):
+        return True
+    return 0 < len(roots) <= 2 and roots[-1] in _AMBIGUOUS_WORDS

@@ -3,7 +3,8 @@
 Each block of text is a node. A logistic classifier's log-odds that it is content are its capacity
 to the source or the sink. Edges between blocks that follow each other, or have one parent in the
 tree, charge for labelling them differently. The maximum flow then gives the cheapest labelling of
-the whole page, in which a doubtful block goes the way of its surroundings.
+the whole page, in which a doubtful block goes the way of its surroundings, and a loose heading the
+way of what it introduces.
 """
 
 from array import array
@@ -28,28 +29,32 @@ from footfall.sources.scratch import materialize, scratch_scope
 # The log-odds that each feature of a block adds to its being content. They were fitted to pages of
 # many layouts with known articles; the tests make such pages and repeat the fit.
 WEIGHTS = {
-    "bias": -5.7,
-    "log_words": 0.0,
-    "is_prose": 0.4,
-    "is_title": 2.2,
+    "bias": -4.8,
+    "log_words": 0.1,
+    "is_prose": 0.7,
+    "is_title": 1.4,
     "ends_sentence": 0.2,
-    "in_links": -1.5,
-    "parent_links": -2.8,
-    "density": 2.0,
-    "in_core": 0.3,
-    "in_story": 2.2,
-    "after_story": 0.9,
-    "in_frame": 5.9,
-    "in_article": 5.7,
-    "beside_article": -4.2,
-    "in_record": -9.1,
-    "in_landmark": -13.5,
-    "in_furniture": -15.2,
-    "in_ambiguous": -14.1,
+    "in_links": -0.8,
+    "parent_links": -2.3,
+    "density": 1.8,
+    "in_core": 0.9,
+    "in_story": 1.0,
+    "after_story": 0.7,
+    "in_frame": 4.9,
+    "in_article": 6.1,
+    "beside_article": -5.6,
+    "in_record": -13.7,
+    "in_link_box": -4.4,
+    "in_landmark": -6.1,
+    "in_furniture": -7.5,
+    "in_ambiguous": -8.8,
+    "is_loose_heading": 4.1,
 }
-# What it costs to part neighbours that lie side by side in the tree, and to part siblings.
+# What it costs to part neighbours that lie side by side in the tree, to part siblings, and to part
+# a loose heading from the block after it.
 ADJACENCY = 1.5
 KINSHIP = 0.8
+INTRODUCTION = 6.0
 
 _ADAPTING_PULL = 1e-2
 _LEAST_STEP = 1e-3
@@ -156,7 +161,8 @@ def _labelled(parsed: DataFrame, weights: Mapping[str, float], smoothness: float
     def node(block: Column) -> Column:
         log_odds = sum(weights[name] * block["features"][n] for n, name in enumerate(FEATURES))
         adjacency = smoothness * ADJACENCY / F.greatest(block["steps"] / 2, F.lit(1))
-        capacities = (log_odds, adjacency, F.lit(smoothness * KINSHIP))
+        onward = smoothness * INTRODUCTION * block["features"][FEATURES.index("is_loose_heading")]
+        capacities = (log_odds, adjacency, F.lit(smoothness * KINSHIP), onward)
         return F.array(*(F.rint(c * _GRAINS).cast("int") for c in capacities), block["sibling"])
 
     def labelled(block: Column, n: Column) -> Column:
@@ -245,11 +251,11 @@ def _label(pages: pa.Array) -> pa.Array:
     def label_page(nodes: list[list[int]]) -> list[bool]:
         edges = [
             (other, n, capacity)
-            for n, (_, adjacency, kinship, sibling) in enumerate(nodes)
-            for other, capacity in ((n - 1, adjacency), (sibling, kinship))
-            if other >= 0
+            for n, (_, adjacency, kinship, onward, sibling) in enumerate(nodes)
+            for other, capacity in ((n - 1, adjacency), (sibling, kinship), (n + 1, onward))
+            if other >= 0 and capacity
         ]
         return minimum_cut([node[0] for node in nodes], edges)
 
-    nodes = (page.values.flatten().to_numpy().reshape(-1, 4).tolist() for page in pages)
+    nodes = (page.values.flatten().to_numpy().reshape(-1, 5).tolist() for page in pages)
     return pa.array(list(map(label_page, nodes)), pa.list_(pa.bool_()))

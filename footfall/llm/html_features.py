@@ -3,34 +3,43 @@
 Besides a block's own, they say where it lies. Each element has a *mass* of running text.
 Paragraphs, lists and chapters pass all of theirs on to their parent, and other elements, the
 *boxes*, only a part. The *core* is where the text is densest in that sense, with some credit for a
-title and for markup. The *story* runs from the title to the end of the core, and its *frame* is the
-smallest element that holds it.
+title and for markup. The *story* runs from the title to the end of the core, and through the
+*sequels* beside it in which the same text goes on. Its *frame* is the smallest element that holds
+its beginning and the core.
 
 What markup hints at fades with the distance from a block, and nearly vanishes on an element that
-wraps the core or much of the page's text.
+wraps the core or much of the page's text. A heading outside the story is *loose*: where it lies
+says nothing about it, for it belongs to whatever it introduces.
 """
 
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from math import exp, log1p, sqrt
 
 from footfall.llm.html_blocks import PROSE, Block, Element, Page
-from footfall.llm.html_cues import AMBIGUOUS, KINDS, names
+from footfall.llm.html_cues import AMBIGUOUS, HEADINGS, KINDS, names
 
 FEATURES = (
     *("bias", "log_words", "is_prose", "is_title", "ends_sentence", "in_links", "parent_links"),
     *("density", "in_core", "in_story", "after_story", "in_frame", "in_article", "beside_article"),
-    *("in_record", "in_landmark", "in_furniture", "in_ambiguous"),
+    *("in_record", "in_link_box", "in_landmark", "in_furniture", "in_ambiguous"),
+    "is_loose_heading",
 )
+_LOOSE_HEADING = tuple(name in ("bias", "is_loose_heading") for name in FEATURES)
 
 _FLOWING = PROSE | names("caption dd dl dt figcaption figure li ol table tbody tfoot thead tr ul")
-_SUBHEADINGS = names("h2 h3 h4")
+_SUBHEADINGS = names("dt h2 h3 h4 summary")
+# A year, a time of day, or the colon after a speaker.
+_SIGNATURE = re.compile(r"\d{4}|\d:\d\d|: ?$")
 _LONG_BLOCK_WORDS = 100
 _SHORT_BLOCK_WORDS = 8
 _BLOCKS_TO_TITLE = 6
 _WHOLE_PAGE = 0.98
+# The least share of the core's mass that a sequel has.
+_SEQUEL_MASS = 0.15
 # The shares of their mass that a box passes on, and a record: one of several like comments.
 _BOX_PASSES, _RECORD_PASSES = 0.35, 0.1
 # What is left of a hint one level further down, and the least that is ever left.
@@ -49,14 +58,21 @@ def features_of(page: Page) -> list[tuple[float, ...]]:
     article = max(articles, key=lambda element: element.name == "article", default=None)
     _inherit_hints(elements, core, around)
 
-    title, inside = _title(page, core), range(core.first, core.last + 1)
-    told = [n for n in inside if _is_running_text(page.blocks[n], core)] or inside
-    first, last = min(told[0], told[0] if title is None else title), told[-1]
+    sequels = _sequels(page, elements, lineage)
+    told = [*_running_text(page, core), *(n for part in sequels for n in (part.first, part.last))]
+    title = _title(page, min(core.first, min(told)), core.last)
+    first, last = min(told if title is None else [*told, title]), max(told)
     frame = next(element for element in lineage if element.first <= first)
+    frame_end = max(frame.last, last) if frame.share < 1 else last
+    marked = range(0)
+    if article is not None:
+        marked = range(min(article.first, min(told)), max(article.last, last) + 1)
 
     def describe(n: int, block: Block) -> tuple[float, ...]:
-        element = block.element
-        parent = element.parent or element
+        element, in_story = block.element, first <= n <= last
+        if not in_story and n + 1 != title and _introduces_more(n, block):
+            return _LOOSE_HEADING
+        parent, box, unhinted = element.parent or element, element.box, 1 - max(element.hints)
         return (
             1,
             log1p(min(block.paragraph_words, _LONG_BLOCK_WORDS)),
@@ -64,16 +80,18 @@ def features_of(page: Page) -> list[tuple[float, ...]]:
             n == title,
             block.text.rstrip().endswith((".", "!", "?", "。")),
             block.link_share,
-            0 if parent in around else parent.link_words / parent.words,
-            min(element.box.mass / core.mass, 1) * (1 - max(element.hints)) if core.mass else 0,
-            element.box is core.box and core.first <= n <= core.last,
-            first <= n <= last and core.mass > 0,
+            0 if parent in around or parent.n_blocks == 1 else parent.link_words / parent.words,
+            min(box.mass / core.mass, 1) * unhinted if core.mass else 0,
+            box is core.box and core.first <= n <= core.last,
+            in_story and core.mass > 0,
             n > last,
-            first <= n <= (frame.last if frame.share < 1 else last),
-            article is not None and article.first <= n <= article.last,
-            article is not None and not min(article.first, first) <= n <= article.last,
-            element.in_record and not first <= n <= last,
+            first <= n <= frame_end,
+            (n in marked) * unhinted,
+            article is not None and not min(marked.start, first) <= n < marked.stop,
+            element.in_record and not in_story,
+            not (in_story or box in around) and box.link_words > box.words / 2,
             *element.hints,
+            False,
         )
 
     return [describe(n, block) for n, block in enumerate(page.blocks)]
@@ -98,7 +116,8 @@ def _weigh(page: Page, elements: list[Element]) -> None:
         is_repeated = n_twins > (1 if cues.style or element.name in ("article", "li") else 2)
         is_chapter = _classify(element, page, is_repeated)
         element.share = element.words / elements[0].words
-        if cues.kind is not None and not (is_chapter and cues.is_topical):
+        is_articles_own = cues.is_faint and element.is_prose and parent.in_named_article
+        if cues.kind is not None and not (is_chapter and cues.is_topical) and not is_articles_own:
             element.trust = _trust(element, has_article)
         passed = 1 if element.flows else _RECORD_PASSES if element.is_record else _BOX_PASSES
         parent.mass += element.mass * passed * _credit(element)
@@ -106,18 +125,18 @@ def _weigh(page: Page, elements: list[Element]) -> None:
 
 
 def _classify(element: Element, page: Page, is_repeated: bool) -> bool:
-    """Set whether an element is a record and whether it flows; return whether it is a chapter."""
-    name, is_bare = element.name, element.cues.is_bare
+    """Set whether an element is prose, is a record and flows; return whether it is a chapter."""
+    name, is_bare, in_article = element.name, element.cues.is_bare, element.parent.in_article
     first, last = page.blocks[element.first], page.blocks[element.last]
-    is_headed = first.element.block.name in _SUBHEADINGS
+    is_headed = _is_heading(first) and (in_article or not _heads_a_record(first))
     is_running = element.link_words < element.words / 4 and not element.holds_records
-    signs = (is_headed, is_headed and is_repeated, name == "section", element.parent.in_article)
+    signs = (is_headed, is_headed and is_repeated, name == "section", in_article)
     is_chapter = is_running and sum(signs) > 1
+    element.is_prose = is_running and last.element.block.name in PROSE
 
-    has_byline = min(first.paragraph_words, last.paragraph_words) <= _SHORT_BLOCK_WORDS
     is_framed = name not in _FLOWING or (name == "li" and first.element is not element)
     is_listed = is_repeated and is_framed and element.n_blocks > 1
-    element.is_record = is_listed and has_byline and not is_chapter
+    element.is_record = is_listed and not is_chapter and _has_byline(first, last, in_article)
     element.flows = not element.is_record and (
         is_chapter
         or name in _FLOWING
@@ -128,10 +147,89 @@ def _classify(element: Element, page: Page, is_repeated: bool) -> bool:
     return is_chapter
 
 
+def _is_heading(block: Block) -> bool:
+    """A short question heads its answer as a heading would."""
+    is_question = block.n_words <= _SHORT_BLOCK_WORDS and block.text.endswith(("?", "? "))
+    return is_question or block.element.block.name in _SUBHEADINGS
+
+
+def _heads_a_record(heading: Block) -> bool:
+    """A link to another page heads a teaser, and a minor heading with a date a comment."""
+    is_dated = heading.element.block.name == "h4" and _SIGNATURE.search(heading.text)
+    return heading.link_share >= 0.5 or bool(is_dated)
+
+
+def _has_byline(first: Block, last: Block, in_article: bool) -> bool:
+    """Inside an article, a plain short paragraph is rather the label of a step or an item."""
+
+    def is_signed(block: Block) -> bool:
+        is_plain = block.element.name == "p" and block.element.cues.is_bare
+        return not is_plain or block.link_share > 0 or bool(_SIGNATURE.search(block.text))
+
+    short = [block for block in (first, last) if block.paragraph_words <= _SHORT_BLOCK_WORDS]
+    return any(map(is_signed, short)) if in_article else bool(short)
+
+
+def _introduces_more(n: int, block: Block) -> bool:
+    heading = block.element.block
+    if heading.name not in HEADINGS or heading.name == "h1" or any(block.element.hints):
+        return False
+    return heading.parent.last > n
+
+
+def _sequels(page: Page, elements: list[Element], lineage: list[Element]) -> list[Element]:
+    """The elements beside the core, or beside a wrapper around it, that carry on its text."""
+    core, found = lineage[0], []
+    for part in lineage[:3]:
+        siblings = [element for element in elements if element.parent is part.parent]
+        place = siblings.index(part)
+        if not part.holds_title:
+            found += _carrying_on(page, core, part, reversed(siblings[:place]))
+        found += _carrying_on(page, core, part, siblings[place + 1 :])
+        if part.cues.is_article or part.holds_main:
+            break
+    return found
+
+
+def _carrying_on(
+    page: Page, core: Element, part: Element, neighbours: Iterable[Element]
+) -> Iterator[Element]:
+    """Prose goes on in an element that is made like ``part``, or that only an advert parts from it.
+
+    An article that is marked as one and has its own title is complete. One that consists of
+    records, as a transcript does, goes on through them.
+    """
+    if part.cues.is_article and part.holds_title:
+        return
+    after_advert, is_marked = False, part.cues.is_article or part.holds_main
+    for other in neighbours:
+        if other.trust or other.name == "figure":
+            after_advert = other.cues.is_advert
+            continue
+        later = max(part, other, key=lambda element: element.first)
+        runs_on = page.blocks[later.first].element.block.name == "p"
+        is_twin = (other.name, other.cues.style) == (part.name, part.cues.style)
+        if other.is_record:
+            goes_on = is_twin and part.is_record and part.parent.in_article
+        elif not other.is_prose or other.mass < _SEQUEL_MASS * core.mass:
+            goes_on = False
+        elif runs_on:
+            is_body = other.cues.style and (other.cues.names_article or other.n_blocks > 1)
+            goes_on = (is_twin and is_body) or (after_advert and not is_marked)
+        else:
+            goes_on = is_twin and other.name in ("article", "section")
+        if later.holds_title or not goes_on:
+            return
+        yield other
+        part, after_advert = other, False
+
+
 def _trust(element: Element, has_article: bool) -> float:
     """From 0 to 1. Only a plain hint on an element that can't be the article's wrapper gets 1."""
     if element.cues.is_header and element.parent.in_named_article:
         return 0
+    if element.name == "footer" and element.parent.name in ("blockquote", "figure"):
+        return 0
     fading = 0.6 * element.share * (element.holds_title or not has_article)
     trust = 1 if element.cues.is_plain else 0.99 - fading
     is_whole_page = element.share > _WHOLE_PAGE and element.n_blocks > 1
@@ -150,11 +248,13 @@ def _densest(page: Page, elements: list[Element]) -> Element:
         element.box = element if is_box else element.parent.box
         credits[element] = credits[element.parent] * _credit(element) / (1 + element.is_record)
 
-    # A box gains from a title that its own text begins with or soon follows.
-    headed, since_title = {}, float("inf")
+    # A box gains from a title that its own text begins with or soon follows, in the same article.
+    headed, since_title, titles_article = {}, float("inf"), False
     for block in page.blocks:
         if block.element.block.name == "h1":
-            since_title = 0
+            since_title, titles_article = 0, block.element.in_article
+        elif titles_article and not block.element.in_article:
+            since_title = float("inf")
         elif block.n_words >= _SHORT_BLOCK_WORDS or block.element.block.name == "p":
             headed.setdefault(block.element.box, 2 * exp(-since_title / 50))
         since_title += block.n_words + 20 * block.link_share * (block.element.block.name != "h1")
@@ -167,19 +267,27 @@ def _densest(page: Page, elements: list[Element]) -> Element:
     return core if core.mass else elements[0]
 
 
+def _running_text(page: Page, core: Element) -> tuple[int, int]:
+    """The first and last block of the core's own text, which does not end in a heading."""
+    inside = range(core.first, core.last + 1)
+    told = [n for n in inside if _is_running_text(page.blocks[n], core)] or inside
+    ends = (n for n in reversed(told) if not _introduces_more(n, page.blocks[n]))
+    return told[0], next(ends, told[-1])
+
+
 def _is_running_text(block: Block, core: Element) -> bool:
     is_text = block.element.block.name != "div" or block.n_words > _SHORT_BLOCK_WORDS
     return is_text and block.element.box is core.box and block.link_share < 0.5
 
 
-def _title(page: Page, core: Element) -> int | None:
-    """The core's first main heading, or else one shortly before it; but none amid boilerplate."""
-    before = range(core.first - 1, max(core.first - 1 - _BLOCKS_TO_TITLE, -1), -1)
-    for n in chain(range(core.first, core.last + 1), before):
+def _title(page: Page, first: int, last: int) -> int | None:
+    """The first main heading of some blocks, or else one shortly before; none amid boilerplate."""
+    before = range(first - 1, max(first - 1 - _BLOCKS_TO_TITLE, -1), -1)
+    for n in chain(range(first, last + 1), before):
         block = page.blocks[n]
         if block.element.block.name == "h1" and not any(block.element.hints):
             return n
-        if n < core.first and block.element.block.name == "li" and block.link_share > 0.5:
+        if n < first and block.element.block.name == "li" and block.link_share > 0.5:
             break
     return None
 

@@ -62,7 +62,9 @@ class _Layout:
         """Something between two paragraphs. Without a name, nothing there is boilerplate."""
         inline = " <span class=ad>Buy one now.</span>" * self.is_named
         cells = (f"<tr>{self.own('td', 1, 3)}{self.own('td', 1, 3)}" for _ in range(3))
+        sources = (self.own("li", 2, 8, "<a href=/>{}</a>") for _ in range(3))
         inserts = [
+            lambda: f"<ol>{''.join(sources)}</ol>",
             lambda: self.own("h2", 1, 6),
             lambda: self.own("p", 1, 4),
             lambda: self.own("p", 2, 6, "<a href=/>{}</a>"),
@@ -90,11 +92,35 @@ class _Layout:
         if self.is_named and self.chance(0.3):
             items = "".join(f"<p>{self.text(10, 120)}" for _ in range(count - 1))
             return f"<div id=comments>{items}</div>"
-        return self.part("comments", f"<h3>{self.text(1, 3)}</h3>" * self.chance(0.5) + items)
+        heading = f"<h3>{self.text(1, 3)}</h3>" * self.chance(0.5)
+        if self.chance(0.2):
+            entries = (f"<li><p>{self.text(1, 2)}:<p>{self.text(3, 90)}" for _ in range(count))
+            return f"{heading}<ol>{''.join(entries)}</ol>"
+        if self.chance(0.3):
+            return heading + self.part("comments", items)
+        return self.part("comments", heading + items)
+
+    def appendix(self) -> str:
+        """What may end an article, but is built like a list of comments or like a box beside it."""
+
+        def question() -> str:
+            self.article.append(f"{self.text(2, 6)}?")
+            return f"<p>{self.article[-1]}"
+
+        item = self.random.choice(
+            [
+                lambda: f"<details>{self.own('summary', 1, 6)}{self.own('p', 9, 60)}</details>",
+                lambda: f"<div class=q>{question()}{self.own('p', 9, 60)}</div>",
+                lambda: self.own("h3", 1, 4) + self.box(self.own("p", 9, 30)),
+            ]
+        )
+        return "".join(item() for _ in range(self.random.randint(1, 3)))
 
     def story(self) -> str:
         if self.is_named and self.chance(0.04):
             return ""
+        if self.chance(0.05):
+            return self.own("h2", 1, 8) + self.box(self.paragraphs("p", 6))
         head = self.own("h1", 1, 8, "<a href=/>{}</a>" if self.chance(0.1) else "{}")
         if self.naming == "tags" and self.chance(0.15):
             return head + self.own("p", 1, 8)
@@ -109,6 +135,7 @@ class _Layout:
         body = self.box(body) if self.chance(0.4) else body
         if self.chance(0.25):
             body += self.box(self.paragraphs("p", 2) if self.is_named else self.own("p", 9, 30))
+        body += self.appendix() if self.chance(0.15) else ""
         body += self.part("related", self.links(8)) * self.chance(0.3)
         return head + body + self.comments() * self.chance(0.15)
 

@@ -18,11 +18,12 @@ from footfall.llm.html_extraction import (
     minimum_cut,
     with_main_text,
 )
-from footfall.llm.html_features import features_of
+from footfall.llm.html_features import FEATURES, features_of
 from footfall.llm.queries import main_texts
 from footfall.sources.literals import literal_rows
 from tests.llm.corpora import prose, table, with_clashes, write_corpus
 from tests.llm.layouts import labelled_pages
+from tests.llm.page_structures import STRUCTURES
 from tests.support import assert_rows, plan_of, read_table
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 120)
@@ -85,9 +86,8 @@ EXPECTED |= {
     f"<article><p>{ONE}<pre>a <span class=comment># b</span></pre>": f"{ONE}\n\na # b",
 }
 
-# With these meaningless names, only its neighbours tell that a link belongs to the article.
 REPORT = "<a href=/>The full report</a>"
-DOUBTFUL = dict.fromkeys(
+EXPECTED |= dict.fromkeys(
     [
         f"{LINKS}<div class=k1><p>{ONE}<div class=k2><p>{REPORT}</div><p>{TWO}</div>",
         f"<p>{ONE}<div id=z9><h4>{REPORT}</h4></div><p>{TWO}{LINKS}<div id=z8><p>{REPORT}",
@@ -95,6 +95,25 @@ DOUBTFUL = dict.fromkeys(
     ],
     f"{ONE}\n\nThe full report\n\n{TWO}",
 )
+EXPECTED |= {html: "\n\n".join(blocks) for html, blocks in STRUCTURES.values()}
+
+# With these meaningless names, only what follows a heading tells whether it is the article's.
+REMARKS = f"<div class=k3><div><a href=/>Someone</a></div><p>{prose(4, 30)}</div>" * 2
+DOUBTFUL = dict.fromkeys(
+    [
+        f"{LINKS}<div class=k1>{BODY}<h3>What readers say</h3>{REMARKS}</div>",
+        f"{BODY}<h2>See also</h2><div id=z8>{LINKS}</div>",
+        f"<table><tr><td><h4>Sections</h4>{LINKS}<td>{BODY}</table>",
+    ],
+    f"{ONE}\n\n{TWO}",
+)
+DOUBTFUL |= {
+    f"{LINKS}<div class=k1><h2>Head</h2><div class=k2>{BODY}</div>": f"Head\n\n{ONE}\n\n{TWO}",
+    f"<table><tr><td>{LINKS}<td><h3>Head</h3><div id=z9>{BODY}</div>": f"Head\n\n{ONE}\n\n{TWO}",
+    f"{LINKS}<div class=k1><p>{OTHER}<h2>More</h2><div class=k2><p>{TWO}": (
+        f"{OTHER}\n\nMore\n\n{TWO}"
+    ),
+}
 
 
 def test_articles_are_told_from_boilerplate_in_tidy_and_broken_pages(spark):
@@ -133,7 +152,7 @@ def test_known_texts_teach_a_sites_own_markup(spark):
 def test_a_doubtful_block_goes_the_way_of_its_neighbours(spark):
     pages = labelled(spark, DOUBTFUL.items())
     assert with_main_text(pages).where("text <> main_text").collect() == []
-    assert with_main_text(pages, smoothness=0).where("text = main_text").collect() == []
+    assert with_main_text(pages, smoothness=0).where("text <> main_text").count() == 3
 
 
 def test_each_page_gets_the_cheapest_of_all_its_labellings(spark, tmp_path):
@@ -143,7 +162,10 @@ def test_each_page_gets_the_cheapest_of_all_its_labellings(spark, tmp_path):
     for id, _, html in rows:
         page = Page(html)
         sides = np.array(list(product((0, 1), repeat=len(page.blocks))))
-        costs = -sides @ np.rint(100 * (np.array(features_of(page), float) @ weights))
+        features = np.array(features_of(page), float)
+        costs = -sides @ np.rint(100 * (features @ weights))
+        for n in np.flatnonzero(features[:, FEATURES.index("is_loose_heading")]):
+            costs += 600 * (sides[:, n] != sides[:, n + 1])
         for n, block in enumerate(page.blocks):
             for other, cost in ((n - 1, 150 / max(block.steps / 2, 1)), (block.sibling, 80)):
                 costs += round(cost) * (other >= 0) * (sides[:, n] != sides[:, other])
