@@ -22,7 +22,7 @@ from footfall.sources.exports import csv_export
 from footfall.sources.log_files import LogFolder
 from footfall.sources.tables import FolderTable
 from footfall.store import deliveries
-from footfall.store.database import export_events, load_delivery
+from footfall.store.database import erase_from_table, export_events, load_delivery, mirror_events
 from footfall.store.events import each_batch, renumber_sessions
 from footfall.store.retention import expire_sessions
 from footfall.store.studies import publish_timeout_study
@@ -57,7 +57,7 @@ def vacuum(spark: SparkSession, target: str) -> None:
 
 
 def erase(spark: SparkSession, target: str, requests: str) -> None:
-    """Remove the listed customers from the stored events and sessions."""
+    """Remove the listed customers from the stored events, sessions and rejected lines."""
     Warehouse(spark, target).erase(spark.read.parquet(requests))
 
 
@@ -132,6 +132,19 @@ def export_database(spark: SparkSession, target: str, table: str, key_bits: int)
     print(f"{inserted} events inserted, {renumbered} renumbered")
 
 
+def mirror_database(spark: SparkSession, target: str, table: str) -> None:
+    """Make a table in spark.footfall.jdbc.url equal the stored events, deleting all other rows."""
+    events = Warehouse(spark, target).events.read()
+    inserted, renumbered, removed = mirror_events(configured_table(spark, table), events)
+    print(f"{inserted} events inserted, {renumbered} renumbered, {removed} removed")
+
+
+def erase_from_database(spark: SparkSession, table: str, requests: str) -> None:
+    """Remove the listed customers from a table in spark.footfall.jdbc.url, and keep them out."""
+    removed = erase_from_table(configured_table(spark, table), spark.read.parquet(requests))
+    print(f"{removed} events removed")
+
+
 def load_database(spark: SparkSession, batches: str, table: str, timeout: float) -> None:
     """Load numbered deliveries into a table in spark.footfall.jdbc.url, a transaction each."""
     database_table, refused = configured_table(spark, table), []
@@ -189,6 +202,8 @@ COMMANDS = (
     expire,
     export_csv,
     export_database,
+    mirror_database,
+    erase_from_database,
     load_database,
     report_database,
     drop_from_database,

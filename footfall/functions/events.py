@@ -34,3 +34,8 @@ def viewed_page() -> Column:
 def searched_term() -> Column:
     """The term of a search; null on other events and on empty searches."""
     return F.when(is_type(SEARCH), search_term(F.col("query")))
+
+
+def customer_digest() -> Column:
+    """What is kept of an erased customer's id, to know it again."""
+    return F.sha2(F.col("customer_id").cast("string"), 256).alias("digest")

@@ -23,6 +23,8 @@ _LINE_FIELDS = """
         query: string, page: string, referrer: string, product: string, position: string
     >
 """
+# A customer's id in a line that need not be JSON, with either kind of quotes.
+_NAMED_CUSTOMER = r"""customer-id["']\s*+:\s*+(?!null)["']?+([^"',}\s]++)"""
 
 
 def identified(events: DataFrame) -> DataFrame:
@@ -111,6 +113,19 @@ def rejects(classified: DataFrame, *columns: str) -> DataFrame:
     return rejected.select(*columns, F.col("outcome").alias("reason"))
 
 
+def customers_named(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with every ``customer_id`` in it, even if it is cut off or run together."""
+    spotted = F.regexp_extract_all("line", F.lit(_NAMED_CUSTOMER))
+    named = F.explode(F.array_union(spotted, F.array("customer_id"))).alias("customer_id")
+    return decode_lines(lines.select("line")).select("line", named).dropna()
+
+
+def content_hash() -> Column:
+    """Tells apart events that differ in any of the nine clean columns."""
+    values = F.array(*(F.col(name).cast("string") for name in CLEAN_EVENTS.names))
+    return F.xxhash64(F.to_json(values)).alias("content_hash")
+
+
 def to_stored_schema(sessionized: DataFrame) -> DataFrame:
     """The ten stored columns, matched by name. The customer id becomes text."""
     return sessionized.select([F.col(field.name).cast(field.dataType) for field in STORED_EVENTS])

@@ -6,10 +6,13 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
+from footfall.functions.events import customer_digest
+from footfall.operators.constraints import ConstraintError
+from footfall.operators.joins import lookup
 from footfall.schema import EVENTS_TABLE, STORED_EVENTS, TEXT_LIMITS
 from footfall.sources import files
 from footfall.sources.scratch import materialize
@@ -118,11 +121,12 @@ class DatabaseTable:
         )
         return rows.select([F.col(column.name).cast(column.dataType) for column in STORED_EVENTS])
 
-    def snapshot(self, *columns: str) -> DataFrame:
+    def snapshot(self, *columns: Column | str) -> DataFrame:
         """A copy of some columns as they stood at one moment.
 
         The connections of a read share no transaction. Loads add rows and shift session ids, so an
-        unchanged count and sum show that none came between them.
+        unchanged count and sum show that none came between them. A change that also removes rows
+        could keep both as they are, so run no such change beside another job.
         """
         signs = ("COUNT(*)", 'SUM("session_id")')
         for _ in range(_ATTEMPTS):
@@ -144,18 +148,26 @@ class DatabaseTable:
     def of_customers(self, customers: DataFrame) -> Iterator["DatabaseTable"]:
         """The table as far as it holds these distinct customers. The database picks their rows."""
         with self._staged(customers, key="customer_id") as (listed, _):
-            yield replace(self, _condition=f'"customer_id" IN (SELECT "customer_id" FROM {listed})')
+            yield replace(self, _condition=_among(listed))
 
     def append(self, rows: DataFrame) -> None:
-        """Add all rows or none."""
+        """Add all rows or none. Any of an erased customer is a ``ConstraintError``."""
+        _, n_erased = self.screen(rows)
+        if n_erased:
+            raise ConstraintError({"erased": n_erased})
         self.change(rows)
 
     def change(
-        self, new: DataFrame, renumbered: DataFrame | None = None, n_stored: int | None = None
+        self,
+        new: DataFrame,
+        renumbered: DataFrame | None = None,
+        n_stored: int | None = None,
+        removed: DataFrame | None = None,
     ) -> tuple[int, int]:
         """Insert rows and set the ``session_id`` of others in one transaction; count both.
 
-        If the table no longer has ``n_stored`` rows, the change is out of date and is not made.
+        The ``removed`` ids go first, so a new row can take the place of one. If the table no longer
+        has ``n_stored`` rows, the change is out of date and is not made.
         """
         new = new.withColumn("timestamp", F.col("timestamp").cast("string"))
         columns = ", ".join(map(self._from_staging, STORED_EVENTS.names))
@@ -170,6 +182,9 @@ class DatabaseTable:
                     (SELECT "session_id" FROM {ids} WHERE {ids}."id" = {self.name}."id")
                     WHERE "id" IN (SELECT "id" FROM {ids})"""
                 )
+            if removed is not None:
+                ids, _ = stack.enter_context(self._staged(removed.select("id"), key="id"))
+                steps.insert(0, f'DELETE FROM {self.name} WHERE "id" IN (SELECT "id" FROM {ids})')
             with self._transaction() as statement:
                 if n_stored is not None:
                     statement.execute(f"LOCK TABLE {self.name} IN EXCLUSIVE MODE")
@@ -179,6 +194,38 @@ class DatabaseTable:
                     statement.execute(sql)
         return n_new, n_renumbered
 
+    def erase(self, customers: DataFrame) -> int:
+        """Delete and count the rows of each distinct ``customer_id``, and record its digest.
+
+        Both are one transaction. The record is the table ``NAME_erased``, which ``drop`` leaves.
+        """
+        record = self._erasures()
+        if not record.exists():
+            self._execute(f'CREATE TABLE {record.name} ("digest" VARCHAR(64) PRIMARY KEY)')
+        staged = self._staged(customers.select("customer_id", customer_digest()), key="customer_id")
+        with staged as (listed, _), self._transaction() as statement:
+            statement.execute(
+                f"""INSERT INTO {record.name} SELECT CAST("digest" AS VARCHAR(64)) FROM {listed}
+                EXCEPT SELECT "digest" FROM {record.name}"""
+            )
+            return statement.executeLargeUpdate(f"DELETE FROM {self.name} WHERE {_among(listed)}")
+
+    def screen(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of customers who have not been erased, and the number of the others."""
+        record = self._erasures()
+        if not record.exists():
+            return rows, 0
+        parts = [f""" "digest" LIKE '{digit:x}%' """ for digit in range(16)]
+        digests = self.spark.read.jdbc(
+            self.url, record.name, predicates=parts, properties=dict(self.properties)
+        )
+        offered, digests = rows.select("*", customer_digest()), materialize(digests)
+        others = lookup(offered, digests, ["digest"], "left_anti").drop("digest")
+        return others, lookup(offered, digests, ["digest"], "left_semi").count()
+
+    def _erasures(self) -> "DatabaseTable":
+        return DatabaseTable(self.spark, self.url, f"{self.name}_erased", self.properties)
+
     @contextmanager
     def _staged(self, rows: DataFrame, key: str | None = None) -> Iterator[tuple[str, int]]:
         """The name and size of a passing table that holds ``rows``, with an index on their ``key``.
@@ -249,6 +296,10 @@ class DatabaseTable:
                 raise
 
 
+def _among(customers: str) -> str:
+    return f'"customer_id" IN (SELECT "customer_id" FROM {customers})'
+
+
 def _numbers(statement: Any, aggregates: Sequence[str], source: str) -> list[int]:
     """Whole-number aggregates over a source; a null one reads as 0."""
     with closing(statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {source}")) as result:

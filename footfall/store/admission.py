@@ -9,7 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.events import customer_digest
 from footfall.functions.time import time_literal
+from footfall.operators.cleaning import customers_named
 from footfall.operators.joins import lookup
 from footfall.operators.sessions import CELL, SESSION, label_events, number_spans, time_cells
 from footfall.schema import CLEAN_EVENTS, STORED_SESSIONS
@@ -60,7 +62,7 @@ class RetentionRecord:
 
     def note_erasures(self, requests: DataFrame) -> None:
         self.erased.create()
-        digests = requests.select(_digest()).dropna().distinct()
+        digests = requests.select(customer_digest()).dropna().distinct()
         unseen = materialize(digests.join(self.erased.read(), "digest", "left_anti"))
         if not unseen.isEmpty():
             self.erased.append(unseen)
@@ -84,9 +86,22 @@ class RetentionRecord:
         if not self.erased.exists():
             return offered
         erased = self.erased.read().withColumn("is_erased", F.lit(True))
-        marked = lookup(offered.select("*", _digest()), erased, ["digest"], "left")
+        marked = lookup(offered.select("*", customer_digest()), erased, ["digest"], "left")
         return withhold(marked, "erased", F.col("is_erased")).select(offered.columns)
 
+    def erased_lines(self, rejected: DataFrame) -> DataFrame:
+        """Each distinct ``line`` that names an ``erased`` customer."""
+        named = customers_named(rejected).select("line", customer_digest())
+        return lookup(named, self.erased.read(), ["digest"], "left_semi").select("line").distinct()
+
+    def blank_erased(self, rejected: DataFrame) -> DataFrame:
+        """Make the ``erased_lines`` null. Their rows stay, so that a file's account adds up."""
+        if not self.erased.exists():
+            return rejected
+        erased = self.erased_lines(rejected).withColumn("is_erased", F.lit(True))
+        line = F.when(F.col("is_erased").isNull(), F.col("line"))
+        return lookup(rejected, erased, ["line"], "left").withColumn("line", line).drop("is_erased")
+
     def bar_expired(self, offered: DataFrame) -> DataFrame:
         """Withhold as ``expired`` what is no later than its customer's last expired event."""
         if self.cutoff is None:
@@ -140,7 +155,3 @@ class RetentionRecord:
             .agg(F.count("*").alias("n_expired"), F.max("session_end").alias("expired_until"))
         )
         return lookup(rows, past, ["customer_id"], "left")
-
-
-def _digest() -> Column:
-    return F.sha2(F.col("customer_id").cast("string"), 256).alias("digest")

@@ -29,12 +29,15 @@ class LeftoverError(RuntimeError):
 
 
 @scratch_scope()
-def erase_customers(requests: DataFrame, events: EventTable, *others: FolderTable) -> None:
+def erase_customers(
+    requests: DataFrame, events: EventTable, *others: FolderTable, lines: FolderTable | None = None
+) -> None:
     """Remove every row of each ``customer_id`` in ``requests`` from the tables, and verify that.
 
     The requests are recorded first, so that no later load brings those customers in again, not even
     ones unknown so far. Repeated and null ids do nothing further. Only partitions with such rows
     are rewritten, so running again completes a stopped erasure and otherwise changes nothing.
+    In a table of rejected ``lines``, those that name such a customer become null.
     """
     customers = materialize(requests.select("customer_id").distinct())
     events.retention.note_erasures(customers)
@@ -56,6 +59,10 @@ def erase_customers(requests: DataFrame, events: EventTable, *others: FolderTabl
             if not join_listed(rows := events.attached(kind), "left_semi", column).isEmpty():
                 kept = {kind: join_listed(rows, "left_anti", column)}
                 events.commit(events.read(()), clear=kept, attach=kept)
+    if lines is not None:
+        if lines.exists() and not events.retention.erased_lines(lines.read()).isEmpty():
+            lines.replace(events.retention.blank_erased(lines.read()))
+        others = (*others, lines)
     _leave_nothing(events, *others)
 
 

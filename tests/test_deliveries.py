@@ -13,7 +13,7 @@ from footfall.plans.loading import keep_database_current
 from footfall.sources.database import configured_table
 from footfall.sources.literals import literal_column
 from footfall.sources.tables import FolderTable
-from footfall.store.database import export_events
+from footfall.store.database import erase_from_table, export_events, load_delivery, mirror_events
 from footfall.store.deliveries import merge_delivery, withdraw
 from footfall.store.event_table import EventTable
 from footfall.store.events import stored_form
@@ -156,6 +156,57 @@ def test_an_export_writes_new_rows_and_new_ids_together_or_not_at_all(spark, dat
     assert rows_of(database.read()) == rows_of(earlier)
 
 
+@pytest.fixture
+def configured(spark, database):
+    spark.conf.set("spark.footfall.jdbc.url", database.url)
+    yield database
+    spark.conf.unset("spark.footfall.jdbc.url")
+
+
+def test_a_mirror_carries_a_withdrawal_over_to_the_database(spark, configured, target, capsys):
+    command, events = ["mirror-database", "--target", target], Warehouse(spark, target).events
+    assert main(command) == 0
+    withdraw(events, 1)
+    assert main(command) == main(command) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "2 events inserted, 1 renumbered, 0 removed",
+        "1 events inserted, 2 renumbered, 2 removed",
+        "0 events inserted, 0 renumbered, 0 removed",
+    ]
+    assert main(["mirror-database", "--target", f"{target}/mistyped"]) == 1
+    assert rows_of(configured.read()) == rows_of(events.read())
+
+
+def test_a_mirror_replaces_changed_values_or_else_removes_nothing(spark, database):
+    corrected = stored_form(frame(spark, [{**HISTORY[0], "ip": "192.0.2.9"}]))
+    database._execute(f"""ALTER TABLE {database.name} ADD CONSTRAINT old CHECK ("ip" LIKE '%1')""")
+    with pytest.raises(Py4JJavaError, match="OLD"):
+        mirror_events(database, corrected)
+    assert rows_of(database.read()) == rows_of(stored_form(frame(spark, HISTORY)))
+
+    database._execute(f"ALTER TABLE {database.name} DROP CONSTRAINT old")
+    assert mirror_events(database, corrected) == (1, 0, 3)
+    assert rows_of(database.read()) == rows_of(corrected)
+
+
+def test_no_database_load_brings_an_erased_customer_back(spark, configured, tmp_path, capsys):
+    requests = literal_column(spark, ["1", "1", None, "3", "9" * 600], "customer_id string")
+    requests.write.parquet(f"{tmp_path}/requests")
+    assert main(["erase-from-database", "--requests", f"{tmp_path}/requests"]) == 0
+    assert capsys.readouterr().out == "2 events removed\n"
+    assert erase_from_table(configured, requests) == 0
+
+    history = stored_form(frame(spark, HISTORY))
+    configured.drop()
+    assert export_events(configured, history) == (1, 0)
+    assert mirror_events(configured, history) == (0, 0, 0)
+    resent = delivered([BRIDGE, event(5, 3, "10:00"), event(6, 2, "10:00")])
+    assert load_delivery(configured, frame(spark, resent, "event_batches")) == (1, 1)
+    with pytest.raises(ConstraintError, match="^erased: 2 rows$"):
+        configured.append(history.where("id < 3"))
+    assert rows_of(configured.read(), "id", "customer_id") == [(3, "2"), (6, "2")]
+
+
 class TestOneCustomersBatch:
     N_EVENTS = 40_000
 

@@ -1,17 +1,18 @@
 """Compacting, erasing and expiring: what is left in the files afterwards."""
 
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from footfall import Warehouse
+from footfall import LogFolder, Warehouse
 from footfall.plans.maintenance import compact_events_table
 from footfall.sources.literals import literal_column
 from footfall.store.event_table import EventTable
 from footfall.store.events import merge_events, renumber_sessions, stored_form
 from footfall.store.retention import LeftoverError, erase_customers, expire_sessions
-from tests.support import at, delivered, event, frame, rows_of, write_dataset
+from tests.support import at, delivered, event, frame, log_line, rows_of, write_dataset, write_log
 
 HISTORY = [
     event(1, 1, "2025-01-29T09:00"),
@@ -62,6 +63,28 @@ def test_an_erased_customer_is_in_no_file_even_after_stops(spark, warehouse, tmp
     assert rows_of(account, "rows_after", "customers_after") == [(1, 1), (1, 1)]
 
 
+def test_rejected_lines_that_name_an_erased_customer_lose_their_text(spark, tmp_path):
+    # These lines are made up, and broken on purpose.
+    own, other = log_line(event(1, 1, "09:00")), log_line(event(2, 12, "09:00"))
+    bad_time = own.replace("2025", "25")
+    escaped = bad_time.replace("customer-id", r"customer\u002did")
+    naming = [bad_time, bad_time, escaped, own[:-9], own.replace('"', "'"), other + own]
+    staying = [other[:-9], "no event"]
+    logs, folder = tmp_path / "logs", tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(folder))
+
+    write_log(logs / "before.jsonl", *naming, *staying)
+    warehouse.load(LogFolder(spark, str(logs)).read())
+    warehouse.erase(literal_column(spark, [1], "customer_id bigint"))
+    write_log(logs / "after.jsonl", *naming, *staying)
+    warehouse.load(LogFolder(spark, str(logs)).read())
+
+    files = (folder / "rejected_lines").rglob("part-*.parquet")
+    lines = Counter(line for file in files for line in pq.read_table(file)["line"].to_pylist())
+    assert lines == Counter(2 * [*staying, *[None] * len(naming)])
+    assert warehouse.rejects.read().count() == lines.total()
+
+
 def test_folders_of_an_earlier_run_are_named_but_not_deleted(
     spark, warehouse, tmp_path, monkeypatch
 ):
