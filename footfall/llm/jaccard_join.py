@@ -77,7 +77,9 @@ def group_documents(
 ) -> DataFrame:
     """The rows and groups of ``link_documents``, with ``is_linked`` in place of ``n_links``.
 
-    The work for a group whose members resemble each other grows with its size, not the square.
+    The work for a group whose members link to each other grows with its size, not the square.
+    Variants that each lack other parts of one text, and so narrowly fail to link, are still
+    compared with all the rest, in bounded tiles.
     """
     grouped = _join(docs, _search_until_connected, width, min_percent, shingles_per_cell)
     return grouped.withColumn("is_linked", F.col("n_links") > 0).drop("n_links")
