@@ -29,26 +29,26 @@ from footfall.sources.scratch import materialize, scratch_scope
 # The log-odds that each feature of a block adds to its being content. They were fitted to pages of
 # many layouts with known articles; the tests make such pages and repeat the fit.
 WEIGHTS = {
-    "bias": -4.8,
-    "log_words": 0.1,
-    "is_prose": 0.7,
-    "is_title": 1.4,
-    "ends_sentence": 0.2,
-    "in_links": -0.8,
-    "parent_links": -2.3,
-    "density": 1.8,
-    "in_core": 0.9,
-    "in_story": 1.0,
+    "bias": -5.4,
+    "log_words": 0.3,
+    "is_prose": 0.8,
+    "is_title": 2.0,
+    "ends_sentence": 0.3,
+    "in_links": -0.9,
+    "parent_links": -2.7,
+    "density": 1.7,
+    "in_core": 2.4,
+    "in_story": -0.5,
     "after_story": 0.7,
-    "in_frame": 4.9,
+    "in_frame": 6.1,
     "in_article": 6.1,
     "beside_article": -5.6,
-    "in_record": -13.7,
-    "in_link_box": -4.4,
+    "in_record": -14.7,
+    "in_link_box": -5.1,
     "in_landmark": -6.1,
-    "in_furniture": -7.5,
-    "in_ambiguous": -8.8,
-    "is_loose_heading": 4.1,
+    "in_furniture": -8.1,
+    "in_ambiguous": -9.8,
+    "is_loose_heading": 4.7,
 }
 # What it costs to part neighbours that lie side by side in the tree, to part siblings, and to part
 # a loose heading from the block after it.

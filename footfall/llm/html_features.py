@@ -56,7 +56,7 @@ def features_of(page: Page) -> list[tuple[float, ...]]:
     lineage = list(_lineage(core))
     around, articles = set(lineage), [element for element in lineage if element.cues.is_article]
     article = max(articles, key=lambda element: element.name == "article", default=None)
-    _inherit_hints(elements, core, around)
+    _inherit_hints(elements, core, _wrappers(page, core, around))
 
     sequels = _sequels(page, elements, lineage)
     told = [*_running_text(page, core), *(n for part in sequels for n in (part.first, part.last))]
@@ -292,6 +292,14 @@ def _title(page: Page, first: int, last: int) -> int | None:
     return None
 
 
+def _wrappers(page: Page, core: Element, around_core: set[Element]) -> set[Element]:
+    """What may wrap the article. If that is marked but empty, an untitled core is not it."""
+    if core.in_named_article or core.holds_title:
+        return around_core
+    empty = (e for e in page.elements if e.cues.is_article and not (e.n_blocks or e.in_hidden))
+    return around_core.intersection(_lineage(next(empty, core)))
+
+
 def _inherit_hints(elements: list[Element], core: Element, around_core: set[Element]) -> None:
     """Around the core only a hint counts that is trusted in full."""
     for element in elements[1:]:

@@ -56,6 +56,10 @@ STRUCTURES = {
         _page(f"<main><article><h1>Head</h1><p>Closed all day.</article><div class=k><p>{LONG}"),
         ["Head", "Closed all day."],
     ),
+    "an empty article": (
+        f"{_LINKS}<article></article><div class=site-footer><p>{LONG}</div>",
+        [],
+    ),
     "a transcript": (
         _page(
             f"<article><h1>Head</h1><div class=t><p>Host:<p>{A}</div>"
