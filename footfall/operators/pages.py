@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from footfall.functions.events import is_type, viewed_page
 from footfall.functions.time import as_seconds, micros_between
 from footfall.operators.graphs import breadth_first
-from footfall.operators.joins import with_share
-from footfall.operators.measures import any_event, first_seen, lowest
+from footfall.operators.joins import lookup, with_share
+from footfall.operators.measures import any_event, lowest
 from footfall.operators.percentiles import median, summarize
 from footfall.operators.propagation import propagate
 from footfall.operators.sessions import SESSION
-from footfall.operators.timeline import look_around, transitions
+from footfall.operators.timeline import count_steps, look_around, transitions
 from footfall.sources.scratch import materialize
 from footfall.vocabulary import ORDER, TIMEOUT_MINUTES
 
@@ -114,35 +114,26 @@ def order_probabilities(events: DataFrame, timeout_minutes: float = TIMEOUT_MINU
 
     The walk moves as the *trails* do: each session's views up to its first order.
     """
-    is_view, is_order = F.col("page").isNotNull(), F.col("is_order")
-    trails = look_around(
-        _page_events(events),
-        earlier={"has_ordered": any_event(is_order)},
-        later={"next": first_seen(F.struct("page", "is_order"))},
-        only=is_view | is_order,
-        timeout_minutes=timeout_minutes,
-    ).where(is_view & ~F.col("has_ordered"))
-    steps = materialize(
-        trails.groupBy(
-            F.col("page").alias("target"),
-            F.col("next.page").alias("source"),
-            F.col("next.is_order").alias("succeeds"),
-        ).agg(F.count("*").alias("steps"))
+    steps = count_steps(events, viewed_page(), timeout_minutes, until=is_type(ORDER))
+    views = materialize(
+        steps.dropna(subset="target")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum("steps").alias("trail_views"))
     )
-    chances = with_share(steps, "steps", ["target"], "weight")
-    seeds = chances.where("succeeds").select(
+    # Value flows against the steps. A step that leads to no page is an order.
+    chances = lookup(steps, views.withColumnRenamed("node", "source"), ["source"]).select(
+        F.col("target").alias("source"),
+        F.col("source").alias("target"),
+        (F.col("steps") / F.col("trail_views")).alias("weight"),
+    )
+    seeds = chances.where(F.col("source").isNull()).select(
         F.lit("order").alias("problem"),
         F.col("target").alias("node"),
         F.col("weight").alias("value"),
     )
     values = propagate(chances.where(F.col("source").isNotNull()), seeds)
-    return (
-        steps.groupBy(F.col("target").alias("node"))
-        .agg(F.sum("steps").alias("trail_views"))
-        .join(values, "node", "left")
-        .select(
-            F.col("node").alias("page"),
-            "trail_views",
-            F.least(F.zeroifnull("value"), F.lit(1.0)).alias("order_probability"),
-        )
+    return views.join(values, "node", "left").select(
+        F.col("node").alias("page"),
+        "trail_views",
+        F.least(F.zeroifnull("value"), F.lit(1.0)).alias("order_probability"),
     )

@@ -11,6 +11,7 @@ contracted, and from there on starts afresh from its residual whenever the basis
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,10 @@ from footfall.sources.literals import literal_rows
 from footfall.sources.scratch import Relay, materialize, materialized
 
 LINKS_PER_LANE = 100_000
+LINKS_PER_TASK = 50_000
 MAX_BASIS = 20
+# The values of all nodes and problems are broadcast at each step if they take no more than this.
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 # The residual, as a share of the size of the solution, at which a problem is solved.
 _TOLERANCE = 1e-13
@@ -31,6 +35,15 @@ _STEPS_PER_PASS = 5
 # A full basis that leaves more than this share of the least residual so far has stalled.
 _STALLED = 0.999
 _PLACE = ("problem", "node", "lanes")
+# What a row of values takes besides the names of its problem and node.
+_ROW_BYTES = 64
+
+
+class _Links(NamedTuple):
+    """Links that stay where they are, and how the values get to them."""
+
+    rows: DataFrame
+    by_broadcast: bool
 
 
 @materialized
@@ -155,9 +168,16 @@ class _Search:
 
 
 @contextmanager
-def _partitioned(links: DataFrame, seeds: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Shuffle the links once, those of a hub in several *lanes*; tell each node its ``lanes``."""
-    links = links.select("source", "target", "weight")
+def _partitioned(links: DataFrame, seeds: DataFrame) -> Iterator[tuple[_Links, DataFrame]]:
+    """Shuffle the links once, those of a hub in several *lanes*; tell each node its ``lanes``.
+
+    Where the values are few enough to broadcast, links lie by target and a step shuffles nothing.
+    """
+    links, seeds = materialize(links.select("source", "target", "weight")), materialize(seeds)
+    n_sent, value_bytes = _step_size(links, seeds)
+    by_broadcast = value_bytes <= MAX_BROADCAST_BYTES
+    key = ["target"] if by_broadcast else ["source", "lane"]
+    n_tasks = min(n_sent // LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     hubs = materialize(
         links.groupBy("source")
         .agg(F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes"))
@@ -170,21 +190,39 @@ def _partitioned(links: DataFrame, seeds: DataFrame) -> Iterator[tuple[DataFrame
     lane = F.pmod(F.hash("target"), "lanes").alias("lane")
     placed = (
         materialize(with_lanes(with_lanes(links, "source").select(*links.columns, lane), "target"))
-        .repartition(shuffle_partitions(links.sparkSession), "source", "lane")
-        .sortWithinPartitions("source", "lane")
+        .repartition(n_tasks, *key)
+        .sortWithinPartitions(key)
         .persist()
     )
     try:
-        yield placed, materialize(with_lanes(seeds, "node").select(*_PLACE, "value"))
+        # Plans make use of a cache's partitioning only once it is filled.
+        placed.count()
+        seeds = materialize(with_lanes(seeds, "node").select(*_PLACE, "value"))
+        yield _Links(placed, by_broadcast), seeds
     finally:
         placed.unpersist()
 
 
-def _sent(values: DataFrame, links: DataFrame) -> DataFrame:
+def _step_size(links: DataFrame, seeds: DataFrame) -> tuple[int, int]:
+    """The most values that a step sends along links, and the most bytes that their totals take."""
+
+    def measured(names: DataFrame) -> tuple[int, int]:
+        length = F.octet_length(F.col("name").cast("string"))
+        return names.toDF("name").distinct().agg(F.count("*"), F.zeroifnull(F.sum(length))).first()
+
+    ends = links.select(F.explode(F.array("source", "target")))
+    n_nodes, node_bytes = measured(ends.union(seeds.select("node")))
+    n_problems, problem_bytes = measured(seeds.select("problem"))
+    value_bytes = n_problems * (node_bytes + n_nodes * _ROW_BYTES) + n_nodes * problem_bytes
+    return n_problems * links.count(), value_bytes
+
+
+def _sent(values: DataFrame, links: _Links) -> DataFrame:
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    values = values.select("problem", F.col("node").alias("source"), "value", lane)
     return (
-        values.select("problem", F.col("node").alias("source"), "value", lane)
-        .join(links, ["source", "lane"])
+        (F.broadcast(values) if links.by_broadcast else values)
+        .join(links.rows, ["source", "lane"])
         .select("problem", "target", "lanes", F.col("weight") * F.col("value"))
         .toDF(*_PLACE, "value")
     )
@@ -194,7 +232,7 @@ def _totals(values: DataFrame) -> DataFrame:
     return values.groupBy(values.columns[:-1]).agg(F.sum("value").alias("value"))
 
 
-def _with_image(state: DataFrame, size: int, links: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, size: int, links: _Links) -> DataFrame:
     """Add what the newest vector becomes in the steps of a pass, also at newly reached nodes."""
     values = state.select(*_PLACE, F.element_at("basis", -1).alias("value"))
     for _ in range(_STEPS_PER_PASS):

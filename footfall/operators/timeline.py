@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.events import event_order
-from footfall.functions.time import as_minutes, from_epoch_micros, micros_between
+from footfall.functions.time import as_minutes, from_epoch_micros, micros_between, minutes_to_micros
 from footfall.operators.measures import Measure, any_event, highest, last_seen
 from footfall.operators.sessions import CELL, CUSTOMER, SESSION, number_spans, spans_of, with_cell
 from footfall.runtime import shuffle_partitions
+from footfall.sources.scratch import materialize, materialized
 from footfall.vocabulary import TIMEOUT_MINUTES
 
 SLICE = "cell_slice"
@@ -151,6 +152,84 @@ def transitions(
     return arrivals.select(*SESSION, "session_start", F.inline(steps))
 
 
+@materialized
+def count_steps(
+    events: DataFrame,
+    state: Column,
+    timeout_minutes: float = TIMEOUT_MINUTES,
+    until: Column | None = None,
+) -> DataFrame:
+    """How many ``steps`` the sessions take from each ``source`` state to each ``target`` state.
+
+    Every distinct event with a non-null ``state`` is a step, and a session's first has no source.
+    The first event that meets ``until`` is its session's last step, even if it has no state.
+
+    No session ends inside a slice, so the steps there are counted without knowing the session.
+    Only the ends of the slices go through the window over a customer.
+    """
+    group, states = [CELL, *CUSTOMER, SLICE], F.col("states")
+    slices = materialize(_states_by_slice(events, state, timeout_minutes, until))
+    entries = _slice_entries(slices, timeout_minutes)
+    inner = slices.where(F.size(states) > 1)
+    if until is not None:
+        entries = materialize(entries)
+        inner = inner.join(entries.where("is_over"), group, "left_anti")
+        entries = entries.where("NOT is_over")
+    pairs = F.arrays_zip(*(F.slice(states, first, F.size(states) - 1) for first in (1, 2)))
+    steps = entries.select("source", "target").union(inner.select(F.inline(pairs)))
+    return steps.groupBy("source", "target").agg(F.count("*").alias("steps"))
+
+
+def _states_by_slice(
+    events: DataFrame, state: Column, timeout_minutes: float, until: Column | None
+) -> DataFrame:
+    """Each slice's span, whether it ``stops`` its session, and its ``states`` up to there."""
+    stops = (F.lit(False) if until is None else until).alias("stops")
+    rows = events.select(*CUSTOMER, "timestamp", "id", state.alias("state"), stops)
+    is_step = F.col("state").isNotNull() | F.col("stops")
+    step = F.when(is_step, F.struct("timestamp", "id", "state", "stops"))
+    stop, states = F.array_position("steps.stops", True), F.col("steps.state")
+    return (
+        _with_slice(with_cell(rows, timeout_minutes), CUSTOMER, is_counted=False)
+        .groupBy(CELL, *CUSTOMER, SLICE)
+        .agg(
+            F.min("timestamp").alias("start"),
+            F.max("timestamp").alias("end"),
+            F.sort_array(F.collect_set(step)).alias("steps"),
+        )
+        .withColumn("stops", stop > 0)
+        .withColumn("states", F.when(stop > 0, F.slice(states, 1, stop)).otherwise(states))
+        .drop("steps")
+    )
+
+
+def _slice_entries(slices: DataFrame, timeout_minutes: float) -> DataFrame:
+    """The first step of each slice, and whether its session ``is_over`` by an earlier stop."""
+    # All windows have the same order, so that one sort serves them.
+    timeline = Window.partitionBy(*CUSTOMER).orderBy(CELL, SLICE)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    idle = micros_between(F.lag("end").over(timeline), "start")
+    session, has_steps = F.col("session_id"), F.col("has_steps")
+    goes_on = F.max(F.when(has_steps, session)).over(before) == session
+    is_over = F.max(F.when(F.col("stops"), session)).over(before).eqNullSafe(session)
+    ends = {
+        "has_steps": F.size("states") > 0,
+        "target": F.get("states", 0),
+        "last": F.try_element_at("states", F.lit(-1)),
+    }
+    source = F.when(goes_on, F.last("last", ignorenulls=True).over(before))
+    return (
+        slices.withColumns(ends)
+        .drop("states")
+        .withColumn("timed_out", idle > minutes_to_micros(timeout_minutes))
+        .withColumn("session_id", F.count_if("timed_out").over(so_far))
+        .withColumns({"source": source, "is_over": is_over})
+        .where(has_steps)
+        .select(CELL, *CUSTOMER, SLICE, "source", "target", "is_over")
+    )
+
+
 def unpack_copies(events: DataFrame) -> DataFrame:
     """Return each counted row as often as it occurred, with ``copy_no`` from 0.
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from footfall.operators import propagation
 from footfall.operators.graphs import breadth_first, connected_components
 from footfall.operators.propagation import propagate
+from footfall.operators.timeline import count_steps
 from footfall.plans import navigation, referrers
 from footfall.sources.literals import literal_column, literal_rows
 from tests import brute_force
-from tests.support import assert_rows, event, rows_of, write_dataset
+from tests.support import assert_rows, event, frame, plan_of, rows_of, write_dataset
 
 START, SUCCESS, FAILURE = object(), object(), object()
 
@@ -211,3 +212,29 @@ def test_a_graph_without_chains_is_solved_by_restarts(spark, basis_sizes):
     weights = sum(np.roll(np.eye(40), step, axis=1) for step in (1, 2, 3)) * 0.2
     assert_solved(spark, weights, seeds=[0])
     assert max(basis_sizes) == 5 and basis_sizes.count(1) > 2
+
+
+@pytest.mark.parametrize("events_per_slice", [1, 50_000], ids=["sliced", "whole cells"])
+def test_steps_cross_cells_and_end_at_a_timeout_or_stop(spark, monkeypatch, events_per_slice):
+    monkeypatch.setattr("footfall.operators.timeline.EVENTS_PER_SLICE", events_per_slice)
+    course = [("10:00", "a"), ("10:00", "b"), ("10:08", None), ("10:16", "a"), ("10:17", "stop")]
+    course += [("10:18", "c"), ("10:25", "c"), ("10:26", "d"), ("10:35", "a"), ("10:36", "b")]
+    events = frame(spark, [event(n, 1, time, page=p) for n, (time, p) in enumerate(course)] * 2)
+    steps = count_steps(events, F.col("page"), until=F.col("page") == "stop")
+    assert_rows(steps, [(None, "a", 2), ("a", "b", 2), ("b", "a", 1), ("a", "stop", 1)])
+
+
+def test_a_step_between_few_nodes_shuffles_nothing(spark):
+    links = literal_rows(spark, [(0, 1, 0.5), (1, 0, 0.5)], "source int, target int, weight double")
+    seeds = literal_rows(spark, [(0, 0, 1.0)], "problem int, node int, value double")
+    with propagation._partitioned(links, seeds) as (links, seeds):
+        step = propagation._totals(propagation._sent(seeds, links))
+        assert rows_of(step) == [(0, 1, 1, 0.5)]
+        assert "ENSURE_REQUIREMENTS" not in plan_of(step)
+
+
+def test_values_too_many_to_broadcast_are_shuffled_to_their_lanes(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(propagation, "LINKS_PER_LANE", 1)
+    monkeypatch.setattr(propagation, "LINKS_PER_TASK", 2)
+    assert_solved(spark, np.array([[0, 0.5, 0.25], [0.125, 0, 0.5], [0, 0, 0.9]]), seeds=[0, 1])
