@@ -1,7 +1,11 @@
 """A Spark session with the settings that the jobs work best with."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -14,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
+_MAX_ACTIONS = 32
 
 
 def spark_session(
@@ -35,3 +40,15 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits for half of the cores. Others are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent Spark actions, run at once so that small ones fill the cores.
+
+    If one fails, its error is raised when none is running any more.
+    """
+    if len(actions) < 2:
+        return [action() for action in actions]
+    targets = [inheritable_thread_target(spark)(copy_context().run) for _ in actions]
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MAX_ACTIONS)) as threads:
+        return list(threads.map(lambda target, action: target(action), targets, actions))

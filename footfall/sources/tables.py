@@ -8,6 +8,7 @@ delete: superseded folders that the running application wrote itself.
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +26,7 @@ _DATA_FILES = "part-*"
 _VERSIONS = f"v{'[0-9]' * 6}*-{'[0-9a-f]' * 12}"
 # Copies compress so well that a partition of them looks small; this many tasks share it anyway.
 _MIN_WRITERS = 8
+_FOLDERS_PER_SCAN = 32
 
 
 class Table(Protocol):
@@ -51,6 +53,8 @@ class FolderTable:
     values; a change rewrites only the partitions that it removes rows from. By ``path`` alone, an
     existing table is opened for reading only. ``properties`` are a few facts about the rows that
     are committed together with them, and forgotten when all rows are replaced.
+
+    A table of wide rows that is often appended to should allow several ``max_scans``; see ``read``.
     """
 
     def __init__(
@@ -59,10 +63,12 @@ class FolderTable:
         path: str,
         schema: StructType | str | None = None,
         partition_by: Column | None = None,
+        max_scans: int = 1,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self._partition_by = partition_by
+        self._max_scans = max_scans
         self._read_only = schema is None
 
         latest = files.last_match(spark, f"{self.path}/_manifests", "*.json")
@@ -103,9 +109,26 @@ class FolderTable:
         return [f"{self.path}/{name}" for part in chosen for name in self._folders.get(part, ())]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions.
+
+        Many small files make Spark choose large splits, which leaves the big files to a few tasks.
+        So the folders of different writes get scans of their own, up to ``max_scans``.
+        """
         if self._read_only and self._attached_folders("corrections"):
             raise PermissionError(f"{self.path} has corrections that only its owner can apply.")
-        return self.spark.read.schema(self.schema).parquet(*self.folders(partitions))
+        folders = self.folders(partitions)
+        if len(folders) <= _FOLDERS_PER_SCAN:
+            return self.scan(folders)
+        writes: dict[str, int] = {}
+        scans: dict[int, list[str]] = {}
+        for folder in folders:
+            write_no = writes.setdefault(folder.rpartition("/")[0], len(writes))
+            scans.setdefault(write_no % self._max_scans, []).append(folder)
+        return reduce(DataFrame.union, map(self.scan, scans.values()))
+
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's ``folders``, as they were written."""
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
@@ -164,14 +187,22 @@ class FolderTable:
         properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Add ``rows`` and withdraw ``partitions``, by default all, in one step."""
-        if self.has_reached(position):
-            return
+        if not self.has_reached(position):
+            self._swap_in(self._write(rows), partitions, position, properties)
+
+    def _swap_in(
+        self,
+        written: Mapping[str, str],
+        partitions: Collection[str] | None,
+        position: Position | None,
+        properties: Mapping[str, Any] | None,
+    ) -> None:
         folders = {
             partition: list(names)
             for partition, names in (self._folders or {}).items()
             if partitions is not None and partition not in partitions
         }
-        for partition, name in self._write(rows).items():
+        for partition, name in written.items():
             folders.setdefault(partition, []).append(name)
         lasting = {} if partitions is None else self.properties
         self._publish(folders, position or self.position, {**lasting, **(properties or {})})

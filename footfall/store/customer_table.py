@@ -35,7 +35,11 @@ class CustomerTable(FolderTable):
     def of_customers(self, rows: DataFrame) -> DataFrame:
         """The table's rows of the customers that occur in ``rows``."""
         customers = rows.select("customer_id").distinct()
-        buckets = self.partitions_of(rows) if self.n_buckets > 1 else None
+        buckets = None
+        if self.n_buckets > 1:
+            # With their true size known, few customers are broadcast and the log is not shuffled.
+            customers = materialize(customers)
+            buckets = self.partitions_of(customers)
         return lookup(self.read(buckets), customers, ["customer_id"], "left_semi")
 
     def add(

@@ -40,14 +40,7 @@ def merge_delivery(
     is_near = near_ids(offered)
     earlier = table.attached("claims").where(is_near)
     offered = lookup(offered, earlier.where("is_stored").select(*_ROW), _ROW, "left_anti")
-    stored = table.read_as_written().where(is_near).select("id", F.lit(True).alias("is_taken"))
-    ids = (
-        admitted(offered)
-        .select("id", "delivery_id")
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.min("delivery_id").alias("first"), F.max("is_taken").alias("is_taken"))
-    )
+    ids = materialize(_contested_ids(admitted(offered), table.read_as_written().where(is_near)))
     is_duplicate = F.col("is_taken") | (F.col("delivery_id") > F.col("first"))
     marked = lookup(table.retention.bar_erased(offered.distinct()), ids, ["id"], "left")
     offered = materialize(withhold(marked, "duplicate", is_duplicate).select(offered.columns))
@@ -96,6 +89,23 @@ def _withdrawn(table: EventTable) -> list[int]:
     return table.properties.get("withdrawn", [])
 
 
+def _contested_ids(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each offered id that ``is_taken`` or has several deliveries, with the ``first`` of those."""
+    offers = offered.select("id", "delivery_id", F.lit(False).alias("is_taken"))
+    return (
+        offers.union(stored.select("id", F.lit(None), F.lit(True)))
+        .groupBy("id")
+        .agg(
+            F.min("delivery_id").alias("first"),
+            F.max("delivery_id").alias("last"),
+            F.bool_or("is_taken").alias("is_taken"),
+            F.bool_or(~F.col("is_taken")).alias("is_offered"),
+        )
+        .where(F.col("is_offered") & (F.col("is_taken") | (F.col("first") < F.col("last"))))
+        .select("id", "first", "is_taken")
+    )
+
+
 def _new_claims(offered: DataFrame, earlier: DataFrame) -> DataFrame:
     """Duplicates matter only for ids that a delivery has stored; the history is never withdrawn."""
     stored = admitted(offered).select("batch_no", "delivery_id", *_PLACE)

@@ -8,16 +8,19 @@ the same commit as the events. ``settle`` writes it into them.
 
 import logging
 from collections.abc import Collection, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.time import date_of, minutes_interval, week_of
 from footfall.operators.constraints import ConstraintError, stored_near
 from footfall.operators.joins import lookup
 from footfall.operators.order_metrics import stored_order_sessions
 from footfall.operators.sessions import CELL, SESSION, label_events, time_cells, with_duration
+from footfall.runtime import side_by_side
 from footfall.schema import CLEAN_EVENTS, STORED_EVENTS
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import FolderTable, Position
@@ -52,7 +55,7 @@ class EventTable(FolderTable):
     """The ten stored columns at ``path``, partitioned by week."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_EVENTS, week_of("timestamp"))
+        super().__init__(spark, path, STORED_EVENTS, week_of("timestamp"), max_scans=8)
 
     @property
     def timeout_minutes(self) -> float | None:
@@ -165,10 +168,13 @@ class EventTable(FolderTable):
         rows and then ``attach`` more. The caller has seen to it that the rows are admissible.
         """
         folders = self.properties.get("attached", {}) | {kind: [] for kind in clear}
-        for kind, more in (attach or {}).items():
-            name = self._write_folder(more.select(self.attached(kind).columns).write)
+        attach = attach or {}
+        writers = (more.select(_columns(kind)).write for kind, more in attach.items())
+        writes = (partial(self._write_folder, writer) for writer in writers)
+        written, *names = side_by_side(self.spark, partial(self._write, rows), *writes)
+        for kind, name in zip(attach, names, strict=True):
             folders[kind] = [*folders.get(kind, ()), name]
-        self.replace(rows, weeks, properties={**properties, "attached": folders})
+        self._swap_in(written, weeks, None, {**properties, "attached": folders})
 
     def weeks_of(self, cells: DataFrame, minutes: float) -> list[str]:
         """The partitions that time cells of this width reach into."""
@@ -210,5 +216,9 @@ def with_new_ids(rows: DataFrame, cells: DataFrame, timeout_minutes: float) -> D
     return labelled.withColumn("session_id", session_id).select(rows.columns)
 
 
+def _columns(kind: str) -> list[str]:
+    return StructType.fromDDL(ATTACHED[kind]).names
+
+
 def _count_reasons(offered: DataFrame) -> dict[str, int]:
     return dict(offered.dropna(subset="reason").groupBy("reason").count().collect())

@@ -17,6 +17,7 @@ from footfall.operators.sessions import (
     sessionize,
     time_cells,
 )
+from footfall.runtime import side_by_side
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import Table
 from footfall.store.admission import admitted, as_offered
@@ -87,10 +88,14 @@ class Merge:
     def commit(self, **attach: DataFrame) -> None:
         """Report the withheld rows, and then store the others with what is to be attached."""
         table, events = self._table, admitted(self.offered)
-        table.report(self.offered)
         if all(rows.isEmpty() for rows in (events, *attach.values())):
+            table.report(self.offered)
             return
-        changed = materialize(self._changed_cells(events))
+        _, changed = side_by_side(
+            table.spark,
+            lambda: table.report(self.offered),
+            lambda: materialize(self._changed_cells(events)),
+        )
         corrections = changed.where(F.col("new_id") != F.col("old_id"))
         if not corrections.isEmpty():
             attach["corrections"] = corrections.withColumn("version", F.lit(table.version))
