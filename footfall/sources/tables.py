@@ -137,6 +137,13 @@ class FolderTable:
         partitions = rows.select(self._partition_by.cast("string")).distinct()
         return [partition for (partition,) in partitions.collect()]
 
+    def folders_of(self, rows: DataFrame, key: str) -> set[str]:
+        """The folders that hold a ``key`` of ``rows``, in the partitions that those fall in."""
+        name = F.regexp_extract("_metadata.file_path", f"/(v[^/]+(/{_PART}=[^/]+)?)/[^/]+$", 1)
+        stored = self.scan(self.folders(self.partitions_of(rows))).select(key, name.alias("_name"))
+        names = stored.join(rows, key, "left_semi").select("_name").distinct()
+        return {f"{self.path}/{name}" for (name,) in names.collect()}
+
     def count_files(self) -> int:
         """The data files on disk, superseded ones included."""
         patterns = (f"{_VERSIONS}/{_DATA_FILES}", f"{_VERSIONS}/{_PART}=*/{_DATA_FILES}")
@@ -196,9 +203,10 @@ class FolderTable:
         partitions: Collection[str] | None,
         position: Position | None,
         properties: Mapping[str, Any] | None,
+        superseded: Collection[str] = (),
     ) -> None:
         folders = {
-            partition: list(names)
+            partition: [name for name in names if f"{self.path}/{name}" not in superseded]
             for partition, names in (self._folders or {}).items()
             if partitions is not None and partition not in partitions
         }

@@ -5,18 +5,20 @@ An id keeps the first row that was offered for it. To be able to undo that, the
 was turned away because another delivery had come first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import identified, to_stored_schema
 from footfall.operators.constraints import near_ids
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import first_per_key
-from footfall.operators.sessions import time_cells
+from footfall.operators.sessions import CELL, label_events, time_cells
+from footfall.runtime import side_by_side
 from footfall.schema import CLEAN_EVENTS
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.store.admission import admitted, as_offered, withhold
-from footfall.store.event_table import EventTable
+from footfall.store.cell_index import numbered_cells
+from footfall.store.event_table import EventTable, with_new_ids
 from footfall.store.events import Merge
 from footfall.vocabulary import TIMEOUT_MINUTES
 
@@ -75,12 +77,13 @@ def withdraw(table: EventTable, batch_no: int) -> DataFrame:
     ``replaced`` by a later delivery's row, or ``renumbered``. An unknown batch has none, and a
     withdrawn one keeps its list; neither changes the table. A withdrawn number is not taken again,
     and nothing that was erased or has expired comes back.
+
+    Only the folders that hold the batch's rows are rewritten; other events get corrections.
     """
     if not table.exists():
         raise FileNotFoundError(f"There is no table at {table.path}.")
     claims, is_own = table.attached("claims"), F.col("batch_no").eqNullSafe(batch_no)
     if not claims.where(is_own).isEmpty():
-        table.settle()
         _withdraw(table, batch_no, claims.where(is_own & F.col("is_stored")), claims.where(~is_own))
     return table.attached("withdrawals").where(is_own).drop("batch_no")
 
@@ -127,46 +130,48 @@ def _withdraw(table: EventTable, batch_no: int, gone: DataFrame, others: DataFra
     waiting = rivals.where(arrival > F.col("withdrawn_arrival"))
     heirs = materialize(as_offered(first_per_key(waiting, "id", arrival)))
     customers = gone.select("customer_id").union(heirs.select("customer_id")).distinct()
-    before = materialize(
-        lookup(table.read().select(*_PLACE, "session_id"), customers, ["customer_id"], "left_semi")
+    touched = lookup(table.read(), materialize(customers), ["customer_id"], "left_semi")
+    touched = touched.join(gone.select("id", F.lit(True).alias("is_gone")), "id", "left")
+    before, folders = side_by_side(
+        table.spark,
+        lambda: materialize(touched.select(*_PLACE, "session_id", "is_gone")),
+        lambda: table.folders_of(gone, "id"),
     )
-    staying = before.join(gone, "id", "left_anti").select(*_PLACE)
+    staying = before.where("is_gone IS NULL").drop("is_gone")
     heirs = admitted(retention.bar_old(heirs, time_cells(staying, timeout), timeout))
-    after = retention.sessionize(staying.union(heirs.select(*_PLACE)), timeout)
-    changes = materialize(_changes(before, after, gone))
-
-    weeks = table.partitions_of(changes)
-    rows = table.read(weeks).join(gone, "id", "left_anti")
-    rows = rows.unionByName(heirs.select(CLEAN_EVENTS.names), allowMissingColumns=True)
-    rows = rows.join(changes.select("id", "new_session_id"), "id", "left")
+    arriving = to_stored_schema(heirs.withColumn("session_id", F.lit(None)))
+    cells = numbered_cells(staying.union(arriving.select(staying.columns)), timeout)
+    cells = retention.number(cells.withColumnRenamed("session_id", "old_id"), timeout)
+    cells = materialize(cells.withColumnRenamed("session_id", "new_id"))
+
+    shifted = cells.where("new_id <> old_id").select("customer_id", CELL, "events", "new_id")
+    emptied = time_cells(gone, timeout).join(cells, ["customer_id", CELL], "left_anti")
+    corrections = shifted.unionByName(emptied, allowMissingColumns=True)
+    arriving = with_new_ids(arriving, cells, timeout)
+    changes = _changes(label_events(staying, shifted, timeout), before.where("is_gone"), arriving)
     promoted = heirs.select("id", "batch_no", F.lit(True).alias("is_heir"))
     claims = lookup(others, promoted, ["id", "batch_no"], "left")
     table.commit(
-        to_stored_schema(rows.withColumn("session_id", F.coalesce("new_session_id", "session_id"))),
-        weeks,
+        table.scan(folders).join(gone, "id", "left_anti").unionByName(arriving),
+        superseded=folders,
         clear=["claims"],
         attach={
             "claims": claims.withColumn("is_stored", F.coalesce("is_heir", "is_stored")),
+            "corrections": corrections.withColumn("version", F.lit(table.version)),
             "withdrawals": changes.withColumn("batch_no", F.lit(batch_no)),
         },
         withdrawn=[*_withdrawn(table), batch_no],
     )
 
 
-def _changes(before: DataFrame, after: DataFrame, gone: DataFrame) -> DataFrame:
-    """The ids that are gone or whose session differs, with the ``timestamp`` that they had."""
-    old, new = (
-        rows.withColumnsRenamed({name: f"{side}_{name}" for name in ("customer_id", "session_id")})
-        for side, rows in (("old", before), ("new", after.drop("timestamp")))
-    )
-    change = (
-        F.when(F.col("is_gone") & F.col("new_customer_id").isNull(), "removed")
-        .when(F.col("is_gone"), "replaced")
-        .when(F.col("old_session_id") != F.col("new_session_id"), "renumbered")
-    )
-    return (
-        old.join(new, "id", "left")
-        .join(gone.select("id", F.lit(True).alias("is_gone")), "id", "left")
-        .withColumn("change", change)
-        .dropna(subset="change")
-    )
+def _changes(staying: DataFrame, gone: DataFrame, heirs: DataFrame) -> DataFrame:
+    """The ids that are gone, with their heirs, and the staying ones whose ``new_id`` differs."""
+
+    def side(name: str, session_id: str = "session_id") -> list[Column]:
+        customer = F.col("customer_id").alias(f"{name}_customer_id")
+        return [customer, F.col(session_id).alias(f"{name}_session_id")]
+
+    moved = staying.where("new_id <> session_id").select("id", *side("old"), *side("new", "new_id"))
+    taken = gone.select("id", *side("old")).join(heirs.select("id", *side("new")), "id", "left")
+    change = F.when(F.col("new_customer_id").isNull(), "removed").otherwise("replaced")
+    return taken.withColumn("change", change).union(moved.withColumn("change", F.lit("renumbered")))

@@ -143,7 +143,10 @@ class EventTable(FolderTable):
         return retained.unionByName(with_duration(expired.read()))
 
     def corrections(self) -> DataFrame:
-        """The latest ``new_id`` of each time cell that holds events with an outdated one."""
+        """The latest ``new_id`` of each time cell that holds events with an outdated one.
+
+        It is null for a cell that was emptied, so that later events keep the id they come with.
+        """
         return (
             self.attached("corrections")
             .groupBy("customer_id", CELL)
@@ -162,10 +165,12 @@ class EventTable(FolderTable):
         weeks: Collection[str] = (),
         clear: Collection[str] = (),
         attach: Mapping[str, DataFrame] | None = None,
+        superseded: Collection[str] = (),
         **properties: Any,
     ) -> None:
-        """In one step, put ``rows`` in place of ``weeks``, ``clear`` some kinds of ``ATTACHED``
-        rows and then ``attach`` more. The caller has seen to it that the rows are admissible.
+        """In one step, put ``rows`` in place of ``weeks`` and of ``superseded`` folders,
+        ``clear`` some kinds of ``ATTACHED`` rows and then ``attach`` more. The caller has seen to
+        it that the rows are admissible.
         """
         folders = self.properties.get("attached", {}) | {kind: [] for kind in clear}
         attach = attach or {}
@@ -174,7 +179,7 @@ class EventTable(FolderTable):
         written, *names = side_by_side(self.spark, partial(self._write, rows), *writes)
         for kind, name in zip(attach, names, strict=True):
             folders[kind] = [*folders.get(kind, ()), name]
-        self._swap_in(written, weeks, None, {**properties, "attached": folders})
+        self._swap_in(written, weeks, None, {**properties, "attached": folders}, superseded)
 
     def weeks_of(self, cells: DataFrame, minutes: float) -> list[str]:
         """The partitions that time cells of this width reach into."""
