@@ -8,18 +8,23 @@ delete: superseded folders that the running application wrote itself.
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.runtime import side_by_side
 from footfall.sources import files
 
 # How far a table has got through its input, such as (micro-batch, delivery). It only ever rises.
 Position = tuple[int, ...]
 
+# A merged file is made of ranges of the first column of about this size. Scans can skip by those,
+# and no task has to sort a whole file.
+RANGE_BYTES = 2**20
+
 _PART = "part"
 _UNPARTITIONED = "all"
 _DATA_FILES = "part-*"
@@ -169,19 +174,15 @@ class FolderTable:
         return [path for path in self.unused_folders() if not files.remove_own(self.spark, path)]
 
     def compact(self, file_bytes: int) -> None:
-        """Merge files until no partition has two of less than half this size. No row changes."""
-        for partition in list(self._folders or ()):
-            n_files = None
-            while sizes := self._with_small_files(partition, file_bytes // 2):
-                # Merged rows compress better, so the files can come out small once more.
-                wanted = sum(sizes.values()) // file_bytes
-                n_files = max(wanted if n_files is None else min(wanted, n_files - 1), 1)
-                paths = (f"{self.path}/{name}" for name in sizes)
-                rows = self.spark.read.schema(self.schema).parquet(*paths).repartition(n_files)
-                kept = [name for name in self._folders[partition] if name not in sizes]
-                merged = self._write_folder(rows.sortWithinPartitions(rows.columns[0]).write)
-                folders = {**self._folders, partition: [*kept, merged]}
-                self._publish(folders, self.position, self.properties)
+        """Merge files until no partition has two of less than half this size. No row changes.
+
+        The partitions are merged side by side, and all become visible in one step.
+        """
+        before = self._folders or {}
+        merges = (partial(self._merged, names, file_bytes) for names in before.values())
+        folders = dict(zip(before, side_by_side(self.spark, *merges), strict=True))
+        if folders != before:
+            self._publish(folders, self.position, self.properties)
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         self.replace(rows, partitions=(), position=position)
@@ -240,12 +241,23 @@ class FolderTable:
         names = self.properties.get("attached", {})
         return [f"{self.path}/{name}" for kind in kinds or names for name in names.get(kind, ())]
 
-    def _with_small_files(self, partition: str, least_bytes: int) -> dict[str, int]:
-        """The bytes of each folder that has a small file, if the partition has several of those."""
-        sizes = {
-            name: files.sizes(self.spark, f"{self.path}/{name}", _DATA_FILES)
-            for name in self._folders[partition]
-        }
+    def _merged(self, names: list[str], file_bytes: int) -> list[str]:
+        """Write the small files of a partition's folders anew; return the folders it then has."""
+        n_files = None
+        while sizes := self._with_small_files(names, file_bytes // 2):
+            # Merged rows compress better, so the files can come out small once more.
+            wanted = sum(sizes.values()) // file_bytes
+            n_files = max(wanted if n_files is None else min(wanted, n_files - 1), 1)
+            n_ranges = n_files * (sum(sizes.values()) // (n_files * RANGE_BYTES) + 1)
+            rows = self.scan([f"{self.path}/{name}" for name in sizes])
+            ranges = rows.repartitionByRange(n_ranges, rows.columns[0], F.hash(*rows.columns))
+            kept = [name for name in names if name not in sizes]
+            names = [*kept, self._write_folder(ranges.coalesce(n_files).write)]
+        return names
+
+    def _with_small_files(self, names: Sequence[str], least_bytes: int) -> dict[str, int]:
+        """The bytes of each folder that has a small file, if there are several of those files."""
+        sizes = {n: files.sizes(self.spark, f"{self.path}/{n}", _DATA_FILES) for n in names}
         small = [name for name, own in sizes.items() for size in own if size < least_bytes]
         return {name: sum(sizes[name]) for name in small} if len(small) > 1 else {}
 
