@@ -60,6 +60,7 @@ class FolderTable:
     are committed together with them, and forgotten when all rows are replaced.
 
     A table of wide rows that is often appended to should allow several ``max_scans``; see ``read``.
+    One with large partitions needs ``spread_by``; see ``partitioned_writer``.
     """
 
     def __init__(
@@ -69,11 +70,13 @@ class FolderTable:
         schema: StructType | str | None = None,
         partition_by: Column | None = None,
         max_scans: int = 1,
+        spread_by: Column | None = None,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self._partition_by = partition_by
         self._max_scans = max_scans
+        self._spread_by = spread_by
         self._read_only = schema is None
 
         latest = files.last_match(spark, f"{self.path}/_manifests", "*.json")
@@ -266,7 +269,7 @@ class FolderTable:
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"Rows of {rows.schema.simpleString()} don't fit {self.path}.")
-        name = self._write_folder(partitioned_writer(rows, self._partition_by))
+        name = self._write_folder(partitioned_writer(rows, self._partition_by, self._spread_by))
         if self._partition_by is None:
             return {_UNPARTITIONED: name}
         folders = files.matches(self.spark, f"{self.path}/{name}", f"{_PART}=*")
@@ -299,12 +302,19 @@ class FolderTable:
         self.properties, self._folders = properties, folders
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Column | None) -> DataFrameWriter:
-    """A writer that gives each value of ``partition_by`` a folder ``part=VALUE``."""
+def partitioned_writer(
+    rows: DataFrame, partition_by: Column | None, spread_by: Column | None = None
+) -> DataFrameWriter:
+    """A writer that gives each value of ``partition_by`` a folder ``part=VALUE``.
+
+    The rows that one task has for a partition go to one writer, unless ``spread_by`` divides them.
+    """
     if partition_by is None:
         return rows.write
+    sender = F.spark_partition_id()
+    salt = F.pmod(sender if spread_by is None else F.hash(sender, spread_by), F.lit(_MIN_WRITERS))
     # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
-    placed = rows.withColumns({_PART: partition_by, "_salt": F.spark_partition_id() % _MIN_WRITERS})
+    placed = rows.withColumns({_PART: partition_by, "_salt": salt})
     return placed.hint("rebalance", _PART, "_salt").drop("_salt").write.partitionBy(_PART)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.time import week_of
 from footfall.operators.cleaning import identified
 from footfall.operators.constraints import stored_near
+from footfall.operators.joins import lookup
 from footfall.operators.ranking import first_per_key
 from footfall.schema import CURRENT_EVENTS, DELIVERIES
 from footfall.sources.scratch import materialize, scratch_scope
@@ -18,15 +19,17 @@ class CurrentEvents:
     """Batches are applied in ascending order; one that was applied before is ignored."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = FolderTable(spark, f"{folder}/events", CURRENT_EVENTS, week_of("timestamp"))
+        path, week, hour = f"{folder}/events", week_of("timestamp"), F.hour("timestamp")
+        self.events = FolderTable(spark, path, CURRENT_EVENTS, week, max_scans=8, spread_by=hour)
         self.quarantine = FolderTable(spark, f"{folder}/without_id", DELIVERIES)
         self.quarantine.create()
 
+    @scratch_scope()
     def start_from(self, history: DataFrame) -> None:
         """Store the history, in which rows with one id are copies, unless the table exists."""
         if not self.events.exists():
             rows = identified(history).withColumn("last_batch_no", F.lit(HISTORY_BATCH))
-            self.events.replace(rows.select(CURRENT_EVENTS.names).distinct())
+            self.events.replace(_without_copies(rows.select(CURRENT_EVENTS.names)))
 
     @scratch_scope()
     def apply(self, batch_no: int, delivery: DataFrame) -> None:
@@ -42,3 +45,10 @@ class CurrentEvents:
         outdated = stored_near(self.events.read(), versions).join(versions, "id", "left_semi")
         fresh = identified(versions).withColumnRenamed("batch_no", "last_batch_no")
         self.events.update(materialize(outdated.select("id", "timestamp")), fresh, ["id"], position)
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Only those whose id repeats are held in memory to be compared."""
+    repeated = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    single, others = (lookup(rows, repeated, ["id"], how) for how in ("left_anti", "left_semi"))
+    return single.union(others.distinct())

@@ -55,7 +55,8 @@ class EventTable(FolderTable):
     """The ten stored columns at ``path``, partitioned by week."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_EVENTS, week_of("timestamp"), max_scans=8)
+        week, hour = week_of("timestamp"), F.hour("timestamp")
+        super().__init__(spark, path, STORED_EVENTS, week, max_scans=8, spread_by=hour)
 
     @property
     def timeout_minutes(self) -> float | None:
