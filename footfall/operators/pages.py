@@ -1,6 +1,6 @@
 """Pages and the navigation between them. A page is its URL without parameters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_type, viewed_page
@@ -11,7 +11,7 @@ from footfall.operators.measures import any_event, lowest
 from footfall.operators.percentiles import median, summarize
 from footfall.operators.propagation import propagate
 from footfall.operators.sessions import SESSION
-from footfall.operators.timeline import count_steps, look_around, transitions
+from footfall.operators.timeline import count_steps, look_around
 from footfall.sources.scratch import materialize
 from footfall.vocabulary import ORDER, TIMEOUT_MINUTES
 
@@ -64,10 +64,19 @@ def page_steps(events: DataFrame, timeout_minutes: float = TIMEOUT_MINUTES) -> D
 
     ``from_page`` is null for a session's first view, and ``to_page`` after its last.
     """
+
+    def step(from_page: Column, to_page: Column, n: Column) -> Column:
+        return F.struct(from_page.alias("from_page"), to_page.alias("to_page"), n.alias("n"))
+
+    source, target, n, end = F.col("source"), F.col("target"), F.col("steps"), F.lit(None)
+    # Sessions end on a page as often as they come to it and don't go on.
+    steps = F.array(step(source, target, n), step(target, end, n), step(source, end, -n))
     return (
-        transitions(events, viewed_page(), timeout_minutes)
-        .groupBy(F.col("source").alias("from_page"), F.col("target").alias("to_page"))
-        .agg(F.count("*").alias("transitions"))
+        count_steps(events, viewed_page(), timeout_minutes)
+        .select(F.inline(steps))
+        .groupBy("from_page", "to_page")
+        .agg(F.sum("n").alias("transitions"))
+        .where(F.col("transitions") > 0)
     )
 
 

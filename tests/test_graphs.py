@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from footfall.operators import propagation
 from footfall.operators.graphs import breadth_first, connected_components
+from footfall.operators.pages import page_steps
 from footfall.operators.propagation import propagate
 from footfall.operators.timeline import count_steps
 from footfall.plans import navigation, referrers
+from footfall.sources.dataset import read_shop_events
 from footfall.sources.literals import literal_column, literal_rows
 from tests import brute_force
-from tests.support import assert_rows, event, frame, plan_of, rows_of, write_dataset
+from tests.support import assert_rows, event, frame, plan_of, rows_of, rows_read, write_dataset
 
 START, SUCCESS, FAILURE = object(), object(), object()
 
@@ -238,3 +240,10 @@ def test_values_too_many_to_broadcast_are_shuffled_to_their_lanes(spark, monkeyp
     monkeypatch.setattr(propagation, "LINKS_PER_LANE", 1)
     monkeypatch.setattr(propagation, "LINKS_PER_TASK", 2)
     assert_solved(spark, np.array([[0, 0.5, 0.25], [0.125, 0, 0.5], [0, 0, 0.9]]), seeds=[0, 1])
+
+
+def test_page_steps_read_the_events_only_twice(spark, tmp_path):
+    views = [event(n, 1, "10:00", page="ab"[n % 2]) for n in range(1000)]
+    events, steps = read_shop_events(spark, write_dataset(tmp_path, shop_events=views)), []
+    assert rows_read(spark, lambda: steps.extend(rows_of(page_steps(events)))) < 2100
+    assert steps == [("a", "b", 500), ("b", "a", 499), ("b", None, 1), (None, "a", 1)]
